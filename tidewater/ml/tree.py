@@ -1,0 +1,65 @@
+"""One regression tree over a table of feature combinations. The forest runs this inside its tasks."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+
+class Tree(NamedTuple):
+    """Nodes in heap order: the root is 1 and the children of n are 2n and 2n + 1. A leaf sends everything left."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    rows: np.ndarray
+    mean: np.ndarray
+
+    def paths(self, x: np.ndarray) -> np.ndarray:
+        """The node that each point is in at each depth from 0, one row per depth."""
+        points, nodes = np.arange(len(x)), [np.ones(len(x), dtype=int)]
+        for _ in range(len(self.mean).bit_length() - 2):
+            node = nodes[-1]
+            nodes.append(2 * node + (x[points, self.feature[node]] > self.threshold[node]))
+        return np.array(nodes)
+
+    def estimate(self, paths: np.ndarray, max_depth: int, min_split_rows: int) -> np.ndarray:
+        """The values that the tree would give had it stopped at `max_depth` and at nodes with too few rows."""
+        depth = (self.rows[paths[:max_depth]] >= min_split_rows).sum(axis=0)
+        return self.mean[paths[depth, np.arange(paths.shape[1])]]
+
+
+def grow_tree(x: np.ndarray, rows: np.ndarray, totals: np.ndarray, max_depth: int, min_leaf_rows: int) -> Tree:
+    """Grow a tree by least squares, level by level. Combination i stands for `rows[i]` rows with label sum `totals[i]`."""
+    x, rows, totals = x[rows > 0], rows[rows > 0], totals[rows > 0]
+    size = 2 << max_depth
+    feature, threshold = np.zeros(size, dtype=int), np.full(size, np.inf)
+    node_rows, node_totals = np.zeros(size), np.zeros(size)
+    by_value = np.argsort(x.T, axis=1, kind="stable")
+    lanes, points, node = np.arange(x.shape[1])[:, None], np.arange(len(x)), np.ones(len(x), dtype=int)
+    for depth in range(max_depth + 1):
+        level_rows, level_totals = np.bincount(node, rows, size), np.bincount(node, totals, size)
+        node_rows += level_rows
+        node_totals += level_totals
+        if depth == max_depth:
+            break
+
+        # For each feature, line the points up by node and value; every step to a new value is a possible split.
+        order = by_value[lanes, np.argsort(node[by_value].astype(np.min_scalar_type(size)), axis=1, kind="stable")]
+        owner, value = node[order[0]], x.T[lanes, order]
+        left_rows = rows[order].cumsum(axis=1) - (level_rows.cumsum() - level_rows)[owner]
+        left_totals = totals[order].cumsum(axis=1) - (level_totals.cumsum() - level_totals)[owner]
+        allowed = np.minimum(left_rows, level_rows[owner] - left_rows)[:, :-1] >= min_leaf_rows
+        lane, place = np.nonzero(allowed & (value[:, :-1] < value[:, 1:]))
+
+        parent, left = owner[place], left_rows[lane, place]
+        surplus = left_totals[lane, place] - left * level_totals[parent] / level_rows[parent]
+        gain = surplus**2 / (left * (level_rows[parent] - left))
+        best_gain = np.zeros(size)
+        np.maximum.at(best_gain, parent, gain)
+        best = (gain == best_gain[parent]).nonzero()[0]
+        split, first = np.unique(parent[best], return_index=True)
+        lane, place = lane[best[first]], place[best[first]]
+        feature[split], threshold[split] = lane, (value[lane, place] + value[lane, place + 1]) / 2
+        node = 2 * node + (x[points, feature[node]] > threshold[node])
+    return Tree(feature, threshold, node_rows, node_totals / np.where(node_rows > 0, node_rows, np.nan))

@@ -193,13 +193,14 @@ def total_before(df: DataFrame, order: Sequence[str], weight: str, name: str) ->
 
 
 def cut_into_blocks(df: DataFrame, order: Sequence[str], sizes: Callable[[int], Sequence[int]], name: str) -> DataFrame:
-    """Number consecutive blocks of a unique `order` from 0. `sizes` gives their exact sizes from the row count.
+    """Number consecutive blocks of a unique `order` from 0.
 
+    `sizes` gives their exact sizes from the row count; any rows that are left over form one more block.
     The table is not shuffled. Only the ranges in which a block ends are sorted, to find each block's last key,
     and every row then compares itself with those keys.
     """
     ranges = SortedRanges(df, order)
-    ends = list(accumulate(sizes(ranges.rows)))[:-1]
+    ends = [end for end in accumulate(sizes(ranges.rows)) if end < ranges.rows]
     if len(ends) > MAX_CUTS:
         raise ValueError(f"cannot cut a table into more than {MAX_CUTS + 1:,} blocks")
     ranged = ranges.assign(df.select(*order))

@@ -14,6 +14,8 @@ from tidewater.functions.times import parse_date
 # The kinds that inference tries, narrowest first, with the type each is delivered as.
 KIND_TYPES = {"integer": "bigint", "number": "double", "date": "date", "text": "string"}
 
+PROFILE_SCHEMA = "column_name string, column_no int, inferred_kind string, value_count bigint, missing_count bigint"
+
 _NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|[+-]?Infinity"
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -72,10 +73,14 @@ class Folder:
         finally:
             stream.close()
 
-    def read_text(self, relative: str) -> str:
-        """Read one small UTF-8 document."""
+    def write_json(self, relative: str, document: object) -> None:
+        """Write one small JSON document, such as a report or a linear model."""
+        self.write_text(relative, json.dumps(document, ensure_ascii=False) + "\n")
+
+    def read_json(self, relative: str):
+        """Read one small JSON document."""
         stream = self._fs.open(self._child(relative))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
