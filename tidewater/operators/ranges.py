@@ -1,9 +1,9 @@
 """Running aggregates and row numbers that stay parallel however large one group is.
 
-A window over `partitionBy(key).orderBy(time)` sends all rows of a key to one task. Here the whole sort order,
-key first, is cut at sampled points into ranges of similar size, so a hot key spans many ranges. Each range is
-windowed on its own. Only the groups at a range's two edges can continue in another range, so what has to be
-carried across is at most two rows per range, whatever the size of the table.
+A window over `partitionBy(key).orderBy(time)` sends all rows of a key to one task, and one without a key sends the
+whole table there. Here a sample finds the groups that are too large for that, and points in their order that cut them
+into ranges of similar size. Each range is windowed on its own, and what has to be carried from range to range is one
+row for each, whatever the size of the table. All other groups get a plain window.
 
 The input is read several times and must give the same rows each time; materialize it first if it is costly.
 """
@@ -11,158 +11,179 @@ The input is read several times and must give the same rows each time; materiali
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
+from tidewater.functions.text import quoted
 from tidewater.operators.columns import computed_once
-from tidewater.sources.literal import typed_table
-from tidewater.storage.scratch import materialize
 
-# MAX_CUTS bounds everything that this module gathers in one place or broadcasts.
-MAX_CUTS = 65_535
+# MAX_RANGES bounds everything that this module collects or broadcasts.
+MAX_RANGES = 65_536
 MIN_RANGE_ROWS = 50
 MAX_RANGE_ROWS = 2_000_000
-RANGES_PER_TASK = 8
-SAMPLED_ROWS_PER_RANGE = 16
+RANGES_PER_TASK = 4
+SAMPLED_ROWS_PER_RANGE = 32
 
-RANGE, _AT_EDGE, _SPREAD = "_range", "_at_edge", "_spread"
+RANGE, _SPREAD = "_range", "_spread"
+_ON_CUT = f"{RANGE} % 2 = 1"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+# The aggregates that can run across ranges, each with the rule that merges two of its partial results.
+_MERGES = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})", "min": "least({}, {})"}
 
-class Running(NamedTuple):
-    """An associative aggregate of `value`, with the rule that merges two of its partial results."""
-
-    value: Column
-    aggregate: Callable[[Column | str], Column]
-    merge: Callable[[Column, Column], Column]
-
-
-def running_sum(value: Column) -> Running:
-    """The sum of the values, 0 if there is none."""
-    return Running(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
 
+class Running(NamedTuple):
+    """The 'sum', 'max' or 'min' of a SQL expression. The sum of no values is 0."""
 
-def running_max(value: Column) -> Running:
-    """The greatest non-null value."""
-    return Running(value, F.max, F.greatest)
+    aggregate: str
+    value: str
 
 
-def running_min(value: Column) -> Running:
-    """The least non-null value."""
-    return Running(value, F.min, F.least)
+def _listed(names: Sequence[str], suffix: str = "") -> str:
+    return ", ".join(quoted(name) + suffix for name in names)
 
 
-def _count_cuts_below(df: DataFrame, key: Column, cuts: Column, most: int, name: str) -> DataFrame:
-    """Add how many of at most `most` sorted cuts lie below `key`: a binary search, unrolled for generated code."""
-    df = df.withColumn(name, F.lit(0))
-    found = F.col(name)
-    for power in reversed(range(most.bit_length())):
-        further = F.expr(f"{name} + {1 << power}")
-        df = df.withColumn(name, F.when(F.try_element_at(cuts, further) < key, further).otherwise(found))
-    # A filter pushed through the steps would triple in size with each of them.
-    return computed_once(df, name, found)
+def _sorted_array(spark: SparkSession, values: pa.Array, element: DataType) -> Column:
+    """A constant array. Unlike a literal, a subquery is not spelled out in the plan wherever it is used."""
+    row = pa.table({"constant": pa.ListArray.from_arrays([0, len(values)], values)})
+    table = spark.createDataFrame(row, StructType().add("constant", ArrayType(element)))
+    return table.selectExpr("sort_array(constant)").scalar()
 
 
-class SortedRanges:
-    """Cut points that divide the sort order `by` + `order` of a table into ranges of similar size.
+class _Cuts:
+    """Points in the sort order of some columns."""
 
-    Even range numbers are the stretches between two cuts. Odd ones hold the rows equal to a cut, which is where
-    every large group of tied rows ends up. The sample decides only the balance of the work, never a result.
-    """
+    def __init__(self, points: pa.Table, df: DataFrame):
+        self.count = points.num_rows
+        self._key = F.expr(f"struct({_listed(points.column_names)})")
+        element = StructType([df.schema[name] for name in points.column_names]).toNullable()
+        values = pa.StructArray.from_arrays([column.combine_chunks() for column in points.columns], element.names)
+        self._points = _sorted_array(df.sparkSession, values, element)
 
-    def __init__(self, df: DataFrame, order: Sequence[str], by: Sequence[str] = ()):
-        self.by, self.order = list(by), list(order)
-        self.rows = df.count()
-        self._key = F.struct(*self.by, *self.order)
+    def add_count_below(self, df: DataFrame, name: str, start: str = "0") -> DataFrame:
+        """Add the number of points below each row by a binary search, unrolled for generated code.
 
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = max(tasks * RANGES_PER_TASK - 1, self.rows // MAX_RANGE_ROWS)
-        self._most = max(1, min(wanted, self.rows // MIN_RANGE_ROWS, MAX_CUTS))
-        share = min(1.0, (self._most + 1) * SAMPLED_ROWS_PER_RANGE / max(self.rows, 1))
-        sample = df.select(*self.by, *self.order).sample(share, seed=0)
-        keys = sample.agg(F.sort_array(F.collect_list(self._key)).alias("keys"))
-        spaced = f"transform(sequence(1, {self._most}), i -> get(keys, int(i / {self._most + 1} * size(keys))))"
-        self._cuts = materialize(keys.selectExpr(f"array_compact({spaced}) AS cuts")).scalar()
+        The rows for which the SQL expression `start` gives null instead of 0 skip the search.
+        """
+        found = F.expr(name)
+        df = df.withColumn(name, F.expr(start))
+        for power in reversed(range(self.count.bit_length())):
+            further = F.expr(f"{name} + {1 << power}")
+            df = df.withColumn(name, F.when(F.try_element_at(self._points, further) < self._key, further).otherwise(found))
+        # A filter pushed through the steps would triple in size with each of them.
+        return computed_once(df, name, found)
+
+    def add_range(self, df: DataFrame, start: str) -> DataFrame:
+        """Add an even range number for the rows between two points, and an odd one for those equal to a point."""
+        on_point = F.get(self._points, RANGE).eqNullSafe(self._key).cast("int")
+        return self.add_count_below(df, RANGE, start).withColumn(RANGE, F.expr(f"{RANGE} * 2") + on_point)
+
+
+def _even_cuts(keys: DataFrame, rows: int) -> pa.Table:
+    """Sampled rows that divide the sort order of all columns into ranges of similar size."""
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(max(tasks * RANGES_PER_TASK, rows // MAX_RANGE_ROWS), rows // MIN_RANGE_ROWS + 1, MAX_RANGES)
+    sample = keys.sample(min(1.0, ranges * SAMPLED_ROWS_PER_RANGE / max(rows, 1)), seed=0).toArrow()
+    ordered = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
+    return ordered.take(np.arange(1, ranges if len(sample) else 1) * len(sample) // ranges)
+
+
+class GroupRanges:
+    """The ranges of a table's large groups. The sample decides only the balance of the work, never a result."""
+
+    def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[str]):
+        self._by, self._order = list(by), list(order)
+        group = f"xxhash64({_listed(by)})"
+        cuts = _even_cuts(df.selectExpr(*map(quoted, [*by, *order]), f"{group} AS _group"), df.count())
+        groups = cuts["_group"].to_numpy()
+        large = [group for group, count in Counter(groups.tolist()).items() if count > 1]
+        self._is_large = f"{group} IN ({', '.join(f'{value}L' for value in large)})"
+        self._cuts = _Cuts(cuts.filter(np.isin(groups, large)).drop_columns("_group"), df) if large else None
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add the helper columns that the other methods expect. `finish` drops them again."""
-        below = F.col(RANGE)
-        lower, upper = F.get(self._cuts, below - 1), F.get(self._cuts, below)
-        columns = {RANGE: below * 2 + upper.eqNullSafe(self._key).cast("int")}
-        if self.by:
-            group = F.struct(*self.by)
-            first, last = (F.struct(*(cut[name].alias(name) for name in self.by)) for cut in (lower, upper))
-            columns[_AT_EDGE] = group.eqNullSafe(first) | group.eqNullSafe(last)
-        return _count_cuts_below(df, self._key, self._cuts, self._most, RANGE).withColumns(columns)
-
-    @staticmethod
-    def finish(ranged: DataFrame) -> DataFrame:
-        """Drop the helper columns."""
-        return ranged.drop(RANGE, _AT_EDGE, _SPREAD)
+        """Add the column RANGE, which the other methods expect. It is null outside the large groups."""
+        if self._cuts is None:
+            return df.withColumn(RANGE, F.expr("int(NULL)"))
+        return self._cuts.add_range(df, start=f"IF({self._is_large}, 0, NULL)")
 
     def before(self, ranged: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """Add aggregates over the earlier rows of each row's group. The order must be unique within a group."""
-        return self._exclusive(ranged, columns, F.asc)
+        return self._exclusive(ranged, columns, " ASC")
 
     def after(self, ranged: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """Add aggregates over the later rows of each row's group. The order must be unique within a group."""
-        return self._exclusive(ranged, columns, F.desc)
+        return self._exclusive(ranged, columns, " DESC")
 
-    def greatest_so_far(self, ranged: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-        """Add the greatest of each value over the group's rows up to the row's place in the order, ties included.
+    def fill(self, ranged: DataFrame, columns: Sequence[str], tiebreak: Sequence[str], takes_part: str) -> DataFrame:
+        """Replace nulls by the group's last non-null value up to the row's place in the order, ties included.
 
-        Rows equal to a cut take their whole answer from what is carried to them. They need not meet in one task,
-        so even a tie that holds most of the table stays as widely spread as the input.
+        Rows for which the SQL condition `takes_part` is false neither give nor get a value. They, and the rows equal
+        to a cut, which are filled from what is carried alone, need not meet in one task. So even a tie or a null
+        key that holds most of the table stays as widely spread as the input.
         """
-        on_cut = F.col(RANGE) % 2 == 1
-        across = Window.partitionBy(*self.by).orderBy(RANGE)
-        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-        return self._combine(
-            ranged.withColumn(_SPREAD, F.when(on_cut, F.spark_partition_id())),
-            {name: running_max(value) for name, value in values.items()},
-            within=Window.partitionBy(RANGE, _SPREAD, *self.by).orderBy(*self.order),
-            carry=lambda total: F.when(on_cut, total.over(across)).otherwise(total.over(earlier)),
+        lane, order = _listed([*self._by, RANGE, _SPREAD]), _listed(self._order)
+        full_order = _listed([*self._order, *tiebreak])
+        so_far = f"(PARTITION BY {lane} ORDER BY {full_order} ROWS UNBOUNDED PRECEDING)"
+        tied = f"(PARTITION BY {lane}, {order} ORDER BY {_listed(tiebreak) or order} {_ALL_ROWS})"
+        across = f"(PARTITION BY {_listed(self._by)} ORDER BY {RANGE} {{}})"
+        names = dict(enumerate(map(quoted, columns)))
+        local = (
+            ranged.selectExpr("*", f"IF({_ON_CUT} OR NOT ({takes_part}), spark_partition_id(), NULL) AS {_SPREAD}")
+            .selectExpr("*", *(f"last({name}, true) OVER {so_far} AS _seen_{n}" for n, name in names.items()))
+            .selectExpr("*", *(f"last(_seen_{n}, true) OVER {tied} AS _local_{n}" for n in names))
         )
-
-    def _exclusive(
-        self, ranged: DataFrame, columns: Mapping[str, Running], direction: Callable[[str], Column]
-    ) -> DataFrame:
-        passed = Window.rowsBetween(Window.unboundedPreceding, -1)
-        across = passed.partitionBy(*self.by).orderBy(direction(RANGE))
-        within = passed.partitionBy(RANGE, *self.by).orderBy(*map(direction, self.order))
-        return self._combine(ranged, columns, within, carry=lambda total: total.over(across))
-
-    def _combine(
-        self, ranged: DataFrame, columns: Mapping[str, Running], within: WindowSpec, carry: Callable[[Column], Column]
-    ) -> DataFrame:
-        """Merge each aggregate over the window `within` with what `carry` gathers from the other ranges' totals."""
-        carried = {f"_carried_{place}": running for place, running in enumerate(columns.values())}
-        piece = F.struct(RANGE, *self.by)
-        carries = (
-            ranged.where(_AT_EDGE)
-            .groupBy(RANGE, *self.by)
-            .agg(*(running.aggregate(running.value).alias(name) for name, running in carried.items()))
-            .select(piece.alias("_piece"), *(carry(each.aggregate(name)).alias(name) for name, each in carried.items()))
-        )
-        local = ranged.withColumns({name: each.aggregate(each.value).over(within) for name, each in columns.items()})
-        merged = {name: carried[other].merge(F.col(name), F.col(other)) for name, other in zip(columns, carried)}
-        joined = local.join(F.broadcast(carries), piece == F.col("_piece"), "left")
-        return joined.withColumns(merged).drop("_piece", *carried)
-
-
-def _range_starts(ranged: DataFrame, weight: Column) -> list[tuple[int, int]]:
-    """Each occupied range with the total weight of the ranges before it."""
-    totals = sorted(ranged.groupBy(RANGE).agg(F.zeroifnull(F.sum(weight))).collect())
-    return list(zip((number for number, _ in totals), accumulate((total for _, total in totals), initial=0)))
-
-
-def _add_starts(ranged: DataFrame, starts: Sequence[tuple[int, int]], name: str) -> DataFrame:
-    """Turn the column `name` from a count within each range into one over the whole table."""
-    table = typed_table(ranged.sparkSession, starts, f"{RANGE} int, _start bigint")
-    return ranged.join(F.broadcast(table), RANGE, "left").withColumn(name, F.col("_start") + F.col(name)).drop("_start")
+        latest = {n: f"_local_{n}" for n in names}
+        if self._cuts:
+            carries = []
+            for n, name in names.items():
+                last = f"max(max(IF({name} IS NULL, NULL, struct({full_order}, {name} AS _value))))"
+                inclusive, exclusive = across.format(""), across.format(_EARLIER_ROWS)
+                carries.append(f"IF({_ON_CUT}, {last} OVER {inclusive}, {last} OVER {exclusive})._value AS _carried_{n}")
+                latest[n] = f"IF({_ON_CUT}, _carried_{n}, coalesce(_local_{n}, _carried_{n}))"
+            local = self._with_carries(local, ranged.where(takes_part), carries)
+        filled = {name: f"coalesce({name}, IF({takes_part}, {latest[n]}, NULL)) AS {name}" for n, name in names.items()}
+        return local.selectExpr(*(filled.get(name, name) for name in map(quoted, ranged.columns)))
+
+    def _exclusive(self, ranged: DataFrame, columns: Mapping[str, Running], direction: str) -> DataFrame:
+        by = _listed(self._by)
+        within = f"(PARTITION BY {by}, {RANGE} ORDER BY {_listed(self._order, direction)} {_EARLIER_ROWS})"
+        across = f"(PARTITION BY {by} ORDER BY {RANGE}{direction} {_EARLIER_ROWS})"
+        numbered = list(enumerate(columns.values()))
+        local = ranged.selectExpr("*", *(f"{how}({value}) OVER {within} AS _local_{n}" for n, (how, value) in numbered))
+        if self._cuts:
+            carries = [f"{how}({how}({value})) OVER {across} AS _carried_{n}" for n, (how, value) in numbered]
+            local = self._with_carries(local, ranged, carries)
+        merged = (_MERGES[how].format(f"_local_{n}", f"_carried_{n}" if self._cuts else "NULL") for n, (how, _) in numbered)
+        return local.selectExpr(*map(quoted, ranged.columns), *map("{} AS {}".format, merged, map(quoted, columns)))
+
+    def _with_carries(self, local: DataFrame, ranged: DataFrame, carries: Sequence[str]) -> DataFrame:
+        """Join each row of a large group to its range's `carries`: window functions over the ranges' aggregates."""
+        group = f"struct({_listed(self._by)})"
+        per_range = ranged.where(self._is_large).groupBy(*map(quoted, self._by), RANGE).agg(*map(F.expr, carries))
+        table = per_range.selectExpr(f"{group} AS _of", f"{RANGE} AS _for", f"* EXCEPT ({_listed([*self._by, RANGE])})")
+        return local.join(F.broadcast(table), F.expr(f"{RANGE} = _for AND {group} = _of"), "left")
+
+
+def _table_ranges(df: DataFrame, order: Sequence[str], weight: str = "1") -> tuple[DataFrame, list[int]]:
+    """The table with RANGE for its whole order, and the total weight before each range number and after the last."""
+    cuts = _Cuts(_even_cuts(df.select(*map(quoted, order)), df.count()), df)
+    ranged = cuts.add_range(df, start="0")
+    totals = dict(ranged.groupBy(RANGE).agg(F.expr(f"sum({weight})")).collect())
+    return ranged, list(accumulate((totals.get(number) or 0 for number in range(2 * cuts.count + 1)), initial=0))
+
+
+def _add_total_before(ranged: DataFrame, starts: list[int], within_range: str, name: str) -> DataFrame:
+    offsets = _sorted_array(ranged.sparkSession, pa.array(starts), LongType())
+    return ranged.withColumn(name, F.expr(within_range)).withColumn(name, F.get(offsets, RANGE) + F.expr(quoted(name)))
 
 
 def number_rows(
@@ -172,24 +193,21 @@ def number_rows(
 
     With `sort`, the rows also come out in that order; without groups this costs no second shuffle.
     """
-    ranges = SortedRanges(df, order, by)
-    ranged = ranges.assign(df)
     if by:
-        numbered = ranges.before(ranged, {name: running_sum(F.lit(1))})
+        ranges = GroupRanges(df, by, order)
+        numbered = ranges.before(ranges.assign(df), {name: Running("sum", "1")})
     else:
-        placed = ranged.repartitionByRange(RANGE) if sort else ranged
-        local = placed.withColumn(name, F.row_number().over(Window.partitionBy(RANGE).orderBy(*order)) - 1)
-        numbered = _add_starts(local, _range_starts(ranged, F.lit(1)), name)
-    return ranges.finish(numbered.orderBy(RANGE, *by, *order) if sort else numbered)
+        ranged, starts = _table_ranges(df, order)
+        place = f"row_number() OVER (PARTITION BY {RANGE} ORDER BY {_listed(order)}) - 1"
+        numbered = _add_total_before(ranged.repartitionByRange(RANGE) if sort else ranged, starts, place, name)
+    return (numbered.orderBy(*by, RANGE, *order) if sort else numbered).drop(RANGE)
 
 
-def total_before(df: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
-    """Add the sum of the integer column `weight` over all earlier rows of the table, in a unique `order`."""
-    ranges = SortedRanges(df, order)
-    ranged = ranges.assign(df)
-    passed = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn(name, F.coalesce(F.sum(weight).over(passed), F.lit(0)))
-    return ranges.finish(_add_starts(local, _range_starts(ranged, F.col(weight)), name))
+def total_before(df: DataFrame, order: Sequence[str], count: str, name: str) -> DataFrame:
+    """Add the sum of the never-negative integer column `count` over all earlier rows, in a unique `order`."""
+    ranged, starts = _table_ranges(df, order, quoted(count))
+    earlier = f"sum({quoted(count)}) OVER (PARTITION BY {RANGE} ORDER BY {_listed(order)} {_EARLIER_ROWS})"
+    return _add_total_before(ranged, starts, f"coalesce({earlier}, 0)", name).drop(RANGE)
 
 
 def cut_into_blocks(df: DataFrame, order: Sequence[str], sizes: Callable[[int], Sequence[int]], name: str) -> DataFrame:
@@ -199,24 +217,15 @@ def cut_into_blocks(df: DataFrame, order: Sequence[str], sizes: Callable[[int],
     The table is not shuffled. Only the ranges in which a block ends are sorted, to find each block's last key,
     and every row then compares itself with those keys.
     """
-    ranges = SortedRanges(df, order)
-    ends = [end for end in accumulate(sizes(ranges.rows)) if end < ranges.rows]
-    if len(ends) > MAX_CUTS:
-        raise ValueError(f"cannot cut a table into more than {MAX_CUTS + 1:,} blocks")
-    ranged = ranges.assign(df.select(*order))
-    starts = _range_starts(ranged, F.lit(1))
-    places = []
-    for end in filter(None, ends):
-        number, start = starts[bisect_right(starts, end - 1, key=lambda entry: entry[1]) - 1]
-        places.append((number, end - start))
-
-    wanted = F.broadcast(typed_table(df.sparkSession, places, f"{RANGE} int, _place int"))
-    key = F.struct(*order)
-    last_keys = (
-        ranged.join(wanted, RANGE, "left_semi")
-        .withColumn("_place", F.row_number().over(Window.partitionBy(RANGE).orderBy(*order)))
-        .join(wanted, [RANGE, "_place"])
-        .agg(F.sort_array(F.collect_list(key)).alias("cuts"))
-    )
-    blocks = _count_cuts_below(df, key, materialize(last_keys).scalar(), len(places), name)
-    return blocks.withColumn(name, F.col(name) + ends.count(0))
+    ranged, starts = _table_ranges(df.select(*map(quoted, order)), order)
+    ends = [end for end in accumulate(sizes(starts[-1])) if end < starts[-1]]
+    if len(ends) >= MAX_RANGES:
+        raise ValueError(f"cannot cut a table into more than {MAX_RANGES:,} blocks")
+    last_rows = [end - 1 for end in ends if end]
+    numbers = [bisect_right(starts, row) - 1 for row in last_rows]
+    place = f"row_number() OVER (PARTITION BY {RANGE} ORDER BY {_listed(order)}) - 1"
+    numbered = _add_total_before(ranged.where(f"{RANGE} IN ({', '.join(map(str, [-1, *numbers]))})"), starts, place, "_row")
+    found = numbered.where(f"_row IN ({', '.join(map(str, [-1, *last_rows]))})").toArrow().sort_by("_row")
+    last_keys = found.select(list(order)).take(np.searchsorted(found["_row"].to_numpy(), last_rows))
+    blocks = _Cuts(last_keys, df).add_count_below(df, name)
+    return blocks.withColumn(name, F.expr(f"{name} + {ends.count(0)}"))

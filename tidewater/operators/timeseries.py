@@ -16,40 +16,41 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import ceil_to
 from tidewater.functions.text import quoted
-from tidewater.operators.ranges import SortedRanges, running_min
+from tidewater.operators.ranges import RANGE, GroupRanges, Running
 from tidewater.storage.scratch import materialize
 
 _STEPS_PER_BLOCK = 1_024
 
 
-def is_placed(by: Sequence[str], ts: str) -> Column:
-    """Whether a row has a place in a series: a whole key and a time."""
-    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in [*by, ts]))
+def is_placed(by: Sequence[str], ts: str) -> str:
+    """The SQL condition that a row has a place in a series: a whole key and a time."""
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in [*by, ts])
 
 
-def stamped(column: str, ts: str, tiebreak: Sequence[str]) -> Column:
-    """A non-null value behind its time and tiebreak, so that the greatest of these structs holds the latest."""
-    value = F.col(column)
-    return F.when(value.isNotNull(), F.struct(ts, *tiebreak, value.alias("_value")))
+def latest_stamped(column: str, ts: str, tiebreak: Sequence[str] = ()) -> Column:
+    """An aggregate: the most recent non-null `value` of a column in a struct behind its time and tiebreak.
 
-
-def latest_value(column: str, ts: str, tiebreak: Sequence[str] = ()) -> Column:
-    """An aggregate: the group's most recent non-null value of a column."""
-    return F.max(stamped(column, ts, tiebreak))["_value"]
+    The greatest of several such structs holds the most recent value of them all.
+    """
+    stamp, value = ", ".join(map(quoted, [ts, *tiebreak])), quoted(column)
+    return F.expr(f"max(IF({value} IS NULL, NULL, struct({stamp}, {value} AS value)))").alias(column)
 
 
 def fill_forward(
-    events: DataFrame, by: Sequence[str], ts: str, columns: Sequence[str], tiebreak: Sequence[str] = ()
+    events: DataFrame,
+    by: Sequence[str],
+    ts: str,
+    columns: Sequence[str],
+    tiebreak: Sequence[str] = (),
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace each null in `columns` by the key's most recent non-null value of that column."""
-    ranges = SortedRanges(events, [ts], by)
+    """Replace each null in `columns` by the key's most recent non-null value of that column.
+
+    If `events` is costly to compute, give a cheaper table with about the same keys and times as `sample_from`.
+    """
     placed = is_placed(by, ts)
-    latest = {column: f"_latest_{place}" for place, column in enumerate(columns)}
-    swept = ranges.greatest_so_far(
-        ranges.assign(events), {name: F.when(placed, stamped(column, ts, tiebreak)) for column, name in latest.items()}
-    )
-    filled = swept.withColumns({column: F.coalesce(column, f"{name}._value") for column, name in latest.items()})
-    return filled.select(*map(quoted, events.columns))
+    ranges = GroupRanges((events if sample_from is None else sample_from).where(placed), by, [ts])
+    return ranges.fill(ranges.assign(events), columns, tiebreak, takes_part=placed).drop(RANGE)
 
 
 def asof_join(
@@ -65,10 +66,14 @@ def asof_join(
     `attach` maps each new column to the right column it comes from; they are null without a match. Left rows are
     never dropped or multiplied. For the opposite direction, swap the sides.
     """
-    row = F.struct(*(F.col(column).alias(name) for name, column in attach.items()))
-    offers = right.where(is_placed(by, ts)).select(*by, ts, F.struct(*tiebreak, row.alias("_row")).alias("_match"))
-    stacked = left.withColumn("_is_left", F.lit(True)).unionByName(offers, allowMissingColumns=True)
-    return fill_forward(stacked, by, ts, ["_match"]).where("_is_left").select(*left.columns, "_match._row.*")
+    row = ", ".join(f"{quoted(column)} AS {quoted(name)}" for name, column in attach.items())
+    ties = {f"_tie_{place}": quoted(column) for place, column in enumerate(tiebreak)}
+    offers = right.where(is_placed(by, ts)).selectExpr(
+        *map(quoted, [*by, ts]), *(f"{column} AS {name}" for name, column in ties.items()), f"struct({row}) AS _match"
+    )
+    stacked = left.selectExpr("*", "true AS _is_left").unionByName(offers, allowMissingColumns=True)
+    matched = fill_forward(stacked, by, ts, ["_match"], list(ties)).where("_is_left")
+    return matched.selectExpr(*map(quoted, left.columns), "_match.*")
 
 
 def merge_fill(
@@ -109,9 +114,9 @@ def validity_spans(events: DataFrame, by: Sequence[str], ts: str, end: str, tieb
     Rows equal in key, time and tiebreak count once, and rows without a key or time are left out.
     """
     placed = events.where(is_placed(by, ts))
-    ranges = SortedRanges(placed, [ts, *tiebreak], by)
+    ranges = GroupRanges(placed, by, [ts, *tiebreak])
     distinct = ranges.assign(placed.dropDuplicates([*by, ts, *tiebreak]))
-    return ranges.finish(ranges.after(distinct, {end: running_min(F.col(ts))}))
+    return ranges.after(distinct, {end: Running("min", quoted(ts))}).drop(RANGE)
 
 
 def interval_join(
@@ -125,7 +130,7 @@ def interval_join(
     if how not in ("inner", "left", "right"):
         raise ValueError(f"how must be 'inner', 'left' or 'right', not {how!r}")
     span = F.struct(*(name for name in spans.columns if name not in by))
-    has_room = is_placed(by, start) & (F.col(end).isNull() | (F.col(start) < F.col(end)))
+    has_room = F.expr(f"{is_placed(by, start)} AND ({quoted(start)} < {quoted(end)}) IS NOT FALSE")
     offers = spans.where(has_room).select(*by, F.col(start).alias(ts), span.alias("_span"))
     span_end = F.col("_span")[end]
     inside = F.when(span_end.isNull() | (F.col(ts) < span_end), F.col("_span"))
@@ -152,14 +157,14 @@ def resample_latest(
     ticks = (
         events.where(is_placed(by, ts))
         .groupBy(*by, ceil_to(F.col(ts), step).alias("_tick"))
-        .agg(F.max(ts).alias("_last"), *(F.max(stamped(column, ts, tiebreak)).alias(column) for column in columns))
+        .agg(F.max(ts).alias("_last"), *(latest_stamped(column, ts, tiebreak) for column in columns))
     )
     series = Window.partitionBy(*by).orderBy("_tick")
     held = ticks.select(
         *by,
         "_tick",
         F.coalesce(F.lead("_tick").over(series) - step, "_last").alias("_until"),
-        *(F.max(column).over(series)["_value"].alias(column) for column in columns),
+        *(F.max(column).over(series)["value"].alias(column) for column in columns),
     ).where("_tick <= _until")
     # A long silence is unrolled block by block, so that it never becomes one huge array.
     block = step * _STEPS_PER_BLOCK

@@ -17,7 +17,7 @@ from tidewater.functions.json_values import json_array, json_date, json_field, j
 from tidewater.operators.columns import union_by_name
 from tidewater.operators.envelopes import Fields, first_written_fields, open_envelopes, record_columns
 from tidewater.plans.audit.api import ACTION_FIELDS, ACTIONS, AREAS, METADATA_FIELDS, child_requests
-from tidewater.session import run_concurrently
+from tidewater.session import run_together
 from tidewater.sources.web_api import ResponseSource
 from tidewater.storage.scratch import materialize
 
@@ -93,8 +93,8 @@ def open_actions_by_area(source: ResponseSource, today: date) -> DataFrame:
     Actions are counted per audit before the two bridges meet, so no row is ever made per action and area.
     """
     dates = {"completedDate": json_text, "targetDate": json_date}
-    builders = [lambda: area_bridge(source, ["audits"]), lambda: audit_action_bridge(source, dates)]
-    areas, actions = run_concurrently(source.spark, lambda build: build().marked_rows.where("NOT is_error"), builders)
+    both = run_together(source.spark, lambda: area_bridge(source, ["audits"]), lambda: audit_action_bridge(source, dates))
+    areas, actions = (bridge.marked_rows.where("NOT is_error") for bridge in both)
     per_audit = actions.groupBy(F.expr("auditid AS parent_id")).agg(
         F.count("*").alias("action_count"),
         F.expr("count_if(completed_date IS NULL) AS open_count"),

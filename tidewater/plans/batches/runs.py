@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.times import epoch_millis, format_timestamp, shift_time
 from tidewater.operators.columns import union_by_name
-from tidewater.operators.ranges import SortedRanges, running_max, running_sum, total_before
+from tidewater.operators.ranges import RANGE, GroupRanges, Running, total_before
 from tidewater.storage.scratch import materialize
 
 # The high-water mark of a batch that has never completed a run.
@@ -38,14 +38,14 @@ def judge_calls(calls: DataFrame) -> DataFrame:
     `effect` is 'start', 'retry', 'complete', 'rejected' or 'task'. `was_open` tells whether a run was open,
     `earlier_starts` counts the batch's runs started before the call, and `previous_start` is when the last one was.
     """
-    ranges = SortedRanges(calls, ["called_at", "call_id"], by=["batch_name"])
-    switched = ranges.before(ranges.assign(calls), {"_switch": running_max(F.expr(_SWITCH))})
+    ranges = GroupRanges(calls, ["batch_name"], ["called_at", "call_id"])
+    switched = ranges.before(ranges.assign(calls), {"_switch": Running("max", _SWITCH)})
     judged = switched.selectExpr("* EXCEPT (_switch)", "_switch.call_flag <=> 'PRE' AS was_open", f"{_EFFECT} AS effect")
     starts = {
-        "earlier_starts": running_sum(F.expr("int(effect = 'start')")),
-        "previous_start": running_max(F.expr("IF(effect = 'start', called_at, NULL)")),
+        "earlier_starts": Running("sum", "int(effect = 'start')"),
+        "previous_start": Running("max", "IF(effect = 'start', called_at, NULL)"),
     }
-    return ranges.finish(ranges.before(judged, starts))
+    return ranges.before(judged, starts).drop(RANGE)
 
 
 def run_history(calls: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tidewater.ml.logistic import cross_val_predict
 from tidewater.ml.splits import assign_folds
 from tidewater.operators.columns import columns_of_type, drop_matching, nans_to_null
 from tidewater.operators.ranges import number_rows
-from tidewater.session import run_concurrently
+from tidewater.session import run_together
 from tidewater.sinks.files import write_csv
 from tidewater.sinks.metrics import write_classifier_metrics, write_confusion_matrix
 from tidewater.sources.archives import scan_zip_csv
@@ -86,12 +86,12 @@ def evaluate(predictions: DataFrame, forms: DataFrame, root: str) -> None:
     spark, judged = predictions.sparkSession, ("target", "predicted")
     vocabulary = [0, 1]
     by_region = metrics.accuracy_by_slice(predictions.join(forms.select(KEY, "region"), KEY), ["region"], *judged)
-    outputs = [
+    run_together(
+        spark,
         lambda: write_classifier_metrics(spark, root, metrics.binary_metrics(predictions, *judged)),
         lambda: write_confusion_matrix(metrics.confusion_matrix(predictions, *judged, vocabulary), vocabulary, root),
         lambda: StoredTable(spark, f"{root}/accuracy_by_region").replace(by_region),
-    ]
-    run_concurrently(spark, lambda write: write(), outputs)
+    )
 
 
 def classify(spark: SparkSession, source: DataFrame | str, root: str) -> DataFrame:

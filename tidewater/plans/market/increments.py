@@ -1,8 +1,8 @@
 """Keeping the merged, filled event table current as deliveries arrive.
 
-A delivery can hold events that are days old. Such an event changes the filled values of its instrument from its
-time on, and of nothing else. So only those stored rows are filled again, starting from one row that sums up the
-instrument's older history, and only rows that are new or come out differently are written.
+A delivery can hold events that are days old. Such an event changes the filled values of its instrument from its time
+on, and nothing else. So each instrument is filled again only from the day of its earliest new event, starting from
+stored daily closing values. The cost of a delivery follows its size and lateness, not the length of the history.
 """
 
 from __future__ import annotations
@@ -10,53 +10,86 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.numbers import floor_to
+from tidewater.functions.times import HOUR_MILLIS
 from tidewater.operators.columns import union_by_name
-from tidewater.operators.keyed import latest_per_key
-from tidewater.operators.timeseries import fill_forward, latest_value
+from tidewater.operators.timeseries import fill_forward, is_placed, latest_stamped
 from tidewater.plans.market.events import INSTRUMENT, TIEBREAK, TIME, VALUES, stack
+from tidewater.session import run_together
 from tidewater.storage.scratch import materialize
-from tidewater.storage.tables import KeyedTable
+from tidewater.storage.tables import KeyedTable, StoredTable
 
+MAX_BROADCAST_INSTRUMENTS = 2_000_000
+
+_DAY_MILLIS = 24 * HOUR_MILLIS
 _KEY = ["event_kind", "seq"]
+_ROW_VALUES = f"struct({', '.join(VALUES)})"
 _VALUES_TYPE = "struct<" + ", ".join(f"{name}: double" for name in VALUES) + ">"
-
-# An event's own values, its filled values now, and its filled values when it was first stored.
-_SCHEMA = f"""
-    event_kind string, seq bigint, id bigint, ts_ms bigint,
-    own {_VALUES_TYPE}, filled {_VALUES_TYPE}, first_filled {_VALUES_TYPE}"""
+_STAMPED_VALUES = ", ".join(f"{name} struct<ts_ms: bigint, seq: bigint, value: double>" for name in VALUES)
 
 
 class FilledEvents:
-    """The stored table of all events so far, each with its instrument's latest values."""
+    """The stored table of all events so far, each with its instrument's latest values.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _KEY, _SCHEMA)
+    Events are appended with their own values and those they were first filled with. The few that a later delivery
+    changes have their current values in a keyed table of corrections, so nothing large is ever rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        key = "event_kind string, seq bigint"
+        self._events = StoredTable(
+            spark, f"{root}/events", f"{key}, id bigint, ts_ms bigint, own {_VALUES_TYPE}, first_filled {_VALUES_TYPE}"
+        )
+        self._corrections = KeyedTable(spark, f"{root}/corrections", _KEY, f"{key}, corrected {_VALUES_TYPE}")
+        self._closings = StoredTable(spark, f"{root}/closings", f"id bigint, day bigint, {_STAMPED_VALUES}")
 
     def read(self) -> DataFrame:
-        """The events; `revised` marks those whose values a later delivery has corrected."""
-        return self._table.read().selectExpr(*_KEY, "id", TIME, "filled.*", "NOT (filled <=> first_filled) AS revised")
+        """The events; `revised` marks those whose values a later delivery has changed."""
+        return self._current().selectExpr(*_KEY, "id", TIME, "filled.*", "filled <> first_filled AS revised")
+
+    def apply(self, trades: DataFrame, prices: DataFrame, delivery: str) -> None:
+        """Add one delivery, unless its name is known.
 
-    def apply(self, trades: DataFrame, prices: DataFrame, delivery: str | None = None) -> None:
-        """Add one delivery. Events that are already stored change nothing; a known `delivery` name is skipped."""
-        if self._table.has(delivery):
+        The events are published last, so after a stop the delivery is worked out again and completed.
+        """
+        if self._events.has(delivery):
             return
-        events = materialize(self._with_affected_history(stack(trades, prices)))
-        values = F.struct(*VALUES)
-        refilled = fill_forward(events.withColumn("own", values), INSTRUMENT, TIME, VALUES, TIEBREAK)
-        changed = refilled.where(F.col("event_kind").isNotNull() & ~F.col("filled").eqNullSafe(values))
-        rows = changed.withColumns({"filled": values, "first_filled": F.coalesce("first_filled", values)})
-        self._table.upsert(rows.select(*_KEY, "id", TIME, "own", "filled", "first_filled"), delivery)
-
-    def _with_affected_history(self, arrived: DataFrame) -> DataFrame:
-        """The distinct new events, the stored events they can affect, and one keyless opening row per instrument."""
-        reach = arrived.groupBy("id").agg(F.min(TIME).alias("_from"))
-        history = self._table.read().join(reach, "id").select("*", "own.*").drop("own")
+        arrived = stack(trades, prices)
+        days = arrived.where(is_placed(INSTRUMENT, TIME)).withColumn("day", floor_to(F.col(TIME), _DAY_MILLIS))
+        closings = days.groupBy("id", "day").agg(*(latest_stamped(name, TIME, TIEBREAK) for name in VALUES))
+        changes, _ = run_together(
+            arrived.sparkSession,
+            lambda: materialize(self._new_and_changed(arrived, days)),
+            lambda: self._closings.append(closings, delivery),
+        )
+        corrected = changes.where("NOT is_new").selectExpr(*_KEY, "filled AS corrected")
+        self._corrections.upsert(corrected, delivery)
+        added = changes.where("is_new").selectExpr(*_KEY, "id", TIME, "own", "filled AS first_filled")
+        self._events.append(added, delivery)
+
+    def _current(self) -> DataFrame:
+        corrected = self._events.read().join(self._corrections.read(), _KEY, "left")
+        return corrected.selectExpr("* EXCEPT (corrected)", "coalesce(corrected, first_filled) AS filled")
+
+    def _new_and_changed(self, arrived: DataFrame, days: DataFrame) -> DataFrame:
+        """Fill the distinct new events together with the stored ones they can affect; keep what is not stored so."""
+        reach = materialize(days.groupBy("id").agg(F.expr("min(day) AS first_day")))
+        instruments, earliest = reach.selectExpr("count(*)", "min(first_day)").first()
+        if instruments <= MAX_BROADCAST_INSTRUMENTS:
+            reach = F.broadcast(reach)
+        is_recent = F.col(TIME) >= earliest
+        affected = self._current().where(is_recent).join(reach, "id").where(f"{TIME} >= first_day")
+        # One row without a key stands for everything before an instrument's first day.
         openings = (
-            history.where(F.col(TIME) < F.col("_from"))
+            self._closings.read()
+            .join(reach, "id")
+            .where("day < first_day")
             .groupBy("id")
-            .agg(F.max(TIME).alias(TIME), *(latest_value(name, TIME, TIEBREAK).alias(name) for name in VALUES))
+            .agg(F.expr(f"max(day) AS {TIME}"), *(F.expr(f"max({name}).value AS {name}") for name in VALUES))
+        )
+        events = union_by_name([arrived.distinct(), affected.select(*_KEY, "id", TIME, "own.*", "filled"), openings])
+        similar = arrived.select("id", TIME).union(self._events.read().where(is_recent).select("id", TIME))
+        filled = fill_forward(events.selectExpr("*", f"{_ROW_VALUES} AS own"), INSTRUMENT, TIME, VALUES, TIEBREAK, similar)
+        return filled.where(f"seq IS NOT NULL AND NOT (filled <=> {_ROW_VALUES})").selectExpr(
+            *_KEY, "id", TIME, "own", "filled IS NULL AS is_new", f"{_ROW_VALUES} AS filled"
         )
-        affected = history.where(F.col(TIME) >= F.col("_from")).drop("_from")
-        # Where an event comes again, its stored row has filled values and so wins over the copy.
-        distinct = latest_per_key(union_by_name([affected, arrived]), _KEY, ["filled"])
-        return union_by_name([distinct, openings])

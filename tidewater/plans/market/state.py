@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators.timeseries import is_placed, latest_value
+from tidewater.operators.timeseries import is_placed, latest_stamped
 from tidewater.plans.market.events import INSTRUMENT, TIEBREAK, TIME, VALUES, stack
 from tidewater.storage.tables import KeyedTable
 from tidewater.streaming.sinks import stream_to_keyed_table
@@ -21,8 +21,9 @@ def instrument_state(trades: DataFrame, prices: DataFrame) -> DataFrame:
     state is one row per instrument and needs no watermark.
     """
     events = stack(trades, prices).where(is_placed(INSTRUMENT, TIME))
-    latest = (latest_value(name, TIME, TIEBREAK).alias(name) for name in VALUES)
-    return events.groupBy(*INSTRUMENT).agg(F.max(TIME).alias("last_ts_ms"), *latest)
+    latest = (latest_stamped(name, TIME, TIEBREAK) for name in VALUES)
+    state = events.groupBy(*INSTRUMENT).agg(F.max(TIME).alias("last_ts_ms"), *latest)
+    return state.selectExpr(*INSTRUMENT, "last_ts_ms", *(f"{name}.value AS {name}" for name in VALUES))
 
 
 def published_state(spark: SparkSession, root: str) -> KeyedTable:

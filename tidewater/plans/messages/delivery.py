@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import floor_to
 from tidewater.functions.times import HOUR_MILLIS, HOUR_SECONDS, hour_start, shift_time, utc_date
-from tidewater.operators.ranges import SortedRanges, running_min
+from tidewater.operators.ranges import GroupRanges, Running
 from tidewater.plans.messages.hourly import ALLOWED_LATENESS_SECONDS
 from tidewater.plans.messages.payloads import timed_messages
 from tidewater.sources.literal import collect_at_most, typed_table
@@ -47,8 +47,8 @@ def late_messages(messages: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of absent offsets between two messages of a partition, with the times on either side."""
     present = messages.select("msg_partition", "msg_offset", "msg_time")
-    ranges = SortedRanges(present, ["msg_offset"], by=["msg_partition"])
-    neighbours = ranges.after(ranges.assign(present), {"next": running_min(F.struct("msg_offset", "msg_time"))})
+    ranges = GroupRanges(present, ["msg_partition"], ["msg_offset"])
+    neighbours = ranges.after(ranges.assign(present), {"next": Running("min", "struct(msg_offset, msg_time)")})
     return neighbours.where("next.msg_offset - 1 > msg_offset").selectExpr(
         "msg_partition",
         "msg_offset + 1 AS first_missing",

@@ -40,3 +40,8 @@ def run_concurrently(spark: SparkSession, step: Callable[[Item], Result], items:
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Like `run_concurrently`, for steps that differ from each other."""
+    return run_concurrently(spark, lambda step: step(), steps)
