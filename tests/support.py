@@ -1,12 +1,16 @@
 """Helpers for comparing Spark results with DuckDB and with plain Python."""
 
+import csv
+import json
 import math
 import os
-from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from tidewater.functions.times import as_instant
 from tidewater.session import get_session
@@ -22,11 +26,12 @@ def local_session(folder):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "5",
         },
     )
-    spark.sparkContext.setLogLevel("ERROR")
+    spark.sparkContext.setLogLevel("OFF")
     return spark
 
 
@@ -34,9 +39,9 @@ def data_dir(name):
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def data_sets():
-    """The smallest scale, and the copy with extra nulls and repeats where it is present."""
-    return ["sf0.001", "odd" if os.path.isdir(data_dir("odd")) else "sf0.01"]
+def dirtiest_data():
+    """The copy of the tables with extra nulls and repeats where it is present, else the middle scale."""
+    return data_dir("odd" if os.path.isdir(data_dir("odd")) else "sf0.01")
 
 
 def run_sql(sql, folder):
@@ -65,10 +70,6 @@ def rows_in_order(df):
     return _tuples(df.toArrow())
 
 
-def bag(df):
-    return Counter(rows_in_order(df))
-
-
 def assert_rows(df, expected, tolerance=1e-9):
     """The result has exactly the expected rows, in any order; floats may differ by the tolerance."""
     actual = _tuples(df if isinstance(df, pa.Table) else df.toArrow())
@@ -109,9 +110,32 @@ def write_tables(spark, folder, **tables):
     return str(folder)
 
 
-def jobs_with_sql(jobs, sql):
-    """The names of the jobs for which the module `sql` states the result."""
-    return [name.lower() for name in vars(sql) if not name.startswith("_") and hasattr(jobs, name.lower())]
+def read_json(*parts):
+    with open(os.path.join(*parts), encoding="utf-8") as file:
+        return json.load(file)
+
+
+def read_csv_records(folder):
+    """Every record of the CSV files in a folder, headers included, as Python's own reader sees them."""
+    records = []
+    for path in sorted(Path(folder).rglob("*.csv")):
+        with open(path, encoding="utf-8", newline="") as file:
+            records += csv.reader(file)
+    return records
+
+
+@contextmanager
+def stopping_at(owner, method, when=lambda *args, **kwargs: True):
+    """Make a method fail, as if the job were stopped there, and expect the block to end with that failure."""
+    original = getattr(owner, method)
+
+    def stop(*args, **kwargs):
+        if when(*args, **kwargs):
+            raise InterruptedError("stopped for the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
 
 
 def physical_plan(df):

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
+from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,36 +42,34 @@ class Setting(NamedTuple):
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest."""
+    """A fitted forest, with the bins that its features were put into, if any."""
 
     features: list[str]
     setting: Setting
     trees: list[Tree]
+    bins: Bucketizer | None = None
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        """The mean of the trees' values for each row of a feature matrix."""
+        """The mean of the trees' values for each row of a matrix of features, or of their bins."""
         limits = self.setting.max_depth, self.setting.min_split_rows
         votes = [tree.estimate(tree.paths(x), *limits) for tree in self.trees]
         return sum(votes) / len(votes) if votes else np.full(len(x), np.nan)
 
     def transform(self, df: DataFrame, name: str = "estimate") -> DataFrame:
         """Add the forest's value to every row."""
-        return score_rows(df, self.features, self.predict, name)
+        if self.bins is None:
+            return score_rows(df, self.features, self.predict, name)
+        binned = self.bins.getOutputCols()
+        return score_rows(self.bins.transform(df), binned, self.predict, name).drop(*binned)
 
 
-def _binned(tallies: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Move each feature down to the nearest of so few quantiles that at most MAX_COMBINATIONS remain."""
+def _quantile_bins(rows: DataFrame, features: list[str]) -> Bucketizer:
+    """So few bins per feature that at most MAX_COMBINATIONS remain."""
     bins = int(MAX_COMBINATIONS ** (1 / len(features)))
     if bins < 2:
         raise ValueError(f"{len(features)} features are too many for this forest; use MLlib's RandomForestRegressor")
-    quantiles = tallies.approxQuantile(list(features), [step / bins for step in range(bins)], 0.1 / bins)
-    for name, edges in zip(features, (sorted(set(found)) for found in quantiles)):
-        if len(edges) > 1:
-            splits = [-np.inf, *edges[1:], np.inf]
-            tallies = Bucketizer(splits=splits, inputCol=name, outputCol="_bin").transform(tallies)
-        place = F.expr("int(_bin)" if len(edges) > 1 else "0")
-        tallies = tallies.withColumn(name, F.get(F.lit(np.array(edges)), place)).drop("_bin")
-    return tallies
+    names = [f"_{name}_bin" for name in features]
+    return QuantileDiscretizer(numBuckets=bins, inputCols=features, outputCols=names).fit(rows)
 
 
 class ForestSamples:
@@ -83,10 +81,12 @@ class ForestSamples:
         cell = ["fold", *features]
         rows = training.selectExpr(*(f"double({name}) AS {name}" for name in cell), f"double({label}) AS label")
         self._tallies = materialize(rows.groupBy(*cell, "label").count())
+        self._bins = None
         if self._tallies.select(*features).distinct().count() > MAX_COMBINATIONS:
-            self._tallies = materialize(
-                _binned(self._tallies, features).groupBy(*cell, "label").agg(F.sum("count").alias("count"))
-            )
+            self._bins = _quantile_bins(rows, self._features)
+            in_bins = map("{} AS {}".format, self._bins.getOutputCols(), features)
+            binned = self._bins.transform(rows).selectExpr("fold", *in_bins, "label")
+            self._tallies = materialize(binned.groupBy(*cell, "label").count())
 
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """A tree draws Poisson(n) of n equal rows. Seeds come from the rows, so a retried task draws the same."""
@@ -156,7 +156,7 @@ class ForestSamples:
             return pa.table({"number": numbers, **dict(zip(Tree._fields, map(list, zip(*trees))))})
 
         grown = (Tree(*map(np.array, row[1:])) for row in sorted(self._in_teams(grow, _TREE_SCHEMA).collect()))
-        return Forest(features, setting, [tree for tree in grown if tree.rows.any()])
+        return Forest(features, setting, [tree for tree in grown if tree.rows.any()], self._bins)
 
 
 def best_setting(errors: dict[Setting, float | None]) -> Setting:

@@ -30,9 +30,10 @@ class ColumnProfile(NamedTuple):
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType | str | None, header: bool, line_breaks: bool):
-    return spark.read.csv(
-        path, schema, header=header, escape='"', multiLine=line_breaks, enforceSchema=False, mode="FAILFAST"
-    )
+    # Spark takes a file's first line break as its line ending, even one inside quotes, and rewrites the others of
+    # that kind. Only a header line makes that guess safe.
+    reader = spark.read.options(escape='"', enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, schema, header=header, multiLine=line_breaks, lineSep=None if header else "\n")
 
 
 def _fits(field: Column) -> dict[str, Column]:
