@@ -140,15 +140,3 @@ def stopping_at(owner, method, when=lambda *args, **kwargs: True):
 
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def settings(spark, values):
-    earlier = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tests.support import assert_rows, rows_in_order, settings, utc
+from tests.support import assert_rows, rows_in_order, utc
 from tidewater.functions import json_values, numbers, text, times
 from tidewater.operators import columns
+from tidewater.session import changed_settings
 from tidewater.sources.literal import as_schema, typed_table
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -20,7 +21,7 @@ def check(spark):
 
     def assert_maps(function, input_type, cases):
         table = typed_table(spark, [[value] for value in cases], f"value {input_type}")
-        with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        with changed_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
             results = [row[0] for row in rows_in_order(table.select(function(F.col("value"))))]
         assert dict(zip(cases, results)) == cases
 

@@ -4,8 +4,9 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql, dirtiest_data, settings
+from tests.support import assert_matches_sql, dirtiest_data
 from tidewater.cli import all_jobs
+from tidewater.session import changed_settings
 
 
 def sql_of(name, job):
@@ -18,5 +19,5 @@ CASES = [pytest.param(job, sql_of(name, job), id=name) for name, job in all_jobs
 @pytest.mark.parametrize(("job", "sql"), CASES)
 def test_job_matches_its_sql(spark, job, sql):
     # A zone with a half-hour offset and daylight saving time shows any result that depends on the session's zone.
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         assert_matches_sql(job(spark, dirtiest_data()), sql, dirtiest_data())

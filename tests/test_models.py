@@ -98,10 +98,10 @@ def test_a_stream_is_scored_from_the_saved_model_across_restarts(spark, root, re
     for portion in table.randomSplit([1.0, 1.0], seed=1):
         portion.write.mode("append").parquet(f"{root}/in")
         stream = spark.readStream.schema(table.schema).parquet(f"{root}/in")
-        finish(forecasts.start_scoring(stream, f"{root}/model", f"{root}/scored", f"{root}/progress"))
+        finish(forecasts.start_scoring(stream, f"{root}/model", root))
     unknown = reports[reports.count_victims.isna()]
     expected = zip(unknown.row_id.tolist(), exact_ridge(reports.dropna(subset="count_victims"), unknown, 1).tolist())
-    assert_rows(spark.read.parquet(f"{root}/scored").select("row_id", "estimate"), expected, tolerance=1e-7)
+    assert_rows(forecasts.read_scored(spark, root).select("row_id", "estimate"), expected, tolerance=1e-7)
 
 
 def slow_tree(x, y, point, depth, min_split, min_leaf):

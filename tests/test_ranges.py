@@ -6,8 +6,9 @@ from itertools import accumulate, groupby
 
 import pytest
 
-from tests.support import assert_rows, physical_plan, rows_in_order, settings, utc
+from tests.support import assert_rows, physical_plan, rows_in_order, utc
 from tidewater.operators.ranges import RANGE, GroupRanges, Running, cut_into_blocks, number_rows, total_before
+from tidewater.session import changed_settings
 from tidewater.sources.literal import typed_table
 
 SCHEMA = "key string, place bigint, value bigint"
@@ -69,7 +70,7 @@ def test_order_columns_may_hold_nulls_nan_times_and_odd_names(spark):
 
 
 def test_thousands_of_ranges_stay_in_generated_code(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "1000", "spark.sql.codegen.fallback": "false"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "1000", "spark.sql.codegen.fallback": "false"}):
         assert number_rows(spark.range(250_000), ["id"]).where("row_index <> id").isEmpty()
 
 

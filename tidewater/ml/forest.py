@@ -76,8 +76,9 @@ class ForestSamples:
     """The bootstrap samples of all trees, from training rows that have a `fold` and no gaps in features or label."""
 
     def __init__(self, training: DataFrame, features: Sequence[str], label: str, trees: int = 100, seed: int = 42):
-        self._features, self._trees = list(features), trees
-        self._tasks = min(trees, training.sparkSession.sparkContext.defaultParallelism)
+        self._features = list(features)
+        cores = training.sparkSession.sparkContext.defaultParallelism
+        self._tasks = min(trees, cores)
         cell = ["fold", *features]
         rows = training.selectExpr(*(f"double({name}) AS {name}" for name in cell), f"double({label}) AS label")
         self._tallies = materialize(rows.groupBy(*cell, "label").count())
@@ -102,7 +103,8 @@ class ForestSamples:
                 columns["tree"] = np.tile(np.arange(trees, dtype=np.int32), len(cells))
                 yield pa.record_batch({**columns, "drawn": drawn.ravel(), "total": totals.ravel()})
 
-        seeded = self._tallies.withColumn("seed", F.xxhash64(F.lit(seed), *cell, "label"))
+        spread = self._tallies.repartitionByRange(cores, *cell, "label").sortWithinPartitions(*cell)
+        seeded = spread.withColumn("seed", F.xxhash64(F.lit(seed), *cell, "label"))
         schema = ", ".join(f"{name} double" for name in cell) + ", tree int, drawn double, total double"
         sums = F.expr("sum(drawn) AS drawn"), F.expr("sum(total) AS total")
         self._samples = materialize(seeded.mapInArrow(draw, schema).groupBy("tree", *cell).agg(*sums))

@@ -145,8 +145,8 @@ def train_network(
     features: Sequence[str],
     label: str,
     hidden_units: Sequence[int],
-    passes: int = 8,
-    steps_per_pass: int = 250,
+    passes: int = 10,
+    steps_per_pass: int = 80,
     learning_rate: float = 0.02,
     seed: int = 42,
 ) -> Network:
@@ -162,7 +162,7 @@ def train_network(
     widths = [len(features), *hidden_units, 1]
     parameters = _initial_parameters(widths, seed)
     for done in range(passes if spread else 0):
-        rate = learning_rate * (1 - done / passes) ** 2
+        rate = learning_rate * (1 - done / passes)
         improve = partial(_improve, start=parameters, widths=widths, rate=rate, steps=steps_per_pass)
         copies, rows = zip(*sharded.mapInArrow(improve, "parameters array<double>, rows double").collect())
         parameters = np.average(copies, axis=0, weights=rows)

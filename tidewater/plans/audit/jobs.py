@@ -22,7 +22,7 @@ from tidewater.plans.audit.ingest import REPORT_SCHEMA, TrackedTarget, ingest
 from tidewater.session import run_concurrently
 from tidewater.sinks.files import write_csv
 from tidewater.sources.literal import typed_table
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import on_all_cores, read_table
 from tidewater.sources.web_api import PAGE_QUERY, RecordedResponses, last_tries
 from tidewater.storage.scratch import materialize, work_folder
 from tidewater.storage.tables import StoredTable
@@ -71,7 +71,7 @@ def findings_stage_to_target(spark: SparkSession, data_dir: str, root: str | Non
 
 def api_response_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every raw response of every extract, so that errors and unreadable bodies show before loading."""
-    opened = open_envelopes(_responses(spark, data_dir))
+    opened = open_envelopes(on_all_cores(_responses(spark, data_dir)))
     return opened.selectExpr("response_id", "first_key", "response_kind", "array_size(records) AS record_count")
 
 

@@ -34,12 +34,12 @@ def undated(reports: DataFrame) -> DataFrame:
     return date_features(reports, DATE).where("month IS NULL").drop(*CALENDAR)
 
 
-def with_sector_code(reports: DataFrame, is_training: str) -> DataFrame:
-    """Add `sector_code`, from a dictionary fitted on the rows for which the SQL condition holds."""
-    return LabelDictionary.fit(reports.where(is_training), "sector").encode(reports, "sector", "sector_code")
+def coded(reports: DataFrame, sectors: LabelDictionary) -> DataFrame:
+    """Add `sector_code`, the sector's number in a fitted dictionary."""
+    return sectors.encode(reports, "sector", "sector_code")
 
 
 def with_scaled_features(reports: DataFrame, is_training: str) -> DataFrame:
-    """Dated reports with month, year and sector code scaled so that the training rows lie from 0 to 1."""
-    coded = with_sector_code(reports, is_training)
-    return Scaler.min_max(coded.where(is_training), CODED_FEATURES).transform(coded)
+    """Dated reports with month, year and sector code scaled from 0 to 1 over the rows that meet a SQL condition."""
+    rows = coded(reports, LabelDictionary.fit(reports.where(is_training), "sector"))
+    return Scaler.min_max(rows.where(is_training), CODED_FEATURES).transform(rows)

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.numbers import adjust_count, round_even
-from tidewater.ml.encoding import OneHot
+from tidewater.ml.encoding import LabelDictionary, OneHot
 from tidewater.ml.forest import ForestSamples, Setting, best_setting
 from tidewater.ml.metrics import regression_errors
 from tidewater.ml.network import Dense, Network, train_network
@@ -24,6 +24,7 @@ from tidewater.operators.columns import union_by_name
 from tidewater.operators.summaries import head_rows
 from tidewater.plans.breaches import features
 from tidewater.plans.breaches.features import CALENDAR, CATEGORIES, CODED_FEATURES, DATE, KEY, LABEL
+from tidewater.session import run_together
 from tidewater.storage.files import Folder
 from tidewater.storage.scratch import materialize
 from tidewater.storage.tables import StoredTable
@@ -38,15 +39,16 @@ FOREST_GRID = [Setting(*limits) for limits in product((3, 5, 7, 10), (2, 4, 6),
 RIDGE_TEST_SHARE, RIDGE_ALPHAS = 0.1, (0.01, 0.1, 1.0, 10.0, 100.0)
 NETWORK_TEST_SHARE, NETWORK_UNITS = 0.2, (32, 16, 8, 4)
 
-SCORED_SCHEMA = f"{KEY} bigint, sector string, region string, {DATE} string, estimate double"
-
 _TRAIN, _TEST = "subset = 'train'", "subset = 'test'"
 
 
 def _subsets(reports: DataFrame, test_share: float, root: str) -> DataFrame:
     """The dated reports with their `subset`: 'train', 'test' or 'forecast'."""
-    StoredTable(reports.sparkSession, f"{root}/set_aside").replace(features.undated(reports))
-    dated = materialize(features.dated(reports).select(KEY, LABEL, *CALENDAR, *CATEGORIES))
+    dated, _ = run_together(
+        reports.sparkSession,
+        lambda: materialize(features.dated(reports).select(KEY, LABEL, *CALENDAR, *CATEGORIES)),
+        lambda: StoredTable(reports.sparkSession, f"{root}/set_aside").replace(features.undated(reports)),
+    )
     known = split_random(features.labelled(dated), KEY, test_share, SEED)
     return materialize(known.unionByName(features.to_forecast(dated).selectExpr("*", "'forecast' AS subset")))
 
@@ -61,14 +63,19 @@ def _test_report(scored: DataFrame, judged: str) -> dict:
 
 def forest_forecast(reports: DataFrame, root: str) -> DataFrame:
     """Choose a forest's limits by cross-validation, refit it, and give every dated report a cautious whole count."""
-    rows = features.with_sector_code(_subsets(reports, FOREST_TEST_SHARE, root), _TRAIN)
-    training = assign_folds(rows.where(_TRAIN), [KEY], len(FOLDS))
-    samples = ForestSamples(training, CODED_FEATURES, LABEL, FOREST_TREES, SEED)
+    rows = _subsets(reports, FOREST_TEST_SHARE, root)
+    sectors, training = run_together(
+        reports.sparkSession,
+        lambda: LabelDictionary.fit(rows.where(_TRAIN), "sector"),
+        lambda: assign_folds(rows.where(_TRAIN), [KEY], len(FOLDS)),
+    )
+    samples = ForestSamples(features.coded(training, sectors), CODED_FEATURES, LABEL, FOREST_TREES, SEED)
     errors = samples.cross_validate(FOREST_GRID)
     best = best_setting(errors)
 
+    estimated = samples.fit(best).transform(features.coded(rows, sectors))
     predicted = adjust_count(F.col("estimate"), clip=F.expr("subset = 'forecast'"))
-    scored = materialize(samples.fit(best).transform(rows).select(KEY, LABEL, "subset", "estimate", predicted.alias("predicted")))
+    scored = materialize(estimated.select(KEY, LABEL, "subset", "estimate", predicted.alias("predicted")))
     report = {
         "search": [{**setting._asdict(), "mse": error} for setting, error in errors.items()],
         "best": best._asdict(),
@@ -131,7 +138,14 @@ def fit_ridge(reports: DataFrame, alpha: float = 1.0) -> LinearModel:
     return RidgeProblem(rows, LABEL, CALENDAR, OneHot.fit(rows, CATEGORIES)).fit(alpha)
 
 
-def start_scoring(reports: DataFrame, model: str, output: str, progress: str, every: str | None = None) -> StreamingQuery:
-    """Estimate a stream's reports that have no count with the model saved in a folder, and append them to a table."""
-    scored = LinearModel.load(reports.sparkSession, model).transform(features.dated(features.to_forecast(reports)))
-    return stream_to_parquet(scored.select(KEY, *CATEGORIES, DATE, "estimate"), output, progress, every)
+def start_scoring(reports: DataFrame, model_folder: str, root: str, every: str | None = None) -> StreamingQuery:
+    """Estimate a stream's reports that have no count with a saved model, and append them to a table under `root`."""
+    model = LinearModel.load(reports.sparkSession, model_folder)
+    scored = model.transform(features.dated(features.to_forecast(reports))).select(KEY, *CATEGORIES, DATE, "estimate")
+    return stream_to_parquet(scored, f"{root}/scored", f"{root}/progress", every)
+
+
+def read_scored(spark: SparkSession, root: str) -> DataFrame:
+    """The reports that the stream has scored so far."""
+    schema = f"{KEY} bigint, sector string, region string, {DATE} string, estimate double"
+    return spark.read.schema(schema).parquet(f"{root}/scored")

@@ -49,7 +49,7 @@ def breach_feature_vectors(spark: SparkSession, data_dir: str, root: str | None
     reports = _reports(spark, data_dir)
     sectors = LabelDictionary.fit(features.labelled(reports), "sector")
     sectors.save(f"{root or work_folder(spark, 'breach-features')}/sector_dictionary")
-    coded = sectors.encode(date_features(reports, DATE), "sector", "sector_code")
+    coded = features.coded(date_features(reports, DATE), sectors)
     return coded.select(KEY, *CODED_FEATURES, assemble_features(CODED_FEATURES).alias("features"), LABEL)
 
 

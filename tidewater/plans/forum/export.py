@@ -45,9 +45,9 @@ class Crawl(NamedTuple):
     sightings: DataFrame
 
 
-def document_index(spark: SparkSession, root: str, name: str, schema=None) -> KeyedTable:
+def document_index(spark: SparkSession, root: str, name: str) -> KeyedTable:
     """One of the indexes under an export root."""
-    return KeyedTable(spark, f"{root}/{name}/index", INDEX_KEYS[name], schema)
+    return KeyedTable(spark, f"{root}/{name}/index", INDEX_KEYS[name])
 
 
 def export_indexes(crawl: Crawl, batch_name: str, root: str, clock: Callable[[], datetime] = utc_now) -> DataFrame:
@@ -80,11 +80,16 @@ def export_indexes(crawl: Crawl, batch_name: str, root: str, clock: Callable[[],
 
 
 def _publish(view: DataFrame, root: str, name: str, mark: datetime) -> KeyedTable:
-    """Stage a view as JSON lines, then upsert and archive everything that is staged, oldest mark first."""
+    """Stage a view as JSON lines and take it into its index, after whatever a stopped run has left staged."""
     spark = view.sparkSession
-    staging, index = StagingArea(spark, root, name), document_index(spark, root, name, view.schema)
+    staging, index = StagingArea(spark, root, name), document_index(spark, root, name)
+
+    def take_staged() -> None:
+        for drop in staging.drops():
+            index.upsert(scan_json(spark, f"{staging.path}/{drop}", view.schema))
+            staging.archive(drop)
+
+    take_staged()
     unload_json(view, staging.path, mark)
-    for drop in staging.drops():
-        index.upsert(scan_json(spark, f"{staging.path}/{drop}", view.schema))
-        staging.archive(drop)
+    take_staged()
     return index

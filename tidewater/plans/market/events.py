@@ -16,6 +16,7 @@ from tidewater.functions.times import HOUR_MILLIS
 from tidewater.operators import timeseries
 from tidewater.operators.columns import union_by_name
 from tidewater.operators.ranges import number_rows
+from tidewater.session import run_together
 from tidewater.storage.scratch import materialize
 
 INSTRUMENT, TIME, TIEBREAK = ["id"], "ts_ms", ["seq"]
@@ -65,11 +66,13 @@ def price_spans(prices: DataFrame) -> DataFrame:
 
 def spans_with_trades(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per price span and distinct trade in it, and one for each span in which nothing traded."""
-    spans = materialize(price_spans(prices).selectExpr("seq AS price_seq", "id", "valid_from_ms", "valid_to_ms"))
-    points = clean(trades).selectExpr("seq AS trade_seq", "id", f"{TIME} AS trade_ts_ms", "quantity")
-    joined = timeseries.interval_join(
-        materialize(points.distinct()), spans, INSTRUMENT, "trade_ts_ms", "valid_from_ms", "valid_to_ms", "right"
+    traded = clean(trades).selectExpr("seq AS trade_seq", "id", f"{TIME} AS trade_ts_ms", "quantity")
+    spans, points = run_together(
+        trades.sparkSession,
+        lambda: materialize(price_spans(prices).selectExpr("seq AS price_seq", "id", "valid_from_ms", "valid_to_ms")),
+        lambda: materialize(traded.distinct()),
     )
+    joined = timeseries.interval_join(points, spans, INSTRUMENT, "trade_ts_ms", "valid_from_ms", "valid_to_ms", "right")
     return joined.select(*spans.columns, "trade_seq", "trade_ts_ms", "quantity")
 
 

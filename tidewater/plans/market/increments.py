@@ -19,7 +19,7 @@ from tidewater.session import run_together
 from tidewater.storage.scratch import materialize
 from tidewater.storage.tables import KeyedTable, StoredTable
 
-MAX_BROADCAST_INSTRUMENTS = 2_000_000
+MAX_BROADCAST_ROWS = 2_000_000
 
 _DAY_MILLIS = 24 * HOUR_MILLIS
 _KEY = ["event_kind", "seq"]
@@ -56,14 +56,14 @@ class FilledEvents:
             return
         arrived = stack(trades, prices)
         days = arrived.where(is_placed(INSTRUMENT, TIME)).withColumn("day", floor_to(F.col(TIME), _DAY_MILLIS))
-        closings = days.groupBy("id", "day").agg(*(latest_stamped(name, TIME, TIEBREAK) for name in VALUES))
-        changes, _ = run_together(
+        closings = materialize(days.groupBy("id", "day").agg(*(latest_stamped(v, TIME, TIEBREAK) for v in VALUES)))
+        changes = materialize(self._new_and_changed(arrived, closings))
+        corrected = changes.where("NOT is_new").selectExpr(*_KEY, "filled AS corrected")
+        run_together(
             arrived.sparkSession,
-            lambda: materialize(self._new_and_changed(arrived, days)),
             lambda: self._closings.append(closings, delivery),
+            lambda: self._corrections.upsert(corrected, delivery),
         )
-        corrected = changes.where("NOT is_new").selectExpr(*_KEY, "filled AS corrected")
-        self._corrections.upsert(corrected, delivery)
         added = changes.where("is_new").selectExpr(*_KEY, "id", TIME, "own", "filled AS first_filled")
         self._events.append(added, delivery)
 
@@ -71,11 +71,11 @@ class FilledEvents:
         corrected = self._events.read().join(self._corrections.read(), _KEY, "left")
         return corrected.selectExpr("* EXCEPT (corrected)", "coalesce(corrected, first_filled) AS filled")
 
-    def _new_and_changed(self, arrived: DataFrame, days: DataFrame) -> DataFrame:
+    def _new_and_changed(self, arrived: DataFrame, closings: DataFrame) -> DataFrame:
         """Fill the distinct new events together with the stored ones they can affect; keep what is not stored so."""
-        reach = materialize(days.groupBy("id").agg(F.expr("min(day) AS first_day")))
-        instruments, earliest = reach.selectExpr("count(*)", "min(first_day)").first()
-        if instruments <= MAX_BROADCAST_INSTRUMENTS:
+        reach = closings.groupBy("id").agg(F.expr("min(day) AS first_day"))
+        instrument_days, earliest = closings.selectExpr("count(*)", "min(day)").first()
+        if instrument_days <= MAX_BROADCAST_ROWS:
             reach = F.broadcast(reach)
         is_recent = F.col(TIME) >= earliest
         affected = self._current().where(is_recent).join(reach, "id").where(f"{TIME} >= first_day")
@@ -89,7 +89,8 @@ class FilledEvents:
         )
         events = union_by_name([arrived.distinct(), affected.select(*_KEY, "id", TIME, "own.*", "filled"), openings])
         similar = arrived.select("id", TIME).union(self._events.read().where(is_recent).select("id", TIME))
-        filled = fill_forward(events.selectExpr("*", f"{_ROW_VALUES} AS own"), INSTRUMENT, TIME, VALUES, TIEBREAK, similar)
+        with_own = events.selectExpr("*", f"{_ROW_VALUES} AS own")
+        filled = fill_forward(with_own, INSTRUMENT, TIME, VALUES, TIEBREAK, similar)
         return filled.where(f"seq IS NOT NULL AND NOT (filled <=> {_ROW_VALUES})").selectExpr(
             *_KEY, "id", TIME, "own", "filled IS NULL AS is_new", f"{_ROW_VALUES} AS filled"
         )

@@ -10,11 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.times import HOUR_SECONDS
 from tidewater.operators.timeseries import tumbling_sum
 from tidewater.plans.messages.payloads import timed_messages
+from tidewater.session import changed_settings
 from tidewater.streaming.messages import stream_messages
 from tidewater.streaming.sinks import stream_to_json
 
 ALLOWED_LATENESS_SECONDS = HOUR_SECONDS
 
+# Messages are summed where they are read, so the state is one row per open hour however many there are. Every
+# state partition writes files at every trigger, which makes more of them pure overhead.
+_STATE_PARTITIONS = 2
+
 _OUTPUT_SCHEMA = "window struct<start: timestamp, end: timestamp>, sum_col3 bigint"
 _WINDOW_BOUNDS = ("window.start AS window_start", "window.end AS window_end")
 
@@ -37,7 +42,8 @@ def start_hourly_sums(
     messages = timed_messages(stream_messages(spark, source, options, intake_limit)).select("event_time", "col3")
     on_time = messages.withWatermark("event_time", f"{ALLOWED_LATENESS_SECONDS} seconds")
     sums = tumbling_sum(on_time, "event_time", "col3").select("window", "sum_col3")
-    return stream_to_json(sums, output, progress, every)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+        return stream_to_json(sums, output, progress, every)
 
 
 def read_hourly_sums(spark: SparkSession, output: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans.messages import archive, delivery, hourly
 from tidewater.plans.messages.payloads import parse_messages
-from tidewater.sources.tables import read_table, stream_path
+from tidewater.sources.tables import on_all_cores, read_table, stream_path
 from tidewater.storage.scratch import work_folder
 from tidewater.streaming.messages import stream_messages
 from tidewater.streaming.sinks import finish
@@ -14,6 +14,10 @@ from tidewater.streaming.sinks import finish
 _LOG = "broker_messages"
 
 
+def _log_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, _LOG))
+
+
 def stream_hourly_sums(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the log, sum the counts per hour with one hour of allowed lateness, and store each closed hour."""
     root = root or work_folder(spark, "hourly-sums")
@@ -31,18 +35,18 @@ def stream_archive_csv(spark: SparkSession, data_dir: str, root: str | None = No
 
 def message_payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message, telling readable ones from those without a value, in a bad encoding or not JSON."""
-    parsed = parse_messages(read_table(spark, data_dir, _LOG))
+    parsed = parse_messages(_log_to_parse(spark, data_dir))
     return parsed.select("msg_partition", "msg_offset", "parse_status", "col1", "col2", "col3", "event_time")
 
 
 def hourly_sums_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the hourly sums in one batch, with the late messages and open hours that the stream leaves out."""
-    return hourly.backfill_hourly_sums(read_table(spark, data_dir, _LOG))
+    return hourly.backfill_hourly_sums(_log_to_parse(spark, data_dir))
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that an hourly stream drops because their hour had already closed."""
-    return delivery.late_messages(read_table(spark, data_dir, _LOG))
+    return delivery.late_messages(_log_to_parse(spark, data_dir))
 
 
 def message_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +56,4 @@ def message_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's message delays, to judge whether one hour of allowed lateness is enough."""
-    return delivery.daily_delays(read_table(spark, data_dir, _LOG))
+    return delivery.daily_delays(_log_to_parse(spark, data_dir))

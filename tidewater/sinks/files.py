@@ -1,12 +1,19 @@
-"""CSV and JSON exports that read back without loss."""
+"""CSV and JSON exports that read back without loss.
+
+An export takes the place of an earlier one at the same path, but nothing is deleted: the earlier folder moves into
+`_superseded` beside it, which readers skip and the storage's retention rules can expire.
+"""
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.functions.times import INSTANT_FORMAT, as_instant
+from tidewater.storage.files import Folder
 
 # Quotes are doubled, as in RFC 4180, and white space is kept; by default Spark uses backslashes and trims.
 CSV_WRITE_OPTIONS = {
@@ -23,18 +30,31 @@ JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": INSTANT_FO
 MAX_CSV_ROWS_PER_FILE = 2_000_000
 
 
+def _make_room(spark: SparkSession, path: str) -> None:
+    """Move an earlier export out of the way. A path that holds anything else is refused."""
+    target = Folder(spark, path)
+    if not target.exists():
+        return
+    if not all(name.startswith(("part-", "_", ".")) for name in target.names()):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
+    parent, name = posixpath.split(target.path)
+    Folder(spark, parent).move(name, f"_superseded/{name}-{uuid.uuid4().hex}")
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Write a folder of UTF-8 CSV files in place of an earlier export. Null and empty text are an empty field."""
-    writer = df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=MAX_CSV_ROWS_PER_FILE)
+    """Write a folder of UTF-8 CSV files. Null and empty text are both an empty field."""
+    _make_room(df.sparkSession, path)
+    writer = df.write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=MAX_CSV_ROWS_PER_FILE)
     writer.csv(path, header=header, emptyValue="")
 
 
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a folder of JSON lines, null fields included, in place of an earlier export.
+    """Write a folder of JSON lines, null fields included.
 
     `single_file` is for consumers that cannot take several; it sends all rows through one task.
     """
-    (df.repartition(1) if single_file else df).write.mode("overwrite").options(**JSON_WRITE_OPTIONS).json(path)
+    _make_room(df.sparkSession, path)
+    (df.repartition(1) if single_file else df).write.options(**JSON_WRITE_OPTIONS).json(path)
 
 
 def export_folder(prefix: str, mark: datetime | str) -> str:

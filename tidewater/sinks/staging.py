@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tidewater.sources.files import scan_csv
+from tidewater.sources.files import PROFILE_SCHEMA, infer_csv, scan_csv
+from tidewater.sources.literal import typed_table
 from tidewater.storage.tables import StoredTable
 
 
-def load_truncate(staging: StoredTable, csv_folder: str, schema: StructType | str | None = None) -> DataFrame:
+def load_truncate(staging: StoredTable, csv_folder: str, schema: StructType | str) -> DataFrame:
     """Create the staging table if needed, replace its content by a folder of headed CSV files, and return it."""
     return staging.replace(scan_csv(staging.spark, csv_folder, schema)).read()
+
+
+def load_inferred(staging: StoredTable, csv_folder: str) -> DataFrame:
+    """Like `load_truncate` for files without a declared schema. Returns what was found out about each column."""
+    rows, profiles = infer_csv(staging.spark, csv_folder)
+    staging.replace(rows)
+    return typed_table(staging.spark, profiles, PROFILE_SCHEMA)

@@ -40,6 +40,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a scan over all cores before costly per-row work, if its files are too few to do so by themselves."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def stream_path(data_dir: str, name: str) -> str:
     """A table's path for a file stream. Written as a pattern, it may be either one file or a folder of files."""
     return f"{data_dir}/{{{name}.parquet}}"
