@@ -44,7 +44,10 @@ FIRST_EXTRACT = [
 ]
 SECOND_EXTRACT = [
     (AUDITS + "1", '{"result": {"audits": [{"auditId": 77}'),
-    (AUDITS + "1", body(z=[audit(1, organisationalAreas="/stale"), {}, {"auditId": "5"}, audit(2, tags=[])], a=[audit(9)])),
+    (
+        AUDITS + "1",
+        body(z=[audit(1, organisationalAreas="/stale"), {}, {"auditId": "5"}, audit(2, tags=[])], a=[audit(9)]),
+    ),
     (AUDITS + "2", body(audits=[audit(1, leadAuditor={"office": {"code": "é"}}, riskScore=2), audit(3), audit(2**62)])),
     (AUDITS + "3", body(audits=[audit(4, leadAuditor="nobody", riskScore=0.5), {"auditId": 6, "tags": ["x"]}])),
     (AUDITS + "4", "<html>502</html>"),
@@ -53,7 +56,10 @@ SECOND_EXTRACT = [
     ("/areas/2", body(areas=[])),
     ("/areas/3", ERROR),
     ("/areas/4", body(areas=[{"id": 40}]) + " junk"),
-    (actions_path(1), body(note=1, associatedFindings=[{"findingID": 7, "associatedActions": [OPEN_ACTION] * 2 + [{}]}])),
+    (
+        actions_path(1),
+        body(note=1, associatedFindings=[{"findingID": 7, "associatedActions": [OPEN_ACTION] * 2 + [{}]}]),
+    ),
     (actions_path(2), body(associatedFindings=[{"findingID": 8, "associatedActions": []}, {"findingID": 9}])),
     (actions_path(3), ERROR),
     (actions_path(4), body(notice="[1]")),
@@ -82,7 +88,14 @@ def extract(spark, folder):
 
 
 @pytest.mark.parametrize(
-    "name", ["api_response_kinds", "audit_records_flat", "collection_schema_drift", "child_link_fetch", "issue_metadata_bridge"]
+    "name",
+    [
+        "api_response_kinds",
+        "audit_records_flat",
+        "collection_schema_drift",
+        "child_link_fetch",
+        "issue_metadata_bridge",
+    ],
 )
 def test_odd_responses_give_what_sql_gives(spark, folder, name):
     assert_matches_sql(getattr(jobs, name)(spark, folder), getattr(sql, name.upper()), folder)
@@ -91,7 +104,9 @@ def test_odd_responses_give_what_sql_gives(spark, folder, name):
 def test_an_area_is_the_first_written_field_and_an_error_is_zero(extract):
     bridge = bridges.area_bridge(extract(2), ["audits"])
     assert_rows(bridge.rows.drop("parent_kind"), [(1, 11), (1, 11), (1, None), (1, None), (1, 0), (3, 0)])
-    assert_rows(bridge.problems.select("parent_id", "problem"), [(4, "unreadable"), (6, "no link"), (2**62, "no response")])
+    assert_rows(
+        bridge.problems.select("parent_id", "problem"), [(4, "unreadable"), (6, "no link"), (2**62, "no response")]
+    )
 
 
 def test_an_empty_list_of_actions_does_not_look_like_an_error(extract):
@@ -122,7 +137,9 @@ def test_other_pairs_of_parent_and_child_are_refused(extract, parent, child):
 def test_collections_are_flattened_without_a_schema(spark, folder, root):
     flat = jobs.collections_flatten_inferred(spark, folder, root)
     assert flat.count() == 21
-    audits = flat.where("riskScore IS NOT NULL").select("auditId", "riskScore", "leadAuditor", "leadAuditor_office_code")
+    audits = flat.where("riskScore IS NOT NULL").select(
+        "auditId", "riskScore", "leadAuditor", "leadAuditor_office_code"
+    )
     assert_rows(audits, [("1", 2.0, None, "é"), ("4", 0.5, "nobody", None)])
     assert dict(flat.dtypes)["findingId"] == "bigint"
     assert "leadAuditor.office.code" in read_csv_records(f"{root}/collection=audits")[0]
@@ -135,7 +152,9 @@ def test_a_stopped_ingestion_is_logged_and_a_rerun_completes_it(spark, root, ext
         ingest(extract(2), root)
     report = ingest(extract(2), root)
     counts = {"audits": (6, 7), "findings": (3, 4), "audit_areas": (6, 7), "audit_actions": (4, 4)}
-    assert_rows(report, [(name, *pair) for name, pair in {"audittypes": (0, 0), "findingtypes": (0, 0), **counts}.items()])
+    assert_rows(
+        report, [(name, *pair) for name, pair in {"audittypes": (0, 0), "findingtypes": (0, 0), **counts}.items()]
+    )
     assert_rows(target_table(spark, root, "audit_areas").read().where("auditid > 1"), [(0, 3), (80, 8)])
     statuses = RunLog(spark, f"{root}/run_log").read().groupBy("log_status").count()
     assert_rows(statuses, [("STARTED", 3), ("ENDED", 2), ("FAILED", 1), ("COMPLETED", 53)])

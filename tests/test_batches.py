@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, stopping_at, table_of, utc, write_tables
-from tidewater.plans.batches import jobs, sql
+from tidewater.plans.batches import jobs, runs, sql
 from tidewater.plans.batches.control import ControlRow, ControlTable
 from tidewater.plans.batches.log import RunLog
 from tidewater.storage.tables import KeyedTable
@@ -69,9 +69,14 @@ def test_a_job_opens_retries_and_closes_its_own_row(spark, root):
     assert_rows(control.read(), [expected])
 
 
-@pytest.mark.parametrize("name", ["batch_run_history", "extract_window_volumes"])
-def test_runs_that_follow_each_other_within_the_overlap(spark, root, name):
-    loads = [START + timedelta(minutes=minute) for minute in range(-20, 320)] * 2 + [utc("1989-12-31 23:55:00"), utc("1980-01-01")]
+@pytest.mark.parametrize(
+    ("name", "few_questions"),
+    [("batch_run_history", 0), ("extract_window_volumes", 0), ("extract_window_volumes", 1_000)],
+)
+def test_runs_that_follow_each_other_within_the_overlap(spark, root, monkeypatch, name, few_questions):
+    monkeypatch.setattr(runs, "MAX_RANGES", few_questions)
+    ancient = [utc("1989-12-31 23:55:00"), utc("1980-01-01")]
+    loads = [START + timedelta(minutes=minute) for minute in range(-20, 320)] * 2 + ancient
     posts = [{"forumpostormessageid": 1, "loaded_at": loaded_at} for loaded_at in loads]
     folder = write_tables(spark, root, batch_calls=random_calls(), forum_posts=posts)
     assert_matches_sql(getattr(jobs, name)(spark, folder), getattr(sql, name.upper()), folder)

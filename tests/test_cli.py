@@ -14,5 +14,7 @@ def test_help_lists_every_job(capsys):
 
 
 def test_options_reach_the_job_and_the_result_is_written(spark, root):
-    cli.main(["refresh_report_export", data_dir("sf0.001"), "--days", "1", "--root", root, "--output", f"{root}/result"])
+    cli.main(
+        ["refresh_report_export", data_dir("sf0.001"), "--days", "1", "--root", root, "--output", f"{root}/result"]
+    )
     assert spark.read.parquet(f"{root}/result").select("refresh_date").distinct().count() == 1

@@ -30,7 +30,8 @@ def test_labels_are_numbered_by_code_point_at_any_size(spark, root, names, monke
 
 def test_flags_keep_the_training_columns(spark, root):
     schema = "sector string, region string"
-    encoding.OneHot.fit(typed_table(spark, [("b", None), ('a"\\', None)], schema), ["sector", "region"]).save(spark, root)
+    training = typed_table(spark, [("b", None), ('a"\\', None)], schema)
+    encoding.OneHot.fit(training, ["sector", "region"]).save(spark, root)
     flags = encoding.OneHot.load(spark, root)
     assert flags.flag_names == ['sector_a"\\', "sector_b"]
     encoded = flags.encode(typed_table(spark, [("b", "new"), ('a"\\', None), (None, None), ("B", None)], schema))
@@ -63,7 +64,9 @@ def test_a_random_split_is_exact_and_depends_only_on_seed_and_keys(spark):
 
 def test_the_random_split_is_unbiased(spark):
     reports = read_table(spark, dirtiest_data(), "breach_counts")
-    rows = sorted(breaches.breach_random_split(spark, dirtiest_data()).join(reports, "row_id").collect(), key=lambda r: r[0])
+    rows = sorted(
+        breaches.breach_random_split(spark, dirtiest_data()).join(reports, "row_id").collect(), key=lambda r: r[0]
+    )
     assert sum(row.subset == "test" for row in rows) == -(-len(rows) // 5)
     for groups in ([row.sector for row in rows], [place * 10 // len(rows) for place in range(len(rows))]):
         tested = Counter(group for group, row in zip(groups, rows) if row.subset == "test")
@@ -96,8 +99,12 @@ def test_the_confusion_matrix_has_zero_cells_and_no_foreign_labels(spark):
 
 
 def test_r_squared_needs_a_target_that_varies(spark):
-    table = typed_table(spark, [("a", 1, 4.0), ("a", 3, 2.0), ("b", 5, 4.5), ("b", 9, None)], "key string, y bigint, p double")
-    assert_rows(metrics.regression_errors(table, "y", "p", ["key"]), [("a", 2, 2.0, 5.0, -4.0), ("b", 1, 0.5, 0.25, None)])
+    table = typed_table(
+        spark, [("a", 1, 4.0), ("a", 3, 2.0), ("b", 5, 4.5), ("b", 9, None)], "key string, y bigint, p double"
+    )
+    assert_rows(
+        metrics.regression_errors(table, "y", "p", ["key"]), [("a", 2, 2.0, 5.0, -4.0), ("b", 1, 0.5, 0.25, None)]
+    )
 
 
 def test_preparation_follows_the_columns_of_its_input(spark, root):

@@ -49,7 +49,9 @@ def test_a_stopped_export_resumes_with_its_run_id_and_mark(spark, root, posts):
     assert_rows(report, [(1, name, utc("1990-01-01"), size, size) for name, size in sizes.items()])
     row = ControlTable(spark, f"{root}/control").row("nightly")
     assert (row.batch_status, row.batch_start_date) == ("COMPLETED", utc("2024-03-01"))
-    assert_rows(document_index(spark, root, "message").read().select("id", "forumpostormessagecontent"), [(1, ""), (2, None)])
+    assert_rows(
+        document_index(spark, root, "message").read().select("id", "forumpostormessagecontent"), [(1, ""), (2, None)]
+    )
     assert_rows(document_index(spark, root, "contact_info").read(), [(7, ["ann"], [], 1, None)])
     for name in INDEX_KEYS:
         assert os.listdir(f"{root}/{name}/in_progress") == []
@@ -108,7 +110,9 @@ def test_an_unload_starts_ten_minutes_before_its_mark(spark, root, posts, mark,
 def test_edits_move_messages_between_handles_exactly_once(spark, root, posts):
     def follow(*versions):
         posts(*versions).write.mode("append").parquet(f"{root}/in")
-        finish(HandleActivity(spark, root).follow(spark.readStream.schema(SCHEMAS["forum_posts"]).parquet(f"{root}/in")))
+        finish(
+            HandleActivity(spark, root).follow(spark.readStream.schema(SCHEMAS["forum_posts"]).parquet(f"{root}/in"))
+        )
 
     follow((1, "2024-02-02", "ann", ""), (2, "2024-02-02", None, ""), (3, "2024-02-02", "bo", ""))
     with stopping_at(KeyedTable, "upsert", lambda table, *_: table.keys == ["id"]):
@@ -123,9 +127,14 @@ def test_accounts_get_consecutive_ids_and_a_repeated_load_creates_none(spark, ro
         return outcomes.drop("username")
 
     first = register((9, "ann"), (5, "🔑" * 50), (7, "ann"), (6, "x" * 51), (4, None))
-    assert_rows(first, [(5, "created", 1), (7, "created", 2), (9, "duplicate", None), (6, "invalid", None), (4, "invalid", None)])
+    assert_rows(
+        first,
+        [(5, "created", 1), (7, "created", 2), (9, "duplicate", None), (6, "invalid", None), (4, "invalid", None)],
+    )
     for _ in range(2):
-        assert_rows(register((1, "ann"), (2, "Ann"), (3, "")), [(1, "duplicate", None), (2, "created", 3), (3, "created", 4)])
+        assert_rows(
+            register((1, "ann"), (2, "Ann"), (3, "")), [(1, "duplicate", None), (2, "created", 3), (3, "created", 4)]
+        )
     assert Accounts(spark, root).read().count() == 4
 
 

@@ -54,7 +54,9 @@ def test_dates_must_be_exact(check):
 
 
 def test_service_timestamps(check):
-    refused = ["2024-03-10T02:30:00", "2024-03-10 02:30:00Z", "2024-03-10 02:30:00.1234567", "02/30/2024", " 01/01/1990"]
+    refused = [
+        "2024-03-10T02:30:00", "2024-03-10 02:30:00Z", "2024-03-10 02:30:00.1234567", "02/30/2024", " 01/01/1990"
+    ]
     accepted = {
         "2024-03-10 02:30:00": utc("2024-03-10 02:30:00"),
         "2024-03-10T02:30:00.5Z": utc("2024-03-10 02:30:00.500"),
@@ -72,7 +74,9 @@ def test_iso_timestamps(check):
 
 def test_instants_are_shown_in_utc_whatever_the_session_zone(check):
     moment, early = utc("2024-03-01 02:30:59.999999"), utc("1969-12-31 23:59:59.5")
-    check(times.format_timestamp, "timestamp", {moment: "2024-03-01T02:30:59Z", early: "1969-12-31T23:59:59Z", None: None})
+    check(
+        times.format_timestamp, "timestamp", {moment: "2024-03-01T02:30:59Z", early: "1969-12-31T23:59:59Z", None: None}
+    )
     check(times.epoch_millis, "timestamp", {moment: 1_709_260_259_000, early: -1_000})
     check(times.utc_date, "timestamp", {moment: date(2024, 3, 1), early: date(1969, 12, 31)})
     check(times.utc_hour, "timestamp", {moment: 2, utc("2024-03-10 02:30:00"): 2})
@@ -82,7 +86,9 @@ def test_instants_are_shown_in_utc_whatever_the_session_zone(check):
 
 
 def test_only_one_complete_object_is_parsed(check):
-    broken = ['{"a":"x"', '{"a":"x"} junk', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]}', "{'a':'x'}", '{"a":"\\u12","b":1}']
+    broken = [
+        '{"a":"x"', '{"a":"x"} junk', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]}', "{'a':'x'}", '{"a":"\\u12","b":1}'
+    ]
     others = ['[{"a":"x"}]', "null", "5", '"text"', "", '{"a":NaN}', None]
     cases = {' {\n"b": [1], "a" : "x"} ': True, "{}": True, **dict.fromkeys(broken + others, False)}
     check(lambda body: json_values.parse_object(body, "a: string").isNotNull(), "string", cases)

@@ -77,7 +77,10 @@ def test_the_streamed_state_ignores_late_values_and_survives_a_stop(spark, root,
             table.write.mode("append").parquet(f"{root}/{name}")
 
     def follow():
-        streams = (spark.readStream.schema(TRADES).parquet(f"{root}/trades"), spark.readStream.schema(PRICES).parquet(f"{root}/prices"))
+        streams = (
+            spark.readStream.schema(TRADES).parquet(f"{root}/trades"),
+            spark.readStream.schema(PRICES).parquet(f"{root}/prices"),
+        )
         finish(follow_market(*streams, root))
 
     def publish_and_stop(table, rows, tag):

@@ -29,7 +29,9 @@ def messages(spark):
 
     def table(*values, msg_time=at("00:00:00.0019")):
         common = {"msg_partition": 3, "msg_time": msg_time}
-        return table_of(spark, "broker_messages", [{"msg_offset": next(offsets), "msg_value": v, **common} for v in values])
+        return table_of(
+            spark, "broker_messages", [{"msg_offset": next(offsets), "msg_value": v, **common} for v in values]
+        )
 
     return table
 
@@ -46,7 +48,9 @@ def test_each_kind_of_bad_message_is_told_apart(messages):
         b'{"col3":2147483648,"col2":{"a": [true]},"col1":5}': ("parsed", "5", '{"a":[true]}', None, None),
         b'{"col3":-2147483648,"timestamp":"2024-01-01T12:00:00+02:00"}': ("parsed", None, None, -(2**31), at("10:00")),
     }
-    assert_rows(parse_messages(messages(*cases)).select("parse_status", "col1", "col2", "col3", "event_time"), cases.values())
+    assert_rows(
+        parse_messages(messages(*cases)).select("parse_status", "col1", "col2", "col3", "event_time"), cases.values()
+    )
 
 
 def test_hours_close_once_and_only_closed_hours_drop_messages(spark, root, messages):
@@ -65,7 +69,8 @@ def test_hours_close_once_and_only_closed_hours_drop_messages(spark, root, messa
     assert_rows(run(), closed)
     assert set(Path(root, "out").glob("*.json.gz")) == files
     records = [json.loads(line) for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
-    assert [(list(record), list(record["window"])) for record in records] == [(["window", "sum_col3"], ["start", "end"])] * 3
+    layouts = [(list(record), list(record["window"])) for record in records]
+    assert layouts == [(["window", "sum_col3"], ["start", "end"])] * 3
 
 
 def test_the_archive_resumes_and_sets_aside_what_is_not_text(spark, root, messages):
@@ -80,7 +85,9 @@ def test_the_archive_resumes_and_sets_aside_what_is_not_text(spark, root, messag
     run(*(text.encode() for text in texts[1:]))
     expected = [(offset, 1_704_067_200_001, text) for offset, text in enumerate(texts, start=2)]
     assert_rows(archive.read_archive(spark, root), [(3, *record) for record in expected])
-    assert sorted(read_csv_records(f"{root}/records/msg_partition=3")) == [list(map(str, record)) for record in expected]
+    assert sorted(
+        read_csv_records(f"{root}/records/msg_partition=3")
+    ) == [list(map(str, record)) for record in expected]
     assert_rows(archive.read_set_aside(spark, root).select("msg_offset", "msg_value"), [(0, None), (1, b"\xff")])
 
 
@@ -89,6 +96,7 @@ def test_a_broker_is_read_from_the_start_with_the_given_options():
     assert options == {
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "2000000",
         "maxOffsetsPerTrigger": "1000",
         "subscribe": "signals",
         "kafka.security.protocol": "SSL",
@@ -111,4 +119,5 @@ def test_delay_quantiles_lie_within_their_rank_error(spark):
         slack = 0.002 * len(delays) + 1
         for share, estimate in ((0.5, day.p50_ms), (0.95, day.p95_ms), (0.99, day.p99_ms)):
             assert estimate in delays
-            assert bisect_left(delays, estimate) + 1 - slack <= share * len(delays) <= bisect_right(delays, estimate) + slack
+            first_rank, last_rank = bisect_left(delays, estimate) + 1, bisect_right(delays, estimate)
+            assert first_rank - slack <= share * len(delays) <= last_rank + slack

@@ -76,7 +76,9 @@ def squared_error(rows, estimates):
 def test_the_ridge_search_equals_refitting_on_every_fold(spark, root, reports):
     expected = list(exact_ridge_scores(reports.dropna(subset="count_victims")))
     assert_rows(breaches.ridge_alpha_search(spark, dirtiest_data(), root), expected)
-    assert read_json(root, "best_alpha.json")["best_alpha"] == pd.DataFrame(expected).groupby("alpha").r2.mean().idxmax()
+    assert read_json(
+        root, "best_alpha.json"
+    )["best_alpha"] == pd.DataFrame(expected).groupby("alpha").r2.mean().idxmax()
     assert best_alpha([FoldScore(10.0, 0, 1, 0.0, None), FoldScore(0.1, 0, 1, 0.0, None)]) == 0.1
 
 
@@ -223,7 +225,9 @@ def test_each_respondent_is_predicted_by_the_other_folds(spark, root, forms):
     rated["fold"] = rated.groupby("target").id.transform(lambda ids: consecutive_folds(len(ids)))
     expected = []
     for fold, held_out in rated.groupby("fold"):
-        weights, design = exact_logistic(rated[rated.fold != fold], [*PREDICTORS, "wave", "region", "farmtype", "educ", "remarks"])
+        weights, design = exact_logistic(
+            rated[rated.fold != fold], [*PREDICTORS, "wave", "region", "farmtype", "educ", "remarks"]
+        )
         chances = (1 / (1 + np.exp(-design(held_out) @ weights))).tolist()
         expected += [(key, fold, y, p, int(p > 0.5)) for key, y, p in zip(held_out.id, held_out.target, chances)]
     assert_rows(farms.survey_classify(spark, dirtiest_data(), root), expected, tolerance=1e-7)

@@ -7,7 +7,9 @@ from itertools import accumulate, groupby
 import pytest
 
 from tests.support import assert_rows, physical_plan, rows_in_order, utc
-from tidewater.operators.ranges import RANGE, GroupRanges, Running, cut_into_blocks, number_rows, total_before
+from tidewater.operators.cuts import RANGE
+from tidewater.operators.numbering import cut_into_blocks, number_rows, total_before
+from tidewater.operators.ranges import GroupRanges, Running
 from tidewater.session import changed_settings
 from tidewater.sources.literal import typed_table
 
@@ -65,7 +67,9 @@ def test_a_whole_table_is_numbered_and_sorted_with_one_shuffle(table):
 def test_order_columns_may_hold_nulls_nan_times_and_odd_names(spark):
     values = [None, float("-inf"), -1.5, 2.0, float("inf"), float("nan")]
     rows = [(value, utc(f"2024-03-10 02:30:00.{micros:06d}")) for value in values for micros in range(60)]
-    table = typed_table(spark, [(*row, place) for place, row in enumerate(rows)], "`a.b` double, `c d` timestamp, n bigint")
+    table = typed_table(
+        spark, [(*row, place) for place, row in enumerate(rows)], "`a.b` double, `c d` timestamp, n bigint"
+    )
     assert number_rows(table, ["a.b", "c d"]).where("row_index <> n").isEmpty()
 
 
@@ -77,7 +81,9 @@ def test_thousands_of_ranges_stay_in_generated_code(spark):
 def test_total_before_sums_all_earlier_rows(table):
     ordered = sorted(lopsided_rows(), key=lambda row: row[1])
     totals = accumulate((row[2] or 0 for row in ordered), initial=0)
-    assert_rows(total_before(table, ["place"], "value", "total"), [(*row, total) for row, total in zip(ordered, totals)])
+    assert_rows(
+        total_before(table, ["place"], "value", "total"), [(*row, total) for row, total in zip(ordered, totals)]
+    )
 
 
 @pytest.mark.parametrize("sizes", [[700], [0, 1, 0, 499, 1_000, 0], [1_500], [0]])

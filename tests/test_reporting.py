@@ -20,7 +20,9 @@ def history(spark):
         (5, 2, None, "Unknown", "2024-06-10 01:00:00"),
     ]
     names = ("refresh_id", "group_id", "report_name", "refresh_status")
-    records = [{**dict(zip(names, row)), "dataset_id": 9, "start_time": utc(row[-1]), "end_time": "x"} for row in polled]
+    records = [
+        {**dict(zip(names, row)), "dataset_id": 9, "start_time": utc(row[-1]), "end_time": "x"} for row in polled
+    ]
     return table_of(spark, "dataset_refreshes", records)
 
 

@@ -6,6 +6,7 @@ import zipfile
 from datetime import date
 
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from tests.support import assert_rows, physical_plan, read_csv_records, stopping_at, utc
 from tidewater.sinks.files import unload_json, write_csv
@@ -18,7 +19,9 @@ from tidewater.storage.files import Folder
 from tidewater.storage.tables import StoredTable
 from tidewater.streaming.staged_files import StagingArea
 
-TEXTS = ["a,b", '"', 'say "hi"\\', "a\nb", "a\r\nb", "\r", " both ", "  ", "\t", "#x", "NULL", "\\N", "é🔑", "x" * 99_999]
+TEXTS = [
+    "a,b", '"', 'say "hi"\\', "a\nb", "a\r\nb", "\r", " both ", "  ", "\t", "#x", "NULL", "\\N", "é🔑", "x" * 99_999
+]
 SCHEMA = "text string, id bigint, at timestamp"
 ROWS = [(text, 2**62 + place, utc("2024-06-01 00:00:00.000001")) for place, text in enumerate([*TEXTS, "text", None])]
 
@@ -32,6 +35,14 @@ def test_csv_keeps_every_text_and_replaces_earlier_loads(spark, root):
     assert set(TEXTS) <= {record[0] for record in read_csv_records(f"{root}/csv")}
 
 
+def test_an_export_never_takes_the_place_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="other than an earlier export"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_csv_header_that_does_not_fit_fails(spark, tmp_path):
     (tmp_path / "000").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="header"):
@@ -67,7 +78,9 @@ def test_a_json_export_reads_back_exactly_and_replaces_that_of_the_same_mark(spa
 
 
 def test_only_the_first_member_of_each_archive_is_read(spark, tmp_path):
-    members = {"one.zip": 'note,id,size\r\n"a ""b""\nc",1,NaN\r\n" ",2,2.5\r\n', "two.ZIP": "﻿id,size,note\n3,,\n4,1,NA\n"}
+    members = {
+        "one.zip": 'note,id,size\r\n"a ""b""\nc",1,NaN\r\n" ",2,2.5\r\n', "two.ZIP": "\ufeffid,size,note\n3,,\n4,1,NA\n"
+    }
     for name, text in members.items():
         with zipfile.ZipFile(tmp_path / name, "w") as archive:
             archive.writestr("z.dat", text)
@@ -102,6 +115,14 @@ def test_warehouse_ranges_lose_and_repeat_no_row(spark, warehouse, ranges, bound
     assert_rows(result, [*ROWS, ("no id", None, None), ("low", -5, None)])
 
 
+def test_a_range_with_most_of_the_rows_is_divided_along_a_second_column(spark, warehouse):
+    rows = spark.range(400).selectExpr("nullif(id, 7) AS id", "IF(id < 300, 1, nullif(id, 350)) AS forum")
+    rows.write.jdbc(warehouse.url, "lopsided")
+    result = scan_jdbc(spark, warehouse, "SELECT * FROM lopsided", '"forum"', split_column='"id"')
+    assert_rows(result, rows.collect())
+    assert max(part["count"] for part in result.groupBy(spark_partition_id()).count().collect()) <= 60
+
+
 def test_an_empty_warehouse_result_keeps_its_columns(spark, warehouse):
     result = scan_jdbc(spark, warehouse, "SELECT * FROM texts WHERE 1 = 0", '"id"')
     assert result.columns == ["text", "id", "at"] and result.isEmpty()

@@ -55,17 +55,19 @@ def test_upsert_replaces_whole_rows_and_treats_null_keys_as_equal(spark, root, r
         KeyedTable(spark, root, KEY).upsert(rows((1, None, None), (None, None, "new"), (1, "X", "added")))
     expected = [(1, None, None), (None, None, "new"), (0, "", "kept"), (1, "X", "added")]
     assert_rows(KeyedTable(spark, root, KEY).read(), expected)
+    assert_rows(KeyedTable(spark, root, KEY).read(matching=rows((None, None, "?"), (7, "", "?"))), [expected[1]])
 
 
 def test_upsert_replaces_and_clears_groups_of_rows(spark, root, rows):
-    table = KeyedTable(spark, root, ["a"]).upsert(rows((1, "x", "old"), (1, "y", "old"), (2, "x", "old"), (3, "x", "kept")))
+    table = KeyedTable(spark, root, ["a"]).upsert(
+        rows((1, "x", "old"), (1, "y", "old"), (2, "x", "old"), (3, "x", "kept"))
+    )
     table.upsert(rows((1, "z", "new"), (1, "z", "new")), clear=rows((1, None, None), (2, None, None)))
     assert_rows(table.read(), [(1, "z", "new"), (1, "z", "new"), (3, "x", "kept")])
 
 
-def test_piled_up_changes_are_compacted_and_their_tags_remembered(spark, root, rows, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_LIVE_CHANGES", 2)
-    table = KeyedTable(spark, root, ["a"])
+def test_piled_up_changes_are_compacted_and_their_tags_remembered(spark, root, rows):
+    table = KeyedTable(spark, root, ["a"], max_changes=2)
     for load in (1, 2, 3, 4, 1):
         table.upsert(rows((0, "shared", str(load)), (load, "own", "v")), tag=f"load {load}")
     assert len(table.superseded_folders()) == 3

@@ -38,7 +38,10 @@ def latest_value(rows, key, ts, column):
 
 def filled(rows):
     return [
-        (*row[:3], *(latest_value(rows, *row[1:3], column) if row[column] is None else row[column] for column in (3, 4)))
+        (
+            *row[:3],
+            *(latest_value(rows, *row[1:3], column) if row[column] is None else row[column] for column in (3, 4)),
+        )
         for row in rows
     ]
 
@@ -66,7 +69,9 @@ def test_fill_forward_on_any_small_table(spark, events):
 
 def test_copies_of_one_row_are_not_sent_to_one_task(spark):
     copies = spark.range(40_000, numPartitions=16).selectExpr("1L AS seq", "1L AS id", "5L AS ts", "1D AS a")
-    result = timeseries.fill_forward(copies.selectExpr("*", "IF(rand(1) < 0.5, 2D, NULL) AS b"), ["id"], "ts", ["b"], ["seq"])
+    result = timeseries.fill_forward(
+        copies.selectExpr("*", "IF(rand(1) < 0.5, 2D, NULL) AS b"), ["id"], "ts", ["b"], ["seq"]
+    )
     assert_rows(result.groupBy("b").count(), [(2.0, 40_000)])
     assert "_spread" in physical_plan(result)
 
@@ -108,7 +113,9 @@ def test_validity_spans_end_at_the_next_distinct_row(spark):
     ],
 )
 def test_interval_join_respects_gaps_and_open_ends(spark, how, unmatched):
-    spans = [(1, 10, 20, "closed"), (1, 30, 30, "empty"), (1, 30, None, "open"), (2, 0, 5, "unused"), (None, 0, 99, "no key")]
+    spans = [
+        (1, 10, 20, "closed"), (1, 30, 30, "empty"), (1, 30, None, "open"), (2, 0, 5, "unused"), (None, 0, 99, "no key")
+    ]
     points = [(1, 9), (1, 10), (1, 19), (1, 20), (1, 30), (1, 999), (None, 10), (1, None)]
     joined = timeseries.interval_join(
         typed_table(spark, points, "id bigint, ts bigint"),
@@ -135,5 +142,7 @@ def test_resampling_covers_long_silences_and_negative_times(spark):
 
 
 def test_sort_by_time_puts_nulls_first(spark):
-    times = [row[2] for row in rows_in_order(timeseries.sort_by_time(typed_table(spark, random_events(6), SCHEMA), "ts"))]
+    times = [
+        row[2] for row in rows_in_order(timeseries.sort_by_time(typed_table(spark, random_events(6), SCHEMA), "ts"))
+    ]
     assert times == sorted(times, key=lambda ts: (ts is not None, ts))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def listed(names: Iterable[str]) -> str:
+    """Column names as a quoted list for SQL."""
+    return ", ".join(map(quoted, names))
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the pattern matches all of the text. Unlike `$`, this does not let a closing line break through."""
     return text.rlike(rf"\A(?:{pattern})\z")

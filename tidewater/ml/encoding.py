@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import quoted
-from tidewater.operators.ranges import number_rows
+from tidewater.operators.numbering import number_rows
 from tidewater.sources.literal import collect_at_most, typed_table
 from tidewater.storage.files import Folder
 from tidewater.storage.scratch import materialize

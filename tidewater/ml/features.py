@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidewater.functions.times import parse_date
-from tidewater.operators.keyed import join_on_keys
+from tidewater.operators.keyed import broadcast_if_small, join_on_keys
 
 
 def date_features(df: DataFrame, column: str) -> DataFrame:
@@ -47,4 +47,4 @@ def score_rows(
             yield batch.append_column(name, pa.array(predict(feature_matrix(batch, features)), from_pandas=True))
 
     scores = combinations.mapInArrow(score, StructType([*combinations.schema, StructField(name, DoubleType())]))
-    return join_on_keys(df, scores, features, "left")
+    return join_on_keys(df, broadcast_if_small(scores), features, "left")

@@ -11,7 +11,7 @@ forest in the search.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,18 +27,25 @@ from tidewater.storage.scratch import materialize
 
 # With more combinations than this, the features are cut into quantile bins first. It bounds what one tree sees.
 MAX_COMBINATIONS = 250_000
+
+# This bounds the size of a fitted tree, and so of the forest that is collected and sent to the scoring tasks.
 MAX_DEPTH = 14
 
-_TREE_SCHEMA = "number int, feature array<bigint>, threshold array<double>, rows array<double>, mean array<double>"
+_TREE_SCHEMA = "number int, feature array<bigint>, threshold array<double>, rows array<double>, total array<double>"
 
 
 class Setting(NamedTuple):
-    """The limits on a tree's growth."""
+    """The limits on a tree's growth. A row that a tree's sample holds twice counts twice."""
 
     max_depth: int
     min_split_rows: int
     min_leaf_rows: int
 
+    def check(self) -> None:
+        """Refuse limits that no tree can be grown under."""
+        if min(self) < 1 or self.max_depth > MAX_DEPTH:
+            raise ValueError(f"limits must be positive and the depth at most {MAX_DEPTH}, unlike {self}")
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -60,81 +67,45 @@ class Forest:
         if self.bins is None:
             return score_rows(df, self.features, self.predict, name)
         binned = self.bins.getOutputCols()
-        return score_rows(self.bins.transform(df), binned, self.predict, name).drop(*binned)
-
-
-def _quantile_bins(rows: DataFrame, features: list[str]) -> Bucketizer:
-    """So few bins per feature that at most MAX_COMBINATIONS remain."""
-    bins = int(MAX_COMBINATIONS ** (1 / len(features)))
-    if bins < 2:
-        raise ValueError(f"{len(features)} features are too many for this forest; use MLlib's RandomForestRegressor")
-    names = [f"_{name}_bin" for name in features]
-    return QuantileDiscretizer(numBuckets=bins, inputCols=features, outputCols=names).fit(rows)
+        return Forest(binned, self.setting, self.trees).transform(self.bins.transform(df), name).drop(*binned)
 
 
 class ForestSamples:
     """The bootstrap samples of all trees, from training rows that have a `fold` and no gaps in features or label."""
 
     def __init__(self, training: DataFrame, features: Sequence[str], label: str, trees: int = 100, seed: int = 42):
-        self._features = list(features)
-        cores = training.sparkSession.sparkContext.defaultParallelism
-        self._tasks = min(trees, cores)
-        cell = ["fold", *features]
+        cores, cell = training.sparkSession.sparkContext.defaultParallelism, ["fold", *features]
+        self._features, self._teams, self._bins = list(features), min(trees, cores), None
+
         rows = training.selectExpr(*(f"double({name}) AS {name}" for name in cell), f"double({label}) AS label")
         self._tallies = materialize(rows.groupBy(*cell, "label").count())
-        self._bins = None
         if self._tallies.select(*features).distinct().count() > MAX_COMBINATIONS:
             self._bins = _quantile_bins(rows, self._features)
             in_bins = map("{} AS {}".format, self._bins.getOutputCols(), features)
             binned = self._bins.transform(rows).selectExpr("fold", *in_bins, "label")
             self._tallies = materialize(binned.groupBy(*cell, "label").count())
 
-        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """A tree draws Poisson(n) of n equal rows. Seeds come from the rows, so a retried task draws the same."""
-            for batch in batches:
-                cells, cell_of = np.unique(feature_matrix(batch, cell), axis=0, return_inverse=True)
-                drawn, totals = np.zeros((2, len(cells), trees))
-                for place, *tally in zip(cell_of, *(batch[name].to_pylist() for name in ("label", "count", "seed"))):
-                    value, count, own_seed = tally
-                    draws = np.random.default_rng(abs(own_seed)).poisson(count, trees)
-                    drawn[place] += draws
-                    totals[place] += draws * value
-                columns = dict(zip(cell, np.repeat(cells, trees, axis=0).T))
-                columns["tree"] = np.tile(np.arange(trees, dtype=np.int32), len(cells))
-                yield pa.record_batch({**columns, "drawn": drawn.ravel(), "total": totals.ravel()})
-
-        spread = self._tallies.repartitionByRange(cores, *cell, "label").sortWithinPartitions(*cell)
-        seeded = spread.withColumn("seed", F.xxhash64(F.lit(seed), *cell, "label"))
-        schema = ", ".join(f"{name} double" for name in cell) + ", tree int, drawn double, total double"
+        seeded = self._tallies.withColumn("seed", F.xxhash64(F.lit(seed), *cell, "label"))
+        side_by_side = seeded.repartitionByRange(cores, *cell, "label").sortWithinPartitions(*cell)
+        draws = side_by_side.mapInArrow(
+            lambda batches: (_draw_samples(batch, cell, trees) for batch in batches),
+            f"{_doubles(cell)}, tree int, drawn double, total double",
+        )
         sums = F.expr("sum(drawn) AS drawn"), F.expr("sum(total) AS total")
-        self._samples = materialize(seeded.mapInArrow(draw, schema).groupBy("tree", *cell).agg(*sums))
-
-    def _in_teams(self, work, schema: str) -> DataFrame:
-        """Give each task a team of trees. Growing them is costly for their size, so the task count is fixed."""
-        teams = self._samples.withColumn("team", F.expr(f"tree % {self._tasks}"))
-        return teams.repartitionById(self._tasks, "team").groupBy("team").applyInArrow(work, schema)
+        self._samples = materialize(draws.groupBy("tree", *cell).agg(*sums))
 
     def cross_validate(self, grid: Sequence[Setting]) -> dict[Setting, float | None]:
         """Each setting's mean, over the folds, of the mean squared error of the forest grown on the other folds."""
-        features, grid = self._features, _checked(grid)
+        for setting in grid:
+            setting.check()
+        features, cell = self._features, ["fold", *self._features]
         votes = [f"votes_{place}" for place in range(len(grid))]
-
-        def vote_on_held_out(samples: pa.Table) -> pa.Table:
-            x, folds, trees, drawn, totals, present = _as_arrays(samples, features)
-            tables = []
-            for fold, held_out in enumerate(present):
-                sums, voters = np.zeros((len(grid), held_out.sum())), 0.0
-                for rows, total in zip(drawn.sum(axis=1) - drawn[:, fold], totals.sum(axis=1) - totals[:, fold]):
-                    if rows.any():
-                        sums, voters = sums + _grid_estimates(x, rows, total, grid, x[held_out]), voters + 1
-                constants = {"fold": np.full(sums.shape[1], folds[fold]), "voters": np.full(sums.shape[1], voters)}
-                tables.append(pa.table({**constants, **dict(zip(features, x[held_out].T)), **dict(zip(votes, sums))}))
-            return pa.concat_tables(tables)
-
-        cell = ["fold", *features]
-        schema = ", ".join(f"{name} double" for name in ["fold", "voters", *features, *votes])
+        columns = [*cell, "voters", *votes]
+        ballots = self._in_teams(
+            lambda samples: pa.table(list(_held_out_votes(samples, features, grid).T), columns), _doubles(columns)
+        )
         means = ", ".join(f"try_divide(sum({name}), sum(voters))" for name in votes)
-        estimates = self._in_teams(vote_on_held_out, schema).groupBy(*cell).agg(F.expr(f"array({means}) AS estimates"))
+        estimates = ballots.groupBy(*cell).agg(F.expr(f"array({means}) AS estimates"))
         truth = self._tallies.groupBy(*cell).agg(
             F.expr("sum(count) AS n"), F.expr("sum(count * label) AS y"), F.expr("sum(count * label * label) AS yy")
         )
@@ -149,16 +120,27 @@ class ForestSamples:
 
     def fit(self, setting: Setting) -> Forest:
         """Grow the forest on all folds together."""
-        features, (setting,) = self._features, _checked([setting])
+        setting.check()
+        features = self._features
 
         def grow(samples: pa.Table) -> pa.Table:
-            x, _, numbers, drawn, totals, _ = _as_arrays(samples, features)
-            samples_by_tree = zip(drawn.sum(axis=1), totals.sum(axis=1))
-            trees = [grow_tree(x, *sample, setting.max_depth, setting.min_leaf_rows) for sample in samples_by_tree]
-            return pa.table({"number": numbers, **dict(zip(Tree._fields, map(list, zip(*trees))))})
-
-        grown = (Tree(*map(np.array, row[1:])) for row in sorted(self._in_teams(grow, _TREE_SCHEMA).collect()))
-        return Forest(features, setting, [tree for tree in grown if tree.rows.any()], self._bins)
+            team = _Team(samples, features)
+            grown = (
+                {
+                    "number": number,
+                    **grow_tree(team.x, rows, totals, setting.max_depth, setting.min_leaf_rows)._asdict(),
+                }
+                for number, rows, totals in team.samples()
+            )
+            return pa.Table.from_pylist(list(grown))
+
+        trees = [Tree(*map(np.array, arrays)) for _, *arrays in sorted(self._in_teams(grow, _TREE_SCHEMA).collect())]
+        return Forest(features, setting, trees, self._bins)
+
+    def _in_teams(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Give each task a team of trees. Growing them is costly for their size, so the task count is fixed."""
+        teams = self._samples.withColumn("team", F.expr(f"tree % {self._teams}"))
+        return teams.repartitionById(self._teams, "team").groupBy("team").applyInArrow(work, schema)
 
 
 def best_setting(errors: dict[Setting, float | None]) -> Setting:
@@ -166,30 +148,60 @@ def best_setting(errors: dict[Setting, float | None]) -> Setting:
     return min(errors, key=lambda setting: np.inf if errors[setting] is None else np.float32(errors[setting]))
 
 
-def _checked(grid: Sequence[Setting]) -> list[Setting]:
-    for setting in grid:
-        if min(setting) < 1 or setting.max_depth > MAX_DEPTH:
-            raise ValueError(f"limits must be positive and the depth at most {MAX_DEPTH}, unlike {setting}")
-    return list(grid)
-
-
-def _as_arrays(samples: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, ...]:
-    """The combinations, folds and trees; draws and label sums by tree, fold and combination; and each fold's own."""
-    x, cell = np.unique(feature_matrix(samples, features), axis=0, return_inverse=True)
-    folds, fold = np.unique(samples["fold"].to_numpy(), return_inverse=True)
-    trees, tree = np.unique(samples["tree"].to_numpy(), return_inverse=True)
-    drawn, totals = np.zeros((2, len(trees), len(folds), len(x)))
-    drawn[tree, fold, cell], totals[tree, fold, cell] = samples["drawn"].to_numpy(), samples["total"].to_numpy()
-    present = np.zeros((len(folds), len(x)), dtype=bool)
-    present[fold, cell] = True
-    return x, folds, trees, drawn, totals, present
-
-
-def _grid_estimates(
-    x: np.ndarray, rows: np.ndarray, totals: np.ndarray, grid: Sequence[Setting], points: np.ndarray
-) -> np.ndarray:
-    """One sample's estimates of the points under every setting, from one tree per leaf limit."""
-    deepest = max(setting.max_depth for setting in grid)
-    trees = {leaf: grow_tree(x, rows, totals, deepest, leaf) for leaf in {setting.min_leaf_rows for setting in grid}}
-    paths = {leaf: tree.paths(points) for leaf, tree in trees.items()}
-    return np.array([trees[leaf].estimate(paths[leaf], depth, split) for depth, split, leaf in grid])
+def _doubles(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} double" for name in names)
+
+
+def _quantile_bins(rows: DataFrame, features: list[str]) -> Bucketizer:
+    """So few bins per feature that at most MAX_COMBINATIONS remain."""
+    bins = int(MAX_COMBINATIONS ** (1 / len(features)))
+    if bins < 2:
+        raise ValueError(f"{len(features)} features are too many for this forest; use MLlib's RandomForestRegressor")
+    names = [f"_{name}_bin" for name in features]
+    return QuantileDiscretizer(numBuckets=bins, inputCols=features, outputCols=names).fit(rows)
+
+
+def _draw_samples(tallies: pa.RecordBatch, cell: Sequence[str], trees: int) -> pa.RecordBatch:
+    """Each tree draws Poisson(n) of n equal rows. The seeds come with the rows, so a retried task draws the same."""
+    cells, cell_of = np.unique(feature_matrix(tallies, cell), axis=0, return_inverse=True)
+    labels, counts, seeds = (tallies[name].to_numpy() for name in ("label", "count", "seed"))
+    draws = np.array([np.random.default_rng(seed).poisson(n, trees) for seed, n in zip(seeds.view(np.uint64), counts)])
+    drawn, totals = np.zeros((2, len(cells), trees))
+    np.add.at(drawn, cell_of, draws.astype(float))
+    np.add.at(totals, cell_of, draws * labels[:, None])
+    tree = np.tile(np.arange(trees, dtype=np.int32), len(cells))
+    columns = [*np.repeat(cells, trees, axis=0).T, tree, drawn.ravel(), totals.ravel()]
+    return pa.record_batch(columns, names=[*cell, "tree", "drawn", "total"])
+
+
+class _Team:
+    """Inside a task: the samples of some trees, as arrays over the distinct feature combinations `x`."""
+
+    def __init__(self, samples: pa.Table, features: Sequence[str]):
+        self.x, cell = np.unique(feature_matrix(samples, features), axis=0, return_inverse=True)
+        self._folds, fold = np.unique(samples["fold"].to_numpy(), return_inverse=True)
+        self._numbers, tree = np.unique(samples["tree"].to_numpy(), return_inverse=True)
+        self._sums = np.zeros((len(self._numbers), len(self._folds), 2, len(self.x)))
+        self._sums[tree, fold, :, cell] = feature_matrix(samples, ["drawn", "total"])
+        self.points_by_fold = {value: self.x[np.unique(cell[fold == n])] for n, value in enumerate(self._folds)}
+
+    def samples(self, without_fold: float | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each tree that drew any row: its number, and its rows and label sums per combination."""
+        for number, (rows, totals) in zip(self._numbers, self._sums[:, self._folds != without_fold].sum(axis=1)):
+            if rows.any():
+                yield number, rows, totals
+
+
+def _held_out_votes(samples: pa.Table, features: Sequence[str], grid: Sequence[Setting]) -> np.ndarray:
+    """One row per fold and combination in it: both, the number of trees, and their summed values per setting."""
+    team, blocks = _Team(samples, features), []
+    deepest, leaf_limits = max(setting.max_depth for setting in grid), {setting.min_leaf_rows for setting in grid}
+    for fold, points in team.points_by_fold.items():
+        votes, voters = np.zeros((len(grid), len(points))), np.zeros(len(points))
+        for _, rows, totals in team.samples(without_fold=fold):
+            trees = {leaf: grow_tree(team.x, rows, totals, deepest, leaf) for leaf in leaf_limits}
+            paths = {leaf: tree.paths(points) for leaf, tree in trees.items()}
+            votes += [trees[leaf].estimate(paths[leaf], depth, split) for depth, split, leaf in grid]
+            voters += 1
+        blocks.append(np.column_stack([np.full(len(points), fold), points, voters, votes.T]))
+    return np.concatenate(blocks)

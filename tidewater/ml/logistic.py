@@ -49,7 +49,8 @@ def fit_logistic(training: DataFrame, features: Sequence[str], target: str) -> L
     # MLlib averages the loss over the rows, so the penalty is divided by their number to match.
     estimator = LogisticRegression(regParam=1 / rows, standardization=False, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
     model = estimator.fit(training.select(vector.alias("features"), F.expr(f"double({target}) AS label")))
-    return LogisticModel(scaler, positive_share, model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
+    weights = dict(zip(features, model.coefficients.toArray().tolist()))
+    return LogisticModel(scaler, positive_share, model.intercept, weights)
 
 
 def cross_val_predict(df: DataFrame, features: Sequence[str], target: str, folds: int) -> DataFrame:

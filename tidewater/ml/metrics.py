@@ -55,6 +55,7 @@ def confusion_matrix(df: DataFrame, target: str, predicted: str, vocabulary: Seq
     """`target`, `predicted` and `count` for every pair of vocabulary labels, in order, zero cells included."""
     label_type = df.schema[target].dataType.simpleString()
     labels = typed_table(df.sparkSession, [[list(vocabulary)]], f"labels array<{label_type}>")
-    cells = labels.selectExpr("explode(labels) AS target", "labels").selectExpr("target", "explode(labels) AS predicted")
+    targets = labels.selectExpr("explode(labels) AS target", "labels")
+    cells = targets.selectExpr("target", "explode(labels) AS predicted")
     counts = _pairs(df, target, predicted).groupBy("target", "predicted").count()
     return cells.join(counts, ["target", "predicted"], "left").fillna({"count": 0}).orderBy("target", "predicted")

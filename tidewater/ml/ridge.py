@@ -61,11 +61,38 @@ class FoldScore(NamedTuple):
     r2: float | None
 
 
+def _product_sums(df: DataFrame, measures: Sequence[str], flags: OneHot) -> DataFrame:
+    """Per `part`, the `total` over its rows of the product of terms `i` and `j`, for i <= j.
+
+    The terms are the SQL expressions `measures`, of which the first is the constant 1, and then the flags. The rows
+    are first summed per combination of categories; within one, each set flag is just another constant 1.
+    """
+    # Each term that a row can have, as its number in SQL and the measure that gives its value.
+    terms, positions, taken = [(str(n), n) for n in range(len(measures))], [], len(measures)
+    for n, (column, categories) in enumerate(flags.categories.items()):
+        positions.append(flags.position(column).alias(f"flag_{n}"))
+        terms.append((f"nullif(flag_{n}, 0) + {taken - 1}", 0))
+        taken += len(categories)
+
+    products = combinations_with_replacement(range(len(measures)), 2)
+    sums = (F.expr(f"sum({measures[a]} * {measures[b]}) AS sum_{a}_{b}") for a, b in products)
+    entries = [f"{i}, {j}, sum_{min(a, b)}_{max(a, b)}" for (i, a), (j, b) in combinations_with_replacement(terms, 2)]
+    return (
+        df.groupBy("part", *positions)
+        .agg(*sums)
+        .selectExpr("part", f"stack({len(entries)}, {', '.join(entries)}) AS (i, j, total)")
+        .where("i IS NOT NULL AND j IS NOT NULL")
+        .groupBy("part", "i", "j")
+        .agg(F.expr("sum(total) AS total"))
+    )
+
+
 class RidgeProblem:
-    """The sums of products of a table's terms, for each of its `parts` as told by the integer column `part`.
+    """A table's matrix of product sums for each of its `parts`, as told by the integer column `part`.
 
-    The terms are the constant 1, the label, the numeric columns and the category flags. Label and numeric columns,
-    which must have no gaps, are taken relative to a whole number near their mean, so that no precision is lost.
+    The terms are the constant 1, the label, the numeric columns and the category flags, whose number `OneHot`
+    bounds. Label and numeric columns, which must have no gaps, are taken relative to a whole number near their
+    mean, so that no precision is lost.
     """
 
     _LABEL, _FIRST_FEATURE = 1, 2
@@ -82,30 +109,11 @@ class RidgeProblem:
         self._numeric, self._flags = list(numeric), flags
         measured = [label, *numeric]
         self._anchors = np.rint([mean or 0.0 for mean in df.selectExpr(*(f"avg({name})" for name in measured)).first()])
-        values = ["1D", *(f"({name} - ({float(anchor)!r}D))" for name, anchor in zip(measured, self._anchors))]
-
-        # Each term as its place in the matrix and the number of its value; a flag's place varies and its value is 1.
-        terms, size = [(str(number), number) for number in range(len(values))], len(values)
-        positions = []
-        for number, (column, categories) in enumerate(flags.categories.items()):
-            positions.append(flags.position(column).alias(f"flag_{number}"))
-            terms.append((f"nullif(flag_{number}, 0) + {size - 1}", 0))
-            size += len(categories)
-
-        numbers = combinations_with_replacement(range(len(values)), 2)
-        cells = df.groupBy(F.expr(f"{part or 0} AS part"), *positions).agg(
-            *(F.expr(f"sum({values[a]} * {values[b]}) AS sum_{a}_{b}") for a, b in numbers)
-        )
-        pairs = combinations_with_replacement(terms, 2)
-        entries = [f"{i}, {j}, sum_{min(a, b)}_{max(a, b)}" for (i, a), (j, b) in pairs]
-        sums = (
-            cells.where(F.col("part").isin(list(parts)))
-            .selectExpr("part", f"stack({len(entries)}, {', '.join(entries)}) AS (i, j, total)")
-            .where("i IS NOT NULL AND j IS NOT NULL")
-            .groupBy("part", "i", "j")
-            .sum("total")
-        )
-        part_of, i, j, total = (column.to_numpy() for column in sums.toArrow().columns)
+        measures = ["1D", *(f"({name} - ({anchor!r}D))" for name, anchor in zip(measured, self._anchors.tolist()))]
+
+        rows = df.withColumn("part", F.expr(part or "0")).where(F.col("part").isin(list(parts)))
+        part_of, i, j, total = (column.to_numpy() for column in _product_sums(rows, measures, flags).toArrow().columns)
+        size = len(measures) + len(flags.flag_names)
         self._sums = {number: np.zeros((size, size)) for number in parts}
         for number, matrix in self._sums.items():
             own = part_of == number

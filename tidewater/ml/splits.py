@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.ranges import cut_into_blocks
+from tidewater.operators.numbering import cut_into_blocks
 from tidewater.sources.literal import collect_at_most
 
 MAX_CLASSES = 1_000

@@ -13,53 +13,70 @@ class Tree(NamedTuple):
     feature: np.ndarray
     threshold: np.ndarray
     rows: np.ndarray
-    mean: np.ndarray
+    total: np.ndarray
+
+    def descend(self, x: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Move each point from its node to the child that it belongs to."""
+        return 2 * node + (x[np.arange(len(x)), self.feature[node]] > self.threshold[node])
 
     def paths(self, x: np.ndarray) -> np.ndarray:
         """The node that each point is in at each depth from 0, one row per depth."""
-        points, nodes = np.arange(len(x)), [np.ones(len(x), dtype=int)]
-        for _ in range(len(self.mean).bit_length() - 2):
-            node = nodes[-1]
-            nodes.append(2 * node + (x[points, self.feature[node]] > self.threshold[node]))
+        nodes = [np.ones(len(x), dtype=int)]
+        while 2 ** len(nodes) < len(self.rows):
+            nodes.append(self.descend(x, nodes[-1]))
         return np.array(nodes)
 
     def estimate(self, paths: np.ndarray, max_depth: int, min_split_rows: int) -> np.ndarray:
         """The values that the tree would give had it stopped at `max_depth` and at nodes with too few rows."""
         depth = (self.rows[paths[:max_depth]] >= min_split_rows).sum(axis=0)
-        return self.mean[paths[depth, np.arange(paths.shape[1])]]
+        leaf = paths[depth, np.arange(paths.shape[1])]
+        return self.total[leaf] / self.rows[leaf]
 
 
 def grow_tree(x: np.ndarray, rows: np.ndarray, totals: np.ndarray, max_depth: int, min_leaf_rows: int) -> Tree:
-    """Grow a tree by least squares, level by level. Combination i stands for `rows[i]` rows with label sum `totals[i]`."""
+    """Grow a tree by least squares, level by level. Point i stands for `rows[i]` rows with label sum `totals[i]`."""
     x, rows, totals = x[rows > 0], rows[rows > 0], totals[rows > 0]
     size = 2 << max_depth
-    feature, threshold = np.zeros(size, dtype=int), np.full(size, np.inf)
-    node_rows, node_totals = np.zeros(size), np.zeros(size)
-    by_value = np.argsort(x.T, axis=1, kind="stable")
-    lanes, points, node = np.arange(x.shape[1])[:, None], np.arange(len(x)), np.ones(len(x), dtype=int)
+    tree = Tree(np.zeros(size, dtype=int), np.full(size, np.inf), np.zeros(size), np.zeros(size))
+    by_value, node = np.argsort(x.T, axis=1, kind="stable"), np.ones(len(x), dtype=int)
     for depth in range(max_depth + 1):
-        level_rows, level_totals = np.bincount(node, rows, size), np.bincount(node, totals, size)
-        node_rows += level_rows
-        node_totals += level_totals
-        if depth == max_depth:
-            break
-
-        # For each feature, line the points up by node and value; every step to a new value is a possible split.
-        order = by_value[lanes, np.argsort(node[by_value].astype(np.min_scalar_type(size)), axis=1, kind="stable")]
-        owner, value = node[order[0]], x.T[lanes, order]
-        left_rows = rows[order].cumsum(axis=1) - (level_rows.cumsum() - level_rows)[owner]
-        left_totals = totals[order].cumsum(axis=1) - (level_totals.cumsum() - level_totals)[owner]
-        allowed = np.minimum(left_rows, level_rows[owner] - left_rows)[:, :-1] >= min_leaf_rows
-        lane, place = np.nonzero(allowed & (value[:, :-1] < value[:, 1:]))
-
-        parent, left = owner[place], left_rows[lane, place]
-        surplus = left_totals[lane, place] - left * level_totals[parent] / level_rows[parent]
-        gain = surplus**2 / (left * (level_rows[parent] - left))
-        best_gain = np.zeros(size)
-        np.maximum.at(best_gain, parent, gain)
-        best = (gain == best_gain[parent]).nonzero()[0]
-        split, first = np.unique(parent[best], return_index=True)
-        lane, place = lane[best[first]], place[best[first]]
-        feature[split], threshold[split] = lane, (value[lane, place] + value[lane, place + 1]) / 2
-        node = 2 * node + (x[points, feature[node]] > threshold[node])
-    return Tree(feature, threshold, node_rows, node_totals / np.where(node_rows > 0, node_rows, np.nan))
+        np.add.at(tree.rows, node, rows)
+        np.add.at(tree.total, node, totals)
+        if depth < max_depth:
+            by_node = np.argsort(node.astype(np.min_scalar_type(size))[by_value], axis=1, kind="stable")
+            order = np.take_along_axis(by_value, by_node, axis=1)
+            values = np.take_along_axis(x.T, order, axis=1)
+            _split_level(tree, node[order[0]], values, rows[order], totals[order], min_leaf_rows)
+            node = tree.descend(x, node)
+    return tree
+
+
+def _split_level(
+    tree: Tree, node: np.ndarray, values: np.ndarray, rows: np.ndarray, totals: np.ndarray, min_leaf_rows: int
+) -> None:
+    """Give every node of a level its best split, if it has any.
+
+    Each matrix has one row per feature, with the points lined up by `node` and then by that feature's value, so
+    every step to a new value within a node is a candidate.
+    """
+    node_start = np.searchsorted(node, node)
+
+    def sum_within_node(amounts: np.ndarray) -> np.ndarray:
+        running = amounts.cumsum(axis=1)
+        return running - (running - amounts)[:, node_start]
+
+    left_rows, left_totals = sum_within_node(rows), sum_within_node(totals)
+    roomy = np.minimum(left_rows, tree.rows[node] - left_rows) >= min_leaf_rows
+    feature, place = np.nonzero(roomy[:, :-1] & (values[:, :-1] < values[:, 1:]))
+
+    # Within one node, a split's fall in squared error is proportional to this gain.
+    parent, left = node[place], left_rows[feature, place]
+    surplus = left_totals[feature, place] - left * tree.total[parent] / tree.rows[parent]
+    gain = surplus**2 / (left * (tree.rows[parent] - left))
+
+    best_gain = np.zeros(len(tree.rows))
+    np.maximum.at(best_gain, parent, gain)
+    best = np.flatnonzero(gain == best_gain[parent])
+    split, first = np.unique(parent[best], return_index=True)
+    feature, place = feature[best[first]], place[best[first]]
+    tree.feature[split], tree.threshold[split] = feature, (values[feature, place] + values[feature, place + 1]) / 2

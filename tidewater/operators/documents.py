@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.json_values import json_literal
 from tidewater.functions.text import quoted
-from tidewater.operators.ranges import number_rows
+from tidewater.operators.numbering import number_rows
 
 _ROWS_PER_PIECE = 10_000
 

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import quoted
+from tidewater.storage.scratch import materialize
+
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -35,6 +38,16 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(twins), on, how).drop(*twins.values())
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute a narrow lookup table and mark it for broadcasting if its counted size allows.
+
+    Spark overestimates the size of an aggregate, and would shuffle the other side of the join before finding out.
+    A larger table is joined by shuffle, in which adaptive execution splits hot keys.
+    """
+    table = materialize(df)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def classify_changes(target: DataFrame, staged: DataFrame, keys: Sequence[str], name: str = "action") -> DataFrame:
     """Tell for each staged row what merging it does to the target: 'inserted', 'updated' or 'unchanged'.
 

@@ -1,40 +1,26 @@
-"""Running aggregates and row numbers that stay parallel however large one group is.
+"""Windows over groups that stay parallel however large one group is.
 
-A window over `partitionBy(key).orderBy(time)` sends all rows of a key to one task, and one without a key sends the
-whole table there. Here a sample finds the groups that are too large for that, and points in their order that cut them
-into ranges of similar size. Each range is windowed on its own, and what has to be carried from range to range is one
-row for each, whatever the size of the table. All other groups get a plain window.
+A window over `partitionBy(key).orderBy(time)` sends all rows of a key to one task. Here the groups that are too large
+for that are cut, along their order, into ranges of similar size. Each range is windowed on its own, and what has to be
+carried from range to range is one row for each, whatever the size of the table. All other groups get a plain window.
+Either way the rows are shuffled once.
 
 The input is read several times and must give the same rows each time; materialize it first if it is costly.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
-from tidewater.functions.text import quoted
-from tidewater.operators.columns import computed_once
+from tidewater.functions.text import listed, quoted
+from tidewater.operators.cuts import ON_CUT, RANGE, Cuts, even_points
 
-# MAX_RANGES bounds everything that this module collects or broadcasts.
-MAX_RANGES = 65_536
-MIN_RANGE_ROWS = 50
-MAX_RANGE_ROWS = 2_000_000
-RANGES_PER_TASK = 4
-SAMPLED_ROWS_PER_RANGE = 32
-
-RANGE, _SPREAD = "_range", "_spread"
-_ON_CUT = f"{RANGE} % 2 = 1"
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 # The aggregates that can run across ranges, each with the rule that merges two of its partial results.
@@ -48,80 +34,30 @@ class Running(NamedTuple):
     value: str
 
 
-def _listed(names: Sequence[str], suffix: str = "") -> str:
-    return ", ".join(quoted(name) + suffix for name in names)
-
-
-def _sorted_array(spark: SparkSession, values: pa.Array, element: DataType) -> Column:
-    """A constant array. Unlike a literal, a subquery is not spelled out in the plan wherever it is used."""
-    row = pa.table({"constant": pa.ListArray.from_arrays([0, len(values)], values)})
-    table = spark.createDataFrame(row, StructType().add("constant", ArrayType(element)))
-    return table.selectExpr("sort_array(constant)").scalar()
-
-
-class _Cuts:
-    """Points in the sort order of some columns."""
-
-    def __init__(self, points: pa.Table, df: DataFrame):
-        self.count = points.num_rows
-        self._key = F.expr(f"struct({_listed(points.column_names)})")
-        element = StructType([df.schema[name] for name in points.column_names]).toNullable()
-        values = pa.StructArray.from_arrays([column.combine_chunks() for column in points.columns], element.names)
-        self._points = _sorted_array(df.sparkSession, values, element)
-
-    def add_count_below(self, df: DataFrame, name: str, start: str = "0") -> DataFrame:
-        """Add the number of points below each row by a binary search, unrolled for generated code.
-
-        The rows for which the SQL expression `start` gives null instead of 0 skip the search.
-        """
-        found = F.expr(name)
-        df = df.withColumn(name, F.expr(start))
-        for power in reversed(range(self.count.bit_length())):
-            further = F.expr(f"{name} + {1 << power}")
-            df = df.withColumn(name, F.when(F.try_element_at(self._points, further) < self._key, further).otherwise(found))
-        # A filter pushed through the steps would triple in size with each of them.
-        return computed_once(df, name, found)
-
-    def add_range(self, df: DataFrame, start: str) -> DataFrame:
-        """Add an even range number for the rows between two points, and an odd one for those equal to a point."""
-        on_point = F.get(self._points, RANGE).eqNullSafe(self._key).cast("int")
-        return self.add_count_below(df, RANGE, start).withColumn(RANGE, F.expr(f"{RANGE} * 2") + on_point)
-
-
-def _even_cuts(keys: DataFrame, rows: int) -> pa.Table:
-    """Sampled rows that divide the sort order of all columns into ranges of similar size."""
-    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(max(tasks * RANGES_PER_TASK, rows // MAX_RANGE_ROWS), rows // MIN_RANGE_ROWS + 1, MAX_RANGES)
-    sample = keys.sample(min(1.0, ranges * SAMPLED_ROWS_PER_RANGE / max(rows, 1)), seed=0).toArrow()
-    ordered = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
-    return ordered.take(np.arange(1, ranges if len(sample) else 1) * len(sample) // ranges)
-
-
 class GroupRanges:
-    """The ranges of a table's large groups. The sample decides only the balance of the work, never a result."""
+    """The ranges of a table's large groups, which are those that span more than one evenly spaced point."""
 
     def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[str]):
         self._by, self._order = list(by), list(order)
-        group = f"xxhash64({_listed(by)})"
-        cuts = _even_cuts(df.selectExpr(*map(quoted, [*by, *order]), f"{group} AS _group"), df.count())
-        groups = cuts["_group"].to_numpy()
-        large = [group for group, count in Counter(groups.tolist()).items() if count > 1]
+        group = f"xxhash64({listed(by)})"
+        points = even_points(df.selectExpr(*map(quoted, [*by, *order]), f"{group} AS _group"))
+        groups, counts = np.unique(points["_group"], return_counts=True)
+        large = groups[counts > 1]
         self._is_large = f"{group} IN ({', '.join(f'{value}L' for value in large)})"
-        self._cuts = _Cuts(cuts.filter(np.isin(groups, large)).drop_columns("_group"), df) if large else None
+        inside = points.filter(np.isin(points["_group"], large)).drop_columns("_group")
+        self._cuts = Cuts(df.sparkSession, inside, df.schema) if len(large) else None
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add the column RANGE, which the other methods expect. It is null outside the large groups."""
-        if self._cuts is None:
-            return df.withColumn(RANGE, F.expr("int(NULL)"))
-        return self._cuts.add_range(df, start=f"IF({self._is_large}, 0, NULL)")
+        return self._cuts.add_range(df, self._is_large) if self._cuts else df.withColumn(RANGE, F.expr("int(NULL)"))
 
     def before(self, ranged: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """Add aggregates over the earlier rows of each row's group. The order must be unique within a group."""
-        return self._exclusive(ranged, columns, " ASC")
+        return self._over_passed_rows(ranged, columns, "ASC")
 
     def after(self, ranged: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """Add aggregates over the later rows of each row's group. The order must be unique within a group."""
-        return self._exclusive(ranged, columns, " DESC")
+        return self._over_passed_rows(ranged, columns, "DESC")
 
     def fill(self, ranged: DataFrame, columns: Sequence[str], tiebreak: Sequence[str], takes_part: str) -> DataFrame:
         """Replace nulls by the group's last non-null value up to the row's place in the order, ties included.
@@ -130,102 +66,47 @@ class GroupRanges:
         to a cut, which are filled from what is carried alone, need not meet in one task. So even a tie or a null
         key that holds most of the table stays as widely spread as the input.
         """
-        lane, order = _listed([*self._by, RANGE, _SPREAD]), _listed(self._order)
-        full_order = _listed([*self._order, *tiebreak])
+        by, order, full_order = listed(self._by), listed(self._order), listed([*self._order, *tiebreak])
+        lane = f"{by}, {RANGE}, _spread"
         so_far = f"(PARTITION BY {lane} ORDER BY {full_order} ROWS UNBOUNDED PRECEDING)"
-        tied = f"(PARTITION BY {lane}, {order} ORDER BY {_listed(tiebreak) or order} {_ALL_ROWS})"
-        across = f"(PARTITION BY {_listed(self._by)} ORDER BY {RANGE} {{}})"
-        names = dict(enumerate(map(quoted, columns)))
-        local = (
-            ranged.selectExpr("*", f"IF({_ON_CUT} OR NOT ({takes_part}), spark_partition_id(), NULL) AS {_SPREAD}")
-            .selectExpr("*", *(f"last({name}, true) OVER {so_far} AS _seen_{n}" for n, name in names.items()))
-            .selectExpr("*", *(f"last(_seen_{n}, true) OVER {tied} AS _local_{n}" for n in names))
-        )
-        latest = {n: f"_local_{n}" for n in names}
-        if self._cuts:
-            carries = []
-            for n, name in names.items():
-                last = f"max(max(IF({name} IS NULL, NULL, struct({full_order}, {name} AS _value))))"
-                inclusive, exclusive = across.format(""), across.format(_EARLIER_ROWS)
-                carries.append(f"IF({_ON_CUT}, {last} OVER {inclusive}, {last} OVER {exclusive})._value AS _carried_{n}")
-                latest[n] = f"IF({_ON_CUT}, _carried_{n}, coalesce(_local_{n}, _carried_{n}))"
-            local = self._with_carries(local, ranged.where(takes_part), carries)
-        filled = {name: f"coalesce({name}, IF({takes_part}, {latest[n]}, NULL)) AS {name}" for n, name in names.items()}
-        return local.selectExpr(*(filled.get(name, name) for name in map(quoted, ranged.columns)))
-
-    def _exclusive(self, ranged: DataFrame, columns: Mapping[str, Running], direction: str) -> DataFrame:
-        by = _listed(self._by)
-        within = f"(PARTITION BY {by}, {RANGE} ORDER BY {_listed(self._order, direction)} {_EARLIER_ROWS})"
-        across = f"(PARTITION BY {by} ORDER BY {RANGE}{direction} {_EARLIER_ROWS})"
-        numbered = list(enumerate(columns.values()))
-        local = ranged.selectExpr("*", *(f"{how}({value}) OVER {within} AS _local_{n}" for n, (how, value) in numbered))
-        if self._cuts:
-            carries = [f"{how}({how}({value})) OVER {across} AS _carried_{n}" for n, (how, value) in numbered]
-            local = self._with_carries(local, ranged, carries)
-        merged = (_MERGES[how].format(f"_local_{n}", f"_carried_{n}" if self._cuts else "NULL") for n, (how, _) in numbered)
-        return local.selectExpr(*map(quoted, ranged.columns), *map("{} AS {}".format, merged, map(quoted, columns)))
-
-    def _with_carries(self, local: DataFrame, ranged: DataFrame, carries: Sequence[str]) -> DataFrame:
-        """Join each row of a large group to its range's `carries`: window functions over the ranges' aggregates."""
-        group = f"struct({_listed(self._by)})"
-        per_range = ranged.where(self._is_large).groupBy(*map(quoted, self._by), RANGE).agg(*map(F.expr, carries))
-        table = per_range.selectExpr(f"{group} AS _of", f"{RANGE} AS _for", f"* EXCEPT ({_listed([*self._by, RANGE])})")
-        return local.join(F.broadcast(table), F.expr(f"{RANGE} = _for AND {group} = _of"), "left")
-
-
-def _table_ranges(df: DataFrame, order: Sequence[str], weight: str = "1") -> tuple[DataFrame, list[int]]:
-    """The table with RANGE for its whole order, and the total weight before each range number and after the last."""
-    cuts = _Cuts(_even_cuts(df.select(*map(quoted, order)), df.count()), df)
-    ranged = cuts.add_range(df, start="0")
-    totals = dict(ranged.groupBy(RANGE).agg(F.expr(f"sum({weight})")).collect())
-    return ranged, list(accumulate((totals.get(number) or 0 for number in range(2 * cuts.count + 1)), initial=0))
-
-
-def _add_total_before(ranged: DataFrame, starts: list[int], within_range: str, name: str) -> DataFrame:
-    offsets = _sorted_array(ranged.sparkSession, pa.array(starts), LongType())
-    return ranged.withColumn(name, F.expr(within_range)).withColumn(name, F.get(offsets, RANGE) + F.expr(quoted(name)))
-
-
-def number_rows(
-    df: DataFrame, order: Sequence[str], name: str = "row_index", by: Sequence[str] = (), sort: bool = False
-) -> DataFrame:
-    """Number the rows from 0 without gaps, in a unique ascending `order`, afresh for each group of `by`.
-
-    With `sort`, the rows also come out in that order; without groups this costs no second shuffle.
-    """
-    if by:
-        ranges = GroupRanges(df, by, order)
-        numbered = ranges.before(ranges.assign(df), {name: Running("sum", "1")})
-    else:
-        ranged, starts = _table_ranges(df, order)
-        place = f"row_number() OVER (PARTITION BY {RANGE} ORDER BY {_listed(order)}) - 1"
-        numbered = _add_total_before(ranged.repartitionByRange(RANGE) if sort else ranged, starts, place, name)
-    return (numbered.orderBy(*by, RANGE, *order) if sort else numbered).drop(RANGE)
-
-
-def total_before(df: DataFrame, order: Sequence[str], count: str, name: str) -> DataFrame:
-    """Add the sum of the never-negative integer column `count` over all earlier rows, in a unique `order`."""
-    ranged, starts = _table_ranges(df, order, quoted(count))
-    earlier = f"sum({quoted(count)}) OVER (PARTITION BY {RANGE} ORDER BY {_listed(order)} {_EARLIER_ROWS})"
-    return _add_total_before(ranged, starts, f"coalesce({earlier}, 0)", name).drop(RANGE)
-
-
-def cut_into_blocks(df: DataFrame, order: Sequence[str], sizes: Callable[[int], Sequence[int]], name: str) -> DataFrame:
-    """Number consecutive blocks of a unique `order` from 0.
-
-    `sizes` gives their exact sizes from the row count; any rows that are left over form one more block.
-    The table is not shuffled. Only the ranges in which a block ends are sorted, to find each block's last key,
-    and every row then compares itself with those keys.
-    """
-    ranged, starts = _table_ranges(df.select(*map(quoted, order)), order)
-    ends = [end for end in accumulate(sizes(starts[-1])) if end < starts[-1]]
-    if len(ends) >= MAX_RANGES:
-        raise ValueError(f"cannot cut a table into more than {MAX_RANGES:,} blocks")
-    last_rows = [end - 1 for end in ends if end]
-    numbers = [bisect_right(starts, row) - 1 for row in last_rows]
-    place = f"row_number() OVER (PARTITION BY {RANGE} ORDER BY {_listed(order)}) - 1"
-    numbered = _add_total_before(ranged.where(f"{RANGE} IN ({', '.join(map(str, [-1, *numbers]))})"), starts, place, "_row")
-    found = numbered.where(f"_row IN ({', '.join(map(str, [-1, *last_rows]))})").toArrow().sort_by("_row")
-    last_keys = found.select(list(order)).take(np.searchsorted(found["_row"].to_numpy(), last_rows))
-    blocks = _Cuts(last_keys, df).add_count_below(df, name)
-    return blocks.withColumn(name, F.expr(f"{name} + {ends.count(0)}"))
+        tied = f"(PARTITION BY {lane}, {order} ORDER BY {listed(tiebreak) or order} {_ALL_ROWS})"
+        across = f"PARTITION BY {by} ORDER BY {RANGE}"
+
+        seen, local, carried = [], [], []
+        result = {name: quoted(name) for name in ranged.columns}
+        for n, name in enumerate(columns):
+            value = quoted(name)
+            seen.append(f"last({value}, true) OVER {so_far} AS _seen_{n}")
+            local.append(f"last(_seen_{n}, true) OVER {tied} AS _local_{n}")
+            last = f"max(max(IF({value} IS NULL, NULL, struct({full_order}, {value} AS _value))))"
+            with_own, without_own = f"{last} OVER ({across})", f"{last} OVER ({across} {EARLIER_ROWS})"
+            carried.append(f"IF({ON_CUT}, {with_own}, {without_own})._value AS _carried_{n}")
+            latest = f"IF({ON_CUT}, _carried_{n}, coalesce(_local_{n}, _carried_{n}))"
+            result[name] = f"coalesce({value}, IF({takes_part}, {latest}, NULL)) AS {value}"
+
+        spread = ranged.selectExpr("*", f"IF({ON_CUT} OR NOT ({takes_part}), spark_partition_id(), NULL) AS _spread")
+        swept = spread.selectExpr("*", *seen).selectExpr("*", *local)
+        return self._with_carried(swept, ranged.where(takes_part), carried).selectExpr(*result.values())
+
+    def _over_passed_rows(self, ranged: DataFrame, columns: Mapping[str, Running], direction: str) -> DataFrame:
+        by, order = listed(self._by), ", ".join(f"{quoted(name)} {direction}" for name in self._order)
+        within = f"(PARTITION BY {by}, {RANGE} ORDER BY {order} {EARLIER_ROWS})"
+        across = f"(PARTITION BY {by} ORDER BY {RANGE} {direction} {EARLIER_ROWS})"
+
+        local, carried, merged = [], [], []
+        for n, (name, (aggregate, value)) in enumerate(columns.items()):
+            local.append(f"{aggregate}({value}) OVER {within} AS _local_{n}")
+            carried.append(f"{aggregate}({aggregate}({value})) OVER {across} AS _carried_{n}")
+            merged.append(_MERGES[aggregate].format(f"_local_{n}", f"_carried_{n}") + f" AS {quoted(name)}")
+        swept = self._with_carried(ranged.selectExpr("*", *local), ranged, carried)
+        return swept.selectExpr(*map(quoted, ranged.columns), *merged)
+
+    def _with_carried(self, swept: DataFrame, ranged: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """Add the columns `_carried_N`: window functions over the aggregates of a large group's ranges, else null."""
+        if not self._cuts:
+            return swept.selectExpr("*", *(f"NULL AS _carried_{n}" for n in range(len(carried))))
+        by = listed(self._by)
+        per_range = ranged.where(self._is_large).groupBy(*map(quoted, self._by), RANGE).agg(*map(F.expr, carried))
+        table = per_range.selectExpr(f"struct({by}) AS _of", f"{RANGE} AS _for", f"* EXCEPT ({by}, {RANGE})")
+        # The table has at most three rows per cut, and the number of cuts is capped.
+        return swept.join(F.broadcast(table), F.expr(f"{RANGE} = _for AND struct({by}) = _of"), "left")

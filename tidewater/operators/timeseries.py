@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import ceil_to
 from tidewater.functions.text import quoted
-from tidewater.operators.ranges import RANGE, GroupRanges, Running
+from tidewater.operators.cuts import RANGE
+from tidewater.operators.ranges import GroupRanges, Running
 from tidewater.storage.scratch import materialize
 
 _STEPS_PER_BLOCK = 1_024

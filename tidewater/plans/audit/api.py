@@ -37,6 +37,8 @@ class Collection(NamedTuple):
         return snake_case(self.id_field)
 
 
+_TYPE_FIELDS = {"title": json_text, "active": json_boolean}
+
 COLLECTIONS = {
     "audits": Collection(
         "/api/audit/audits",
@@ -69,8 +71,8 @@ COLLECTIONS = {
     "issues": Collection(
         "/api/issue/issues", "issueId", {"title": json_text, "status": json_text}, (AREAS, ACTIONS, METADATA)
     ),
-    "audittypes": Collection("/api/audit/audittypes", "auditTypeId", {"title": json_text, "active": json_boolean}),
-    "findingtypes": Collection("/api/audit/findingtypes", "findingTypeId", {"title": json_text, "active": json_boolean}),
+    "audittypes": Collection("/api/audit/audittypes", "auditTypeId", _TYPE_FIELDS),
+    "findingtypes": Collection("/api/audit/findingtypes", "findingTypeId", _TYPE_FIELDS),
 }
 PARENT_KINDS = [kind for kind, collection in COLLECTIONS.items() if collection.child_kinds]
 

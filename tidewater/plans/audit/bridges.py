@@ -80,7 +80,8 @@ def audit_action_bridge(source: ResponseSource, fields: Fields = ACTION_FIELDS)
     listed = json_array(F.expr("try_element_at(result, 'associatedFindings')"))
     findings, parents = _unnest(source, child_requests(source, "audits", [ACTIONS]), listed)
     finding = F.col("record")
-    actions = F.when(F.col("is_error"), F.array(finding)).otherwise(json_array(json_field(finding, "associatedActions")))
+    own_actions = json_array(json_field(finding, "associatedActions"))
+    actions = F.when(F.col("is_error"), F.array(finding)).otherwise(own_actions)
     rows = findings.withColumn("findingid", json_integer(json_field(finding, "findingID"))).select(
         F.expr("parent_id AS auditid"), "findingid", F.explode(actions).alias("record"), "is_error"
     )
@@ -93,7 +94,9 @@ def open_actions_by_area(source: ResponseSource, today: date) -> DataFrame:
     Actions are counted per audit before the two bridges meet, so no row is ever made per action and area.
     """
     dates = {"completedDate": json_text, "targetDate": json_date}
-    both = run_together(source.spark, lambda: area_bridge(source, ["audits"]), lambda: audit_action_bridge(source, dates))
+    both = run_together(
+        source.spark, lambda: area_bridge(source, ["audits"]), lambda: audit_action_bridge(source, dates)
+    )
     areas, actions = (bridge.marked_rows.where("NOT is_error") for bridge in both)
     per_audit = actions.groupBy(F.expr("auditid AS parent_id")).agg(
         F.count("*").alias("action_count"),

@@ -154,7 +154,8 @@ FINDINGS_STAGE_TO_TARGET = f"""
         FROM parents WHERE collection = 'findings')
     SELECT finding_id, fields.*, extract_no AS last_extract_no,
            CASE WHEN lag(extract_no) OVER versions IS NULL THEN 'inserted'
-                WHEN lag(fields) OVER versions IS DISTINCT FROM fields THEN 'updated' ELSE 'unchanged' END AS last_action
+                WHEN lag(fields) OVER versions IS DISTINCT FROM fields THEN 'updated'
+                ELSE 'unchanged' END AS last_action
     FROM staged WINDOW versions AS (PARTITION BY finding_id ORDER BY extract_no)
     QUALIFY lead(extract_no) OVER versions IS NULL"""
 

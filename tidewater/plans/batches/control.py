@@ -98,8 +98,8 @@ class ControlTable:
         row = self.row(batch_name)
         if row.batch_status == IN_PROGRESS:
             return row
-        mark = row.batch_start_date or row.last_extract_date
-        return self._store(ControlRow(batch_name, row.batch_run_id + 1, mark, IN_PROGRESS, now, None, row.rejected_calls))
+        run_id, mark = row.batch_run_id + 1, row.batch_start_date or row.last_extract_date
+        return self._store(ControlRow(batch_name, run_id, mark, IN_PROGRESS, now, None, row.rejected_calls))
 
     def close(self, batch_name: str, now: datetime) -> ControlRow:
         """Complete the batch's open run."""

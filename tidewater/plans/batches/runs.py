@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.times import epoch_millis, format_timestamp, shift_time
 from tidewater.operators.columns import union_by_name
-from tidewater.operators.ranges import RANGE, GroupRanges, Running, total_before
+from tidewater.operators.cuts import MAX_RANGES, RANGE, Cuts
+from tidewater.operators.numbering import total_before
+from tidewater.operators.ranges import GroupRanges, Running
 from tidewater.storage.scratch import materialize
 
 # The high-water mark of a batch that has never completed a run.
@@ -29,7 +31,7 @@ _EFFECT = """
     CASE WHEN task_name IS NOT NULL THEN 'task'
          WHEN call_flag = 'PRE' THEN IF(was_open, 'retry', 'start')
          WHEN call_flag = 'POST' AND was_open THEN 'complete'
-         ELSE 'rejected' END"""
+         ELSE 'rejected' END AS effect"""
 
 
 def judge_calls(calls: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def judge_calls(calls: DataFrame) -> DataFrame:
     """
     ranges = GroupRanges(calls, ["batch_name"], ["called_at", "call_id"])
     switched = ranges.before(ranges.assign(calls), {"_switch": Running("max", _SWITCH)})
-    judged = switched.selectExpr("* EXCEPT (_switch)", "_switch.call_flag <=> 'PRE' AS was_open", f"{_EFFECT} AS effect")
+    judged = switched.selectExpr("* EXCEPT (_switch)", "_switch.call_flag <=> 'PRE' AS was_open", _EFFECT)
     starts = {
         "earlier_starts": Running("sum", "int(effect = 'start')"),
         "previous_start": Running("max", "IF(effect = 'start', called_at, NULL)"),
@@ -80,6 +82,15 @@ def high_water_marks(calls: DataFrame) -> DataFrame:
     )
 
 
+def _loads_between(questions: DataFrame, loads: DataFrame) -> DataFrame:
+    """Count the rows per `instant`; if the questions are few, per stretch between two of them, which is far less."""
+    if questions.count() > MAX_RANGES:
+        return loads.groupBy("instant").agg(F.count("*").alias("loaded"))
+    asked = Cuts(loads.sparkSession, questions.select("instant").toArrow(), loads.schema)
+    stretches = asked.add_range(loads).groupBy(RANGE)
+    return stretches.agg(F.min("instant").alias("instant"), F.count("*").alias("loaded")).drop(RANGE)
+
+
 def extract_volumes(calls: DataFrame, batch_name: str, rows: DataFrame, loaded_at: str) -> DataFrame:
     """For each run of a batch, how many of `rows` its extract covers, and how many of those lie in the overlap.
 
@@ -89,8 +100,9 @@ def extract_volumes(calls: DataFrame, batch_name: str, rows: DataFrame, loaded_a
     control_calls = calls.where((F.col("batch_name") == batch_name) & F.col("task_name").isNull())
     mark = F.coalesce("previous_start", F.lit(FIRST_MARK))
     bounds = F.array(shift_time(mark, -OVERLAP_SECONDS), mark, "started_at")
-    questions = run_history(control_calls).select("batch_run_id", F.posexplode(bounds).alias("bound", "instant"))
-    loads = rows.groupBy(F.col(loaded_at).alias("instant")).agg(F.count(loaded_at).alias("loaded"))
+    runs = run_history(control_calls)
+    questions = materialize(runs.select("batch_run_id", F.posexplode(bounds).alias("bound", "instant")))
+    loads = _loads_between(questions, rows.select(F.col(loaded_at).alias("instant")).dropna())
     # A question has no `loaded`, and nulls sort first, so it does not count the rows of its own instant.
     timeline = materialize(union_by_name([questions, loads]))
     answers = total_before(timeline, ["instant", "loaded", "batch_run_id", "bound"], "loaded", "earlier")

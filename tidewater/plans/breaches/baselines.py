@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import adjust_count
-from tidewater.operators.keyed import join_on_keys
+from tidewater.operators.keyed import broadcast_if_small
 from tidewater.plans.breaches.features import LABEL, labelled, to_forecast
 from tidewater.sources.literal import typed_table
 
@@ -14,10 +14,10 @@ _TOTALS = ["row_count", "unscored_count", "total_victims"]
 
 
 def seasonal_mean_forecast(dated: DataFrame) -> DataFrame:
-    """The reports to forecast, with the mean count of their sector and calendar month as `estimate`, if there is one."""
+    """The reports to forecast, with the mean count of their sector and calendar month as `estimate`, if any."""
     history = labelled(dated).where("sector IS NOT NULL")
     means = history.groupBy("sector", "month").agg(F.avg(LABEL).alias("estimate"))
-    return join_on_keys(to_forecast(dated), means, ["sector", "month"], "left")
+    return to_forecast(dated).join(broadcast_if_small(means), ["sector", "month"], "left")
 
 
 def earlier_years_backtest(dated: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def earlier_years_backtest(dated: DataFrame) -> DataFrame:
     years = history.groupBy("sector", "year").agg(F.expr(f"sum(double({LABEL})) AS total"), F.expr("count(*) AS n"))
     earlier = "OVER (PARTITION BY sector ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     means = years.selectExpr("sector", "year", f"sum(total) {earlier} / sum(n) {earlier} AS estimate")
-    return join_on_keys(history, means.where("estimate IS NOT NULL"), ["sector", "year"], "inner")
+    return history.join(broadcast_if_small(means.where("estimate IS NOT NULL")), ["sector", "year"])
 
 
 def monthly_totals(estimated: DataFrame) -> DataFrame:

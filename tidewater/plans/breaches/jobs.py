@@ -9,7 +9,7 @@ from tidewater.ml.encoding import LabelDictionary, OneHot
 from tidewater.ml.features import assemble_features, date_features
 from tidewater.ml.ridge import best_alpha
 from tidewater.ml.splits import split_random, training_rows
-from tidewater.operators.ranges import number_rows
+from tidewater.operators.numbering import number_rows
 from tidewater.plans.breaches import baselines, features, forecasts
 from tidewater.plans.breaches.features import CATEGORIES, CODED_FEATURES, DATE, KEY, LABEL
 from tidewater.sources.literal import typed_table

@@ -40,7 +40,8 @@ BREACH_ONE_HOT_ALIGNED = """
     WITH flagged AS (
         SELECT row_id, ['sector_' || sector, 'region_' || region] AS own, (
             SELECT list_concat(
-                list_sort(list_distinct(list('sector_' || sector))), list_sort(list_distinct(list('region_' || region))))
+                list_sort(list_distinct(list('sector_' || sector))),
+                list_sort(list_distinct(list('region_' || region))))
             FROM breach_counts WHERE count_victims IS NOT NULL) AS names
         FROM breach_counts)
     SELECT row_id, [list_contains(own, name)::INTEGER FOR name IN names] AS flags,

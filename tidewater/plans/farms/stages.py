@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidewater.functions.numbers import binarize
+from tidewater.functions.text import quoted
 from tidewater.ml import metrics
 from tidewater.ml.encoding import factorize
 from tidewater.ml.logistic import cross_val_predict
 from tidewater.ml.splits import assign_folds
 from tidewater.operators.columns import columns_of_type, drop_matching, nans_to_null
-from tidewater.operators.ranges import number_rows
+from tidewater.operators.numbering import number_rows
 from tidewater.session import run_together
 from tidewater.sinks.files import write_csv
 from tidewater.sinks.metrics import write_classifier_metrics, write_confusion_matrix
@@ -33,7 +34,21 @@ UNUSED_COLUMNS = ["info_gew", "info_resul", "interviewtime", "id", "survey_date"
 
 # Parts of column names: the names of acquaintances, which are private, and the questions on farming practices.
 PRIVATE_NAME_PARTS = ["net_name"]
-PRACTICE_NAME_PARTS = "legum conc add lact breed covman comp drag cov plow solar biog ecodr".split()
+PRACTICE_NAME_PARTS = [
+    "legum",
+    "conc",
+    "add",
+    "lact",
+    "breed",
+    "covman",
+    "comp",
+    "drag",
+    "cov",
+    "plow",
+    "solar",
+    "biog",
+    "ecodr",
+]
 
 
 def is_concerned(rating: str) -> Column:
@@ -51,24 +66,17 @@ def unpack(spark: SparkSession, archives: str, root: str) -> DataFrame:
     return _stored_as_csv(scan_zip_csv(spark, archives, SCHEMAS["farm_survey"]), f"{root}/raw", line_breaks=True)
 
 
-def _numeric_answers(forms: DataFrame, key: Column) -> DataFrame:
-    """The usable answers with text as codes by first appearance, behind a `_key` that gives the forms' order."""
-    keyed = forms.select(key.alias("_key"), "*")
-    answers = nans_to_null(drop_matching(keyed, UNUSED_COLUMNS, PRIVATE_NAME_PARTS + PRACTICE_NAME_PARTS))
-    return factorize(answers, columns_of_type(answers, StringType), "_key")
-
-
 def prepare(forms: DataFrame, root: str, keep_ids: bool = False) -> DataFrame:
     """Drop private and unused columns, turn text answers into codes, and store the result as CSV.
 
     Rows are identified by `row_index`, which counts from 0 in id order, or with `keep_ids` by the form's own id.
     """
-    answers = _numeric_answers(forms, F.col(KEY) if KEY in forms.columns else F.lit(None))
-    if keep_ids:
-        identified = answers.withColumnRenamed("_key", KEY)
-    else:
-        identified = number_rows(materialize(answers), ["_key"]).selectExpr("row_index", "* EXCEPT (_key, row_index)")
-    return _stored_as_csv(identified, f"{root}/processed", line_breaks=False)
+    kept = drop_matching(forms, UNUSED_COLUMNS, PRIVATE_NAME_PARTS + PRACTICE_NAME_PARTS).columns
+    answers = nans_to_null(forms.select(KEY, *map(quoted, kept)))
+    coded = factorize(answers, columns_of_type(answers, StringType), KEY)
+    if not keep_ids:
+        coded = number_rows(materialize(coded), [KEY]).select("row_index", *map(quoted, kept))
+    return _stored_as_csv(coded, f"{root}/processed", line_breaks=False)
 
 
 def train(prepared: DataFrame, root: str) -> DataFrame:

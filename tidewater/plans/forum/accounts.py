@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.ranges import number_rows
+from tidewater.operators.numbering import number_rows
 from tidewater.storage.scratch import materialize
 from tidewater.storage.tables import StoredTable
 

@@ -46,8 +46,8 @@ class Crawl(NamedTuple):
 
 
 def document_index(spark: SparkSession, root: str, name: str) -> KeyedTable:
-    """One of the indexes under an export root."""
-    return KeyedTable(spark, f"{root}/{name}/index", INDEX_KEYS[name])
+    """One of the indexes under an export root. Every run brings a whole view, so it is compacted often."""
+    return KeyedTable(spark, f"{root}/{name}/index", INDEX_KEYS[name], max_changes=2)
 
 
 def export_indexes(crawl: Crawl, batch_name: str, root: str, clock: Callable[[], datetime] = utc_now) -> DataFrame:

@@ -45,13 +45,14 @@ class HandleActivity:
         """
         if self._versions.has(portion):
             return
-        arrived = latest_per_key(posts.selectExpr(f"{MESSAGE_ID} AS id", *_KEY, "loaded_at"), ["id"], ["loaded_at"])
-        known = self._versions.read().selectExpr("id", "struct(forumid, handle, loaded_at) AS old")
+        versions = posts.selectExpr(f"{MESSAGE_ID} AS id", *_KEY, "loaded_at")
+        known = self._versions.read(matching=versions).selectExpr("id", "struct(forumid, handle, loaded_at) AS old")
+        arrived = latest_per_key(versions, ["id"], ["loaded_at"])
         newer = materialize(arrived.join(known, "id", "left").where("old IS NULL OR loaded_at > old.loaded_at"))
         moves = newer.selectExpr(
             "stack(2, forumid, handle, 1, old.forumid, old.handle, -int(old IS NOT NULL)) AS (forumid, handle, change)"
         )
         changes = moves.groupBy(*_KEY).agg(F.sum("change").alias("change")).where("change <> 0")
-        counts = join_on_keys(changes, self._counts.read(), _KEY, "left")
+        counts = join_on_keys(changes, self._counts.read(matching=moves), _KEY, "left")
         self._counts.upsert(counts.selectExpr(*_KEY, "coalesce(message_count, 0) + change AS message_count"), portion)
         self._versions.upsert(newer.drop("old"), portion)

@@ -15,7 +15,7 @@ from tidewater.functions.numbers import finite_or_null, floor_to, nan_to_null
 from tidewater.functions.times import HOUR_MILLIS
 from tidewater.operators import timeseries
 from tidewater.operators.columns import union_by_name
-from tidewater.operators.ranges import number_rows
+from tidewater.operators.numbering import number_rows
 from tidewater.session import run_together
 from tidewater.storage.scratch import materialize
 

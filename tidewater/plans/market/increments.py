@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from tidewater.functions.numbers import floor_to
 from tidewater.functions.times import HOUR_MILLIS
 from tidewater.operators.columns import union_by_name
+from tidewater.operators.keyed import MAX_BROADCAST_ROWS
 from tidewater.operators.timeseries import fill_forward, is_placed, latest_stamped
 from tidewater.plans.market.events import INSTRUMENT, TIEBREAK, TIME, VALUES, stack
 from tidewater.session import run_together
 from tidewater.storage.scratch import materialize
 from tidewater.storage.tables import KeyedTable, StoredTable
 
-MAX_BROADCAST_ROWS = 2_000_000
-
 _DAY_MILLIS = 24 * HOUR_MILLIS
 _KEY = ["event_kind", "seq"]
 _ROW_VALUES = f"struct({', '.join(VALUES)})"

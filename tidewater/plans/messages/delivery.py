@@ -7,7 +7,6 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.numbers import floor_to
 from tidewater.functions.times import HOUR_MILLIS, HOUR_SECONDS, hour_start, shift_time, utc_date
 from tidewater.operators.ranges import GroupRanges, Running
 from tidewater.plans.messages.hourly import ALLOWED_LATENESS_SECONDS
@@ -61,17 +60,14 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def daily_delays(messages: DataFrame) -> DataFrame:
     """Per day of arrival: exact counts, and sketched quantiles of the milliseconds from event to broker."""
-    delay_micros = floor_to(F.expr("unix_micros(msg_time) - unix_micros(event_time)"), 1_000)
+    micros = "unix_micros(msg_time) - unix_micros(event_time)"
     delays = timed_messages(messages).select(
-        utc_date(F.col("msg_time")).alias("arrival_date"), delay_micros.alias("micros")
+        utc_date(F.col("msg_time")).alias("arrival_date"),
+        F.expr(f"({micros} - pmod({micros}, 1000)) DIV 1000 AS delay"),
     )
-    return (
-        delays.selectExpr("arrival_date", "micros DIV 1000 AS delay")
-        .groupBy("arrival_date")
-        .agg(
-            F.count("*").alias("message_count"),
-            F.expr(f"count_if(delay > {HOUR_MILLIS}) AS over_one_hour"),
-            F.expr(f"approx_percentile(delay, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY}) AS quantiles"),
-        )
-        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50_ms", "quantiles[1] AS p95_ms", "quantiles[2] AS p99_ms")
+    days = delays.groupBy("arrival_date").agg(
+        F.count("*").alias("message_count"),
+        F.expr(f"count_if(delay > {HOUR_MILLIS}) AS over_one_hour"),
+        F.expr(f"approx_percentile(delay, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY}) AS found"),
     )
+    return days.selectExpr("* EXCEPT (found)", "found[0] AS p50_ms", "found[1] AS p95_ms", "found[2] AS p99_ms")

@@ -23,12 +23,11 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": INSTANT_FORMAT,
     "timeZone": "UTC",
+    # CSV with quoted line breaks is read by one task per file, so no file may grow without bound.
+    "maxRecordsPerFile": "2000000",
 }
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": INSTANT_FORMAT, "timeZone": "UTC"}
 
-# CSV with quoted line breaks is read by one task per file, so no file may grow without bound.
-MAX_CSV_ROWS_PER_FILE = 2_000_000
-
 
 def _make_room(spark: SparkSession, path: str) -> None:
     """Move an earlier export out of the way. A path that holds anything else is refused."""
@@ -44,8 +43,7 @@ def _make_room(spark: SparkSession, path: str) -> None:
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write a folder of UTF-8 CSV files. Null and empty text are both an empty field."""
     _make_room(df.sparkSession, path)
-    writer = df.write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=MAX_CSV_ROWS_PER_FILE)
-    writer.csv(path, header=header, emptyValue="")
+    df.write.options(**CSV_WRITE_OPTIONS).csv(path, header=header, emptyValue="")
 
 
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:

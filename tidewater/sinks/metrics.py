@@ -18,7 +18,7 @@ _RECORDS_SCHEMA = "metrics array<struct<name: string, numberValue: double, forma
 
 def write_classifier_metrics(spark: SparkSession, folder: str, metrics: Mapping[str, float | None]) -> None:
     """Write the metrics as one JSON object, and as a list of records with name, numberValue and format."""
-    records = [{"name": RECORD_NAMES[key], "numberValue": value, "format": "PERCENTAGE"} for key, value in metrics.items()]
+    records = [{"name": RECORD_NAMES[key], "numberValue": metrics[key], "format": "PERCENTAGE"} for key in metrics]
     files = Folder(spark, folder)
     files.write_json("metrics.json", dict(metrics))
     files.write_json(_RECORDS_FILE, {"metrics": records})

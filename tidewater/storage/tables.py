@@ -107,26 +107,36 @@ class KeyedTable(StoredTable):
     """A stored table in which newer rows replace the older rows of the same key. Nulls in a key are equal.
 
     An upsert writes only its own rows, so its cost follows the load and not the table. Reading drops superseded
-    rows with one anti join against the recently changed keys, and the table is rewritten once enough changes
-    have piled up.
+    rows with one anti join against the recently changed keys, and the table is rewritten once more than
+    `max_changes` have piled up; the larger the loads, the lower that should be.
     """
 
-    MAX_LIVE_CHANGES = 16
     _BOOKKEEPING = (StructField("_version", LongType()), StructField("_cleared", BooleanType()))
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | str | None = None,
+        max_changes: int = 16,
+    ):
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        self.keys, self._max_changes = list(keys), max_changes
 
-    def read(self) -> DataFrame:
-        """The current content."""
-        changes = self._live_changes()
-        rows = self._scan(changes, self._BOOKKEEPING).where("_cleared IS NULL")
-        if len(changes) > 1:
-            recent = self._scan(changes[1:], self._BOOKKEEPING)
-            newest = recent.groupBy(*map(quoted, self.keys)).agg(F.max("_version").alias("_newest"))
-            rows = join_on_keys(rows, newest, self.keys, "left_anti", F.expr("_version < _newest"))
-        return rows.drop("_version", "_cleared")
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current content, or only that of the keys in `matching`. If those are few, no other row is shuffled."""
+
+        def scan(changes: Sequence[_Change]) -> DataFrame:
+            rows = self._scan(changes, self._BOOKKEEPING)
+            return rows if matching is None else join_on_keys(rows, matching, self.keys, "left_semi")
+
+        live = self._live_changes()
+        current = scan(live).where("_cleared IS NULL")
+        if len(live) > 1:
+            newest = scan(live[1:]).groupBy(*map(quoted, self.keys)).agg(F.max("_version").alias("_newest"))
+            current = join_on_keys(current, newest, self.keys, "left_anti", F.expr("_version < _newest"))
+        return current.drop("_version", "_cleared")
 
     def upsert(self, rows: DataFrame, tag: str | None = None, clear: DataFrame | None = None) -> KeyedTable:
         """Replace all stored rows of every key in `rows` by that key's new rows, whole.
@@ -138,7 +148,7 @@ class KeyedTable(StoredTable):
             cleared = clear.select(*map(quoted, self.keys), F.lit(True).alias("_cleared"))
             rows = rows.unionByName(cleared, allowMissingColumns=True)
         self.append(rows, tag)
-        if len(self._live_changes()) > self.MAX_LIVE_CHANGES:
+        if len(self._live_changes()) > self._max_changes:
             self.replace(self.read())
         return self
 

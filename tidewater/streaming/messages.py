@@ -17,11 +17,14 @@ KAFKA_COLUMNS = {
     "value": "msg_value",
 }
 
+# Start at the earliest offset, go on past lost ones, and read a partition with a large backlog in several tasks.
+KAFKA_DEFAULTS = {"startingOffsets": "earliest", "failOnDataLoss": "false", "maxRecordsPerPartition": "2000000"}
+
 
 def source_options(source: str, options: Mapping[str, str], intake_limit: int | None = None) -> dict[str, str]:
-    """The reader's options: start at the earliest offset and go on past lost ones, unless `options` say otherwise."""
+    """The reader's options: the given ones over the source's defaults."""
     kafka = source == "kafka"
-    defaults = {"startingOffsets": "earliest", "failOnDataLoss": "false"} if kafka else {}
+    defaults = dict(KAFKA_DEFAULTS) if kafka else {}
     if intake_limit is not None:
         defaults["maxOffsetsPerTrigger" if kafka else "maxFilesPerTrigger"] = str(intake_limit)
     return {**defaults, **options}
