@@ -23,7 +23,6 @@ from tidewater.plans.farms.workforce import fit_workforce_line
 from tidewater.sources.literal import typed_table
 from tidewater.sources.tables import read_table
 from tidewater.storage.tables import StoredTable
-from tidewater.streaming.sinks import finish
 
 PREDICTORS = ["age", "farmsize", "workforce", "cons_farm", "perc_drought", "perc_hail"]
 
@@ -96,14 +95,14 @@ def test_the_ridge_forecast_is_exact_and_its_saved_model_repeats_it(spark, root,
 
 def test_a_stream_is_scored_from_the_saved_model_across_restarts(spark, root, reports):
     table = read_table(spark, dirtiest_data(), "breach_counts")
-    forecasts.fit_ridge(table).save(spark, f"{root}/model")
+    weights = dict(breaches.ridge_model_weights(spark, dirtiest_data(), root).collect())
+    assert weights["year"] == LinearModel.load(spark, root).numeric_weights["year"]
     for portion in table.randomSplit([1.0, 1.0], seed=1):
-        portion.write.mode("append").parquet(f"{root}/in")
-        stream = spark.readStream.schema(table.schema).parquet(f"{root}/in")
-        finish(forecasts.start_scoring(stream, f"{root}/model", root))
+        portion.write.mode("append").parquet(f"{root}/in/breach_counts.parquet")
+        scored = breaches.stream_forecast_scoring(spark, f"{root}/in", root)
     unknown = reports[reports.count_victims.isna()]
     expected = zip(unknown.row_id.tolist(), exact_ridge(reports.dropna(subset="count_victims"), unknown, 1).tolist())
-    assert_rows(forecasts.read_scored(spark, root).select("row_id", "estimate"), expected, tolerance=1e-7)
+    assert_rows(scored.select("row_id", "estimate"), expected, tolerance=1e-7)
 
 
 def slow_tree(x, y, point, depth, min_split, min_leaf):

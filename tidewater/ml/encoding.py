@@ -16,7 +16,7 @@ from tidewater.storage.files import Folder
 from tidewater.storage.scratch import materialize
 from tidewater.storage.tables import StoredTable
 
-# Dictionaries up to this size are numbered in memory; larger ones by the cluster.
+# Dictionaries up to this size are numbered in memory and broadcast; larger ones stay spread over the cluster.
 SMALL_DICTIONARY = 10_000
 MAX_FLAGS = 1_000
 
@@ -41,6 +41,8 @@ class LabelDictionary:
     def encode(self, df: DataFrame, column: str, name: str) -> DataFrame:
         """Add the code of each row's value. A null or unseen value gets the next number, and shifts no other."""
         codes = self.table.selectExpr(f"value AS {quoted(column)}", f"code AS {quoted(name)}")
+        if self.size <= SMALL_DICTIONARY:
+            codes = F.broadcast(codes)
         return df.join(codes, column, "left").select(*map(quoted, df.columns), name).fillna({name: self.size})
 
     def save(self, path: str) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
 from statistics import fmean
@@ -31,6 +31,13 @@ class LinearModel:
     numeric_weights: dict[str, float]
     category_weights: dict[str, dict[str, float]]
 
+    def terms(self) -> Iterator[tuple[str, float]]:
+        """Every weight with its name; a category's is COLUMN_VALUE."""
+        yield "intercept", self.intercept
+        yield from self.numeric_weights.items()
+        for column, weights in self.category_weights.items():
+            yield from ((f"{column}_{value}", weight) for value, weight in weights.items())
+
     def transform(self, df: DataFrame, name: str = "estimate") -> DataFrame:
         """Add the model's value to a table or stream. A null or unseen category adds nothing to it."""
         terms = [f"{self.intercept!r}D", *(f"{weight!r}D * {x}" for x, weight in self.numeric_weights.items())]

@@ -13,13 +13,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tidewater.functions.text import listed, quoted
+from tidewater.functions.text import quoted
 from tidewater.operators.cuts import MAX_RANGES, RANGE, Cuts, even_points, sorted_constant
-from tidewater.operators.ranges import EARLIER_ROWS, GroupRanges, Running
+from tidewater.operators.ranges import GroupRanges, Running
 
 
 class _TableRanges:
@@ -30,13 +30,14 @@ class _TableRanges:
         self.rows = cuts.add_range(df)
         totals = dict(self.rows.groupBy(RANGE).agg(F.expr(f"sum({weight})")).collect())
         self.starts = list(accumulate((totals.get(number) or 0 for number in range(2 * cuts.count + 1)), initial=0))
-        self._within = f"sum({weight}) OVER (PARTITION BY {RANGE} ORDER BY {listed(order)} {EARLIER_ROWS})"
+        self._order, self._weight = [quoted(name) for name in order], weight
 
     def add_total_before(self, whole_ranges: DataFrame, name: str) -> DataFrame:
         """Add the total weight of the table's earlier rows to all or some whole ranges of `rows`."""
         start = F.get(sorted_constant(whole_ranges.sparkSession, pa.array(self.starts), LongType()), RANGE)
-        local = whole_ranges.withColumn(name, F.expr(f"coalesce({self._within}, 0)"))
-        return local.withColumn(name, start + F.expr(quoted(name)))
+        earlier = Window.partitionBy(RANGE).orderBy(*self._order).rowsBetween(Window.unboundedPreceding, -1)
+        local = whole_ranges.withColumn(name, F.expr(f"sum({self._weight})").over(earlier))
+        return local.withColumn(name, start + F.expr(f"coalesce({quoted(name)}, 0)"))
 
 
 def number_rows(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import listed, quoted
 from tidewater.operators.cuts import ON_CUT, RANGE, Cuts, even_points
 
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 # The aggregates that can run across ranges, each with the rule that merges two of its partial results.
@@ -79,7 +79,7 @@ class GroupRanges:
             seen.append(f"last({value}, true) OVER {so_far} AS _seen_{n}")
             local.append(f"last(_seen_{n}, true) OVER {tied} AS _local_{n}")
             last = f"max(max(IF({value} IS NULL, NULL, struct({full_order}, {value} AS _value))))"
-            with_own, without_own = f"{last} OVER ({across})", f"{last} OVER ({across} {EARLIER_ROWS})"
+            with_own, without_own = f"{last} OVER ({across})", f"{last} OVER ({across} {_EARLIER_ROWS})"
             carried.append(f"IF({ON_CUT}, {with_own}, {without_own})._value AS _carried_{n}")
             latest = f"IF({ON_CUT}, _carried_{n}, coalesce(_local_{n}, _carried_{n}))"
             result[name] = f"coalesce({value}, IF({takes_part}, {latest}, NULL)) AS {value}"
@@ -90,8 +90,8 @@ class GroupRanges:
 
     def _over_passed_rows(self, ranged: DataFrame, columns: Mapping[str, Running], direction: str) -> DataFrame:
         by, order = listed(self._by), ", ".join(f"{quoted(name)} {direction}" for name in self._order)
-        within = f"(PARTITION BY {by}, {RANGE} ORDER BY {order} {EARLIER_ROWS})"
-        across = f"(PARTITION BY {by} ORDER BY {RANGE} {direction} {EARLIER_ROWS})"
+        within = f"(PARTITION BY {by}, {RANGE} ORDER BY {order} {_EARLIER_ROWS})"
+        across = f"(PARTITION BY {by} ORDER BY {RANGE} {direction} {_EARLIER_ROWS})"
 
         local, carried, merged = [], [], []
         for n, (name, (aggregate, value)) in enumerate(columns.items()):

@@ -49,9 +49,8 @@ def fill_forward(
 
     If `events` is costly to compute, give a cheaper table with about the same keys and times as `sample_from`.
     """
-    placed = is_placed(by, ts)
-    ranges = GroupRanges((events if sample_from is None else sample_from).where(placed), by, [ts])
-    return ranges.fill(ranges.assign(events), columns, tiebreak, takes_part=placed).drop(RANGE)
+    ranges = GroupRanges(events if sample_from is None else sample_from, by, [ts])
+    return ranges.fill(ranges.assign(events), columns, tiebreak, takes_part=is_placed(by, ts)).drop(RANGE)
 
 
 def asof_join(

@@ -13,9 +13,10 @@ from tidewater.operators.numbering import number_rows
 from tidewater.plans.breaches import baselines, features, forecasts
 from tidewater.plans.breaches.features import CATEGORIES, CODED_FEATURES, DATE, KEY, LABEL
 from tidewater.sources.literal import typed_table
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stream_table
 from tidewater.storage.files import Folder
 from tidewater.storage.scratch import work_folder
+from tidewater.streaming.sinks import finish
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,25 @@ def ridge_alpha_search(spark: SparkSession, data_dir: str, root: str | None = No
     return typed_table(spark, scores, "alpha double, fold int, test_rows bigint, mse double, r2 double")
 
 
+def ridge_model_weights(spark: SparkSession, data_dir: str, root: str | None = None, alpha: float = 1.0) -> DataFrame:
+    """Fit the ridge model on all labelled reports, save it for the scoring stream, and show each term's weight."""
+    model = forecasts.fit_ridge(_reports(spark, data_dir), alpha)
+    model.save(spark, root or work_folder(spark, "ridge"))
+    return typed_table(spark, model.terms(), "term string, weight double")
+
+
+def stream_forecast_scoring(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the new reports that have no count through the ridge model that an earlier run saved under `root`.
+
+    Without a root, a model is first fitted and saved in a new one.
+    """
+    if root is None:
+        root = work_folder(spark, "scoring")
+        ridge_model_weights(spark, data_dir, root)
+    finish(forecasts.start_scoring(stream_table(spark, data_dir, "breach_counts"), model_folder=root, root=root))
+    return forecasts.read_scored(spark, root)
+
+
 def breach_feature_vectors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Assemble month, year and sector code for every report, and store the sector dictionary for later scoring."""
     reports = _reports(spark, data_dir)

@@ -16,12 +16,14 @@ from tidewater.operators.periods import monthly_portions
 from tidewater.plans.forum import loads, lookups, views
 from tidewater.plans.forum.accounts import Accounts
 from tidewater.plans.forum.export import Crawl, export_indexes
+from tidewater.plans.forum.handle_activity import HandleActivity
 from tidewater.sinks.files import write_csv
 from tidewater.sinks.staging import load_truncate
 from tidewater.sources.files import scan_json
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stream_table
 from tidewater.storage.scratch import work_folder
 from tidewater.storage.tables import StoredTable
+from tidewater.streaming.sinks import finish
 
 POSTS_CUTOFF = "2024-06-01 00:00:00"
 ACCOUNTS_CUTOFF = "2024-04-01 00:00:00"
@@ -104,6 +106,13 @@ def activity_view_refresh(
     return compare_counts(before, after, views.ACTOR_ACTIVITY_KEY, "message_count")
 
 
+def stream_handle_activity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the new posts, repeats and edits into the stored message counts per channel and handle."""
+    activity = HandleActivity(spark, root or work_folder(spark, "handle-activity"))
+    finish(activity.follow(stream_table(spark, data_dir, "forum_posts")))
+    return activity.read()
+
+
 def forum_posts_lookup(spark: SparkSession, data_dir: str, forum_id: str = "1") -> DataFrame:
     """Answer a request for one forum with all its rows in the catalogued table of posts."""
     read_table(spark, data_dir, "forum_posts").createOrReplaceTempView("forum_posts")

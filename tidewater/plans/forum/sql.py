@@ -97,6 +97,8 @@ ACTIVITY_VIEW_REFRESH = f"""
         GROUP BY ALL)
     WHERE count_before <> count_after"""
 
+STREAM_HANDLE_ACTIVITY = f"SELECT forumid, handle, count(*) AS message_count FROM {_ALL} GROUP BY ALL"
+
 FORUM_POSTS_LOOKUP = "SELECT * FROM forum_posts WHERE forumid = 1"
 
 MESSAGE_CONTENT_LOOKUP = f"""

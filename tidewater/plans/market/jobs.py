@@ -9,8 +9,10 @@ from tidewater.operators.summaries import distinct_values
 from tidewater.operators.timeseries import fill_forward
 from tidewater.plans.market import events
 from tidewater.plans.market.increments import FilledEvents
-from tidewater.sources.tables import read_table, with_file_position
+from tidewater.plans.market.state import follow_market, published_state
+from tidewater.sources.tables import read_table, stream_table, with_file_position
 from tidewater.storage.scratch import work_folder
+from tidewater.streaming.sinks import finish
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -80,3 +82,10 @@ def market_fill_daily_increments(spark: SparkSession, data_dir: str, root: str |
     for day in distinct_values(trades.select(feed_date).union(prices.select(feed_date)), feed_date):
         table.apply(trades.where(feed_date == day), prices.where(feed_date == day), delivery=day.isoformat())
     return table.read()
+
+
+def stream_market_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the files that are new in both feeds into each instrument's most recent known values."""
+    root = root or work_folder(spark, "market-state")
+    finish(follow_market(stream_table(spark, data_dir, "trades"), stream_table(spark, data_dir, "prices"), root))
+    return published_state(spark, root).read()

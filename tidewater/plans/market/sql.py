@@ -109,3 +109,8 @@ MARKET_FILL_DAILY_INCREMENTS = f"""
            AS revised
     FROM (SELECT DISTINCT * FROM events) e {_ALL_LATEST}
     {"".join(_latest(name, f"then_{name}", "known", ("id", "feed_date")) for name in _VALUES)}"""
+
+STREAM_MARKET_STATE = f"""
+    SELECT id, max(ts_ms) AS last_ts_ms,
+           {", ".join(f"arg_max({name}, (ts_ms, seq)) FILTER (NOT isnan({name})) AS {name}" for name in _VALUES)}
+    FROM (FROM prices UNION ALL BY NAME FROM trades) WHERE id IS NOT NULL AND ts_ms IS NOT NULL GROUP BY id"""

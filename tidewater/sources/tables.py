@@ -51,6 +51,11 @@ def stream_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{{{name}.parquet}}"
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream: the files that it has now, and those that are added to its folder later."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(stream_path(data_dir, name))
+
+
 def with_file_position(table: DataFrame, name: str) -> DataFrame:
     """Add a number that tells copies of a row apart and is the same on every read of the table's files."""
     return table.withColumn(name, F.xxhash64("_metadata.file_path", "_metadata.row_index"))

@@ -129,7 +129,9 @@ class KeyedTable(StoredTable):
 
         def scan(changes: Sequence[_Change]) -> DataFrame:
             rows = self._scan(changes, self._BOOKKEEPING)
-            return rows if matching is None else join_on_keys(rows, matching, self.keys, "left_semi")
+            if matching is None:
+                return rows
+            return join_on_keys(rows, matching.select(*map(quoted, self.keys)).distinct(), self.keys, "left_semi")
 
         live = self._live_changes()
         current = scan(live).where("_cleared IS NULL")
