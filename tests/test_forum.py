@@ -89,11 +89,12 @@ def test_one_message_is_looked_up_by_its_latest_version(posts):
     assert_rows(lookups.message_texts(table, 2), [(2, False, None)])
 
 
-def test_a_load_applied_again_is_not_counted_again(spark, root, posts):
+def test_a_load_applied_again_as_it_grows_is_not_counted_again(spark, root, posts):
     index = loads.message_index(spark, root)
     loads.upsert_messages(index, posts((1, "2024-01-05", "ann", "text"), (2, "2024-01-05", "bo", "kept")), "january")
-    for _ in range(2):
-        loads.upsert_messages(index, posts((1, "2024-02-05", None, None)), "february")
+    february = [(1, "2024-02-04", "edited", "text"), (1, "2024-02-05", None, None)]
+    for so_far, complete in ((february[:1], False), (february, False), (february, True), (february, True)):
+        loads.upsert_messages(index, posts(*so_far), "february", complete)
     assert_rows(index.read().select("id", "handle", "load_count"), [(1, None, 2), (2, "bo", 1)])
 
 

@@ -1,5 +1,6 @@
 """Column expressions and column operators, on dirty values that are made up for these tests."""
 
+import json
 from datetime import date
 
 import pytest
@@ -110,6 +111,14 @@ def test_json_values_are_read_only_as_the_type_they_have(check, read, cases):
     check(lambda value: read(F.parse_json(value)), "string", cases)
 
 
+@pytest.mark.parametrize("name", ["a.b", "[0]", "", "both '\" quotes"])
+def test_a_json_field_may_have_any_name(check, name):
+    cases = {json.dumps({"outer": {name: "found"}}): "found", '{"outer": 5}': None, "{}": None}
+    check(
+        lambda body: json_values.json_text(json_values.json_field(F.parse_json(body), "outer", name)), "string", cases
+    )
+
+
 def test_json_literal_escapes_no_more_than_it_must(check):
     check(json_values.json_literal, "string", {'é"\\/\t🔑': '"é\\"\\\\/\\t🔑"', None: "null"})
 

@@ -30,6 +30,14 @@ def test_replace_and_append(spark, root, rows):
     assert len(table.superseded_folders()) == 1
 
 
+def test_rows_with_other_columns_can_replace_a_table_but_not_join_it(spark, root, rows):
+    StoredTable(spark, root).append(rows((1, "x", "old")))
+    retyped = rows((2, "x", "new")).selectExpr("string(a)", "b", "value")
+    with pytest.raises(ValueError, match="has the columns"):
+        StoredTable(spark, root).append(retyped)
+    assert_rows(StoredTable(spark, root).replace(retyped).read(), [("2", "x", "new")])
+
+
 def test_a_tagged_change_happens_once(spark, root, rows):
     for _ in range(2):
         StoredTable(spark, root).append(rows((1, "x", "v")), tag="2024-06-01 10:00/é")

@@ -42,7 +42,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif parameter.name == "root":
         parser.add_argument(flag, help="folder for the job's tables and files; default: a new one in the shared folder")
     else:
-        parser.add_argument(flag, type=str if default is None else type(default), default=default, help="%(default)s")
+        kind = str if default is None else type(default)
+        parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,6 +6,8 @@ These expressions accept only complete objects and only values that are written
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,8 +37,10 @@ def parse_object(text: Column, fields: str) -> Column:
 
 def json_field(value: Column, *names: str) -> Column:
     """The variant at a path of field names; null if it, or an object on the way, is missing."""
-    steps = (f"['{name}']" if '"' in name else f'["{name}"]' for name in names)
-    return F.try_variant_get(value, "$" + "".join(steps), "variant")
+    if any('"' in name for name in names):
+        # A variant path cannot spell every name, so these take the slower way through maps.
+        return reduce(lambda outer, name: outer.try_cast("map<string, variant>")[name], names, value)
+    return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in names), "variant")
 
 
 def json_text(value: Column) -> Column:

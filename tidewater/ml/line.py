@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 # The search and the sketched medians together leave the error less than 0.03% above the least possible.
 _RELATIVE_GAP, _MEDIAN_ACCURACY = 2e-4, 50_000
-_SLOPES_EACH_SIDE = 6
+_SLOPES_EACH_SIDE, _MAX_STEPS = 6, 100
+
+# An error this small, relative to the spread of y, means that the points lie on the line.
+_FLOAT_NOISE = 1e-14
 
 
 class Line(NamedTuple):
@@ -47,21 +50,23 @@ def _best_lines(points: DataFrame, slopes: np.ndarray) -> list[Line]:
 def fit_least_absolute(df: DataFrame, x: str, y: str) -> Line | None:
     """The line with the least mean absolute error over finite points, or None with fewer than two distinct x."""
     points = df.selectExpr(f"double({x}) AS x", f"double({y}) AS y")
-    start = points.selectExpr(
-        "min(x) < max(x) AS varies", "regr_slope(y, x) AS slope", "try_divide(stddev_pop(y), stddev_pop(x)) AS steepest"
+    varies, centre, x_spread, y_spread = points.selectExpr(
+        "min(x) < max(x)", "regr_slope(y, x)", "stddev_pop(x)", "stddev_pop(y)"
     ).first()
-    if not start.varies:
+    if not varies:
         return None
     offsets = np.arange(-_SLOPES_EACH_SIDE, _SLOPES_EACH_SIDE + 1)
-    centre, step = start.slope, start.steepest / _SLOPES_EACH_SIDE**2
-    finest = step * np.finfo(float).eps
-    while True:
+    step = y_spread / x_spread / _SLOPES_EACH_SIDE**2
+    for _ in range(_MAX_STEPS):
         lines = _best_lines(points, centre + step * offsets)
         place = min(range(len(lines)), key=lambda trial: (lines[trial].mae, abs(offsets[trial])))
         best, centre = lines[place], lines[place].slope
+        if best.mae <= _FLOAT_NOISE * y_spread:
+            return best
         if place in (0, len(lines) - 1):
-            step, finest = step * _SLOPES_EACH_SIDE, finest * 2
-        elif step <= finest or max(lines[place - 1].mae, lines[place + 1].mae) <= best.mae * (1 + _RELATIVE_GAP):
+            step *= _SLOPES_EACH_SIDE
+        elif max(lines[place - 1].mae, lines[place + 1].mae) <= best.mae * (1 + _RELATIVE_GAP):
             return best
         else:
             step /= _SLOPES_EACH_SIDE
+    raise ArithmeticError(f"no best line of {y} on {x} was found in {_MAX_STEPS} steps")

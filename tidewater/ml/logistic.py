@@ -41,8 +41,22 @@ def fit_logistic(training: DataFrame, features: Sequence[str], target: str) -> L
 
     Features are standardised on the training rows, and their gaps become 0.
     """
-    scaler = Scaler.standard(training, features)
-    rows, positive_share = training.selectExpr("count(*)", f"avg({target})").first()
+    return _fit(training, features, target, *training.agg(*_summary(features, target)).first())
+
+
+def _summary(features: Sequence[str], target: str) -> list[Column]:
+    return [F.count("*"), F.avg(target), Scaler.moments(features)]
+
+
+def _fit(
+    training: DataFrame,
+    features: Sequence[str],
+    target: str,
+    rows: int = 0,
+    positive_share: float | None = None,
+    moments: Sequence = (),
+) -> LogisticModel:
+    scaler = Scaler.from_moments(features, moments)
     if positive_share in (None, 0, 1):
         return LogisticModel(scaler, positive_share)
     vector = array_to_vector(F.array(*map(scaler.scaled, features)))
@@ -58,9 +72,11 @@ def cross_val_predict(df: DataFrame, features: Sequence[str], target: str, folds
 
     The fits run side by side and each reads `df` a few times, so it should be stored or materialized.
     """
+    by_model = df.selectExpr("*", f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS _held_out")
+    summaries = {fold: rest for fold, *rest in by_model.groupBy("_held_out").agg(*_summary(features, target)).collect()}
 
     def held_out_probability(fold: int) -> Column:
-        model = fit_logistic(df.where(f"fold <> {fold}"), features, target)
+        model = _fit(df.where(f"fold <> {fold}"), features, target, *summaries.get(fold, ()))
         return F.when(F.expr(f"fold = {fold}"), model.probability())
 
     probability = F.coalesce(*run_concurrently(df.sparkSession, held_out_probability, range(folds)))

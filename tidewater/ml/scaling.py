@@ -38,9 +38,18 @@ class Scaler:
     @classmethod
     def standard(cls, training: DataFrame, columns: Sequence[str]) -> Scaler:
         """Z-scores by the population deviation. Gaps take the mean, which is 0, and so does a constant column."""
-        moments = (f"IF(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), NULL)" for x in map(_finite, columns))
-        found = training.selectExpr(*moments).first()
-        return cls({name: tuple(scale) if scale and scale[1] else None for name, scale in zip(columns, found)}, 0.0)
+        return cls.from_moments(columns, training.agg(cls.moments(columns)).first()[0])
+
+    @staticmethod
+    def moments(columns: Sequence[str]) -> Column:
+        """An aggregate: each column's mean and deviation, or null if it does not vary. For fitting per group."""
+        each = (f"IF(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), NULL)" for x in map(_finite, columns))
+        return F.expr(f"array({', '.join(each)})")
+
+    @classmethod
+    def from_moments(cls, columns: Sequence[str], moments: Sequence[Sequence[float] | None]) -> Scaler:
+        """The standard scaler for one value of the aggregate `moments`."""
+        return cls({name: tuple(own) if own and own[1] else None for name, own in zip(columns, moments)}, fill=0.0)
 
     def scaled(self, name: str) -> Column:
         """One column's scaled value."""

@@ -26,8 +26,8 @@ Fields = Mapping[str, Callable[[Column], Column]]
 def open_envelopes(responses: DataFrame) -> DataFrame:
     """Parse `response_body` once and add `result`, `first_key`, `response_kind` and `records`.
 
-    The kind is 'unreadable' unless the body is one complete JSON object whose `result` is an object with a key.
-    `records` is the array under the first key, or null if no array is there.
+    The kind is 'unreadable' unless the body is one complete JSON object whose `result` is an object with a key,
+    and also if a record names one field twice. `records` is the array under the first key, or null if there is none.
     """
     result = parse_object(F.col("response_body"), "result: map<string, variant>")["result"]
     first_key = "get(map_keys(result), 0)"

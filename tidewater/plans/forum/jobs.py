@@ -133,11 +133,12 @@ def lookup_answers_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_index_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Backfill the keyed message index with one load per month, in which a repeated id replaces its document."""
+    """Bring the keyed message index up to date with one load per month; a repeated id replaces its document."""
     index = loads.message_index(spark, f"{root or work_folder(spark, 'forum-loads')}/message_index")
-    for month, posts in monthly_portions(read_table(spark, data_dir, "forum_posts"), "loaded_at").items():
-        loads.upsert_messages(index, posts, month)
-    return index.read()
+    months = monthly_portions(read_table(spark, data_dir, "forum_posts"), "loaded_at")
+    for month, posts in months.items():
+        loads.upsert_messages(index, posts, month, complete=month < max(months))
+    return index.read().drop("last_load")
 
 
 def message_incremental_unload(

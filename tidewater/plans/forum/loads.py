@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators.periods import incremental_slice
 from tidewater.plans.batches.runs import FIRST_MARK, OVERLAP_SECONDS
@@ -14,7 +15,7 @@ from tidewater.storage.tables import KeyedTable
 
 _INDEX_SCHEMA = f"""
     id bigint, forumid bigint, topic_id bigint, threat_actor_id bigint, handle string, posted_at timestamp,
-    loaded_at timestamp, {views.MESSAGE_TEXT} string, load_count bigint"""
+    loaded_at timestamp, {views.MESSAGE_TEXT} string, load_count bigint, last_load string"""
 
 
 def message_index(spark: SparkSession, path: str) -> KeyedTable:
@@ -22,14 +23,20 @@ def message_index(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["id"], _INDEX_SCHEMA)
 
 
-def upsert_messages(index: KeyedTable, posts: DataFrame, load: str) -> None:
-    """Let each message's last version in a load replace its document, and count the loads that held it.
+def upsert_messages(index: KeyedTable, posts: DataFrame, load: str, complete: bool = True) -> None:
+    """Let each message's last version in a named load replace its document, and count the loads that held it.
 
-    A load's name is applied only once.
+    Only newer versions are written, so a load that is not `complete` yet can be applied again as it grows. A complete
+    one is remembered, and skipped from then on.
     """
+    if index.has(load):
+        return
     documents = views.messages(posts, with_text=True)
-    counted = documents.join(index.read().select("id", "load_count"), "id", "left")
-    index.upsert(counted.selectExpr(*documents.columns, "coalesce(load_count, 0) + 1 AS load_count"), load)
+    stored = index.read().selectExpr("id", "struct(loaded_at, load_count, last_load) AS old")
+    newer = documents.join(stored, "id", "left").where("old IS NULL OR loaded_at > old.loaded_at")
+    load_count = "coalesce(old.load_count, 0) + int(old.last_load IS DISTINCT FROM last_load) AS load_count"
+    rows = newer.withColumn("last_load", F.lit(load)).selectExpr(*documents.columns, load_count, "last_load")
+    index.upsert(rows, tag=load if complete else None)
 
 
 def unload_posts(posts: DataFrame, prefix: str, mark: datetime | str | None, single_file: bool = False) -> str:

@@ -35,7 +35,9 @@ def start_hourly_sums(
 ) -> StreamingQuery:
     """Sum `col3` per hour of event time, and append each hour to a gzip JSON folder once it has closed.
 
-    An hour closes when a message one hour past its end has been seen; later messages for it are dropped.
+    An hour closes when a message one hour past its end has been seen; later messages for it are dropped, as are
+    those dated before 1970, where Spark's watermark starts.
+
     `source`, `options` and `intake_limit` are those of `stream_messages`. The stream fires at the interval `every`;
     with None it takes what is waiting and stops. Either way it resumes from the folder `progress`.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,8 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(root)
@@ -37,7 +39,11 @@ class Folder:
         """The sorted names directly inside a folder; none if it does not exist."""
         if not self.exists(relative):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._child(relative)))
+        # The paths cross over from the JVM as one text, since a call per entry makes long listings very slow.
+        entries = self._fs.listStatus(self._child(relative))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
 
     def data_files(self, relative: str) -> Iterator[str]:
         """The files at any depth that Spark would read: those not hidden by a leading dot or underscore."""

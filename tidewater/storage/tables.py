@@ -15,7 +15,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tidewater.functions.text import quoted
 from tidewater.operators.keyed import join_on_keys
@@ -29,13 +29,16 @@ _REPLACE, _ADD = "replace", "add"
 class _Change(NamedTuple):
     version: int
     kind: str
-    folder: str
+    path: str
     tag: str
 
 
 class StoredTable:
     """A table whose content is replaced as a whole or appended to."""
 
+    # Columns that the files have beside the table's own.
+    _BOOKKEEPING = StructType()
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         """`schema` is needed only to read the table before anything was written to it."""
         self.spark = spark
@@ -46,9 +49,9 @@ class StoredTable:
         """Whether nothing was published yet."""
         return not self._changes()
 
-    def has(self, tag: str | None) -> bool:
+    def has(self, tag: str) -> bool:
         """Whether a change with this tag was published."""
-        return bool(tag) and any(change.tag == tag for change in self._changes())
+        return any(change.tag == tag for change in self._changes())
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -60,32 +63,49 @@ class StoredTable:
         return self
 
     def append(self, rows: DataFrame, tag: str | None = None) -> StoredTable:
-        """Add rows, leaving the earlier ones as they are."""
+        """Add rows, leaving the earlier ones as they are. They must have the stored columns and types."""
+        if not self.is_new():
+            stored, offered = (
+                {field.name: field.dataType.simpleString() for field in schema}
+                for schema in (self._stored_schema(), self._own_columns(rows))
+            )
+            if offered != stored:
+                raise ValueError(f"{self._folder.path} has the columns {stored}, not {offered}")
         self._publish(rows, _ADD, tag)
         return self
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current content no longer needs, for a retention job to expire."""
         live = self._live_changes()
-        return [f"{self._folder.path}/{change.folder}" for change in self._changes() if change not in live]
+        return [change.path for change in self._changes() if change not in live]
 
     def _changes(self) -> list[_Change]:
         markers = (name.split("-", 3) for name in self._folder.names(_MARKERS) if name[0].isdigit())
-        return [_Change(int(number), kind, f"{number}-{key}", unquote(tag)) for number, key, kind, tag in markers]
+        return [
+            _Change(int(version), kind, f"{self._folder.path}/{version}-{attempt}", unquote(tag))
+            for version, attempt, kind, tag in markers
+        ]
 
     def _live_changes(self) -> list[_Change]:
         changes = self._changes()
         last_replace = max((place for place, change in enumerate(changes) if change.kind == _REPLACE), default=0)
         return changes[last_replace:]
 
-    def _scan(self, changes: Sequence[_Change], extra: Sequence[StructField] = ()) -> DataFrame:
-        paths = [f"{self._folder.path}/{change.folder}" for change in changes]
+    def _own_columns(self, rows: DataFrame) -> StructType:
+        return StructType([field for field in rows.schema if field.name not in self._BOOKKEEPING.names])
+
+    def _stored_schema(self) -> StructType:
         if self._schema is None:
-            if not paths:
+            if self.is_new():
                 raise FileNotFoundError(f"no table was stored at {self._folder.path}")
-            self._schema = self.spark.read.parquet(paths[-1]).drop(*(field.name for field in extra)).schema
-        schema = StructType([*(field for field in self._schema if field.name not in StructType(extra).names), *extra])
-        return self.spark.read.schema(schema).parquet(*paths) if paths else typed_table(self.spark, [], schema)
+            self._schema = self._own_columns(self.spark.read.parquet(self._changes()[-1].path))
+        return self._schema
+
+    def _scan(self, changes: Sequence[_Change]) -> DataFrame:
+        schema = StructType([*self._stored_schema(), *self._BOOKKEEPING])
+        if not changes:
+            return typed_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(change.path for change in changes))
 
     def _stored_form(self, rows: DataFrame, version: int) -> DataFrame:
         return rows
@@ -100,7 +120,7 @@ class StoredTable:
         if self._changes() != changes:
             raise RuntimeError(f"another writer changed {self._folder.path} meanwhile; this change was not published")
         self._folder.write_text(f"{_MARKERS}/{folder}-{kind}-{quote(tag or '', safe='')}", "")
-        self._schema = rows.schema
+        self._schema = self._own_columns(rows)
 
 
 class KeyedTable(StoredTable):
@@ -111,7 +131,7 @@ class KeyedTable(StoredTable):
     `max_changes` have piled up; the larger the loads, the lower that should be.
     """
 
-    _BOOKKEEPING = (StructField("_version", LongType()), StructField("_cleared", BooleanType()))
+    _BOOKKEEPING = StructType().add("_version", "long").add("_cleared", "boolean")
 
     def __init__(
         self,
@@ -128,7 +148,7 @@ class KeyedTable(StoredTable):
         """The current content, or only that of the keys in `matching`. If those are few, no other row is shuffled."""
 
         def scan(changes: Sequence[_Change]) -> DataFrame:
-            rows = self._scan(changes, self._BOOKKEEPING)
+            rows = self._scan(changes)
             if matching is None:
                 return rows
             return join_on_keys(rows, matching.select(*map(quoted, self.keys)).distinct(), self.keys, "left_semi")
