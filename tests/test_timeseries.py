@@ -4,9 +4,11 @@ import random
 
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, physical_plan, rows_in_order
 from tidewater.operators import timeseries
+from tidewater.session import changed_settings
 from tidewater.sources.literal import typed_table
 
 SCHEMA = "seq bigint, id bigint, ts bigint, a double, b double"
@@ -67,13 +69,14 @@ def test_fill_forward_on_any_small_table(spark, events):
     assert_rows(fill(spark, rows), filled(rows))
 
 
-def test_copies_of_one_row_are_not_sent_to_one_task(spark):
-    copies = spark.range(40_000, numPartitions=16).selectExpr("1L AS seq", "1L AS id", "5L AS ts", "1D AS a")
-    result = timeseries.fill_forward(
-        copies.selectExpr("*", "IF(rand(1) < 0.5, 2D, NULL) AS b"), ["id"], "ts", ["b"], ["seq"]
-    )
-    assert_rows(result.groupBy("b").count(), [(2.0, 40_000)])
-    assert "_spread" in physical_plan(result)
+@pytest.mark.parametrize(("key", "filled_rows"), [("1L", 40_000), ("bigint(NULL)", 1)])
+def test_one_huge_tie_or_null_key_is_not_sent_to_one_task(spark, key, filled_rows):
+    tie = spark.range(40_000, numPartitions=32).selectExpr(f"{key} AS key", "5L AS ts", "IF(id = 7, 2D, NULL) AS value")
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = timeseries.fill_forward(tie, ["key"], "ts", ["value"])
+        tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("value")).collect()
+    assert max(rows for _, rows, _ in tasks) < 40_000 / 3
+    assert sum(values for _, _, values in tasks) == filled_rows
 
 
 def test_asof_join_takes_the_latest_whole_row(spark):

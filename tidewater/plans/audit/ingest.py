@@ -28,6 +28,7 @@ from tidewater.sinks.files import write_csv
 from tidewater.sinks.staging import load_truncate
 from tidewater.sources.literal import typed_table
 from tidewater.sources.web_api import ResponseSource
+from tidewater.storage.scratch import materialize
 from tidewater.storage.tables import KeyedTable, StoredTable
 
 # Each target with the column by which a run replaces its rows.
@@ -50,9 +51,11 @@ class _Extract(NamedTuple):
 
 def _extract_collection(source: ResponseSource, name: str) -> _Extract:
     collection = COLLECTIONS[name]
-    pages = open_envelopes(source.pages(collection.path))
+    opened = open_envelopes(source.pages(collection.path))
+    unusable_body = "IF(records IS NULL, response_body, NULL) AS content"
+    pages = materialize(opened.selectExpr("request_path", "response_id", "records", unusable_body))
     unreadable = pages.where("records IS NULL").selectExpr(
-        "request_path", "response_id", "'no list of records' AS problem", "response_body AS content"
+        "request_path", "response_id", "'no list of records' AS problem", "content"
     )
     without_id = (
         unwrap_records(pages, "request_path", "response_id")

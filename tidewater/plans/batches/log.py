@@ -84,7 +84,7 @@ class RunLog:
         with self._lock:
             if self._unwritten:
                 events = typed_table(self._table.spark, self._unwritten, _CALLS)
-                self._table.append(events.selectExpr("*", _STATUS).coalesce(1))
+                self._table.append(events.selectExpr("*", _STATUS))
                 self._unwritten = []
 
     def _note(self, batch_name: str, task_name: str | None, flag: str) -> None:

@@ -5,6 +5,7 @@ Both give raw bodies with the same columns, so a job can run against either with
 
 from __future__ import annotations
 
+import threading
 import time
 import urllib.error
 import urllib.request
@@ -112,7 +113,7 @@ class Endpoint:
 
 
 class LiveResponses:
-    """Asks an endpoint from `connections` tasks at once.
+    """Asks an endpoint from at most `connections` tasks at once, however many steps share the source.
 
     Each distinct path is asked for once, and the answers are written to the shared folder before anyone reads
     them, so neither reuse nor a lost executor repeats finished requests.
@@ -122,8 +123,17 @@ class LiveResponses:
 
     def __init__(self, spark: SparkSession, endpoint: Endpoint, connections: int = 16):
         self.spark, self._endpoint, self._connections = spark, endpoint, connections
+        self._collections: dict[str, DataFrame] = {}
+        self._one_at_a_time = threading.RLock()
 
     def pages(self, collection: str) -> DataFrame:
+        """A collection's pages. They are asked for once, so that all steps of a run see the same records."""
+        with self._one_at_a_time:
+            if collection not in self._collections:
+                self._collections[collection] = self._ask_for_pages(collection)
+            return self._collections[collection]
+
+    def _ask_for_pages(self, collection: str) -> DataFrame:
         """Ask for pages from 1 in growing waves, until as many in a row as there are connections have no records.
 
         One failed page therefore does not end the collection. The pages behind the last filled one are left out.
@@ -153,7 +163,8 @@ class LiveResponses:
                     )
 
         paths = requests.select("request_path").dropna().distinct().repartition(self._connections, "request_path")
-        answers = materialize(paths.mapInArrow(ask_all, "request_path string, tries bigint, response_body string"))
+        with self._one_at_a_time:
+            answers = materialize(paths.mapInArrow(ask_all, "request_path string, tries bigint, response_body string"))
         response_id = F.expr("IF(response_body IS NULL, NULL, xxhash64(request_path))").alias("response_id")
         answered = requests.join(answers, "request_path", "left").fillna({"tries": 0})
         return answered.select(*requests.columns, "tries", response_id, "response_body")
