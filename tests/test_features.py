@@ -9,6 +9,7 @@ from tests.support import assert_rows, dirtiest_data, read_csv_records, read_jso
 from tidewater.ml import encoding, metrics, splits
 from tidewater.ml.scaling import Scaler
 from tidewater.plans.breaches import jobs as breaches
+from tidewater.plans.farms import jobs as farms
 from tidewater.plans.farms import stages
 from tidewater.sinks.metrics import read_metric_records, write_classifier_metrics, write_confusion_matrix
 from tidewater.sources.literal import typed_table
@@ -114,5 +115,6 @@ def test_preparation_follows_the_columns_of_its_input(spark, root):
     assert "address" not in prepared.columns
     assert_rows(prepared.select("row_index", "hobby", "farmtype", "farmsize"), [(0, 0, -1, None), (1, 1, -1, None)])
     for column in ("id", "info_gew"):
+        forms.drop(column).write.parquet(f"{root}/without {column}/farm_survey.parquet")
         with pytest.raises(KeyError, match=column):
-            stages.prepare(forms.drop(column), root)
+            farms.survey_prepare(spark, f"{root}/without {column}")

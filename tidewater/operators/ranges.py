@@ -59,9 +59,13 @@ class GroupRanges:
         """Add aggregates over the later rows of each row's group. The order must be unique within a group."""
         return self._over_passed_rows(ranged, columns, "DESC")
 
-    def fill(self, ranged: DataFrame, columns: Sequence[str], tiebreak: Sequence[str], takes_part: str) -> DataFrame:
+    def fill(
+        self, ranged: DataFrame, columns: Sequence[str], tiebreak: Sequence[str], takes_part: str, gaps_last: bool
+    ) -> DataFrame:
         """Replace nulls by the group's last non-null value up to the row's place in the order, ties included.
 
+        `gaps_last` promises that `tiebreak` puts nulls behind the values of their tie, which saves a window.
+
         Rows for which the SQL condition `takes_part` is false neither give nor get a value. They, and the rows equal
         to a cut, which are filled from what is carried alone, need not meet in one task. So even a tie or a null
         key that holds most of the table stays as widely spread as the input.
@@ -77,7 +81,7 @@ class GroupRanges:
         for n, name in enumerate(columns):
             value = quoted(name)
             seen.append(f"last({value}, true) OVER {so_far} AS _seen_{n}")
-            local.append(f"last(_seen_{n}, true) OVER {tied} AS _local_{n}")
+            local.append((f"_seen_{n}" if gaps_last else f"last(_seen_{n}, true) OVER {tied}") + f" AS _local_{n}")
             last = f"max(max(IF({value} IS NULL, NULL, struct({full_order}, {value} AS _value))))"
             with_own, without_own = f"{last} OVER ({across})", f"{last} OVER ({across} {_EARLIER_ROWS})"
             carried.append(f"IF({ON_CUT}, {with_own}, {without_own})._value AS _carried_{n}")

@@ -1,7 +1,8 @@
 """Operators on keyed event tables: fill forward, as-of and interval joins, validity spans and resampling.
 
 They share three rules. Matching looks back without an age limit and includes equal times. Among rows at the same
-time, the greatest `tiebreak` wins. A row whose key or time is null matches nothing and is matched by nothing.
+time, the greatest `tiebreak` wins; without one, any of them may. A row whose key or time is null matches nothing and
+is matched by nothing.
 
 None of them joins on a time condition, which would compare every pair within a key. Both sides are stacked and
 swept once in time order, in ranges that split hot keys (see `ranges`).
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import ceil_to
-from tidewater.functions.text import quoted
+from tidewater.functions.text import listed, quoted
 from tidewater.operators.cuts import RANGE
 from tidewater.operators.ranges import GroupRanges, Running
 from tidewater.storage.scratch import materialize
@@ -33,7 +34,7 @@ def latest_stamped(column: str, ts: str, tiebreak: Sequence[str] = ()) -> Column
 
     The greatest of several such structs holds the most recent value of them all.
     """
-    stamp, value = ", ".join(map(quoted, [ts, *tiebreak])), quoted(column)
+    stamp, value = listed([ts, *tiebreak]), quoted(column)
     return F.expr(f"max(IF({value} IS NULL, NULL, struct({stamp}, {value} AS value)))").alias(column)
 
 
@@ -50,7 +51,7 @@ def fill_forward(
     If `events` is costly to compute, give a cheaper table with about the same keys and times as `sample_from`.
     """
     ranges = GroupRanges(events if sample_from is None else sample_from, by, [ts])
-    return ranges.fill(ranges.assign(events), columns, tiebreak, takes_part=is_placed(by, ts)).drop(RANGE)
+    return ranges.fill(ranges.assign(events), columns, tiebreak, is_placed(by, ts), gaps_last=False).drop(RANGE)
 
 
 def asof_join(
@@ -68,12 +69,13 @@ def asof_join(
     """
     row = ", ".join(f"{quoted(column)} AS {quoted(name)}" for name, column in attach.items())
     ties = {f"_tie_{place}": quoted(column) for place, column in enumerate(tiebreak)}
-    offers = right.where(is_placed(by, ts)).selectExpr(
+    offers = right.selectExpr(
         *map(quoted, [*by, ts]), *(f"{column} AS {name}" for name, column in ties.items()), f"struct({row}) AS _match"
     )
     stacked = left.selectExpr("*", "true AS _is_left").unionByName(offers, allowMissingColumns=True)
-    matched = fill_forward(stacked, by, ts, ["_match"], list(ties)).where("_is_left")
-    return matched.selectExpr(*map(quoted, left.columns), "_match.*")
+    ranges = GroupRanges(stacked, by, [ts])
+    matched = ranges.fill(ranges.assign(stacked), ["_match"], ["_is_left", *ties], is_placed(by, ts), gaps_last=True)
+    return matched.where("_is_left").selectExpr(*map(quoted, left.columns), "_match.*")
 
 
 def merge_fill(

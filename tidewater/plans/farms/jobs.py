@@ -18,7 +18,7 @@ from tidewater.plans.farms.stages import KEY, RATING, is_concerned
 from tidewater.plans.farms.workforce import fit_workforce_line
 from tidewater.sinks.metrics import read_metric_records, write_classifier_metrics, write_confusion_matrix
 from tidewater.sources.literal import typed_table
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_as_stored, read_table
 from tidewater.storage.scratch import materialize, work_folder
 
 _PREDICTORS = ["age", "farmsize", "workforce", "cons_farm", "perc_drought", "perc_hail"]
@@ -28,9 +28,14 @@ def _forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "farm_survey")
 
 
+def _whole_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms with whatever questions this edition of the questionnaire has."""
+    return read_as_stored(spark, data_dir, "farm_survey")
+
+
 def survey_prepare(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Prepare the forms for training: drop private and unused columns, code text answers and number the rows."""
-    return stages.prepare(_forms(spark, data_dir), root or work_folder(spark, "farms"))
+    return stages.prepare(_whole_forms(spark, data_dir), root or work_folder(spark, "farms"))
 
 
 def survey_classify(
@@ -40,7 +45,7 @@ def survey_classify(
 
     With `archives`, the forms come from that folder of zipped downloads instead of the table.
     """
-    return stages.classify(spark, archives or _forms(spark, data_dir), root or work_folder(spark, "farms"))
+    return stages.classify(spark, archives or _whole_forms(spark, data_dir), root or work_folder(spark, "farms"))
 
 
 def survey_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +58,7 @@ def survey_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the forms without a single answer, and count the answers of the others."""
-    forms = drop_empty_rows(_forms(spark, data_dir), ignore=[KEY])
+    forms = drop_empty_rows(_whole_forms(spark, data_dir), ignore=[KEY])
     return forms.select(KEY, count_present(forms, ignore=[KEY]).alias("answered"))
 
 

@@ -40,6 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with the columns that its files have, where a declared schema would hide new or missing ones."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """Spread a scan over all cores before costly per-row work, if its files are too few to do so by themselves."""
     cores = table.sparkSession.sparkContext.defaultParallelism
