@@ -11,7 +11,7 @@ import pytest
 from tests.support import assert_rows, dirtiest_data, read_csv_records, read_json, run_sql, table_of
 from tidewater.ml import forest
 from tidewater.ml.line import fit_least_absolute
-from tidewater.ml.logistic import fit_logistic
+from tidewater.ml.logistic import cross_val_predict, fit_logistic
 from tidewater.ml.network import BatchNorm, Dense, Network, train_network
 from tidewater.ml.ridge import FoldScore, LinearModel, best_alpha
 from tidewater.ml.tree import grow_tree
@@ -212,10 +212,11 @@ def test_logistic_weights_are_the_optimum(spark, forms):
     assert_rows(farms.survey_logistic_weights(spark, dirtiest_data()), expected, tolerance=1e-7)
 
 
-def test_one_class_gives_no_weights(spark):
-    table = spark.range(5).selectExpr("id AS x", "1 AS y")
-    model = fit_logistic(table, ["x"], "y")
-    assert model.weights is None and table.select(model.probability()).first()[0] == 1
+def test_one_class_gives_no_weights_and_is_always_predicted(spark):
+    table = spark.range(4).selectExpr("id AS x", "int(id % 2) AS fold", "int(id % 2) AS y")
+    assert fit_logistic(table.where("y = 1"), ["x"], "y").weights is None
+    predictions = cross_val_predict(table, ["x"], "y", folds=2).select("y", "probability", "predicted")
+    assert_rows(predictions, [(0, 1.0, 1), (1, 0.0, 0)] * 2)
 
 
 def test_each_respondent_is_predicted_by_the_other_folds(spark, root, forms):

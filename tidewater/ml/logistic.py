@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,8 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.ml.scaling import Scaler
+from tidewater.functions.text import quoted
+from tidewater.ml.scaling import Scaler, finite
 from tidewater.session import run_concurrently
+from tidewater.sources.literal import typed_table
 
 # Tight enough that the result is the optimum itself and not a point on the way to it.
 _TOLERANCE, _MAX_ITERATIONS = 1e-10, 1_000
@@ -26,14 +29,13 @@ class LogisticModel:
     intercept: float | None = None
     weights: dict[str, float] | None = None
 
-    def probability(self) -> Column:
-        """The chance of target 1 for a row with the raw feature columns."""
+    def on_raw_scale(self, features: Sequence[str]) -> tuple[float, list[float], list[float]]:
+        """The margin at the training means, those means, and the margin's slope in each raw feature."""
         if self.weights is None:
-            return F.lit(0.5 if self.positive_share is None else self.positive_share)
-        margin = F.lit(self.intercept)
-        for name, weight in self.weights.items():
-            margin += self.scaler.scaled(name) * weight
-        return 1 / (1 + F.exp(-margin))
+            flat = [0.0] * len(features)
+            return {0: -math.inf, 1: math.inf}.get(self.positive_share, 0.0), flat, flat
+        means, deviations = zip(*(self.scaler.scales[name] or (0.0, math.inf) for name in features))
+        return self.intercept, list(means), [self.weights[name] / spread for name, spread in zip(features, deviations)]
 
 
 def fit_logistic(training: DataFrame, features: Sequence[str], target: str) -> LogisticModel:
@@ -75,9 +77,14 @@ def cross_val_predict(df: DataFrame, features: Sequence[str], target: str, folds
     by_model = df.selectExpr("*", f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS _held_out")
     summaries = {fold: rest for fold, *rest in by_model.groupBy("_held_out").agg(*_summary(features, target)).collect()}
 
-    def held_out_probability(fold: int) -> Column:
+    def fit_without(fold: int) -> tuple:
         model = _fit(df.where(f"fold <> {fold}"), features, target, *summaries.get(fold, ()))
-        return F.when(F.expr(f"fold = {fold}"), model.probability())
-
-    probability = F.coalesce(*run_concurrently(df.sparkSession, held_out_probability, range(folds)))
-    return df.withColumn("probability", probability).selectExpr("*", "int(probability > 0.5) AS predicted")
+        return fold, *model.on_raw_scale(features)
+
+    # One row per fold. Spelled out as one expression, all the models would be too large for the JVM to compile.
+    schema = "fold int, _intercept double, _means array<double>, _slopes array<double>"
+    models = typed_table(df.sparkSession, run_concurrently(df.sparkSession, fit_without, range(folds)), schema)
+    terms = (f"coalesce(({finite(name)} - _means[{n}]) * _slopes[{n}], 0)" for n, name in enumerate(features))
+    probability = f"1 / (1 + exp(-(_intercept + {' + '.join(terms)}))) AS probability"
+    scored = df.join(F.broadcast(models), "fold").selectExpr(*map(quoted, df.columns), probability)
+    return scored.selectExpr("*", "int(probability > 0.5) AS predicted")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import quoted
 
 
-def _finite(name: str) -> str:
+def finite(name: str) -> str:
+    """SQL for a column as a double, with NaN and the infinities as null."""
     return f"IF(abs(double({quoted(name)})) < double('inf'), double({quoted(name)}), NULL)"
 
 
@@ -32,7 +33,7 @@ class Scaler:
     @classmethod
     def min_max(cls, training: DataFrame, columns: Sequence[str]) -> Scaler:
         """Training values go from 0 to 1, and others are not clipped. A constant column has the divisor 1."""
-        extents = training.selectExpr(*(f"array(min({x}), max({x}))" for x in map(_finite, columns))).first()
+        extents = training.selectExpr(*(f"array(min({x}), max({x}))" for x in map(finite, columns))).first()
         return cls({n: None if low is None else (low, high - low or 1.0) for n, (low, high) in zip(columns, extents)})
 
     @classmethod
@@ -43,7 +44,7 @@ class Scaler:
     @staticmethod
     def moments(columns: Sequence[str]) -> Column:
         """An aggregate: each column's mean and deviation, or null if it does not vary. For fitting per group."""
-        each = (f"IF(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), NULL)" for x in map(_finite, columns))
+        each = (f"IF(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), NULL)" for x in map(finite, columns))
         return F.expr(f"array({', '.join(each)})")
 
     @classmethod
@@ -54,7 +55,7 @@ class Scaler:
     def scaled(self, name: str) -> Column:
         """One column's scaled value."""
         scale = self.scales[name]
-        value = f"({_finite(name)} - ({scale[0]!r}D)) / {scale[1]!r}D" if scale else "double(NULL)"
+        value = f"({finite(name)} - ({scale[0]!r}D)) / {scale[1]!r}D" if scale else "double(NULL)"
         return F.expr(value if self.fill is None else f"coalesce({value}, {self.fill!r}D)")
 
     def transform(self, df: DataFrame) -> DataFrame:

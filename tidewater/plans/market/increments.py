@@ -22,74 +22,90 @@ from tidewater.storage.tables import KeyedTable, StoredTable
 
 _DAY_MILLIS = 24 * HOUR_MILLIS
 _KEY = ["event_kind", "seq"]
+_EVENT = [*_KEY, *INSTRUMENT, TIME]
 _ROW_VALUES = f"struct({', '.join(VALUES)})"
-_VALUES_TYPE = "struct<" + ", ".join(f"{name}: double" for name in VALUES) + ">"
-_STAMPED_VALUES = ", ".join(f"{name} struct<ts_ms: bigint, seq: bigint, value: double>" for name in VALUES)
+
+
+def _per_value(template: str) -> list[str]:
+    return [template.format(value=name) for name in VALUES]
+
+
+_KEY_SCHEMA = "event_kind string, seq bigint"
+_LOG_SCHEMA = f"""
+    {_KEY_SCHEMA}, id bigint, ts_ms bigint, {", ".join(_per_value("{value} double, own_{value} boolean"))},
+    is_new boolean, delivery string"""
+_CORRECTIONS_SCHEMA = f"{_KEY_SCHEMA}, corrected struct<{', '.join(_per_value('{value}: double'))}>"
+_CLOSINGS_SCHEMA = ", ".join(
+    ["id bigint, day bigint", *_per_value("{value} struct<ts_ms: bigint, seq: bigint, value: double>")]
+)
+
+
+class _Reach:
+    """For each instrument of a delivery, the first day that it has an event for."""
+
+    def __init__(self, closings: DataFrame):
+        instrument_days, earliest = closings.selectExpr("count(*)", "min(day)").first()
+        first_days = closings.groupBy("id").agg(F.expr("min(day) AS first_day"))
+        self._first_days = F.broadcast(first_days) if instrument_days <= MAX_BROADCAST_ROWS else first_days
+        self.is_recent = F.col(TIME) >= earliest
+
+    def events_within(self, events: DataFrame) -> DataFrame:
+        """The events that the delivery can affect. Files that end before its earliest day are not read."""
+        return events.where(self.is_recent).join(self._first_days, "id").where(f"{TIME} >= first_day")
+
+    def openings(self, closings: DataFrame) -> DataFrame:
+        """Per instrument, one event without a key that stands for everything before its first day."""
+        earlier = closings.join(self._first_days, "id").where("day < first_day")
+        latest = [f"max(day) AS {TIME}", *_per_value("max({value}).value AS {value}")]
+        return earlier.groupBy("id").agg(*map(F.expr, latest))
 
 
 class FilledEvents:
     """The stored table of all events so far, each with its instrument's latest values.
 
-    Events are appended with their own values and those they were first filled with. The few that a later delivery
-    changes have their current values in a keyed table of corrections, so nothing large is ever rewritten.
+    Each delivery appends its filled events to a log, together with the few older events that now come out differently
+    from when they were new. Those are then copied to a keyed table of corrections, so nothing large is ever rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        key = "event_kind string, seq bigint"
-        self._events = StoredTable(
-            spark, f"{root}/events", f"{key}, id bigint, ts_ms bigint, own {_VALUES_TYPE}, first_filled {_VALUES_TYPE}"
-        )
-        self._corrections = KeyedTable(spark, f"{root}/corrections", _KEY, f"{key}, corrected {_VALUES_TYPE}")
-        self._closings = StoredTable(spark, f"{root}/closings", f"id bigint, day bigint, {_STAMPED_VALUES}")
+        self._log = StoredTable(spark, f"{root}/log", _LOG_SCHEMA)
+        self._corrections = KeyedTable(spark, f"{root}/corrections", _KEY, _CORRECTIONS_SCHEMA)
+        self._closings = StoredTable(spark, f"{root}/closings", _CLOSINGS_SCHEMA)
 
     def read(self) -> DataFrame:
         """The events; `revised` marks those whose values a later delivery has changed."""
-        return self._current().selectExpr(*_KEY, "id", TIME, "filled.*", "filled <> first_filled AS revised")
+        joined = self._as_first_filled().join(self._corrections.read(), _KEY, "left")
+        values = _per_value("coalesce(corrected.{value}, {value}) AS {value}")
+        return joined.selectExpr(*_EVENT, *values, "corrected IS NOT NULL AS revised")
 
     def apply(self, trades: DataFrame, prices: DataFrame, delivery: str) -> None:
-        """Add one delivery, unless its name is known.
-
-        The events are published last, so after a stop the delivery is worked out again and completed.
-        """
-        if self._events.has(delivery):
+        """Add one delivery, unless its name is known. After a stop, apply it again before the next one."""
+        if self._corrections.has(delivery):
             return
         arrived = stack(trades, prices)
         days = arrived.where(is_placed(INSTRUMENT, TIME)).withColumn("day", floor_to(F.col(TIME), _DAY_MILLIS))
         closings = materialize(days.groupBy("id", "day").agg(*(latest_stamped(v, TIME, TIEBREAK) for v in VALUES)))
-        changes = materialize(self._new_and_changed(arrived, closings))
-        corrected = changes.where("NOT is_new").selectExpr(*_KEY, "filled AS corrected")
+        reach = _Reach(closings)
         run_together(
             arrived.sparkSession,
+            lambda: self._log.append(self._refill(arrived, reach).withColumn("delivery", F.lit(delivery)), delivery),
             lambda: self._closings.append(closings, delivery),
-            lambda: self._corrections.upsert(corrected, delivery),
         )
-        added = changes.where("is_new").selectExpr(*_KEY, "id", TIME, "own", "filled AS first_filled")
-        self._events.append(added, delivery)
+        differing = self._log.read().where("NOT is_new")
+        current = differing.where(F.col("delivery") == delivery).selectExpr(*_KEY, f"{_ROW_VALUES} AS corrected")
+        # Clearing all earlier corrections in reach drops that of an event which is back at its first values.
+        self._corrections.upsert(current, delivery, clear=reach.events_within(differing))
 
-    def _current(self) -> DataFrame:
-        corrected = self._events.read().join(self._corrections.read(), _KEY, "left")
-        return corrected.selectExpr("* EXCEPT (corrected)", "coalesce(corrected, first_filled) AS filled")
+    def _as_first_filled(self) -> DataFrame:
+        return self._log.read().where("is_new")
 
-    def _new_and_changed(self, arrived: DataFrame, closings: DataFrame) -> DataFrame:
-        """Fill the distinct new events together with the stored ones they can affect; keep what is not stored so."""
-        reach = closings.groupBy("id").agg(F.expr("min(day) AS first_day"))
-        instrument_days, earliest = closings.selectExpr("count(*)", "min(day)").first()
-        if instrument_days <= MAX_BROADCAST_ROWS:
-            reach = F.broadcast(reach)
-        is_recent = F.col(TIME) >= earliest
-        affected = self._current().where(is_recent).join(reach, "id").where(f"{TIME} >= first_day")
-        # One row without a key stands for everything before an instrument's first day.
-        openings = (
-            self._closings.read()
-            .join(reach, "id")
-            .where("day < first_day")
-            .groupBy("id")
-            .agg(F.expr(f"max(day) AS {TIME}"), *(F.expr(f"max({name}).value AS {name}") for name in VALUES))
-        )
-        events = union_by_name([arrived.distinct(), affected.select(*_KEY, "id", TIME, "own.*", "filled"), openings])
-        similar = arrived.select("id", TIME).union(self._events.read().where(is_recent).select("id", TIME))
-        with_own = events.selectExpr("*", f"{_ROW_VALUES} AS own")
-        filled = fill_forward(with_own, INSTRUMENT, TIME, VALUES, TIEBREAK, similar)
-        return filled.where(f"seq IS NOT NULL AND NOT (filled <=> {_ROW_VALUES})").selectExpr(
-            *_KEY, "id", TIME, "own", "filled IS NULL AS is_new", f"{_ROW_VALUES} AS filled"
-        )
+    def _refill(self, arrived: DataFrame, reach: _Reach) -> DataFrame:
+        """Fill the distinct new events along with the stored ones in reach; of those, keep the ones that differ."""
+        stored = self._as_first_filled()
+        new = arrived.distinct().selectExpr("*", *_per_value("{value} IS NOT NULL AS own_{value}"), "true AS is_new")
+        own_values = _per_value("IF(own_{value}, {value}, NULL) AS {value}")
+        old = reach.events_within(stored).selectExpr(*_EVENT, *own_values, f"{_ROW_VALUES} AS first", "false AS is_new")
+        events = union_by_name([new, old, reach.openings(self._closings.read())])
+        similar = arrived.select("id", TIME).union(stored.where(reach.is_recent).select("id", TIME))
+        filled = fill_forward(events, INSTRUMENT, TIME, VALUES, TIEBREAK, sample_from=similar)
+        return filled.where(f"is_new OR first <> {_ROW_VALUES}").drop("first")
