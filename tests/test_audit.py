@@ -1,7 +1,9 @@
 """The audit API. All responses, the broken ones included, and the API key are made up for these tests."""
 
+import io
 import json
 from datetime import date
+from urllib.error import HTTPError
 
 import pytest
 
@@ -199,3 +201,13 @@ def test_the_default_transport_follows_only_absolute_paths(spark, tmp_path):
     requests = typed_table(spark, zip(["/areas", "/areas", "/missing", "@elsewhere/", None]), "request_path string")
     answered = source.fetch(requests).selectExpr("tries", "response_id IS NOT NULL", "response_body")
     assert_rows(answered, [(1, True, "é"), (1, True, "é"), (2, False, None), (0, False, None), (0, False, None)])
+
+
+@pytest.mark.parametrize(("status", "outcome"), [(404, (1, ERROR)), (429, (3, None)), (503, (3, None))])
+def test_a_refusal_is_an_answer_and_overload_is_tried_again(monkeypatch, status, outcome):
+    def refuse(request, timeout):
+        assert request.unredirected_hdrs == {"X-api-key": "made-up"} and not request.headers
+        raise HTTPError(request.full_url, status, "refused", {}, io.BytesIO(ERROR.encode()))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert Endpoint("https://audit.invalid", {"x-api-key": "made-up"}, first_pause_seconds=0).ask("/areas") == outcome

@@ -5,6 +5,7 @@ import json
 from bisect import bisect_left, bisect_right
 from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -103,6 +104,22 @@ def test_a_broker_is_read_from_the_start_with_the_given_options():
     }
 
 
+def test_a_brokers_columns_become_those_of_the_stored_log(spark, messages):
+    stored = messages(b"text")
+    from_broker = stored.selectExpr(
+        "msg_key AS key",
+        "msg_value AS value",
+        "'signals' AS topic",
+        "msg_partition AS partition",
+        "msg_offset AS offset",
+        "msg_time AS timestamp",
+    )
+    session = mock.Mock()
+    session.readStream.format().options().load.return_value = from_broker
+    renamed = stream_messages(session, "kafka", {"subscribe": "signals"})
+    assert (renamed.dtypes, renamed.collect()) == (stored.dtypes, stored.collect())
+
+
 def test_lateness_is_judged_by_earlier_triggers_only(messages):
     first = messages(payload("12:00", 1), payload("05:00", 2), msg_time=at("12:10"))
     later = messages(payload("10:59", 3), payload("11:00", 4), payload("20:00", 5), msg_time=at("15:00"))

@@ -128,6 +128,13 @@ def test_an_empty_warehouse_result_keeps_its_columns(spark, warehouse):
     assert result.columns == ["text", "id", "at"] and result.isEmpty()
 
 
+def test_a_superseded_export_is_not_a_staged_drop(spark, root):
+    area = StagingArea(spark, root, "notes")
+    for _ in range(2):
+        unload_json(spark.range(1), area.path, "2024-06-01 00:00:00")
+    assert area.drops() == ["20240601T000000Z"]
+
+
 def stage(root, path, *ids):
     file = root / "notes" / "in_progress" / path
     file.parent.mkdir(parents=True, exist_ok=True)

@@ -26,8 +26,8 @@ class StagingArea:
         self.path = f"{self._root.path}/{self._staged}"
 
     def drops(self) -> list[str]:
-        """The sorted names of what is staged now."""
-        return self._root.names(self._staged)
+        """The sorted names of what is staged now. Hidden entries, such as superseded exports, do not count."""
+        return [name for name in self._root.names(self._staged) if not name.startswith((".", "_"))]
 
     def archive(self, drop: str) -> None:
         """Move one whole drop to the archive. If a rerun stages the same name again, both copies are kept."""
