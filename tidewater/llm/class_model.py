@@ -198,7 +198,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         F.sum(F.log10(F.col("count") / BASE_SMOOTHING + 1)).alias("base_score"),
         F.sum(F.log10((F.col("count") - DISCOUNT) / unseen_count)).alias("score"),
     )
-    corrected = [(scored[name] + F.coalesce(corrections[name], F.lit(0))).alias(name) for name in corrections.columns[1:]]
+    names = corrections.columns[1:]
+    corrected = [(scored[name] + F.coalesce(corrections[name], F.lit(0))).alias(name) for name in names]
     totals = scored.join(corrections, "row", "left").select("doc_id", "n_tokens", *corrected)
     base_total = np.log10(model.train_tokens + BASE_SMOOTHING * (model.class_words.sum() + 1))
     return totals.withColumns(

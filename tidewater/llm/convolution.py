@@ -82,7 +82,7 @@ class TextNetwork:
     def dense_parameters(self) -> list[np.ndarray]:
         return [self.filters, self.filter_biases, self.weights, self.bias]
 
-    def gradients(self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+    def gradients(self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple:
         """The mean log loss's gradients: for the dense parameters, and as embedding rows with a term for each."""
         rows, offsets = _padded(rows, offsets)
         peaks, places = self._pool(rows, offsets)

@@ -93,7 +93,8 @@ def exchange_classes(contexts: DataFrame, units: int, classes: int, passes: int)
 
 def _class_contexts(batch: pa.RecordBatch, class_of: np.ndarray, classes: int) -> np.ndarray:
     """For each unit of a batch, how often each class follows it and how often each comes before it."""
-    (neighbours, offsets), (counts, _) = from_binary(batch["neighbours"], np.int32), from_binary(batch["counts"], np.int64)
+    neighbours, offsets = from_binary(batch["neighbours"], np.int32)
+    counts, _ = from_binary(batch["counts"], np.int64)
     cells = owners_of(offsets) * 2 * classes + np.append(class_of, classes + class_of)[neighbours]
     return np.bincount(cells, counts, len(batch) * 2 * classes).reshape(len(batch), 2, classes)
 
@@ -116,9 +117,11 @@ def _moves(class_of: np.ndarray, bigrams: np.ndarray, batches: Iterable[pa.Recor
         units = batch["unit"].to_numpy()
         before = class_of[units]
         for unit, neighbours, counts in zip(units, batch["neighbours"], batch["counts"]):
-            neighbours, counts = np.frombuffer(neighbours.as_buffer(), np.int32), np.frombuffer(counts.as_buffer(), np.int64)
+            neighbours = np.frombuffer(neighbours.as_buffer(), np.int32)
+            counts = np.frombuffer(counts.as_buffer(), np.int64)
             following, preceding = np.bincount(side_and_class[neighbours], counts, 2 * classes).reshape(2, classes)
-            class_of[unit] = move_to_best(bigrams, class_of[unit], following, preceding, counts[neighbours == unit].sum())
+            repeats = counts[neighbours == unit].sum()
+            class_of[unit] = move_to_best(bigrams, class_of[unit], following, preceding, repeats)
             side_and_class[[unit, len(class_of) + unit]] = class_of[unit], classes + class_of[unit]
         moved = units[class_of[units] != before]
         yield pa.record_batch({"unit": moved, "class": class_of[moved]})

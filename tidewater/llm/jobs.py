@@ -68,7 +68,8 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus(spark, data_dir), _fold(10).eqNullSafe(0)
     model = fit_class_model(docs.where(~held_out))
     counts = "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "perplexity")
+    scores = "base_score", "score", "perplexity"
+    return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), *counts, *scores)
 
 
 def harmonic_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -93,7 +94,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS]
     digest = F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256")

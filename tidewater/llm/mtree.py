@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.vectors import Best, Sphere, is_finite, search_in_blocks
 
-PAGE_ENTRIES = 256
+PAGE_ENTRIES = 512
 # The inner product of two vectors within this squared length fits 64 bits.
 MAX_SQUARED_LENGTH = 2.0**62
 # Bounds are loosened by far more than distances on the unit sphere can be off, so rounding never prunes a tie.
 _ROUNDING = 1e-5
 
 
-def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, scale: int = 256, **blocking: int) -> DataFrame:
+def exact_neighbours(
+    queries: DataFrame, vectors: DataFrame, k: int = 5, scale: int = 256, **blocking: int
+) -> DataFrame:
     """The k highest integer inner products of each query, as `query_id, rank, vec_id, score`, ties to the smaller id.
 
     Both tables have the columns `vec_id, embedding`; others are ignored. A component x counts as floor(scale * x).
@@ -99,7 +101,7 @@ class MTree:
         queue = [(0.0, next(arrival), self.root, 0.0)]
         while queue and queue[0][0] <= reach:
             _, _, page, parent_distance = heapq.heappop(queue)
-            entries = np.flatnonzero(np.abs(page.parent_distances - parent_distance) - page.radii <= reach)
+            (entries,) = (np.abs(page.parent_distances - parent_distance) - page.radii <= reach).nonzero()
             scores = page.vectors.take(entries, axis=0) @ query
             if page.children:
                 distances = self._sphere.distances(scores, length)
@@ -107,6 +109,5 @@ class MTree:
                 for entry, distance, bound in zip(entries.tolist(), distances.tolist(), bounds.tolist()):
                     if bound <= reach:
                         heapq.heappush(queue, (bound, next(arrival), page.children[entry], distance))
-            else:
-                best.offer(page.ids[entries], scores)
+            elif best.offer(page.ids[entries], scores):
                 reach = self._sphere.distances(best.bar, length) + _ROUNDING

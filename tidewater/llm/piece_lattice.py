@@ -64,7 +64,8 @@ class Segmenter:
 
     def _search_keys(self, pieces: list[str], fill: int) -> np.ndarray:
         keys = np.full((len(pieces), self._depth), fill, self._symbols.dtype)
-        keys[np.arange(self._depth) < self._lengths[self._searched, None]] = self._symbols[_code_points("".join(pieces))]
+        spelled = np.arange(self._depth) < self._lengths[self._searched, None]
+        keys[spelled] = self._symbols[_code_points("".join(pieces))]
         return keys.view(f"S{keys.strides[0]}").ravel()
 
     def encode(self, words: list[str]) -> Iterator[bytes]:

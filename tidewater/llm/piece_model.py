@@ -40,7 +40,7 @@ class PieceModel:
         refusals = {
             "is neither BPE nor unigram": trainer.get(_MODEL_KIND, _UNIGRAM) not in (_UNIGRAM, _BPE),
             "normalises its text": normaliser.get(_CHARACTER_MAP) or normaliser.get(_SQUEEZES_SPACES, True),
-            "does not mark spaces before words": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_MARKS_SPACES, True),
+            "marks no spaces before words": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_MARKS_SPACES, True),
             "has no byte fallback": (kinds == BYTE).sum() != 256,
             "has user-defined or unused pieces": not np.isin(kinds, (NORMAL, UNKNOWN, CONTROL, BYTE)).all(),
         }

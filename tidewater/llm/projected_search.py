@@ -19,8 +19,9 @@ from tidewater.llm.arrays import offsets_of, ranges
 from tidewater.llm.vectors import Best, Sphere, is_finite, search_in_blocks
 
 LEAF_POINTS = 64
-# Each step opens this share of the leaves opened so far, so a long search takes few steps and overshoots little.
-_STEP_GROWTH = 0.5
+# Each step opens some leaves and a share of those opened so far, so a long search takes few steps.
+_FIRST_LEAVES, _STEP_GROWTH = 8, 0.5
+_VECTORS_AT_ONCE = 512
 _ROUNDING = 1e-9
 
 
@@ -95,7 +96,7 @@ class KdTree:
         order, opened = np.argsort(bounds), 0
         places, squares = np.empty(0, np.int64), np.empty(0)
         while opened < len(order):
-            leaves = order[opened : opened + 4 + int(opened * _STEP_GROWTH)]
+            leaves = order[opened : opened + _FIRST_LEAVES + int(opened * _STEP_GROWTH)]
             opened += len(leaves)
             new = ranges(self._starts[leaves], self._sizes[leaves])
             gaps = self._points.take(new, axis=0) - centre
@@ -124,6 +125,14 @@ class ProjectedIndex:
 
         for places, squares, frontier in self._tree.outwards(query / length @ self._directions[:-1]):
             places = places[squares <= reach()]
-            best.offer(self._ids[places], np.einsum("ij,j->i", self._vectors.take(places, axis=0), query))
+            best.offer(self._ids[places], self._scores(places, query))
             if frontier > reach():
                 return
+
+    def _scores(self, places: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Inner products, a cache's worth at a time. Unlike a matrix product, this rounds alike for equal vectors."""
+        scores = np.empty(len(places))
+        for start in range(0, len(places), _VECTORS_AT_ONCE):
+            part = slice(start, start + _VECTORS_AT_ONCE)
+            scores[part] = np.einsum("ij,j->i", self._vectors.take(places[part], axis=0), query)
+        return scores

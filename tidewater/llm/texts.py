@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrays import as_binary, bounded_slices, from_binary, offsets_of, ranges
+from tidewater.llm.arrays import as_binary, bounded_slices, from_binary, offsets_of
 
 # Text that a task works on at once. Its working memory is some tens of times this, or the longest text.
 BATCH_BYTES = 2 << 20
@@ -100,8 +100,9 @@ class WordMemo:
         if len(self._known) > MAX_REMEMBERED_WORDS:
             self._known.clear()
         distinct = words.distinct.to_numpy(zero_copy_only=False)
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._encode(new), strict=True))
-        ids, starts = from_binary(pa.array([self._known[word] for word in distinct], pa.large_binary()), np.uint32)
-        lengths = np.diff(starts)[words.codes]
-        return ids[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets]
+        encoded = list(map(self._known.get, distinct))
+        new = [place for place, ids in enumerate(encoded) if ids is None]
+        for place, ids in zip(new, self._encode(distinct[new].tolist()), strict=True):
+            encoded[place] = self._known[distinct[place]] = ids
+        ids, starts = from_binary(pa.array(encoded, pa.large_binary()).take(words.codes), np.uint32)
+        return ids, starts[words.offsets]

@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tidewater.llm.arrays import from_binary
+from tidewater.llm.arrays import as_binary, from_binary
 from tidewater.llm.texts import WordMemo, split_between
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
+_TEXTS_PER_CALL, _WORDS_PER_LINE = 64, 200
 # A tokenizer that looks across any of the cuts, or keeps white space, encodes this differently in parts.
 _PROBE = "It's  a test, e.g. of the U.S.,\n\n\tcafé\u00a0 \u00a0 ΟΔΟΣ. 1, 2.5 end... 's \u0301 x\r\n "
 
@@ -30,10 +31,15 @@ class TextEncoder:
     """Gives whole texts the ids that the tokenizer gives them without added special tokens, truncation or padding."""
 
     def __init__(self, definition: str):
+        # A task has one core, so threads of the tokenizer's own would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode)
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._memo = WordMemo(self._encode_words)
         self._cuts = np.zeros((256, 256), bool)
         self._cuts[:, list(string.whitespace.encode())] = True
         self._cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
@@ -48,5 +54,18 @@ class TextEncoder:
     def _in_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._memo.ids_of(split_between(texts, self._cuts))
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Words of letters alone are encoded as running text, which is twice as fast, if each gives one word end."""
+        plain = [word for word in words if word.lstrip(string.whitespace).isalpha()]
+        lines = [" ".join(plain[start : start + _WORDS_PER_LINE]) for start in range(0, len(plain), _WORDS_PER_LINE)]
+        ids = np.frombuffer(b"".join(self._encode(lines)), np.uint32)
+        parts = as_binary(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)).to_numpy(zero_copy_only=False)
+        found = dict(zip(plain, parts)) if len(parts) == len(plain) else {}
+        others = [word for word in words if word not in found]
+        found.update(zip(others, self._encode(others)))
+        return [found[word] for word in words]
+
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+        calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
+        encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        return [array("I", encoding.ids).tobytes() for encodings in encoded for encoding in encodings]

@@ -39,13 +39,17 @@ class Best:
         """The score that a vector must reach to get in."""
         return self.scores[-1] if len(self.scores) == self.k else -np.inf
 
-    def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
+    def offer(self, ids: np.ndarray, scores: np.ndarray) -> bool:
+        """Take in the vectors that reach the bar, and tell whether any did."""
         self.offered += len(ids)
-        good = (scores >= self.bar) & (ids != self._own_id)
-        if good.any():
-            ids, scores = np.append(self.ids, ids[good]), np.append(self.scores, scores[good])
-            order = np.lexsort((ids, -scores))[: self.k]
-            self.ids, self.scores = ids[order], scores[order]
+        (good,) = (scores >= self.bar).nonzero()
+        if not len(good):
+            return False
+        good = good[ids[good] != self._own_id]
+        ids, scores = np.append(self.ids, ids[good]), np.append(self.scores, scores[good])
+        order = np.lexsort((ids, -scores))[: self.k]
+        self.ids, self.scores = ids[order], scores[order]
+        return True
 
 
 class Sphere:
