@@ -13,8 +13,11 @@ from tidewater.storage.scratch import work_folder
 MIN_TASK_BYTES = 1 << 20
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 8 << 20
-# Once a table is written, nothing reads the shuffles that led to it.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a table is written, nothing reads the shuffles that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -41,12 +44,21 @@ def store(df: DataFrame, label: str) -> DataFrame:
     """Compute a DataFrame once into a Parquet table in the shared folder, and read it from there."""
     spark = df.sparkSession
     path = work_folder(spark, label)
-    with changed_settings(spark, _FREE_SHUFFLES):
+    with changed_settings(spark, _WHILE_STORING):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def lookup_table(df: DataFrame, label: str) -> DataFrame:
+    """Store the side of a join that has few rows per key, so that a hot key on the other side crowds no task.
+
+    Within the limits on rows and bytes the table is broadcast. Beyond them the join shuffles, and adaptive execution
+    splits the hot keys' partitions, which it cannot do for a join that sits directly on an aggregation.
+    """
+    return broadcast_if_small(store(df, label))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its rows and bytes are within the limits; else a join shuffles as usual."""
+    """Mark a stored table for broadcast if its rows and bytes are within the limits."""
     small = stored_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
     return F.broadcast(stored) if small else stored

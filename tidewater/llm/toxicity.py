@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import as_binary, from_binary
 from tidewater.llm.convolution import TextNetwork, train_network, word_buckets
-from tidewater.llm.tables import broadcast_if_small, store
+from tidewater.llm.tables import lookup_table, store
 from tidewater.llm.texts import readable, text_batches
 
 MAX_EXAMPLES = 16_000
@@ -34,7 +34,7 @@ def fit_toxicity(
     known = _known(labels).withColumn("draw", F.xxhash64("doc_id"))
     toxic = known.where("toxic = 1").orderBy("draw").limit(max_examples // 4)
     clean = known.where("toxic = 0").orderBy("draw").limit(max_examples - max_examples // 4)
-    drawn = broadcast_if_small(store(toxic.union(clean), "drawn-labels"))
+    drawn = lookup_table(toxic.union(clean), "drawn-labels")
     examples = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text")).join(drawn, "doc_id")
     examples = examples.mapInArrow(_hashed, "doc_id long, toxic int, buckets binary")
     examples = examples.groupBy("doc_id", "toxic").agg(F.min("buckets").alias("buckets"))
@@ -85,7 +85,7 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, default: float = DEFAULT_
     without an id too. Without labels all scores are 0.5, and nothing is rejected at the usual threshold.
     """
     scores = store(score_toxicity(docs, fit_toxicity(docs, labels, **bounds)), "toxicity-scores")
-    thresholds = broadcast_if_small(store(calibrate_thresholds(scores, labels, default), "toxicity-thresholds"))
+    thresholds = lookup_table(calibrate_thresholds(scores, labels, default), "toxicity-thresholds")
     judged = scores.join(thresholds.withColumnRenamed("lang", "calibrated"), F.expr("lang <=> calibrated"), "left")
     threshold = F.coalesce("threshold", F.lit(default))
     return judged.select(*scores.columns, threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected"))
@@ -94,7 +94,7 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, default: float = DEFAULT_
 def drop_toxic(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """The documents that `judge_toxicity` does not reject, with all their columns."""
     rejected = judge_toxicity(docs, labels, **options).where("rejected").select("doc_id", "row_key").distinct()
-    rejected = broadcast_if_small(store(rejected, "toxic-documents"))
+    rejected = lookup_table(rejected, "toxic-documents")
     same_row = docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (_row_key(docs) == rejected["row_key"])
     return docs.join(rejected, same_row, "left_anti")
 

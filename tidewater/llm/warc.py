@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tidewater.llm.tables import broadcast_if_small, store
+from tidewater.llm.tables import lookup_table, store
 from tidewater.llm.texts import BATCH_BYTES, text_batches
 from tidewater.llm.warc_format import DamagedArchive, chunked, http_payload, read_records, record_bytes
 
@@ -66,7 +66,7 @@ def write_warc(
     payload = F.coalesce("html", F.lit("")).cast("binary")
     url = F.make_valid_utf8("url").alias("url")
     pages = pages.select(F.col("page_id").cast("long"), url, payload.alias("payload"), F.sha1(payload).alias("digest"))
-    revisits = broadcast_if_small(store(_revisits(pages, min_revisit_bytes), "revisits"))
+    revisits = lookup_table(_revisits(pages, min_revisit_bytes), "revisits")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     # Spark's text sink ends every value with a separator. A gzip member of under 16 MiB ends in a zero byte, the
@@ -85,7 +85,8 @@ def write_warc(
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Each revisiting `page_id, digest` with its `response_id`. Only digests are shuffled, never payloads."""
     large = store(pages.where(F.length("payload") >= min_bytes).select("page_id", "digest"), "payload-digests")
-    responses = large.groupBy("digest").agg(F.max("page_id").alias("response_id"))
+    payloads = large.groupBy("digest").agg(F.max("page_id").alias("response_id"), F.count("*").alias("copies"))
+    responses = lookup_table(payloads.where("copies > 1").drop("copies"), "responses")
     return large.join(responses, "digest").where("page_id < response_id").distinct()
 
 
@@ -106,12 +107,14 @@ def _page_records(page: dict, date: str, segment_bytes: int) -> Iterator[bytes]:
         "Content-Type": "application/http; msgtype=response",
     }
     if page["response_id"] is not None:
-        reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(page["response_id"], page["digest"])}
-        yield record_bytes({**fields, "WARC-Type": "revisit", **reference}, _HTTP_HEADER)
+        response = _record_id(page["response_id"], page["digest"])
+        fields |= {"WARC-Type": "revisit", "WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": response}
+        yield record_bytes(fields, _HTTP_HEADER)
         return
 
     block = _HTTP_HEADER + chunked(page["payload"], CHUNK_BYTES)
-    yield record_bytes({**fields, "WARC-Segment-Number": 1 if len(block) > segment_bytes else None}, block[:segment_bytes])
+    fields["WARC-Segment-Number"] = 1 if len(block) > segment_bytes else None
+    yield record_bytes(fields, block[:segment_bytes])
     for number, start in enumerate(range(segment_bytes, len(block), segment_bytes), 2):
         continuation = {
             "WARC-Type": "continuation",
@@ -180,7 +183,8 @@ def _reassembled(segments: DataFrame) -> DataFrame:
         .when(F.col("length") != F.col("total_length"), "wrong total length")
     )
     block = F.when(problem.isNull(), F.array_join(F.col("parts.block").cast("array<string>"), "").cast("binary"))
-    records = records.select("origin_id", F.size("parts").alias("segments"), block.alias("block"), problem.alias("problem"))
+    records = records.withColumns({"segments": F.size("parts"), "block": block, "problem": problem})
+    records = records.select("origin_id", "segments", "block", "problem")
     firsts = segments.where("segment_number = 1").select("origin_id", *_DESCRIPTION).drop("record_id")
     return records.join(firsts, "origin_id", "left").withColumnRenamed("origin_id", "record_id")
 
@@ -214,7 +218,9 @@ def payload_index(records: DataFrame) -> DataFrame:
     captures = store(captures.select(*kept, *measures), "captures")
     responses = captures.where("payload_digest IS NOT NULL").groupBy(F.col("record_id").alias("refers_to_record"))
     responses = responses.agg(F.max(F.struct("page_id", "payload_bytes", "payload_digest")).alias("response"))
-    revisits = captures.where("record_type = 'revisit'").join(responses, "refers_to_record", "left")
+    revisits = captures.where("record_type = 'revisit'")
+    responses = responses.join(revisits.select("refers_to_record").distinct(), "refers_to_record")
+    revisits = revisits.join(lookup_table(responses, "revisited"), "refers_to_record", "left")
     revisits = revisits.withColumn("problem", F.when(F.col("response").isNull(), "response not found"))
     resolved = revisits.unionByName(captures.where("record_type = 'response'"), allowMissingColumns=True)
     described = referred("payload_bytes"), referred("payload_digest"), "record_type"

@@ -33,7 +33,7 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, with names in lower case, and the block of each record of a plain or gzipped archive."""
     stream = io.BytesIO(archive)
     if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         for line in stream:
             if not line.strip():
