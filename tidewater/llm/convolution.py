@@ -19,7 +19,9 @@ MIN_BUCKET_TEXTS = 2
 
 BATCH_TEXTS = 32
 MIN_STEPS = 400
-LEARNING_RATE, EMBEDDING_RATE, MOMENTUM = 0.02, 0.3, 0.9
+LEARNING_RATE, EMBEDDING_RATE, MOMENTUM = 0.1, 0.1, 0.9
+# Label 1 is the rare one, so each of its examples counts this many times in the loss.
+LABEL_1_WEIGHT = 4
 
 _SPAN = max(WIDTHS)
 _WORDS_AT_ONCE = 8192
@@ -83,11 +85,11 @@ class TextNetwork:
         return [self.filters, self.filter_biases, self.weights, self.bias]
 
     def gradients(self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple:
-        """The mean log loss's gradients: for the dense parameters, and as embedding rows with a term for each."""
+        """The weighted log loss's gradients: for the dense parameters, and as embedding rows with a term for each."""
         rows, offsets = _padded(rows, offsets)
         peaks, places = self._pool(rows, offsets)
         features, probabilities = self._output(peaks)
-        errors = (probabilities - labels) / len(labels)
+        errors = (probabilities - labels) * np.where(labels, LABEL_1_WEIGHT, 1) / len(labels)
         at_peaks = errors[:, None] * self.weights * (features > 0)
         of_filters = np.einsum("tf,tfw->fw", at_peaks, self._windows(rows, places)) * _filter_mask()
         touched = rows[places[:, :, None] + np.arange(_SPAN)].ravel()
