@@ -32,7 +32,7 @@ from tidewater.llm.arrays import (
 from tidewater.llm.collisions import shared_keys
 from tidewater.llm.edits import within_edits
 from tidewater.llm.linking import TILE_ITEMS, similar_groups
-from tidewater.llm.tables import broadcast_if_small, store
+from tidewater.llm.tables import broadcast_if_small, lookup_table, store
 from tidewater.llm.texts import Words, hash_strings, normalised_words, readable, text_batches
 
 SIMHASH_BITS = 512
@@ -63,8 +63,8 @@ def dedup_lines(
     """
     if not 0 < min_similarity <= 1 or not 1 <= block_bytes <= 8:
         raise ValueError("the similarity must lie above 0 and at most at 1, and a block has 1 to 8 bytes")
-    row_key = F.xxhash64("doc_id", "text").alias("row_key")
-    rows = docs.select(F.col("doc_id").cast("long"), row_key, readable("text").alias("text"), F.struct("*").alias("row"))
+    key = F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key")
+    rows = docs.select(*key, readable("text").alias("text"), F.struct("*").alias("row"))
     texts = rows.drop("row")
     occurrence = "doc_id long, row_key long, line_no int, digest_high long, digest_low long, simhash binary"
     occurrences = store(texts.mapInArrow(_fingerprints, occurrence), "lines")
@@ -75,8 +75,7 @@ def dedup_lines(
     comparison = partial(_LineComparison, 1 - Fraction(min_similarity).limit_denominator(1_000_000), block_bytes)
     groups = similar_groups(buckets, partial(_line_contents, texts, lines), comparison, tile_items)
 
-    removals = store(_removals(occurrences, lines, groups), "removed-lines")
-    return _without_lines(_join_documents(rows, removals, "left"))
+    return _without_lines(_join_documents(rows, _removals(occurrences, lines, groups), "left"))
 
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
@@ -85,8 +84,8 @@ def _distinct_lines(occurrences: DataFrame) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("node"), *_DIGEST, "copies", "first.*")
 
 
-def _join_documents(rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    other = broadcast_if_small(stored).withColumnsRenamed({"doc_id": "other_id", "row_key": "other_key"})
+def _join_documents(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    other = lookup_table(other.withColumnsRenamed({"doc_id": "other_id", "row_key": "other_key"}), "line-numbers")
     return rows.join(other, F.expr("doc_id <=> other_id AND row_key = other_key"), how)
 
 
@@ -97,24 +96,26 @@ def _line_contents(texts: DataFrame, lines: DataFrame, wanted: DataFrame) -> Dat
         for batch in text_batches(batches):
             words = normalised_words(batch["text"])
             joined = pc.binary_join(as_lists(words.distinct.cast(pa.binary()).take(words.codes), words.offsets), b" ")
-            content = pc.binary_join_element_wise(batch["simhash"].cast(pa.binary()), joined, b"")
+            simhash = _as_column(simhashes(words, hash_strings(words.distinct)))
+            content = pc.binary_join_element_wise(simhash, joined, b"")
             yield pa.record_batch({"node": batch["node"], "content": content})
 
-    requests = lines.join(wanted, "node").groupBy("doc_id", "row_key")
-    requests = requests.agg(F.collect_list(F.struct("node", "simhash", "line_no")).alias("wanted"))
-    found = _join_documents(texts, store(requests, "wanted-lines"), "inner")
+    requests = lines.join(lookup_table(wanted, "wanted-lines"), "node").groupBy("doc_id", "row_key")
+    requests = requests.agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
+    found = _join_documents(texts, requests, "inner")
     found = found.select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-    found = found.selectExpr("inline(transform(wanted, w -> struct(w.node, w.simhash, lines[w.line_no] AS text)))")
+    found = found.selectExpr("inline(transform(wanted, w -> struct(w.node, lines[w.line_no] AS text)))")
     return found.mapInArrow(normalise, "node long, content binary").dropDuplicates(["node"])
 
 
 def _removals(occurrences: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
     """For each document that loses any, the sorted numbers of its `removed` lines."""
     lines = lines.select("node", *_DIGEST, "copies", F.struct(*_PLACE).alias("first"))
-    keepers = lines.join(groups, "node").groupBy("component").agg(F.min("first").alias("keeper"))
-    repeated = lines.join(groups.join(keepers, "component"), "node", "left").where("copies > 1 OR keeper IS NOT NULL")
-    repeated = repeated.select(*_DIGEST, F.coalesce("keeper", "first").alias("keeper"))
-    later = occurrences.join(repeated, _DIGEST).where(F.struct(*_PLACE) != F.col("keeper"))
+    repeated = lines.join(broadcast_if_small(groups), "node", "left").where("copies > 1 OR component IS NOT NULL")
+    repeated = store(repeated.select(*_DIGEST, "first", F.coalesce("component", "node").alias("group")), "repeats")
+    keepers = lookup_table(repeated.groupBy("group").agg(F.min("first").alias("keeper")), "kept-lines")
+    later = occurrences.join(broadcast_if_small(repeated), _DIGEST).join(keepers, "group")
+    later = later.where(F.struct(*_PLACE) != F.col("keeper"))
     return later.groupBy("doc_id", "row_key").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
 
@@ -147,11 +148,15 @@ def _fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "line_no": (filled - line_offsets[documents]).astype(np.int32),
                 "digest_high": list_sums(placed, words.offsets).view(np.int64),
                 "digest_low": list_sums(mix(placed), words.offsets).view(np.int64),
-                "simhash": as_binary(simhashes(words, hashes).ravel(), SIMHASH_BYTES * np.arange(len(filled) + 1)),
+                "simhash": _as_column(simhashes(words, hashes)),
             }
         )
 
 
+def _as_column(fingerprints: np.ndarray) -> pa.Array:
+    return as_binary(fingerprints.ravel(), SIMHASH_BYTES * np.arange(len(fingerprints) + 1))
+
+
 def simhashes(words: Words, hashes: np.ndarray) -> np.ndarray:
     """One row of SIMHASH_BYTES per non-empty line: each bit is the majority vote of the line's distinct words."""
     hashes, samples, spellings = np.unique(hashes, return_index=True, return_inverse=True)

@@ -12,7 +12,7 @@ from tidewater.storage.scratch import work_folder
 # Compressed input that is worth a task of its own.
 MIN_TASK_BYTES = 1 << 20
 MAX_BROADCAST_ROWS = 500_000
-MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 _WHILE_STORING = {
     # Once a table is written, nothing reads the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
