@@ -159,9 +159,11 @@ def _as_column(fingerprints: np.ndarray) -> pa.Array:
 
 def simhashes(words: Words, hashes: np.ndarray) -> np.ndarray:
     """One row of SIMHASH_BYTES per non-empty line: each bit is the majority vote of the line's distinct words."""
-    hashes, samples, spellings = np.unique(hashes, return_index=True, return_inverse=True)
-    votes = np.minimum(pc.binary_length(words.distinct).to_numpy()[samples] // 4 + 1, MAX_VOTES).astype(np.uint8)
-    patterns = mix(hashes[:, None] + mix(np.arange(SIMHASH_BYTES // 8))).view(np.uint8)
+    merged = pa.array(hashes).dictionary_encode()
+    hashes, spellings = merged.dictionary.to_numpy(), merged.indices.to_numpy()
+    votes = np.empty(len(hashes), np.uint8)
+    votes[spellings] = np.minimum(pc.binary_length(words.distinct).to_numpy() // 4 + 1, MAX_VOTES)
+    patterns = np.column_stack([mix(hashes + seed) for seed in mix(np.arange(SIMHASH_BYTES // 8))]).view(np.uint8)
     voters = np.sort(owners_of(words.offsets) << 32 | spellings[words.codes])
     voters = voters[run_offsets(voters)[:-1]]
     offsets, voters = run_offsets(voters >> 32), voters & 0xFFFFFFFF

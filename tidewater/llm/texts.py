@@ -12,12 +12,15 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrays import as_binary, bounded_slices, from_binary, offsets_of
+from tidewater.llm.arrays import as_binary, bounded_slices, from_binary, mix, offsets_of
 
 # Text that a task works on at once. Its working memory is some tens of times this, or the longest text.
 BATCH_BYTES = 2 << 20
 MAX_REMEMBERED_WORDS = 500_000
 
+_SHORT_STRING_BYTES = 16
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def readable(column: str | Column) -> Column:
     """A text as tasks receive it: null is empty, and bytes that are not UTF-8 are replacement characters."""
@@ -54,15 +57,19 @@ def _coded(words: pa.Array, offsets: np.ndarray) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), offsets)
 
 
+def _split_at_white_space(texts: pa.Array) -> Words:
+    parts = pc.ascii_split_whitespace(texts)
+    return _coded(parts.flatten(), offsets_of(parts.value_lengths().to_numpy()))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at spaces, tabs and ASCII line breaks."""
-    parts = pc.ascii_split_whitespace(texts)
-    return _coded(parts.flatten(), offsets_of(parts.value_lengths().to_numpy())).without_empty()
+    return _split_at_white_space(texts).without_empty()
 
 
 def normalised_words(texts: pa.Array) -> Words:
     """Split into words in lower case that keep only their letters, marks and digits. `distinct` may then repeat."""
-    words = split_words(texts)
+    words = _split_at_white_space(texts)
     plain = pc.utf8_lower(pc.ascii_rtrim(words.distinct, ".,"))
     mixed = pc.invert(pc.utf8_is_alnum(plain))
     cleaned = pc.replace_substring_regex(plain.filter(mixed), r"[^\pL\pM\pN]+", "")
@@ -80,9 +87,17 @@ def split_between(texts: pa.Array, cuts: np.ndarray) -> Words:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string, the same in every process."""
-    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+    """A 64-bit hash of each string, the same in every process. Short ones are hashed all at once."""
+    data, offsets = from_binary(strings)
+    lengths, padded = np.diff(offsets), np.pad(data, (0, _SHORT_STRING_BYTES))
+    eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    hashes = mix(lengths)
+    for start in range(0, _SHORT_STRING_BYTES, 8):
+        hashes = mix(hashes ^ eight_bytes_from[offsets[:-1] + start] & _FIRST_BYTES[np.clip(lengths - start, 0, 8)])
+    long = np.flatnonzero(lengths > _SHORT_STRING_BYTES)
+    encoded = strings.take(long).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(long))
+    return hashes
 
 
 class WordMemo:
