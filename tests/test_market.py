@@ -1,13 +1,17 @@
 """The market feed: a worked example, late deliveries and the streaming state."""
 
+import re
+
 import pytest
 
-from tests.support import assert_rows, rows_in_order, stopping_at
-from tidewater.plans.market import events
+from tests.support import assert_rows, physical_plan, rows_in_order, stopping_at
+from tidewater.plans.market import events, increments
 from tidewater.plans.market.increments import FilledEvents
 from tidewater.plans.market.state import follow_market, published_state
+from tidewater.session import changed_settings
 from tidewater.sources.literal import typed_table
-from tidewater.storage.tables import KeyedTable
+from tidewater.storage.files import Folder
+from tidewater.storage.tables import KeyedTable, PartitionedTable
 from tidewater.streaming.sinks import finish
 
 TRADES = "seq bigint, id bigint, ts_ms bigint, price double, quantity double"
@@ -61,7 +65,7 @@ def test_late_deliveries_correct_stored_rows_and_survive_a_stop(spark, root, fee
     trades = [(1, 1, DAY + 10, 9.0, 1.0), (2, 1, 2 * DAY, 9.0, 1.0), (3, None, DAY, 9.0, 1.0)]
     FilledEvents(spark, root).apply(*feeds(trades * 2, [(1, 1, 5, 1.0, 1.0)]), "monday")
     late = feeds([(4, 1, DAY, 9.0, 1.0)], [(2, 1, DAY + 5, 2.0, None)])
-    with stopping_at(KeyedTable, "upsert"):
+    with stopping_at(Folder, "write_text"):
         FilledEvents(spark, root).apply(*late, "tuesday")
     for _ in range(2):
         FilledEvents(spark, root).apply(*late, "tuesday")
@@ -71,6 +75,26 @@ def test_late_deliveries_correct_stored_rows_and_survive_a_stop(spark, root, fee
     assert_rows(bids(), [(1, 2.0, True), (2, 1.0, False), (3, None, False), (4, 1.0, False)])
 
 
+def test_one_late_instrument_does_not_widen_the_scan_for_the_others(spark, root, feeds, monkeypatch):
+    monkeypatch.setattr(increments, "NAMED_LATE_INSTRUMENTS", 2)
+    table = FilledEvents(spark, root)
+    table.apply(*feeds([(10 * day + n, n, day * DAY + 5, 1.0, 1.0) for day in range(6) for n in range(3)]), "history")
+    plans, append = [], PartitionedTable.append
+
+    def noting_the_plan(log, rows, tag):
+        plans.append(physical_plan(rows))
+        append(log, rows, tag)
+
+    monkeypatch.setattr(PartitionedTable, "append", noting_the_plan)
+    late = [(1, 0, 2 * DAY, 7.0, None), (2, 1, 5 * DAY, 8.0, None), (3, 2, 5 * DAY, 9.0, None)]
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        table.apply(*feeds(prices=late), "late")
+    assert re.search(rf"PartitionFilters: \[[^]]*= event\), \(day#\d+L >= {2 * DAY}\)", plans[0])
+    assert f"Or(GreaterThanOrEqual(ts_ms,{5 * DAY}),EqualTo(id,0))" in plans[0]
+    revised = [(20, 7.0), (30, 7.0), (40, 7.0), (50, 7.0), (51, 8.0), (52, 9.0)]
+    assert_rows(table.read().where("revised").select("seq", "bid"), revised)
+
+
 def test_the_streamed_state_ignores_late_values_and_survives_a_stop(spark, root, feeds, monkeypatch):
     def deliver(**rows):
         for name, table in zip(("trades", "prices"), feeds(**rows)):

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
-from tests.support import data_dir, physical_plan
+from tests.support import data_dir, physical_plan, table_of, utc
 from tidewater.cli import all_jobs
 from tidewater.operators.periods import incremental_slice, monthly_portions
+from tidewater.plans.forum import loads
+from tidewater.plans.forum.handle_activity import HandleActivity
 from tidewater.session import changed_settings
 from tidewater.sources.tables import read_table
+from tidewater.storage.tables import KeyedTable
 
 
 @pytest.fixture
@@ -42,3 +45,22 @@ def test_time_slices_reach_the_parquet_scan(spark, plan_of):
     since_mark = incremental_slice(posts, "loaded_at", "2024-06-01 00:00:00", 600)
     for rows in (since_mark, monthly_portions(posts, "loaded_at")["2024-03"]):
         assert "GreaterThanOrEqual(loaded_at" in physical_plan(rows)
+
+
+def test_a_load_reads_only_the_ranges_of_its_keys_from_stored_tables(spark, root, plan_of, monkeypatch):
+    def load(name, *ids):
+        posts = [{"forumpostormessageid": n, "forumid": 1, "loaded_at": utc("2024-01-01")} for n in ids]
+        loads.upsert_messages(loads.message_index(spark, f"{root}/index"), table_of(spark, "forum_posts", posts), name)
+        HandleActivity(spark, f"{root}/activity").apply(table_of(spark, "forum_posts", posts), name)
+
+    def noting_the_plan(table, matching=None):
+        plans.append(physical_plan(rows := read(table, matching)))
+        return rows
+
+    load("history", *range(1_000))
+    plans, read = [], KeyedTable.read
+    monkeypatch.setattr(KeyedTable, "read", noting_the_plan)
+    load("next", 7, 2_000)
+    index, versions, counts = plans
+    old_key = "And(GreaterThanOrEqual(id,7),LessThanOrEqual(id,7))"
+    assert old_key in index and old_key in versions and "LessThanOrEqual(forumid,1)" in counts

@@ -1,5 +1,6 @@
 """Stored tables, keyed merges and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -82,6 +83,38 @@ def test_piled_up_changes_are_compacted_and_their_tags_remembered(spark, root, r
     assert_rows(table.read(), [(0, "shared", "4"), *((load, "own", "v") for load in (1, 2, 3, 4))])
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, root, rows):
+    table = KeyedTable(spark, root, ["a"], max_changes=2)
+    table.upsert(spark.range(20_000).selectExpr("id AS a", "md5(string(id)) AS b", "'old' AS value"))
+    first_files = set(table.read().inputFiles())
+    table.upsert(rows((1, "x", "new")), clear=rows((2, None, None), (3, None, None)))
+    for load in ("newer", "newest"):
+        table.upsert(rows((1, "x", load), (3, "x", load)))
+    assert first_files < set(table.read().inputFiles()) and len(table.superseded_folders()) == 4
+    assert_rows(table.read().where("a < 4").select("a", "value"), [(0, "old"), (1, "newest"), (3, "newest")])
+
+
+def test_a_table_expires_only_what_it_wrote_itself(spark, root, rows):
+    StoredTable(spark, root).replace(rows((0, "x", "earlier run")))
+    Path(root, "notes.txt").write_text("kept")
+    table = StoredTable(spark, root, expire=True).replace(rows((1, "x", "old")))
+    with stopping_at(Folder, "write_text"):
+        table.replace(rows((2, "x", "stopped")))
+    assert_rows(table.read(), [(1, "x", "old")])
+    table.replace(rows((3, "x", "new")))
+    assert_rows(spark.read.parquet(f"{root}/0*"), [(0, "x", "earlier run"), (3, "x", "new")])
+    assert len(table.superseded_folders()) == 1 and Path(root, "notes.txt").exists()
+
+
+def test_covering_ranges_keep_every_key_and_skip_the_wide_gaps(spark, rows):
+    keys = [-(2**63), *range(0, 40_000, 1_000), 2**63 - 1, None]
+    table = rows(*((key, None, None) for key in keys))
+    assert table.where(keyed.covering_ranges(table, "a")).count() == len(keys)
+    load = [3, *range(90_000, 91_000)]
+    wanted = keyed.covering_ranges(rows(*((key, None, None) for key in load)), "a")
+    assert_rows(spark.range(100_000).toDF("a").where(wanted), zip(load))
+
+
 def test_latest_per_key_counts_null_as_oldest(rows):
     table = rows((1, None, "z"), (1, "a", None), (None, None, "only"))
     assert_rows(keyed.latest_per_key(table, ["a"], ["b"], count_as="n"), [(1, "a", None, 2), (None, None, "only", 1)])

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tidewater.functions.text import quoted
 from tidewater.storage.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 << 20
+MAX_KEY_RANGES = 16
+_KEY_BINS = 4_096
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -38,6 +45,23 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(twins), on, how).drop(*twins.values())
 
 
+def covering_ranges(df: DataFrame, key: str) -> Column:
+    """A filter that Parquet can skip by, and that keeps at least the values which a table has in the column `key`.
+
+    Integer keys are covered by a few ranges, so a load of new keys and some very old ones does not cover all between.
+    """
+    value = F.col(quoted(key))
+    lowest, highest, has_null = df.agg(F.min(value), F.max(value), F.bool_or(value.isNull())).first()
+    bounds = [] if lowest is None else [lowest, highest]
+    if bounds and isinstance(df.schema[key].dataType, IntegralType):
+        bins = df.where(value.isNotNull()).groupBy(F.expr(f"{quoted(key)} DIV {(highest - lowest) // _KEY_BINS + 1}"))
+        filled = sorted(row[1:] for row in bins.agg(F.min(value), F.max(value)).collect())
+        gaps = sorted(((below[1], above[0]) for below, above in pairwise(filled)), key=lambda gap: gap[0] - gap[1])
+        bounds = sorted([*bounds, *(edge for gap in gaps[: MAX_KEY_RANGES - 1] for edge in gap)])
+    ranges = (value.between(low, high) for low, high in zip(bounds[::2], bounds[1::2]))
+    return reduce(or_, ranges, value.isNull() if has_null else F.lit(False))
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute a narrow lookup table and mark it for broadcasting if its counted size allows.
 
@@ -45,7 +69,10 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     A larger table is joined by shuffle, in which adaptive execution splits hot keys.
     """
     table = materialize(df)
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    lengths = (F.sum(F.octet_length(quoted(name))) for name, kind in table.dtypes if kind in ("string", "binary"))
+    rows, *text_bytes = table.agg(F.count("*"), *lengths).first()
+    is_small = rows <= MAX_BROADCAST_ROWS and sum(filter(None, text_bytes)) <= MAX_BROADCAST_TEXT_BYTES
+    return F.broadcast(table) if is_small else table
 
 
 def classify_changes(target: DataFrame, staged: DataFrame, keys: Sequence[str], name: str = "action") -> DataFrame:

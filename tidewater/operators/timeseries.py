@@ -44,13 +44,13 @@ def fill_forward(
     ts: str,
     columns: Sequence[str],
     tiebreak: Sequence[str] = (),
-    sample_from: DataFrame | None = None,
+    ranges: GroupRanges | None = None,
 ) -> DataFrame:
     """Replace each null in `columns` by the key's most recent non-null value of that column.
 
-    If `events` is costly to compute, give a cheaper table with about the same keys and times as `sample_from`.
+    If `events` is costly to compute, give the `ranges` of a cheaper table with about the same keys and times.
     """
-    ranges = GroupRanges(events if sample_from is None else sample_from, by, [ts])
+    ranges = ranges or GroupRanges(events, by, [ts])
     return ranges.fill(ranges.assign(events), columns, tiebreak, is_placed(by, ts), gaps_last=False).drop(RANGE)
 
 

@@ -5,24 +5,28 @@ Some jobs replay history in two steps, first with what had arrived before a `cut
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.times import as_instant
 from tidewater.operators.columns import union_by_name
 from tidewater.operators.documents import result_to_json
-from tidewater.operators.keyed import compare_counts
+from tidewater.operators.keyed import compare_counts, latest_per_key
 from tidewater.operators.periods import monthly_portions
 from tidewater.plans.forum import loads, lookups, views
 from tidewater.plans.forum.accounts import Accounts
 from tidewater.plans.forum.export import Crawl, export_indexes
 from tidewater.plans.forum.handle_activity import HandleActivity
+from tidewater.session import run_concurrently
 from tidewater.sinks.files import write_csv
 from tidewater.sinks.staging import load_truncate
 from tidewater.sources.files import scan_json
+from tidewater.sources.literal import typed_table
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.storage.scratch import work_folder
-from tidewater.storage.tables import StoredTable
+from tidewater.storage.tables import JsonExport, StoredTable
 from tidewater.streaming.sinks import finish
 
 POSTS_CUTOFF = "2024-06-01 00:00:00"
@@ -166,6 +170,38 @@ def csv_staging_load(
     return staging.read()
 
 
+def stored_outputs_replace(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    cutoffs: Sequence[str] = ("2024-05-01 00:00:00", POSTS_CUTOFF),
+) -> DataFrame:
+    """Replace a view, its JSON export and a staging table at each cutoff and at the end, keeping no earlier copy.
+
+    The view has each message's last version, and staging the posts that are new since the previous cutoff. The
+    result counts, from storage, what a reader gets after each step and what all stored versions hold. Versions that an
+    earlier start of the job left under `root` are not removed; they count as kept.
+    """
+    posts, root = read_table(spark, data_dir, "forum_posts"), root or work_folder(spark, "forum-outputs")
+    kinds = {"view": StoredTable, "export": JsonExport, "staging": StoredTable}
+    outputs = {name: kind(spark, f"{root}/{name}", posts.schema, expire=True) for name, kind in kinds.items()}
+
+    def counted(name: str) -> tuple:
+        (current,) = outputs[name].read().selectExpr("count(*) AS n", "max(loaded_at) AS last").toArrow().to_pylist()
+        return name, current["n"], outputs[name].read_all_versions().count(), current["last"]
+
+    report, is_unseen = [], F.lit(True)
+    loaded = [F.col("loaded_at") < as_instant(cutoff) for cutoff in cutoffs]
+    for run_no, is_seen in enumerate([*loaded, F.lit(True)], 1):
+        view = outputs["view"].replace(latest_per_key(posts.where(is_seen), [views.MESSAGE_ID], ["loaded_at"]))
+        outputs["export"].replace(view.read())
+        outputs["staging"].replace(posts.where(is_seen & is_unseen))
+        report += [(run_no, *counts) for counts in run_concurrently(spark, counted, outputs)]
+        is_unseen = ~is_seen
+    schema = "run_no int, output_name string, current_rows bigint, kept_rows bigint, last_loaded_at timestamp"
+    return typed_table(spark, report, schema)
+
+
 def account_bulk_register(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: str = ACCOUNTS_CUTOFF
 ) -> DataFrame:

@@ -32,7 +32,8 @@ def upsert_messages(index: KeyedTable, posts: DataFrame, load: str, complete: bo
     if index.has(load):
         return
     documents = views.messages(posts, with_text=True)
-    stored = index.read().selectExpr("id", "struct(loaded_at, load_count, last_load) AS old")
+    stored = index.read(matching=posts.selectExpr(f"{views.MESSAGE_ID} AS id"))
+    stored = stored.selectExpr("id", "struct(loaded_at, load_count, last_load) AS old")
     newer = documents.join(stored, "id", "left").where("old IS NULL OR loaded_at > old.loaded_at")
     load_count = "coalesce(old.load_count, 0) + int(old.last_load IS DISTINCT FROM last_load) AS load_count"
     rows = newer.withColumn("last_load", F.lit(load)).selectExpr(*documents.columns, load_count, "last_load")

@@ -7,18 +7,22 @@ stored daily closing values. The cost of a delivery follows its size and latenes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import floor_to
 from tidewater.functions.times import HOUR_MILLIS
 from tidewater.operators.columns import union_by_name
 from tidewater.operators.keyed import MAX_BROADCAST_ROWS
+from tidewater.operators.ranges import GroupRanges
 from tidewater.operators.timeseries import fill_forward, is_placed, latest_stamped
 from tidewater.plans.market.events import INSTRUMENT, TIEBREAK, TIME, VALUES, stack
-from tidewater.session import run_together
-from tidewater.storage.scratch import materialize
-from tidewater.storage.tables import KeyedTable, StoredTable
+from tidewater.storage.tables import PartitionedTable
+
+# The instruments with a delivery's oldest events are named in the scan, so that they do not widen it for all others.
+NAMED_LATE_INSTRUMENTS = 200
 
 _DAY_MILLIS = 24 * HOUR_MILLIS
 _KEY = ["event_kind", "seq"]
@@ -30,82 +34,107 @@ def _per_value(template: str) -> list[str]:
     return [template.format(value=name) for name in VALUES]
 
 
-_KEY_SCHEMA = "event_kind string, seq bigint"
 _LOG_SCHEMA = f"""
-    {_KEY_SCHEMA}, id bigint, ts_ms bigint, {", ".join(_per_value("{value} double, own_{value} boolean"))},
-    is_new boolean, delivery string"""
-_CORRECTIONS_SCHEMA = f"{_KEY_SCHEMA}, corrected struct<{', '.join(_per_value('{value}: double'))}>"
-_CLOSINGS_SCHEMA = ", ".join(
-    ["id bigint, day bigint", *_per_value("{value} struct<ts_ms: bigint, seq: bigint, value: double>")]
-)
+    event_kind string, seq bigint, id bigint, ts_ms bigint,
+    {", ".join(_per_value("{value} double, own_{value} boolean"))},
+    closing struct<{", ".join(_per_value("{value}: struct<ts_ms: bigint, seq: bigint, value: double>"))}>,
+    delivery_no int, part string, day bigint"""
 
 
-class _Reach:
-    """For each instrument of a delivery, the first day that it has an event for."""
+class Reach(NamedTuple):
+    """How far back a delivery goes: its number of `instruments`, and `first_day, id` of those that go back furthest."""
 
-    def __init__(self, closings: DataFrame):
-        instrument_days, earliest = closings.selectExpr("count(*)", "min(day)").first()
-        first_days = closings.groupBy("id").agg(F.expr("min(day) AS first_day"))
-        self._first_days = F.broadcast(first_days) if instrument_days <= MAX_BROADCAST_ROWS else first_days
-        self.is_recent = F.col(TIME) >= earliest
+    delivery: object
+    instruments: int
+    earliest: list[tuple[int, int]]
 
-    def events_within(self, events: DataFrame) -> DataFrame:
-        """The events that the delivery can affect. Files that end before its earliest day are not read."""
-        return events.where(self.is_recent).join(self._first_days, "id").where(f"{TIME} >= first_day")
-
-    def openings(self, closings: DataFrame) -> DataFrame:
-        """Per instrument, one event without a key that stands for everything before its first day."""
-        earlier = closings.join(self._first_days, "id").where("day < first_day")
-        latest = [f"max(day) AS {TIME}", *_per_value("max({value}).value AS {value}")]
-        return earlier.groupBy("id").agg(*map(F.expr, latest))
+    def covers(self) -> Column:
+        """A filter for the log's scan. It keeps at least the events that the delivery can affect."""
+        if not self.earliest:
+            return F.lit(False)
+        day, (oldest, _), (usual, _) = F.col("day"), self.earliest[0], self.earliest[-1]
+        if self.instruments == len(self.earliest):
+            return (day >= oldest) & F.col("id").isin([instrument for _, instrument in self.earliest])
+        late = [instrument for first_day, instrument in self.earliest if first_day < usual]
+        return (day >= oldest) & ((F.col(TIME) >= usual) | F.col("id").isin(late))
 
 
 class FilledEvents:
     """The stored table of all events so far, each with its instrument's latest values.
 
-    Each delivery appends its filled events to a log, together with the few older events that now come out differently
-    from when they were new. Those are then copied to a keyed table of corrections, so nothing large is ever rewritten.
+    Its log has a folder for each part and event day, and each delivery adds to all three parts in one write:
+
+    - 'event': its own events, filled as far as was known then;
+    - 'correction': the older events in its reach that now come out differently from when they were new;
+    - 'closing': its latest values of each instrument and day.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._log = StoredTable(spark, f"{root}/log", _LOG_SCHEMA)
-        self._corrections = KeyedTable(spark, f"{root}/corrections", _KEY, _CORRECTIONS_SCHEMA)
-        self._closings = StoredTable(spark, f"{root}/closings", _CLOSINGS_SCHEMA)
+        self._log = PartitionedTable(spark, f"{root}/event_log", _LOG_SCHEMA, ["part", "day"])
+
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries that the table holds."""
+        return self._log.tags()
 
     def read(self) -> DataFrame:
         """The events; `revised` marks those whose values a later delivery has changed."""
-        joined = self._as_first_filled().join(self._corrections.read(), _KEY, "left")
+        log = self._log.read()
+        # A correction holds until a later delivery reaches back to its event, and either corrects it anew or does not.
+        reaches = log.where("part = 'closing'").groupBy(F.expr("id AS reached"), F.expr("delivery_no AS reached_by"))
+        overtaken = F.expr("id = reached AND day >= first_day AND delivery_no < reached_by")
+        corrections = log.where("part = 'correction'")
+        corrections = corrections.join(reaches.agg(F.expr("min(day) AS first_day")), overtaken, "left_anti")
+        corrections = corrections.selectExpr(*_KEY, f"{_ROW_VALUES} AS corrected")
         values = _per_value("coalesce(corrected.{value}, {value}) AS {value}")
+        joined = log.where("part = 'event'").join(corrections, _KEY, "left")
         return joined.selectExpr(*_EVENT, *values, "corrected IS NOT NULL AS revised")
 
-    def apply(self, trades: DataFrame, prices: DataFrame, delivery: str) -> None:
-        """Add one delivery, unless its name is known. After a stop, apply it again before the next one."""
-        if self._corrections.has(delivery):
+    def apply(self, trades: DataFrame, prices: DataFrame, delivery: Column | str) -> None:
+        """Add the rows as one delivery of this name, or as one for each value of this column, in ascending order.
+
+        A delivery whose name is known is skipped, and one that is stopped leaves nothing behind.
+        """
+        feeds = (feed.withColumn("delivery", F.lit(delivery)) for feed in (trades, prices))
+        day = F.when(F.expr(is_placed(INSTRUMENT, TIME)), floor_to(F.col(TIME), _DAY_MILLIS))
+        arrived, known = stack(*feeds, keep=["delivery"]).withColumn("day", day), self.deliveries()
+        reaches = [reach for reach in _reaches(arrived) if str(reach.delivery) not in known]
+        if not reaches:
             return
-        arrived = stack(trades, prices)
-        days = arrived.where(is_placed(INSTRUMENT, TIME)).withColumn("day", floor_to(F.col(TIME), _DAY_MILLIS))
-        closings = materialize(days.groupBy("id", "day").agg(*(latest_stamped(v, TIME, TIEBREAK) for v in VALUES)))
-        reach = _Reach(closings)
-        run_together(
-            arrived.sparkSession,
-            lambda: self._log.append(self._refill(arrived, reach).withColumn("delivery", F.lit(delivery)), delivery),
-            lambda: self._closings.append(closings, delivery),
-        )
-        differing = self._log.read().where("NOT is_new")
-        current = differing.where(F.col("delivery") == delivery).selectExpr(*_KEY, f"{_ROW_VALUES} AS corrected")
-        # Clearing all earlier corrections in reach drops that of an event which is back at its first values.
-        self._corrections.upsert(current, delivery, clear=reach.events_within(differing))
-
-    def _as_first_filled(self) -> DataFrame:
-        return self._log.read().where("is_new")
-
-    def _refill(self, arrived: DataFrame, reach: _Reach) -> DataFrame:
+        oldest = min((reach.earliest[0][0] for reach in reaches if reach.earliest), default=None)
+        stored = self._log.read().where("part = 'event'").where(F.col("day") >= F.lit(oldest))
+        ranges = GroupRanges(arrived.select("id", TIME).union(stored.select("id", TIME)), INSTRUMENT, [TIME])
+        for number, reach in enumerate(reaches, len(known)):
+            entries = self.log_entries(arrived.where(F.col("delivery") == reach.delivery), reach, ranges)
+            entries = entries.withColumn("delivery_no", F.lit(number)).sortWithinPartitions("part", "day", "id")
+            self._log.append(entries, str(reach.delivery))
+
+    def log_entries(self, arrived: DataFrame, reach: Reach, ranges: GroupRanges) -> DataFrame:
         """Fill the distinct new events along with the stored ones in reach; of those, keep the ones that differ."""
-        stored = self._as_first_filled()
-        new = arrived.distinct().selectExpr("*", *_per_value("{value} IS NOT NULL AS own_{value}"), "true AS is_new")
+        log, placed = self._log.read(), arrived.where("day IS NOT NULL")
+        first_days = placed.groupBy("id").agg(F.expr("min(day) AS first_day"))
+        first_days = F.broadcast(first_days) if reach.instruments <= MAX_BROADCAST_ROWS else first_days
+
+        new = arrived.distinct().selectExpr("*", "'event' AS part", *_per_value("{value} IS NOT NULL AS own_{value}"))
+        old = log.where("part = 'event'").where(reach.covers()).join(first_days, "id").where("day >= first_day")
         own_values = _per_value("IF(own_{value}, {value}, NULL) AS {value}")
-        old = reach.events_within(stored).selectExpr(*_EVENT, *own_values, f"{_ROW_VALUES} AS first", "false AS is_new")
-        events = union_by_name([new, old, reach.openings(self._closings.read())])
-        similar = arrived.select("id", TIME).union(stored.where(reach.is_recent).select("id", TIME))
-        filled = fill_forward(events, INSTRUMENT, TIME, VALUES, TIEBREAK, sample_from=similar)
-        return filled.where(f"is_new OR first <> {_ROW_VALUES}").drop("first")
+        old = old.selectExpr(*_EVENT, "day", "'correction' AS part", *own_values, f"{_ROW_VALUES} AS first")
+        # Per instrument, one event without a key stands for everything before its first day.
+        earlier = log.where("part = 'closing'").join(first_days, "id").where("day < first_day")
+        latest = [f"max(day) AS {TIME}", *_per_value("max(closing.{value}).value AS {value}")]
+        events = union_by_name([new, old, earlier.groupBy("id").agg(*map(F.expr, latest))])
+        filled = fill_forward(events, INSTRUMENT, TIME, VALUES, TIEBREAK, ranges)
+
+        closing = F.struct(*(latest_stamped(value, TIME, TIEBREAK) for value in VALUES))
+        closings = placed.groupBy("id", "day").agg(closing.alias("closing"), F.lit("closing").alias("part"))
+        changed = filled.where(f"part = 'event' OR first <> {_ROW_VALUES}").drop("first", "delivery")
+        return union_by_name([changed, closings])
+
+
+def _reaches(arrived: DataFrame) -> list[Reach]:
+    """The reach of each delivery, oldest delivery first."""
+    first_days = arrived.groupBy("delivery", "id").agg(F.expr("min(day) AS first_day"))
+    place = "row_number() OVER (PARTITION BY delivery ORDER BY first_day NULLS LAST, id) AS place"
+    named = f"place <= {NAMED_LATE_INSTRUMENTS} AND first_day IS NOT NULL"
+    earliest = F.expr(f"sort_array(collect_list(struct(first_day, id)) FILTER (WHERE {named}))")
+    found = first_days.selectExpr("*", place).groupBy("delivery").agg(F.count("first_day"), earliest)
+    return sorted(Reach(*row) for row in found.collect())

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.summaries import distinct_values
 from tidewater.operators.timeseries import fill_forward
 from tidewater.plans.market import events
 from tidewater.plans.market.increments import FilledEvents
@@ -78,9 +79,8 @@ def market_fill_daily_increments(spark: SparkSession, data_dir: str, root: str |
     """
     trades, prices = _feeds(spark, data_dir)
     table = FilledEvents(spark, f"{root or work_folder(spark, 'market')}/filled_events")
-    feed_date = F.col("feed_date")
-    for day in distinct_values(trades.select(feed_date).union(prices.select(feed_date)), feed_date):
-        table.apply(trades.where(feed_date == day), prices.where(feed_date == day), delivery=day.isoformat())
+    is_new = ~F.col("feed_date").isin([date.fromisoformat(day) for day in table.deliveries()])
+    table.apply(trades.where(is_new), prices.where(is_new), delivery=F.col("feed_date"))
     return table.read()
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder on any Hadoop file system, such as HDFS, an object store or a local disk.
 
-    All paths that its methods take and return are relative to it. Nothing here deletes.
+    All paths that its methods take and return are relative to it. It can remove only the folders that it has made
+    itself, and so nothing that another run or another program left.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -22,6 +23,7 @@ class Folder:
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(root)
         self.path: str = self._root.toString()
+        self._made: set[str] = set()
 
     @property
     def depth(self) -> int:
@@ -62,6 +64,24 @@ class Folder:
         """Create a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._child(relative))
 
+    def new_folder(self, relative: str) -> str:
+        """Create a folder that must not exist yet, and remember it as this object's own."""
+        if self.exists(relative):
+            raise FileExistsError(f"{self.path}/{relative} already exists")
+        self.make_folder(relative)
+        self._made.add(relative)
+        return relative
+
+    def remove_if_own(self, relative: str) -> None:
+        """Remove a folder that `new_folder` of this very object has made. Any other path is left alone."""
+        if relative in self._made:
+            self._fs.delete(self._child(relative), True)
+            self._made.remove(relative)
+
+    def size(self, relative: str) -> int:
+        """The bytes of all files in a folder, at any depth."""
+        return self._fs.getContentSummary(self._child(relative)).getLength()
+
     def move(self, source: str, target: str) -> None:
         """Move a file or folder, refusing to replace anything."""
         if self.exists(target):

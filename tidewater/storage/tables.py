@@ -3,33 +3,41 @@
 Every change is written to a new folder and then published with an empty marker file. A job that stops halfway
 therefore leaves the earlier content readable, and a DataFrame that was read before a change stays valid after it.
 A change may carry a tag, such as a delivery date; a change whose tag is already published is skipped, which makes
-reruns harmless. Each table has one writer at a time, and superseded folders are left to the storage's retention rules.
+reruns harmless. Each table has one writer at a time.
+
+On request a table removes what it has itself written and then superseded. Superseded folders from earlier runs of a
+job are left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.functions.text import quoted
-from tidewater.operators.keyed import join_on_keys
+from tidewater.operators.keyed import covering_ranges, join_on_keys
+from tidewater.sinks.files import JSON_WRITE_OPTIONS
 from tidewater.sources.literal import as_schema, typed_table
 from tidewater.storage.files import Folder
 
+# A keyed table's rows cannot have columns of these names.
+RESERVED_COLUMNS = ("_version", "_cleared", "_newest")
+
 _MARKERS = "_published"
-_REPLACE, _ADD = "replace", "add"
+# A change replaces all before it, adds to them, or stands for all that were added to the first one still in use.
+_REPLACE, _ADD, _MERGE = "replace", "add", "merge"
 
 
 class _Change(NamedTuple):
     version: int
     kind: str
-    path: str
+    folder: str
     tag: str
 
 
@@ -38,9 +46,15 @@ class StoredTable:
 
     # Columns that the files have beside the table's own.
     _BOOKKEEPING = StructType()
+    _FOLDER_PREFIX = ""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        """`schema` is needed only to read the table before anything was written to it."""
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, expire: bool = False):
+        """`schema` is needed only to read the table before anything was written to it.
+
+        With `expire`, this object removes each version that it wrote as soon as a complete newer one supersedes it. A
+        DataFrame that was read from such a version is then no longer valid.
+        """
+        self._expire = expire
         self.spark = spark
         self._folder = Folder(spark, path)
         self._schema = as_schema(schema) if schema else None
@@ -51,7 +65,11 @@ class StoredTable:
 
     def has(self, tag: str) -> bool:
         """Whether a change with this tag was published."""
-        return any(change.tag == tag for change in self._changes())
+        return tag in self.tags()
+
+    def tags(self) -> list[str]:
+        """The tags of all published changes that have one, oldest first."""
+        return [change.tag for change in self._changes() if change.tag]
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -77,19 +95,33 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """The folders that the current content no longer needs, for a retention job to expire."""
         live = self._live_changes()
-        return [change.path for change in self._changes() if change not in live]
+        return self._paths(change for change in self._stored_changes() if change not in live)
+
+    def read_all_versions(self) -> DataFrame:
+        """The rows of every published version that still takes up storage, current or not."""
+        return self._scan(self._stored_changes())
+
+    def _stored_changes(self) -> list[_Change]:
+        present = set(self._folder.names())
+        return [change for change in self._changes() if change.folder in present]
+
+    def _paths(self, changes: Iterable[_Change]) -> list[str]:
+        return [f"{self._folder.path}/{change.folder}" for change in changes]
 
     def _changes(self) -> list[_Change]:
         markers = (name.split("-", 3) for name in self._folder.names(_MARKERS) if name[0].isdigit())
         return [
-            _Change(int(version), kind, f"{self._folder.path}/{version}-{attempt}", unquote(tag))
+            _Change(int(version), kind, f"{self._FOLDER_PREFIX}{version}-{attempt}", unquote(tag))
             for version, attempt, kind, tag in markers
         ]
 
     def _live_changes(self) -> list[_Change]:
-        changes = self._changes()
-        last_replace = max((place for place, change in enumerate(changes) if change.kind == _REPLACE), default=0)
-        return changes[last_replace:]
+        live: list[_Change] = []
+        for change in self._changes():
+            if change.kind != _ADD:
+                live = live[:1] if change.kind == _MERGE else []
+            live.append(change)
+        return live
 
     def _own_columns(self, rows: DataFrame) -> StructType:
         return StructType([field for field in rows.schema if field.name not in self._BOOKKEEPING.names])
@@ -98,37 +130,70 @@ class StoredTable:
         if self._schema is None:
             if self.is_new():
                 raise FileNotFoundError(f"no table was stored at {self._folder.path}")
-            self._schema = self._own_columns(self.spark.read.parquet(self._changes()[-1].path))
+            self._schema = self._own_columns(self.spark.read.parquet(*self._paths(self._changes()[-1:])))
         return self._schema
 
     def _scan(self, changes: Sequence[_Change]) -> DataFrame:
         schema = StructType([*self._stored_schema(), *self._BOOKKEEPING])
         if not changes:
             return typed_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(change.path for change in changes))
+        return self._load(self.spark.read.schema(schema), self._paths(changes))
+
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.parquet(*paths)
 
-    def _stored_form(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows
+    def _write(self, rows: DataFrame, path: str, version: int) -> None:
+        rows.write.parquet(path, mode="append")
 
     def _publish(self, rows: DataFrame, kind: str, tag: str | None) -> None:
         changes = self._changes()
         if tag and any(change.tag == tag for change in changes):
             return
         version = changes[-1].version + 1 if changes else 1
-        folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
-        self._stored_form(rows, version).write.parquet(f"{self._folder.path}/{folder}")
+        name = f"{version:010d}-{uuid.uuid4().hex[:12]}"
+        self._write(rows, f"{self._folder.path}/{self._folder.new_folder(self._FOLDER_PREFIX + name)}", version)
         if self._changes() != changes:
             raise RuntimeError(f"another writer changed {self._folder.path} meanwhile; this change was not published")
-        self._folder.write_text(f"{_MARKERS}/{folder}-{kind}-{quote(tag or '', safe='')}", "")
+        self._folder.write_text(f"{_MARKERS}/{name}-{kind}-{quote(tag or '', safe='')}", "")
         self._schema = self._own_columns(rows)
+        if self._expire:
+            for folder in set(self._folder.names()) - {change.folder for change in self._live_changes()}:
+                self._folder.remove_if_own(folder)
+
+
+class JsonExport(StoredTable):
+    """A stored table whose files are JSON lines, for consumers that need those. Reading it needs its schema."""
+
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.json(paths, mode="FAILFAST")
+
+    def _write(self, rows: DataFrame, path: str, version: int) -> None:
+        rows.write.options(**JSON_WRITE_OPTIONS).json(path, mode="append")
+
+
+class PartitionedTable(StoredTable):
+    """A stored table with a folder for each value of `partition_by`, so that a filter on those opens no other file."""
+
+    _FOLDER_PREFIX = "change="
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self._partition_by = list(partition_by)
+
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.option("basePath", self._folder.path).parquet(*paths).drop("change")
+
+    def _write(self, rows: DataFrame, path: str, version: int) -> None:
+        rows.write.parquet(path, mode="append", partitionBy=self._partition_by)
 
 
 class KeyedTable(StoredTable):
     """A stored table in which newer rows replace the older rows of the same key. Nulls in a key are equal.
 
     An upsert writes only its own rows, so its cost follows the load and not the table. Reading drops superseded
-    rows with one anti join against the recently changed keys, and the table is rewritten once more than
-    `max_changes` have piled up; the larger the loads, the lower that should be.
+    rows with one anti join against the recently changed keys. Once more than `max_changes` have piled up they are
+    merged with each other, and the whole table is rewritten only when they have grown to half its size.
+    Files are sorted by key, so that looking up a load's keys skips most of them.
     """
 
     _BOOKKEEPING = StructType().add("_version", "long").add("_cleared", "boolean")
@@ -140,25 +205,17 @@ class KeyedTable(StoredTable):
         keys: Sequence[str],
         schema: StructType | str | None = None,
         max_changes: int = 16,
+        expire: bool = False,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, expire)
         self.keys, self._max_changes = list(keys), max_changes
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current content, or only that of the keys in `matching`. If those are few, no other row is shuffled."""
-
-        def scan(changes: Sequence[_Change]) -> DataFrame:
-            rows = self._scan(changes)
-            if matching is None:
-                return rows
-            return join_on_keys(rows, matching.select(*map(quoted, self.keys)).distinct(), self.keys, "left_semi")
+        """The current content, or only that of the keys in `matching`.
 
-        live = self._live_changes()
-        current = scan(live).where("_cleared IS NULL")
-        if len(live) > 1:
-            newest = scan(live[1:]).groupBy(*map(quoted, self.keys)).agg(F.max("_version").alias("_newest"))
-            current = join_on_keys(current, newest, self.keys, "left_anti", F.expr("_version < _newest"))
-        return current.drop("_version", "_cleared")
+        The ranges in which those keys lie are pushed down to the files. If they are few, no other row is shuffled.
+        """
+        return self._newest(self._live_changes(), matching).where("_cleared IS NULL").drop("_cleared")
 
     def upsert(self, rows: DataFrame, tag: str | None = None, clear: DataFrame | None = None) -> KeyedTable:
         """Replace all stored rows of every key in `rows` by that key's new rows, whole.
@@ -170,9 +227,32 @@ class KeyedTable(StoredTable):
             cleared = clear.select(*map(quoted, self.keys), F.lit(True).alias("_cleared"))
             rows = rows.unionByName(cleared, allowMissingColumns=True)
         self.append(rows, tag)
-        if len(self._live_changes()) > self._max_changes:
-            self.replace(self.read())
+        base, *changes = self._live_changes()
+        if len(changes) < self._max_changes:
+            return self
+        if 2 * sum(self._folder.size(change.folder) for change in changes) < self._folder.size(base.folder):
+            self._publish(self._newest(changes), _MERGE, tag=None)
+        else:
+            self.replace(self.read().repartitionByRange(*map(quoted, self.keys)))
         return self
 
-    def _stored_form(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.withColumn("_version", F.lit(version).cast("bigint"))
+    def _newest(self, changes: Sequence[_Change], matching: DataFrame | None = None) -> DataFrame:
+        """Each key's rows from the last of these changes that has it."""
+        keys = [quoted(key) for key in self.keys]
+        in_reach = covering_ranges(matching, self.keys[0]) if changes and matching is not None else None
+
+        def scan(some: Sequence[_Change]) -> DataFrame:
+            rows = self._scan(some)
+            if in_reach is None:
+                return rows
+            return join_on_keys(rows.where(in_reach), matching.select(keys).distinct(), self.keys, "left_semi")
+
+        current = scan(changes)
+        if len(changes) > 1:
+            newest = scan(changes[1:]).groupBy(keys).agg(F.max("_version").alias("_newest"))
+            current = join_on_keys(current, newest, self.keys, "left_anti", F.expr("_version < _newest"))
+        return current.drop("_version")
+
+    def _write(self, rows: DataFrame, path: str, version: int) -> None:
+        stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
+        super()._write(stamped.sortWithinPartitions(*map(quoted, self.keys)), path, version)
