@@ -69,7 +69,10 @@ def test_service_timestamps(check):
 def test_iso_timestamps(check):
     same = ["02:30:00Z", "02:30:00", "02:30:00.000", "04:30:00+02:00", "01:00:00-0130", "02:30", "02:30Z", "03:30+01"]
     refused = ["2024-03-10", "pending", "1710037800", "2024-02-30T00:00:00Z", "2024-03-10T02:30:00 UTC"]
+    refused += ["20240310T02:30:00Z", "2024-03-10T023000Z", "20240230T0000", "2024-03-10T02:3000"]
     accepted = {f"2024-03-10T{clock}": utc("2024-03-10 02:30:00") for clock in same}
+    accepted |= dict.fromkeys(["20240310T023000Z", "20240310T0330+0100", "20240310T023000"], utc("2024-03-10 02:30"))
+    accepted |= dict.fromkeys(["2024-03-10T02:30:00,5Z", "20240310T023000,50"], utc("2024-03-10 02:30:00.5"))
     check(times.parse_iso_timestamp, "string", {**accepted, **dict.fromkeys(refused)})
 
 
@@ -90,7 +93,7 @@ def test_only_one_complete_object_is_parsed(check):
     broken = [
         '{"a":"x"', '{"a":"x"} junk', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]}', "{'a':'x'}", '{"a":"\\u12","b":1}'
     ]
-    others = ['[{"a":"x"}]', "null", "5", '"text"', "", '{"a":NaN}', None]
+    others = ['[{"a":"x"}]', "null", "5", '"text"', "", '{"a":NaN}', None, '{"a":"x"},{"_end":1}]} junk']
     cases = {' {\n"b": [1], "a" : "x"} ': True, "{}": True, **dict.fromkeys(broken + others, False)}
     check(lambda body: json_values.parse_object(body, "a: string").isNotNull(), "string", cases)
 

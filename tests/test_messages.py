@@ -15,6 +15,8 @@ from tidewater.plans.messages.payloads import parse_messages
 from tidewater.streaming.messages import source_options, stream_messages
 from tidewater.streaming.sinks import finish
 
+LONG_NUMBER = "12345678901234567890.123"
+
 
 def at(clock):
     return utc(f"2024-01-01 {clock}")
@@ -45,6 +47,9 @@ def test_each_kind_of_bad_message_is_told_apart(messages):
         b"": ("bad_json", *nothing),
         b'{"col1":"a","col3":1': ("bad_json", *nothing),
         b'[{"col1":"a"}]': ("bad_json", *nothing),
+        b'{"col1":"a"},{"_end":1}]} junk': ("bad_json", *nothing),
+        b'{"col1":"a","col3":{"a":1,"a":2}}': ("parsed", "a", None, None, None),
+        b'{"col1":"1.0E5 \\" 7","col2":12345678901234567890.123}': ("parsed", '1.0E5 " 7', LONG_NUMBER, None, None),
         b'{"COL1":"a","col3":"17","timestamp":1704103200}': ("parsed", *nothing),
         b'{"col3":2147483648,"col2":{"a": [true]},"col1":5}': ("parsed", "5", '{"a":[true]}', None, None),
         b'{"col3":-2147483648,"timestamp":"2024-01-01T12:00:00+02:00"}': ("parsed", None, None, -(2**31), at("10:00")),
@@ -74,6 +79,14 @@ def test_hours_close_once_and_only_closed_hours_drop_messages(spark, root, messa
     assert layouts == [(["window", "sum_col3"], ["start", "end"])] * 3
 
 
+def test_events_before_1970_get_their_windows_from_any_source(spark, root, messages):
+    times = ["1969-12-31T23:30:00Z", "1969-12-31T23:59:59Z", "1900-01-01T00:00:00Z", "2024-01-01T00:00:00Z"]
+    messages(*(json.dumps({"col3": 2, "timestamp": time}).encode() for time in times)).write.orc(f"{root}/in")
+    sums = jobs.stream_hourly_sums(spark, "unused", root, source="orc", options=[f"path={root}/in"])
+    last_hour = utc("1969-12-31 23:00"), utc("1970-01-01")
+    assert_rows(sums, [(*last_hour, 4), (utc("1900-01-01"), utc("1900-01-01 01:00"), 2)])
+
+
 def test_the_archive_resumes_and_sets_aside_what_is_not_text(spark, root, messages):
     def run(*values):
         messages(*values).write.mode("append").parquet(f"{root}/in")

@@ -157,7 +157,16 @@ def test_staged_files_are_consumed_once_and_then_archived(spark, tmp_path):
     assert not list((root / "notes" / "in_progress").rglob("*.json"))
     assert len(list((root / "notes" / "completed").rglob("*.json"))) == 3
 
-    reused = stage(root, "may/very old.json", 3)
-    with pytest.raises(FileExistsError):
-        area.drain("id bigint")
-    assert reused.exists()
+
+@pytest.mark.parametrize("stop_before", ["intake", "completed"])
+def test_a_reused_file_name_is_consumed_exactly_once_across_a_stop(spark, tmp_path, stop_before):
+    stage(tmp_path, "may/000.json", 1)
+    StagingArea(spark, str(tmp_path), "notes").drain("id bigint")
+    stage(tmp_path, "may/000.json", 2)
+    with stopping_at(Folder, "move", lambda folder, source, target: stop_before in target):
+        StagingArea(spark, str(tmp_path), "notes").drain("id bigint")
+    stage(tmp_path, "may/001.json" if stop_before == "intake" else "may/000.json", 3)
+
+    records = StagingArea(spark, str(tmp_path), "notes").drain("id bigint")
+    assert_rows(records, [(number, "notes/in_progress/may", "notes/completed/processedmay") for number in (1, 2, 3)])
+    assert [file.parent.name for file in (tmp_path / "notes").rglob("*.json")] == ["processedmay"] * 3

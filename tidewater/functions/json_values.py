@@ -8,33 +8,62 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.times import parse_date
+from tidewater.operators.columns import computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
 
 def parse_object(text: Column, fields: str) -> Column:
     """Parse text that is exactly one JSON object into a struct of `fields`, such as 'a: string, b: variant'.
 
     Anything else gives null. The text is parsed with a marker object behind it: the parser only arrives at the
-    marker if the text is neither cut off nor followed by anything. Declare fields whose type may vary as string or
-    variant, since a value that does not fit its declared type makes the whole object unreadable.
+    marker if the text is neither cut off nor followed by anything. The marker holds the text's own hash, so no text
+    can forge it. Declare fields whose type may vary as string or variant, since a value that does not fit its declared
+    type makes the whole object unreadable.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":true}]}'))
+    marker = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), marker, F.lit("}]}"))
     parsed = F.from_json(framed, f"items array<struct<{fields}, _end: string>>, corrupt string", _STRICT)
 
     def only_item(frame: Column) -> Column:
         items = frame["items"]
-        complete = frame["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)["_end"].isNotNull()
+        complete = frame["corrupt"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["_end"] == marker)
         return F.when(complete, F.get(items, 0))
 
     # Binding the parsed frame to a lambda variable keeps its several uses from parsing the text again.
     return F.transform(F.array(parsed), only_item)[0]
 
 
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a column that parses JSON, once per row. In its variants, the last value of a repeated name counts.
+
+    By default Spark refuses such a value. Tasks read that setting when they run, so it stays changed in the session.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return computed_once(df, name, parsed)
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with every number made a string, so that parsing keeps its digits as they are written."""
+    return F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+
+
+def unescape_surrogates(text: Column) -> Column:
+    """JSON text with the characters spelled out that Spark writes as pairs of escapes, such as emoji."""
+
+    def spelled(token: Column) -> Column:
+        decoded = F.from_json(F.concat(F.lit('["'), token, F.lit('"]')), "array<string>")[0]
+        return F.when(token.startswith(r"\uD"), decoded).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(r"(?:\\uD...)++|\\.|[^\\]++"), 0)
+    return F.when(text.contains(r"\uD"), F.array_join(F.transform(tokens, spelled), "")).otherwise(text)
+
+
 def json_field(value: Column, *names: str) -> Column:
     """The variant at a path of field names; null if it, or an object on the way, is missing."""
     if any('"' in name for name in names):

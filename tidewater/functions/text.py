@@ -18,6 +18,14 @@ def listed(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def named_values(pairs: Iterable[str]) -> dict[str, str]:
+    """Options that are each written as NAME=VALUE, as a dictionary."""
+    parts = [pair.partition("=") for pair in pairs]
+    if not all(sign for _, sign, _ in parts):
+        raise ValueError("every option must be written as NAME=VALUE")
+    return {name: value for name, _, value in parts}
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the pattern matches all of the text. Unlike `$`, this does not let a closing line break through."""
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -21,6 +21,11 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ISO_LOCAL = rf"{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?"
 _ISO_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
+# Year, month, day, hour, minute, second, fraction and zone. Either all separators are there, or none.
+_ISO_PARTS = (
+    rf"\A(?=(?:{_DATE}T\d\d:\d\d(?!\d)|\d{{8}}T\d{{4}}(?!:)))"
+    rf"(\d{{4}})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?({_ISO_ZONE})?\z"
+)
 
 
 def as_instant(moment: datetime | str) -> datetime:
@@ -54,13 +59,19 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def parse_iso_timestamp(text: Column) -> Column:
-    """Read an ISO 8601 date and time. Its offset is applied, no zone means UTC, and the seconds may be left out."""
-    to_the_minute = rf"({_DATE}T\d\d:\d\d)({_ISO_ZONE})"
-    zoned = F.concat(text, F.lit("Z"))
+    """Read an ISO 8601 calendar date and time, with or without separators and with a point or comma before a fraction.
+
+    Its offset is applied, no zone means UTC, and the seconds may be left out.
+    """
+
+    def part(group: int, default: str) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract(text, _ISO_PARTS, group), F.lit("")), F.lit(default))
+
+    minute = F.regexp_replace(text, _ISO_PARTS, "$1-$2-$3T$4:$5:")
     complete = (
         F.when(matches_whole(text, f"{_ISO_LOCAL}(?:{_ISO_ZONE})"), text)
-        .when(matches_whole(text, _ISO_LOCAL), zoned)
-        .when(matches_whole(text, f"{to_the_minute}?"), F.regexp_replace(zoned, f"{to_the_minute}Z?", "$1:00$2"))
+        .when(matches_whole(text, _ISO_LOCAL), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_ISO_PARTS), F.concat(minute, part(6, "00"), F.lit("."), part(7, "0"), part(8, "Z")))
     )
     return complete.try_cast("timestamp")
 

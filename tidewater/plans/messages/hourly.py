@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.times import HOUR_SECONDS
+from tidewater.functions.times import HOUR_SECONDS, shift_time
+from tidewater.operators.columns import flatten_structs
 from tidewater.operators.timeseries import tumbling_sum
 from tidewater.plans.messages.payloads import timed_messages
 from tidewater.session import changed_settings
@@ -20,8 +22,10 @@ ALLOWED_LATENESS_SECONDS = HOUR_SECONDS
 # state partition writes files at every trigger, which makes more of them pure overhead.
 _STATE_PARTITIONS = 2
 
+# Spark's watermark starts in 1970 and drops what is older. Inside the stream, times are 2,000 years later.
+_SHIFT_SECONDS = 2_000 * 365 * 24 * HOUR_SECONDS
+
 _OUTPUT_SCHEMA = "window struct<start: timestamp, end: timestamp>, sum_col3 bigint"
-_WINDOW_BOUNDS = ("window.start AS window_start", "window.end AS window_end")
 
 
 def start_hourly_sums(
@@ -35,25 +39,26 @@ def start_hourly_sums(
 ) -> StreamingQuery:
     """Sum `col3` per hour of event time, and append each hour to a gzip JSON folder once it has closed.
 
-    An hour closes when a message one hour past its end has been seen; later messages for it are dropped, as are
-    those dated before 1970, where Spark's watermark starts.
+    An hour closes when a message one hour past its end has been seen; later messages for it are dropped.
 
     `source`, `options` and `intake_limit` are those of `stream_messages`. The stream fires at the interval `every`;
     with None it takes what is waiting and stops. Either way it resumes from the folder `progress`.
     """
-    messages = timed_messages(stream_messages(spark, source, options, intake_limit)).select("event_time", "col3")
-    on_time = messages.withWatermark("event_time", f"{ALLOWED_LATENESS_SECONDS} seconds")
-    sums = tumbling_sum(on_time, "event_time", "col3").select("window", "sum_col3")
+    messages = timed_messages(stream_messages(spark, source, options, intake_limit))
+    shifted = messages.select(shift_time(F.col("event_time"), _SHIFT_SECONDS).alias("shifted_time"), "col3")
+    on_time = shifted.withWatermark("shifted_time", f"{ALLOWED_LATENESS_SECONDS} seconds")
+    bounds = (shift_time(F.col("window")[bound], -_SHIFT_SECONDS).alias(bound) for bound in ("start", "end"))
+    sums = tumbling_sum(on_time, "shifted_time", "col3").select(F.struct(*bounds).alias("window"), "sum_col3")
     with changed_settings(spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
         return stream_to_json(sums, output, progress, every)
 
 
 def read_hourly_sums(spark: SparkSession, output: str) -> DataFrame:
     """The closed hours that the stream has written."""
-    return spark.read.json(output, _OUTPUT_SCHEMA).selectExpr(*_WINDOW_BOUNDS, "sum_col3")
+    return flatten_structs(spark.read.json(output, _OUTPUT_SCHEMA), separator="_")
 
 
 def backfill_hourly_sums(messages: DataFrame) -> DataFrame:
     """The sums over a whole stored log, in which no message is late and no hour stays open."""
     sums = tumbling_sum(timed_messages(messages), "event_time", "col3")
-    return sums.selectExpr(*_WINDOW_BOUNDS, "row_count AS message_count", "sum_col3")
+    return flatten_structs(sums.selectExpr("window", "row_count AS message_count", "sum_col3"), separator="_")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.functions.text import named_values
 from tidewater.plans.messages import archive, delivery, hourly
 from tidewater.plans.messages.payloads import parse_messages
 from tidewater.sources.tables import on_all_cores, read_table, stream_path
@@ -18,18 +21,32 @@ def _log_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, _LOG))
 
 
-def stream_hourly_sums(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the log, sum the counts per hour with one hour of allowed lateness, and store each closed hour."""
-    root = root or work_folder(spark, "hourly-sums")
-    options = {"path": stream_path(data_dir, _LOG)}
-    finish(hourly.start_hourly_sums(spark, "parquet", options, f"{root}/sums", f"{root}/progress", every=None))
+def _source_options(data_dir: str, source: str, options: Sequence[str]) -> dict[str, str]:
+    stored_log = {} if source == "kafka" else {"path": stream_path(data_dir, _LOG)}
+    return stored_log | named_values(options)
+
+
+def stream_hourly_sums(
+    spark: SparkSession, data_dir: str, root: str | None = None, source: str = "parquet", options: Sequence[str] = ()
+) -> DataFrame:
+    """Stream the log, sum the counts per hour with one hour of allowed lateness, and store each closed hour.
+
+    To read a broker instead, give the source 'kafka' and its options, each as NAME=VALUE.
+    """
+    root, reading = root or work_folder(spark, "hourly-sums"), _source_options(data_dir, source, options)
+    finish(hourly.start_hourly_sums(spark, source, reading, f"{root}/sums", f"{root}/progress", every=None))
     return hourly.read_hourly_sums(spark, f"{root}/sums")
 
 
-def stream_archive_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the log into a CSV archive of offset, time and text, and return the archive's records."""
+def stream_archive_csv(
+    spark: SparkSession, data_dir: str, root: str | None = None, source: str = "parquet", options: Sequence[str] = ()
+) -> DataFrame:
+    """Stream the log into a CSV archive of offset, time and text, and return the archive's records.
+
+    To read a broker instead, give the source 'kafka' and its options, each as NAME=VALUE.
+    """
     root = root or work_folder(spark, "message-archive")
-    finish(*archive.start_archive(stream_messages(spark, "parquet", {"path": stream_path(data_dir, _LOG)}), root))
+    finish(*archive.start_archive(stream_messages(spark, source, _source_options(data_dir, source, options)), root))
     return archive.read_archive(spark, root)
 
 

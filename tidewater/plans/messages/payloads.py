@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.json_values import json_integer, parse_object
-from tidewater.functions.text import decode_utf8
+from tidewater.functions.json_values import json_integer, parse_object, quote_numbers, with_parsed
+from tidewater.functions.text import decode_utf8, matches_whole
 from tidewater.functions.times import parse_iso_timestamp
 from tidewater.operators.columns import computed_once
 
@@ -22,17 +22,23 @@ _PARSE_STATUS = """
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add `parse_status`, `col1`, `col2`, `col3` and `event_time`. A missing or mistyped field nulls only itself."""
-    parsed = computed_once(messages, "_payload", parse_object(decode_utf8(F.col("msg_value")), PAYLOAD_FIELDS))
+    text = decode_utf8(F.col("msg_value"))
+    parsed = with_parsed(messages, "_payload", parse_object(text, PAYLOAD_FIELDS))
     return computed_once(parsed, "event_time", parse_iso_timestamp(F.col("_payload.timestamp"))).select(
         *messages.columns,
         F.expr(_PARSE_STATUS).alias("parse_status"),
-        "_payload.col1",
-        "_payload.col2",
+        *(_with_all_digits(text, name).alias(name) for name in ("col1", "col2")),
         json_integer(F.col("_payload.col3")).try_cast("int").alias("col3"),
         "event_time",
     )
 
 
+def _with_all_digits(text: Column, name: str) -> Column:
+    """A field's text. Spark reads fractions through doubles, so one that may have suffered is read again as written."""
+    value, as_written = F.col("_payload")[name], F.from_json(quote_numbers(text), f"{name} string")[name]
+    return F.when(matches_whole(value, r"-?(?:\d\.\d+E-?\d+|[\d.]{16,})"), as_written).otherwise(value)
+
+
 def timed_messages(messages: DataFrame) -> DataFrame:
     """The parsed messages that have a readable event time; the others cannot be placed in any window."""
     return parse_messages(messages).where("event_time IS NOT NULL")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +16,7 @@ from tidewater.streaming.sinks import finish, stream_to_parquet
 
 # A staged path becomes its archived path by replacing the first of these with the second.
 STAGED, ARCHIVED = "in_progress/", "completed/processed"
+_INTAKE = "intake"
 
 
 class StagingArea:
@@ -31,33 +35,51 @@ class StagingArea:
 
     def archive(self, drop: str) -> None:
         """Move one whole drop to the archive. If a rerun stages the same name again, both copies are kept."""
-        staged = f"{self._staged}/{drop}"
-        target = first_choice = staged.replace(STAGED, ARCHIVED, 1)
-        attempt = 1
-        while self._root.exists(target):
-            attempt += 1
-            target = f"{first_choice}-{attempt}"
-        self._root.move(staged, target)
+        self._move_to_archive(f"{self._staged}/{drop}", drop)
 
     def drain(self, schema: StructType | str) -> DataFrame:
         """Append the records of all new JSON-lines files to the subject's table, then archive those files.
 
         Returns the whole table, with each record's `staged_folder` and `archive_folder` relative to the root.
-        Only files that were there before the stream started are moved, and only once it has committed, so a stop at
-        any point neither loses nor repeats a record. Spark knows files by their path: a new file under the path of
-        an archived one is not read, and is left where it is with an error.
+        Spark knows files by their path, and exporters reuse names. So the waiting files first move to an intake folder
+        of a new name, and are streamed from there. They move on only once the stream has committed, so a stop at any
+        point neither loses nor repeats a record.
         """
-        self._root.make_folder(self._staged)
-        waiting = list(self._root.data_files(self._staged))
+        home, intake = f"{self._root.path}/{self._subject}", f"{self._subject}/{_INTAKE}"
+        self._root.make_folder(intake)
+        own = self._root.new_folder(f"{intake}/{uuid.uuid4().hex}")
+
+        def take_in(file: str) -> None:
+            self._root.move(file, own + file.removeprefix(self._staged))
+
+        def move_on(file: str) -> None:
+            self._move_to_archive(file, file.removeprefix(f"{intake}/").partition("/")[2])
+
+        run_concurrently(self._spark, take_in, list(self._root.data_files(self._staged)))
         # By default Spark silently skips files that are a week older than the newest it has seen.
         options = {"recursiveFileLookup": True, "mode": "FAILFAST", "maxFileAge": "36500d"}
-        records = self._spark.readStream.options(**options).json(self.path, schema)
-
-        below_root = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{self._root.depth}}}/", "")
-        folder = parent_folder(F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))))
-        rows = records.withColumns({"staged_folder": folder, "archive_folder": rewrite_path(folder, STAGED, ARCHIVED)})
-        home = f"{self._root.path}/{self._subject}"
+        rows = self._with_folders(self._spark.readStream.options(**options).json(f"{home}/{_INTAKE}", schema))
         finish(stream_to_parquet(rows, f"{home}/records", f"{home}/progress"))
-
-        run_concurrently(self._spark, lambda file: self._root.move(file, file.replace(STAGED, ARCHIVED, 1)), waiting)
+        # What a stopped run left may have the same names, so the intake folders are emptied one after the other.
+        for name in self._root.names(intake):
+            run_concurrently(self._spark, move_on, list(self._root.data_files(f"{intake}/{name}")))
+        self._root.remove_if_own(own)
         return self._spark.read.schema(rows.schema).parquet(f"{home}/records")
+
+    def _with_folders(self, records: DataFrame) -> DataFrame:
+        above_drops = self._root.depth + self._subject.count("/") + 3
+        staged_as = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{above_drops}}}", "")
+        staged_as = F.url_decode(F.replace(staged_as, F.lit("+"), F.lit("%2B")))
+        folder = parent_folder(F.concat(F.lit(self._staged), staged_as))
+        return records.withColumns({"staged_folder": folder, "archive_folder": rewrite_path(folder, STAGED, ARCHIVED)})
+
+    def _move_to_archive(self, source: str, staged_as: str) -> None:
+        """A name that the archive already has gets a number, before the extensions that tell its kind."""
+        target = f"{self._staged}/{staged_as}".replace(STAGED, ARCHIVED, 1)
+        folder, name = posixpath.split(target)
+        stem, dot, extensions = name.partition(".")
+        attempt = 1
+        while self._root.exists(target):
+            attempt += 1
+            target = f"{folder}/{stem}-{attempt}{dot}{extensions}"
+        self._root.move(source, target)
