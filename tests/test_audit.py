@@ -3,17 +3,21 @@
 import io
 import json
 from datetime import date
+from unittest import mock
 from urllib.error import HTTPError
 
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, read_csv_records, stopping_at, write_tables
+from tidewater.operators.envelopes import open_envelopes
 from tidewater.plans.audit import api, bridges, jobs, sql
 from tidewater.plans.audit.ingest import TrackedTarget, ingest, target_table
+from tidewater.plans.audit.landing import LandedPages
 from tidewater.plans.batches.log import RunLog
 from tidewater.sources.literal import typed_table
 from tidewater.sources.tables import read_table
-from tidewater.sources.web_api import Endpoint, LiveResponses, RecordedResponses
+from tidewater.sources.web_api import Endpoint, LiveResponses, RecordedResponses, UnfinishedCollection
+from tidewater.storage.files import Folder
 from tidewater.storage.tables import KeyedTable, StoredTable
 
 AUDITS, FINDINGS, ISSUES = (f"{api.COLLECTIONS[name].path}?page=" for name in ("audits", "findings", "issues"))
@@ -76,12 +80,16 @@ SECOND_EXTRACT = [
 ]
 
 
-@pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory):
-    tries = [(1, *answer) for answer in FIRST_EXTRACT] + [(2, *answer) for answer in SECOND_EXTRACT]
+def write_extracts(spark, folder, *extracts):
+    tries = [(number, *answer) for number, answers in enumerate(extracts, 1) for answer in answers]
     names = ("response_id", "extract_no", "request_path", "response_body")
     records = [dict(zip(names, (number, *answer))) for number, answer in enumerate(tries)]
-    return write_tables(spark, tmp_path_factory.mktemp("audit"), api_responses=records)
+    return write_tables(spark, folder, api_responses=records)
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    return write_extracts(spark, tmp_path_factory.mktemp("audit"), FIRST_EXTRACT, SECOND_EXTRACT)
 
 
 @pytest.fixture
@@ -103,6 +111,40 @@ def test_odd_responses_give_what_sql_gives(spark, folder, name):
     assert_matches_sql(getattr(jobs, name)(spark, folder), getattr(sql, name.upper()), folder)
 
 
+def test_an_odd_record_or_later_key_does_not_lose_its_page(spark, root):
+    kinds = {
+        '{"result": {"z": [{"auditId": 1, "title": "old", "title": "new"}, {"auditId": 2}]}}': ("z", "other", 2),
+        '{"result": {"values": [{"auditId": 3, "tags": ["[x"]}], "meta": {"n": 1, "n": 2}}}': ("values", "values", 1),
+        '{"result": {"error_Code": 404, "audits": [{"auditId": 4}]}}': ("error_Code", "error", None),
+        '{"result": {"actions": "\\u005b1]"}}': ("actions", "actions", None),
+        '{"result": {"audits": [{"auditId": 5}]}},{"_end":1}]} junk': (None, "unreadable", None),
+        '{"result": {}}': (None, "unreadable", None),
+    }
+    folder = write_extracts(spark, root, [(f"{AUDITS}{page}", text) for page, text in enumerate(kinds, 1)])
+    assert_rows(jobs.api_response_kinds(spark, folder), [(n, *kind) for n, kind in enumerate(kinds.values())])
+    flat = jobs.audit_records_flat(spark, folder).select("response_id", "record_no", "audit_id", "title", "tags")
+    assert_rows(flat, [(0, 0, 1, "new", None), (0, 1, 2, None, None), (1, 0, 3, None, ["[x"])])
+
+
+def test_a_page_too_large_for_one_variant_keeps_every_record(spark):
+    record = "concat('{\"title\":\"', repeat('x', 1000000), '\"},')"
+    page = f"""concat('{{"result":{{"audits":[', repeat({record}, int(140 + id)), '{{}}]}}}}') AS response_body"""
+    assert open_envelopes(spark.range(1).selectExpr(page)).selectExpr("size(records)").first() == (141,)
+
+
+def test_new_columns_links_and_metadata_are_as_worked_out_by_hand(spark, folder):
+    drift = jobs.collection_schema_drift(spark, folder).where("collection = 'findings' OR column_name LIKE 'lead%'")
+    findings = [(1, "findings", "findingId", 3, 3, True), (1, "findings", "title", 1, 3, True)]
+    auditors = [(2, "audits", name, 1, 9, True) for name in ("leadAuditor", "leadAuditor.office.code")]
+    assert_rows(drift, [*findings, (2, "findings", "findingId", 3, 3, False), *auditors])
+
+    links = jobs.child_link_fetch(spark, folder).where("parent_kind = 'audits' AND parent_id IN (3, 6)")
+    answered = [(3, api.AREAS, "/areas/3", 1, 13, ERROR), (3, api.ACTIONS, actions_path(3), 1, 17, ERROR)]
+    unanswered = [(6, api.AREAS, None, 0, None, None), (6, api.ACTIONS, actions_path(6), 0, None, None)]
+    assert_rows(links.drop("parent_kind"), answered + unanswered)
+    assert_rows(jobs.issue_metadata_bridge(spark, folder), [(1, None, None, "Number", None, None, None, "007")])
+
+
 def test_an_area_is_the_first_written_field_and_an_error_is_zero(extract):
     bridge = bridges.area_bridge(extract(2), ["audits"])
     assert_rows(bridge.rows.drop("parent_kind"), [(1, 11), (1, 11), (1, None), (1, None), (1, 0), (3, 0)])
@@ -146,6 +188,9 @@ def test_collections_are_flattened_without_a_schema(spark, folder, root):
     assert dict(flat.dtypes)["findingId"] == "bigint"
     assert "leadAuditor.office.code" in read_csv_records(f"{root}/collection=audits")[0]
     assert read_csv_records(f"{root}/collection=findings")[0][3:] == ["findingId", "title"]
+    assert jobs.collections_flatten_inferred(spark, folder, max_fields=6).columns == flat.columns
+    with pytest.raises(ValueError, match="audits has more than 5 fields"):
+        jobs.collections_flatten_inferred(spark, folder, max_fields=5)
 
 
 def test_a_stopped_ingestion_is_logged_and_a_rerun_completes_it(spark, root, extract):
@@ -164,6 +209,82 @@ def test_a_stopped_ingestion_is_logged_and_a_rerun_completes_it(spark, root, ext
     assert_rows(set_aside.select("content"), zip(["<html>502</html>", "{}", '{"auditId":"5"}']))
 
 
+def test_a_rerun_skips_finished_extracts_and_undeclared_fields_reach_the_target(spark, folder, root):
+    first = jobs.audit_api_ingest(spark, folder, root).collect()
+    assert_rows(jobs.audit_api_ingest(spark, folder, root), first)
+    assert RunLog(spark, f"{root}/run_log").read().where("log_status = 'STARTED'").count() == 2
+    stored = target_table(spark, root, "audits").read().where("audit_id IN (2, 6)").select("other_fields")
+    assert_rows(stored, [('{"organisationalAreas":"/areas/2"}',), (None,)])
+
+
+def test_undeclared_columns_are_added_and_widened_across_a_stop(spark, root):
+    first = r"""{"result": {"a": [
+        {"auditId": 1, "n": 2, "x": 1.0, "y": 1, "ok": true, "Ok": "a,\"b\"\r\nc", "blank": "", "none": null},
+        {"auditId": 2, "x": 7, "deep": {"er": {"list": [{"z": 1.5, "a": "😀\\"}]}}, "_version": "v"},
+        {"auditId": 3, "gone": "old"}, {"auditId": "4"}]}}"""
+    second = """{"result": {"a": [
+        {"auditId": 3, "n": 9}, {"auditId": 3, "n": 0.5, "x": "high", "y": {"lost": 1}, "y": 2, "a.b": 1, "a": {"b": 2}}
+    ]}}"""
+    folder, audits = write_extracts(spark, root, [(AUDITS + "1", first)], [(AUDITS + "1", second)]), AUDITS[:-6]
+
+    def run():
+        return jobs.api_ingest_without_schema(spark, folder, root, [f"{audits}=auditId", "/api/none=id"])
+
+    with stopping_at(KeyedTable, "replace", lambda table, rows, tag: tag == "extract 2"):
+        run()
+    ids = [(number, "auditId", "integer", str(number), None, 1 + number // 3) for number in (1, 2, 3)]
+    widened = [(1, "n", "number", None, 2.0, 1), (1, "x", "text", "1.0", None, 1), (2, "x", "text", "7", None, 1)]
+    kept = [(1, "y", "integer", "1", None, 1), (1, "ok", "boolean", "true", None, 1)]
+    kept += [(1, "Ok", "text", 'a,"b"\r\nc', None, 1), (2, "_version", "text", "v", None, 1)]
+    kept += [(2, "deep.er.list", "text", r'[{"z":1.5,"a":"😀\\"}]', None, 1)]
+    replaced = [(3, "n", "number", None, 0.5, 2), (3, "x", "text", "high", None, 2)]
+    replaced += [(3, "y", "integer", "2", None, 2), (3, "a.b", "integer", "2", None, 2)]
+    assert_rows(run().drop("target_name"), ids + widened + kept + replaced)
+    assert RunLog(spark, f"{root}/run_log").read().where("log_status = 'STARTED'").count() == 3
+
+
+def test_recorded_pages_land_once_with_their_status(spark, root):
+    pages = {"2": body(a=[{}, {}]), "3": ERROR, "4": None, "7": body(a=[]), "08": body(a=[]), "0": body(a=[])}
+    folder = write_extracts(spark, f"{root}/in", [(AUDITS + "2", "junk"), *((AUDITS + n, t) for n, t in pages.items())])
+    with stopping_at(Folder, "move"):
+        jobs.api_collection_extract(spark, folder, root)
+    jobs.api_collection_extract(spark, folder, root)
+    expected = [(2, "records", 2, 1, pages["2"]), (3, "failed", None, 2, ERROR), (4, "failed", None, 3, None)]
+    expected += [(5, "unanswered", None, None, None), (7, "empty", 0, 4, pages["7"])]
+    assert_rows(jobs.api_collection_extract(spark, folder, root), [(1, "/api/audit/audits", *row) for row in expected])
+    assert_rows(LandedPages(spark, root).problems().select("page_no"), zip([3, 4, 5]))
+    assert jobs.audit_records_flat(spark, root).count() == 2
+
+
+def test_live_pages_land_past_a_gap_as_the_next_extract(spark, root, tmp_path):
+    for page, records in {1: [audit(1)], 20: [audit(2)], 21: []}.items():
+        (tmp_path / f"audits?page={page}").write_text(body(audits=records))
+    endpoint = Endpoint(tmp_path.as_uri(), max_tries=1)
+    with mock.patch.object(jobs, "Endpoint", return_value=endpoint) as made:
+        landed = jobs.api_collection_extract(spark, "unused", root, endpoint.base_url, ["key=made=up"], ["/audits"])
+    made.assert_called_once_with(endpoint.base_url, {"key": "made=up"})
+    statuses = landed.groupBy("extract_no", "page_status").count()
+    assert_rows(statuses, [(1, "records", 2), (1, "unanswered", 18), (1, "empty", 1)])
+
+
+def test_only_an_answered_empty_page_ends_a_collection(spark):
+    filled, empty = body(audits=[audit(1)]), body(audits=[])
+
+    def source(is_down):
+        def transport(url, headers, timeout):
+            page = int(url.rpartition("=")[2])
+            if is_down(page):
+                raise ConnectionError(url)
+            return filled if page <= 10 else empty
+
+        return LiveResponses(spark, Endpoint("https://audit.invalid", max_tries=1, transport=transport), 2, patience=6)
+
+    pages = source(lambda page: page in (3, 4, 10)).pages("/audits").select("response_id", "response_body")
+    assert_rows(pages, [(page, None if page in (3, 4, 10) else filled) for page in range(1, 11)])
+    with pytest.raises(UnfinishedCollection):
+        source(lambda page: page > 2).pages("/audits")
+
+
 def test_merges_are_counted_once_even_after_a_stop(spark, root, extract):
     TrackedTarget(spark, root, "findings").merge(extract(1), 1)
     with stopping_at(StoredTable, "append", lambda table, rows, tag: "inserted" in rows.columns):

@@ -1,8 +1,8 @@
 """Unwrapping API responses of the form {"result": {NAME: [records], ...}}.
 
 The first key of `result`, as written, says what a response is. Schema inference and the variant type both sort
-keys, so `result` is parsed as a map, which keeps their order. Records stay variants until a job says which fields
-it wants, so one odd record or field never spoils its neighbours.
+keys, so `result` is parsed as a map of texts, which keeps their order. Each record becomes a variant of its own until
+a job says which fields it wants, so a page may have any size, and one odd record or field never spoils its neighbours.
 """
 
 from __future__ import annotations
@@ -13,32 +13,49 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.json_values import json_array, json_field, parse_object
-from tidewater.operators.columns import computed_once
+from tidewater.functions.json_values import json_field, parse_object, with_parsed
 
 # The first keys that have a meaning of their own; under any other key lies a plain list of records.
 RESPONSE_KINDS = {"error_Code": "error", "values": "values", "actions": "actions"}
 
+_STRING_LIKE_ARRAY = r'"(\[|\\u005[bB])'
+
 # Dotted paths of a record's fields, each with the function from `json_values` that reads it.
 Fields = Mapping[str, Callable[[Column], Column]]
 
 
 def open_envelopes(responses: DataFrame) -> DataFrame:
-    """Parse `response_body` once and add `result`, `first_key`, `response_kind` and `records`.
+    """Parse `response_body` and add `result_keys`, `result_lists`, `first_key`, `response_kind` and `records`.
 
-    The kind is 'unreadable' unless the body is one complete JSON object whose `result` is an object with a key,
-    and also if a record names one field twice. `records` is the array under the first key, or null if there is none.
+    The kind is 'unreadable' unless the body is one complete JSON object whose `result` is an object with a key.
+    `result_lists` has the text of the array under each key, and `records` the elements of the first; both are null
+    where there is no array.
     """
-    result = parse_object(F.col("response_body"), "result: map<string, variant>")["result"]
-    first_key = "get(map_keys(result), 0)"
-    known = " ".join(f"WHEN {first_key} = '{key}' THEN '{kind}'" for key, kind in RESPONSE_KINDS.items())
-    return computed_once(responses, "result", result).withColumns(
-        {
-            "first_key": F.expr(first_key),
-            "response_kind": F.expr(f"CASE WHEN {first_key} IS NULL THEN 'unreadable' {known} ELSE 'other' END"),
-            "records": json_array(F.expr("get(map_values(result), 0)")),
-        }
-    )
+    body, result = F.col("response_body"), F.col("_result")
+    # As texts, the array [1] and the string "[1]" look alike. The rare body with such a string is parsed once more,
+    # with a space put before the bracket.
+    spaced = _result(F.regexp_replace(body, _STRING_LIKE_ARRAY, '" $1'))
+    telling = F.when(body.contains('"[') | body.contains(r'"\u005'), spaced).otherwise(result)
+    lists = F.zip_with(F.map_values(result), F.map_values(telling), lambda text, v: F.when(v.startswith("["), text))
+    opened = with_parsed(with_parsed(responses, "_result", _result(body)), "result_lists", lists)
+
+    known = " ".join(f"WHEN first_key = '{key}' THEN '{kind}'" for key, kind in RESPONSE_KINDS.items())
+    opened = opened.withColumn("result_keys", F.map_keys(result)).withColumn("first_key", F.get("result_keys", 0))
+    kind = F.expr(f"CASE WHEN first_key IS NULL THEN 'unreadable' {known} ELSE 'other' END")
+    return with_parsed(opened.withColumn("response_kind", kind).drop("_result"), "records", _records_at(F.lit(0)))
+
+
+def records_under(key: str) -> Column:
+    """The records under any key of an opened response, or null if there is no such array. Add it `with_parsed`."""
+    return _records_at(F.array_position("result_keys", key).cast("int") - 1)
+
+
+def _result(body: Column) -> Column:
+    return parse_object(body, "result: map<string, string>")["result"]
+
+
+def _records_at(place: Column) -> Column:
+    return F.from_json(F.get("result_lists", place), "array<variant>")
 
 
 def unwrap_records(opened: DataFrame, *keep: str) -> DataFrame:
@@ -46,15 +63,14 @@ def unwrap_records(opened: DataFrame, *keep: str) -> DataFrame:
     return opened.selectExpr(*keep, "posexplode(records) AS (record_no, record)")
 
 
-def first_written_fields(body: Column, records: Column) -> Column:
-    """For each of a response's `records`, the variant in the field that is written first, whatever its name."""
-    records_text = F.get(F.map_values(F.from_json(body, "result map<string, string>")["result"]), 0)
+def first_written_fields() -> Column:
+    """For each of an opened response's records, the variant in the field that is written first, whatever its name."""
 
     def first_field(record: Column, text: Column) -> Column:
         is_object = F.schema_of_variant(record).startswith("OBJECT")
         return F.when(is_object, F.get(F.map_values(F.from_json(text, "map<string, variant>")), 0))
 
-    return F.zip_with(records, F.from_json(records_text, "array<string>"), first_field)
+    return F.zip_with("records", F.from_json(F.get("result_lists", 0), "array<string>"), first_field)
 
 
 def snake_case(path: str) -> str:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.json_values import json_boolean, json_field, json_integer, json_number, json_text
 from tidewater.operators.columns import union_by_name
-from tidewater.sources.literal import collect_at_most
 from tidewater.storage.scratch import materialize
 
-MAX_COLUMNS = 5_000
+MAX_FIELDS = 5_000
 
 # Paths of field names, each with the variant types that occur there.
 InferredFields = dict[tuple[str, ...], set[str]]
@@ -41,12 +40,18 @@ def leaf_fields(shapes: DataFrame) -> DataFrame:
     return union_by_name(levels).where("value_type <> 'VOID' AND value_type NOT LIKE 'OBJECT%'")
 
 
-def infer_fields(records: DataFrame, by: str) -> dict[str, InferredFields]:
-    """For each value of the column `by`, every path that has a value in some record, with the types found there."""
+def infer_fields(records: DataFrame, by: str, max_fields: int = MAX_FIELDS) -> dict[str, InferredFields]:
+    """For each value of the column `by`, every path that has a value in some record, with the types found there.
+
+    A group with more than `max_fields` paths is an error.
+    """
     leaves = leaf_fields(record_shapes(records, [by]))
     found = leaves.groupBy(by, "path").agg(F.expr("collect_set(regexp_substr(value_type, '[A-Z]+'))"))
+    numbered = found.selectExpr("*", f"row_number() OVER (PARTITION BY {by} ORDER BY path) AS number")
     fields: dict[str, InferredFields] = {}
-    for group, path, kinds in sorted(collect_at_most(found, MAX_COLUMNS, "record fields")):
+    for group, path, kinds, number in sorted(numbered.where(F.col("number") <= max_fields + 1).collect()):
+        if number > max_fields:
+            raise ValueError(f"{group} has more than {max_fields:,} fields")
         fields.setdefault(group, {})[tuple(path)] = set(kinds)
     return fields
 
@@ -72,7 +77,7 @@ def _reader(kinds: set[str]) -> Callable[[Column], Column]:
     return json_boolean if kinds == {"BOOLEAN"} else _text_unless_object
 
 
-def _unique_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
+def unique_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
     """Spark ignores case in column names, so a name that would clash gets underscores added."""
     used, unique = {name.lower() for name in taken}, []
     for name in names:
@@ -90,6 +95,6 @@ def flatten_records(records: DataFrame, fields: InferredFields, separator: str =
     JSON text. A record that lacks a field has null there.
     """
     kept, record = [name for name in records.columns if name != "record"], F.col("record")
-    names = _unique_names((separator.join(path) for path in fields), kept)
+    names = unique_names((separator.join(path) for path in fields), kept)
     values = (_reader(kinds)(json_field(record, *path)) for path, kinds in fields.items())
     return records.select(*kept, *(value.alias(name) for value, name in zip(values, names)))

@@ -105,15 +105,22 @@ METADATA_FIELDS = {
 }
 
 
-def flat_records(opened_pages: DataFrame, collection: Collection, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record: `response_id`, `record_no`, the page's columns in `keep`, and the record's typed fields."""
-    fields = record_columns({collection.id_field: json_integer, **collection.fields})
+def flat_records(opened_pages: DataFrame, collection: Collection, *more: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record: `response_id`, `record_no`, the page's columns in `keep`, its typed fields and `more`."""
+    fields = [*record_columns({collection.id_field: json_integer, **collection.fields}), *more]
     return unwrap_records(opened_pages, "response_id", *keep).select("response_id", "record_no", *keep, *fields)
 
 
-def current_records(opened_pages: DataFrame, collection: Collection) -> DataFrame:
+def other_fields(collection: Collection) -> Column:
+    """A record's fields that no column holds whole, as a JSON object; null if there are none."""
+    fields = F.col("record").try_cast("map<string, variant>")
+    others = F.map_filter(fields, lambda name, _: ~name.isin(collection.id_field, *collection.fields))
+    return F.nullif(F.to_json(others), F.lit("{}")).alias("other_fields")
+
+
+def current_records(opened_pages: DataFrame, collection: Collection, *more: Column) -> DataFrame:
     """Each id's last record, since a record may come again, changed, on a later page. Those without an id are left."""
-    records = flat_records(opened_pages, collection).where(f"{collection.id_column} IS NOT NULL")
+    records = flat_records(opened_pages, collection, *more).where(f"{collection.id_column} IS NOT NULL")
     position = ["response_id", "record_no"]
     return latest_per_key(records, [collection.id_column], position).drop(*position)
 
@@ -124,13 +131,18 @@ def _child_path(parent_kind: str, child_kind: str) -> Column:
     return F.col(snake_case(child_kind))
 
 
-def child_requests(source: ResponseSource, parent_kind: str, child_kinds: Sequence[str]) -> DataFrame:
-    """One row per current parent and kind of child, with the `request_path` at which those children are."""
+def child_requests(
+    source: ResponseSource, parent_kind: str, child_kinds: Sequence[str], opened_pages: DataFrame | None = None
+) -> DataFrame:
+    """One row per current parent and kind of child, with the `request_path` at which those children are.
+
+    Give the parents' `opened_pages` if they have been parsed already.
+    """
     for child_kind in child_kinds:
         if parent_kind not in COLLECTIONS or child_kind not in COLLECTIONS[parent_kind].child_kinds:
             raise ValueError(f"the API has no {child_kind!r} for {parent_kind!r}; names are case-sensitive")
     links = COLLECTIONS[parent_kind]._replace(fields=dict.fromkeys(child_kinds, json_text))
-    parents = current_records(open_envelopes(source.pages(links.path)), links)
+    parents = current_records(open_envelopes(source.pages(links.path)) if opened_pages is None else opened_pages, links)
     pairs = (column for kind in child_kinds for column in (F.lit(kind), _child_path(parent_kind, kind)))
     return parents.select(
         F.lit(parent_kind).alias("parent_kind"),

@@ -13,11 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.json_values import json_array, json_date, json_field, json_integer, json_text
+from tidewater.functions.json_values import json_array, json_date, json_field, json_integer, json_text, with_parsed
 from tidewater.operators.columns import union_by_name
-from tidewater.operators.envelopes import Fields, first_written_fields, open_envelopes, record_columns
+from tidewater.operators.envelopes import Fields, first_written_fields, open_envelopes, record_columns, records_under
 from tidewater.plans.audit.api import ACTION_FIELDS, ACTIONS, AREAS, METADATA_FIELDS, child_requests
-from tidewater.session import run_together
 from tidewater.sources.web_api import ResponseSource
 from tidewater.storage.scratch import materialize
 
@@ -46,39 +45,68 @@ class Bridge(NamedTuple):
         return self.parents.where("problem IS NOT NULL")
 
 
-def _unnest(source: ResponseSource, requests: DataFrame, children: Column) -> Bridge:
-    """Fetch and parse the responses once; give one row, with the variant `record`, per element of `children`."""
+def _children(parent_kind: str, child_kind: str) -> Column:
+    """Where an opened response has the child records of such a parent."""
+    if child_kind == AREAS:
+        return first_written_fields()
+    if parent_kind == "audits":
+        return records_under("associatedFindings")
+    return F.expr("IF(response_kind IN ('actions', 'values'), records, NULL)")
+
+
+def _answers(source: ResponseSource, requests: DataFrame, children: Column) -> DataFrame:
+    """Fetch and parse the responses once, and give each request its `children` or its `problem`."""
     placeholder = F.expr("IF(response_kind = 'error', array(CAST(NULL AS variant)), NULL)")
-    parsed = open_envelopes(source.fetch(requests)).withColumn("children", F.coalesce(placeholder, children))
-    answers = materialize(parsed.selectExpr(*requests.columns, "response_kind", "children", _PROBLEM))
-    rows = answers.selectExpr(
-        "parent_kind", "parent_id", "response_kind = 'error' AS is_error", "explode(children) AS record"
-    )
-    return Bridge(rows, answers.select(*requests.columns, "problem"))
+    parsed = with_parsed(open_envelopes(source.fetch(requests)), "children", F.coalesce(placeholder, children))
+    return materialize(parsed.selectExpr(*requests.columns, "response_kind", "children", _PROBLEM))
+
+
+def _unnest(answers: DataFrame) -> Bridge:
+    """One row, with the variant `record`, per child."""
+    columns = "parent_kind", "parent_id", "response_kind = 'error' AS is_error", "explode(children) AS record"
+    return Bridge(answers.selectExpr(*columns), answers.drop("response_kind", "children"))
 
 
 def area_bridge(source: ResponseSource, parent_kinds: Sequence[str]) -> Bridge:
     """`parent_kind`, `parent_id` and `orgid`: an area record's first field, whose name varies, or 0 for an error."""
     requests = union_by_name(child_requests(source, kind, [AREAS]) for kind in parent_kinds)
-    areas, parents = _unnest(source, requests, first_written_fields(F.col("response_body"), F.col("records")))
-    orgid = F.when(F.col("is_error"), 0).otherwise(json_integer(F.col("record")))
-    return Bridge(areas.select("parent_kind", "parent_id", orgid.alias("orgid"), "is_error"), parents)
+    return _areas(_answers(source, requests, first_written_fields()))
 
 
 def issue_bridge(source: ResponseSource, child_kind: str) -> Bridge:
     """The whole workflow action records, or metadata records, of each issue."""
     if child_kind == AREAS:
         raise ValueError("areas are ids and not whole records; use area_bridge")
-    listed = F.expr("IF(response_kind IN ('actions', 'values'), records, NULL)")
-    records, parents = _unnest(source, child_requests(source, "issues", [child_kind]), listed)
+    requests = child_requests(source, "issues", [child_kind])
+    records, parents = _unnest(_answers(source, requests, _children("issues", child_kind)))
     fields = record_columns(ACTION_FIELDS if child_kind == ACTIONS else METADATA_FIELDS)
     return Bridge(records.select(F.expr("parent_id AS issueid"), *fields, "is_error"), parents)
 
 
-def audit_action_bridge(source: ResponseSource, fields: Fields = ACTION_FIELDS) -> Bridge:
+def audit_action_bridge(source: ResponseSource) -> Bridge:
     """The actions of each finding of each audit, with both ancestors' ids."""
-    listed = json_array(F.expr("try_element_at(result, 'associatedFindings')"))
-    findings, parents = _unnest(source, child_requests(source, "audits", [ACTIONS]), listed)
+    requests = child_requests(source, "audits", [ACTIONS])
+    return _audit_actions(_answers(source, requests, _children("audits", ACTIONS)), ACTION_FIELDS)
+
+
+def audit_bridges(
+    source: ResponseSource, opened_pages: DataFrame | None = None, fields: Fields = ACTION_FIELDS
+) -> tuple[Bridge, Bridge]:
+    """The audits' areas and their actions, from one pass over the audits and one over the answers."""
+    requests, is_areas = child_requests(source, "audits", [AREAS, ACTIONS], opened_pages), F.col("child_kind") == AREAS
+    children = F.when(is_areas, _children("audits", AREAS)).otherwise(_children("audits", ACTIONS))
+    answers = _answers(source, requests, children)
+    return _areas(answers.where(is_areas)), _audit_actions(answers.where(~is_areas), fields)
+
+
+def _areas(answers: DataFrame) -> Bridge:
+    areas, parents = _unnest(answers)
+    orgid = F.when(F.col("is_error"), 0).otherwise(json_integer(F.col("record")))
+    return Bridge(areas.select("parent_kind", "parent_id", orgid.alias("orgid"), "is_error"), parents)
+
+
+def _audit_actions(answers: DataFrame, fields: Fields) -> Bridge:
+    findings, parents = _unnest(answers)
     finding = F.col("record")
     own_actions = json_array(json_field(finding, "associatedActions"))
     actions = F.when(F.col("is_error"), F.array(finding)).otherwise(own_actions)
@@ -94,10 +122,7 @@ def open_actions_by_area(source: ResponseSource, today: date) -> DataFrame:
     Actions are counted per audit before the two bridges meet, so no row is ever made per action and area.
     """
     dates = {"completedDate": json_text, "targetDate": json_date}
-    both = run_together(
-        source.spark, lambda: area_bridge(source, ["audits"]), lambda: audit_action_bridge(source, dates)
-    )
-    areas, actions = (bridge.marked_rows.where("NOT is_error") for bridge in both)
+    areas, actions = (bridge.marked_rows.where("NOT is_error") for bridge in audit_bridges(source, fields=dates))
     per_audit = actions.groupBy(F.expr("auditid AS parent_id")).agg(
         F.count("*").alias("action_count"),
         F.expr("count_if(completed_date IS NULL) AS open_count"),

@@ -2,13 +2,14 @@
 
 Under the root, each target has a folder with its `csv` files, what was `set_aside`, its `staging` table and the
 `target` itself. Files and staging tables are replaced and targets are merged by key, so a run that stopped is
-simply started again.
+simply started again. Fields that have no column of their own reach the targets as JSON, in `other_fields`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,9 @@ from tidewater.operators.columns import columns_of_type
 from tidewater.operators.envelopes import open_envelopes, unwrap_records
 from tidewater.operators.keyed import classify_changes
 from tidewater.plans.audit import bridges
-from tidewater.plans.audit.api import COLLECTIONS, current_records
+from tidewater.plans.audit.api import COLLECTIONS, current_records, other_fields
 from tidewater.plans.batches.log import RunLog
-from tidewater.session import run_concurrently
+from tidewater.session import once, run_concurrently
 from tidewater.sinks.files import write_csv
 from tidewater.sinks.staging import load_truncate
 from tidewater.sources.literal import typed_table
@@ -49,35 +50,43 @@ class _Extract(NamedTuple):
     covered_keys: DataFrame | None = None
 
 
-def _extract_collection(source: ResponseSource, name: str) -> _Extract:
-    collection = COLLECTIONS[name]
-    opened = open_envelopes(source.pages(collection.path))
-    unusable_body = "IF(records IS NULL, response_body, NULL) AS content"
-    pages = materialize(opened.selectExpr("request_path", "response_id", "records", unusable_body))
-    unreadable = pages.where("records IS NULL").selectExpr(
-        "request_path", "response_id", "'no list of records' AS problem", "content"
+def unusable_content(opened_pages: DataFrame, id_field: str) -> DataFrame:
+    """What has to be set aside, each with its `problem`: pages without a list of records, and records without an id."""
+    unreadable = opened_pages.where("records IS NULL").selectExpr(
+        "request_path", "response_id", "'no list of records' AS problem", "response_body AS content"
     )
     without_id = (
-        unwrap_records(pages, "request_path", "response_id")
-        .where(json_integer(json_field(F.col("record"), collection.id_field)).isNull())
+        unwrap_records(opened_pages, "request_path", "response_id")
+        .where(json_integer(json_field(F.col("record"), id_field)).isNull())
         .selectExpr("request_path", "response_id", "'record without an id' AS problem", "to_json(record) AS content")
     )
-    records = current_records(pages, collection)
-    arrays_as_json = {column: F.to_json(column) for column in columns_of_type(records, ArrayType)}
-    return _Extract(records.withColumns(arrays_as_json), unreadable.union(without_id))
+    return unreadable.union(without_id)
 
 
-def _extract(source: ResponseSource, name: str) -> _Extract:
-    if name in COLLECTIONS:
-        return _extract_collection(source, name)
-    if name == "audit_areas":
-        bridge = bridges.area_bridge(source, ["audits"])
-        rows = bridge.rows.selectExpr("orgid", "parent_id AS auditid")
-    else:
-        bridge = bridges.audit_action_bridge(source)
-        rows = bridge.rows
-    # Every audit of the run loses its earlier bridge rows, even one that has no children now.
-    return _Extract(rows, bridge.problems, bridge.parents.selectExpr("parent_id AS auditid"))
+class _Extractor:
+    """One run's extracts. The three targets that come from the audits share their pages and their child requests."""
+
+    def __init__(self, source: ResponseSource):
+        self._pages = {name: once(partial(self._opened, source, name)) for name in COLLECTIONS}
+        self._bridges = once(lambda: bridges.audit_bridges(source, self._pages["audits"]()))
+
+    @staticmethod
+    def _opened(source: ResponseSource, name: str) -> DataFrame:
+        unusable_body = "IF(records IS NULL, response_body, NULL) AS response_body"
+        opened = open_envelopes(source.pages(COLLECTIONS[name].path))
+        return materialize(opened.selectExpr("request_path", "response_id", "records", unusable_body))
+
+    def extract(self, name: str) -> _Extract:
+        if name in COLLECTIONS:
+            collection, pages = COLLECTIONS[name], self._pages[name]()
+            records = current_records(pages, collection, other_fields(collection))
+            arrays_as_json = {column: F.to_json(column) for column in columns_of_type(records, ArrayType)}
+            return _Extract(records.withColumns(arrays_as_json), unusable_content(pages, collection.id_field))
+        areas, actions = self._bridges()
+        bridge = areas if name == "audit_areas" else actions
+        rows = bridge.rows.selectExpr("orgid", "parent_id AS auditid") if bridge is areas else bridge.rows
+        # Every audit of the run loses its earlier bridge rows, even one that has no children now.
+        return _Extract(rows, bridge.problems, bridge.parents.selectExpr("parent_id AS auditid"))
 
 
 def target_table(spark: SparkSession, root: str, name: str) -> KeyedTable:
@@ -90,12 +99,12 @@ def ingest(
 ) -> DataFrame:
     """Run the batch once, logging it in ROOT/run_log. Returns each target's loaded rows and its rows afterwards."""
     spark = source.spark
-    log = RunLog(spark, f"{root}/run_log", clock)
+    log, extractor = RunLog(spark, f"{root}/run_log", clock), _Extractor(source)
 
     def branch(name: str) -> tuple[str, int, int]:
         home = f"{root}/{name}"
         with log.task(batch_name, f"extract_{name}"):
-            extract = _extract(source, name)
+            extract = extractor.extract(name)
             write_csv(extract.rows, f"{home}/csv")
             StoredTable(spark, f"{home}/set_aside").replace(extract.set_aside)
         with log.task(batch_name, f"stage_{name}"):

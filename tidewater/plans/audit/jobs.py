@@ -1,32 +1,37 @@
 """Jobs over `api_responses`, the recorded answers of the audit system's API.
 
-Unless a job says otherwise it uses the newest extract. Each also runs against the live API: call the function that it
-wraps with a `LiveResponses` source.
+Unless a job says otherwise it uses the newest extract. `api_collection_extract` lands such a table from the live
+API. To follow child links live as well, call the function that a job wraps with a `LiveResponses` source.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import named_values
 from tidewater.operators.columns import union_by_name
 from tidewater.operators.envelopes import open_envelopes
-from tidewater.operators.flatten import flatten_records, infer_fields, merge_fields
+from tidewater.operators.flatten import MAX_FIELDS, flatten_records, infer_fields, merge_fields
 from tidewater.operators.summaries import distinct_values
 from tidewater.plans.audit import api, bridges, discovery
-from tidewater.plans.audit.ingest import REPORT_SCHEMA, TrackedTarget, ingest
+from tidewater.plans.audit.ingest import REPORT_SCHEMA, TARGET_KEYS, TrackedTarget, ingest
+from tidewater.plans.audit.landing import LandedPages
+from tidewater.plans.audit.undeclared import ingest_undeclared
 from tidewater.session import run_concurrently
 from tidewater.sinks.files import write_csv
-from tidewater.sources.literal import typed_table
 from tidewater.sources.tables import on_all_cores, read_table
-from tidewater.sources.web_api import PAGE_QUERY, RecordedResponses, last_tries
+from tidewater.sources.web_api import PAGE_QUERY, Endpoint, LiveResponses, RecordedResponses, last_tries
 from tidewater.storage.scratch import materialize, work_folder
 from tidewater.storage.tables import StoredTable
 
+_IDS_PER_EXTRACT = 10**12
+_ID_FIELDS = tuple(f"{kind.path}={kind.id_field}" for name, kind in api.COLLECTIONS.items() if name in TARGET_KEYS)
+
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses")
@@ -51,14 +56,48 @@ def _deliver(spark: SparkSession, root: str | None, name: str, bridge: bridges.B
     return bridge.rows
 
 
+def api_collection_extract(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    address: str | None = None,
+    headers: Sequence[str] = (),
+    collections: Sequence[str] = tuple(collection.path for collection in api.COLLECTIONS.values()),
+) -> DataFrame:
+    """Land the raw pages of every collection under `root`, and list each page that was asked for with its status.
+
+    The source is the recorded responses or, given its `address` and key `headers` as NAME=VALUE, the live API, whose
+    `collections` become the next extract. The other jobs can then take `root` as their folder of tables.
+    """
+    landed = LandedPages(spark, root or work_folder(spark, "audit-pages"))
+    if address:
+        number = max(landed.extracts(), default=0) + 1
+        live = LiveResponses(spark, Endpoint(address, named_values(headers)))
+        landed.land(number, lambda: live.crawl(collections, first_id=number * _IDS_PER_EXTRACT))
+    else:
+        for number, source in _all_extracts(spark, data_dir).items():
+            landed.land(number, source.crawl)
+    return landed.read()
+
+
 def audit_api_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run the ingestion batch once per extract, oldest first, and report each run's row counts."""
+    """Run the ingestion batch once per unfinished extract, oldest first, and report the row counts of all runs."""
     root = root or work_folder(spark, "audit-ingest")
-    runs = [
-        ingest(source, root).selectExpr(f"{number} AS extract_no", "*")
-        for number, source in _all_extracts(spark, data_dir).items()
-    ]
-    return union_by_name([typed_table(spark, [], f"extract_no int, {REPORT_SCHEMA}"), *runs])
+    runs = StoredTable(spark, f"{root}/finished_runs", f"extract_no int, {REPORT_SCHEMA}")
+    finished = runs.tags()
+    for number, source in _all_extracts(spark, data_dir).items():
+        if str(number) not in finished:
+            runs.append(ingest(source, root).selectExpr(f"{number} AS extract_no", "*").coalesce(1), tag=str(number))
+    return runs.read()
+
+
+def api_ingest_without_schema(
+    spark: SparkSession, data_dir: str, root: str | None = None, collections: Sequence[str] = _ID_FIELDS
+) -> DataFrame:
+    """Load collections, each given as PATH=ID_FIELD, with whatever fields arrive, and list the targets' cells."""
+    root = root or work_folder(spark, "audit-undeclared")
+    targets = ingest_undeclared(spark, _all_extracts(spark, data_dir), root, named_values(collections))
+    return union_by_name(target.cells() for target in targets)
 
 
 def findings_stage_to_target(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -87,14 +126,17 @@ def collection_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.schema_drift(discovery.collection_records(_responses(spark, data_dir)))
 
 
-def collections_flatten_inferred(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def collections_flatten_inferred(
+    spark: SparkSession, data_dir: str, root: str | None = None, max_fields: int = MAX_FIELDS
+) -> DataFrame:
     """Flatten every collection without a declared schema, lining up the pages of all extracts by field name.
 
     Each collection is written as CSV with its own columns, nested names joined by dots. The result is one wide table
-    of all records, with underscores in place of the dots, as warehouses need them.
+    of all records, with underscores in place of the dots, as warehouses need them. A collection with more than
+    `max_fields` fields is refused, since its names are then most likely data.
     """
     records = materialize(discovery.collection_records(_responses(spark, data_dir)))
-    fields = infer_fields(records, by="collection")
+    fields = infer_fields(records, "collection", max_fields)
     tables = {
         f"collection={quote(name, safe='')}": flatten_records(
             records.where(F.col("collection") == name).drop("collection"), own_fields

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -63,3 +65,14 @@ def run_concurrently(spark: SparkSession, step: Callable[[Item], Result], items:
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Like `run_concurrently`, for steps that differ from each other."""
     return run_concurrently(spark, lambda step: step(), steps)
+
+
+def once(step: Callable[[], Result]) -> Callable[[], Result]:
+    """Let concurrent steps share a result: the first to ask computes it, and the others wait for it."""
+    remembered, lock = cache(step), Lock()
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared

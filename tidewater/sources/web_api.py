@@ -9,7 +9,7 @@ import threading
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from http.client import HTTPException
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.times import utc_now
 from tidewater.operators.columns import union_by_name
 from tidewater.operators.envelopes import open_envelopes
 from tidewater.operators.keyed import join_on_keys, latest_per_key
@@ -26,6 +27,22 @@ from tidewater.storage.scratch import materialize
 
 PAGE_QUERY = "?page="
 
+_PAGE_PATH = r"(?s)\A(.*)\?page=([1-9][0-9]{0,17})\z"
+_PAGE_STATUS = """
+    CASE WHEN response_id IS NULL THEN 'unanswered'
+         WHEN records IS NULL THEN 'failed'
+         WHEN size(records) = 0 THEN 'empty'
+         ELSE 'records' END AS page_status"""
+
+
+class UnfinishedCollection(OSError):
+    """A collection's pages kept failing, so nobody knows where it ends."""
+
+
+def _with_status(pages: DataFrame) -> DataFrame:
+    """Add `page_status` and `record_count`."""
+    return open_envelopes(pages).selectExpr(*pages.columns, _PAGE_STATUS, "array_size(records) AS record_count")
+
 
 class ResponseSource(Protocol):
     """Answers requests with `tries`, `response_id` and `response_body`. Later pages have greater ids."""
@@ -59,6 +76,20 @@ class RecordedResponses:
         pages = self._responses.where(F.col("request_path").startswith(collection + PAGE_QUERY))
         return last_tries(pages).drop("extract_no")
 
+    def crawl(self) -> DataFrame:
+        """The pages of all collections with their `collection_path`, `page_no`, `page_status` and `record_count`.
+
+        The page after one that is not empty would be asked for too. If it was not recorded, it is 'unanswered'.
+        """
+        recorded = self._responses.where(F.col("request_path").rlike(_PAGE_PATH)).drop("extract_no")
+        collection, number = (F.regexp_extract("request_path", _PAGE_PATH, group) for group in (1, 2))
+        pages = latest_per_key(recorded, ["request_path"], ["response_id"])
+        pages = pages.withColumns({"collection_path": collection, "page_no": number.cast("bigint")})
+        pages, key = materialize(_with_status(pages)), ["collection_path", "page_no"]
+        following = pages.where("page_status <> 'empty'").selectExpr("collection_path", "page_no + 1 AS page_no")
+        unanswered = following.join(pages.select(key), key, "left_anti").withColumn("page_status", F.lit("unanswered"))
+        return union_by_name([pages, unanswered])
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         """The last try at each requested path. It is chosen by id alone, so that bodies are moved only once."""
         last = self._responses.groupBy("request_path").agg(
@@ -121,33 +152,59 @@ class LiveResponses:
 
     _ANSWERS_PER_BATCH = 64
 
-    def __init__(self, spark: SparkSession, endpoint: Endpoint, connections: int = 16):
-        self.spark, self._endpoint, self._connections = spark, endpoint, connections
-        self._collections: dict[str, DataFrame] = {}
+    def __init__(self, spark: SparkSession, endpoint: Endpoint, connections: int = 16, patience: int = 64):
+        """Paging gives up on a collection once `patience` pages in a row have failed or gone unanswered."""
+        self.spark, self._endpoint, self._connections, self._patience = spark, endpoint, connections, patience
+        self._collections: dict[str, tuple[DataFrame, bool]] = {}
         self._one_at_a_time = threading.RLock()
 
     def pages(self, collection: str) -> DataFrame:
-        """A collection's pages. They are asked for once, so that all steps of a run see the same records."""
+        """All pages before a collection's first empty one; an unanswered page is there with a null body.
+
+        They are asked for once, so that all steps of a run see the same records. If no page is answered as empty, the
+        collection may go on behind an outage, so this fails.
+        """
+        pages, has_ended = self._paged(collection)
+        if not has_ended:
+            raise UnfinishedCollection(f"{self._patience} pages of {collection} in a row failed or went unanswered")
+        filled = pages.where("page_status <> 'empty'")
+        return filled.selectExpr("request_path", "page_no AS response_id", "response_body", "tries")
+
+    def crawl(self, collections: Sequence[str], first_id: int = 0) -> DataFrame:
+        """The pages of some collections with their `collection_path`, `page_no`, `page_status` and `record_count`.
+
+        Response ids are unique, lie above `first_id` and grow with the page. A collection that never ended closes
+        with its failed or unanswered pages instead of an empty one.
+        """
+
+        def identified(place: int, collection: str) -> DataFrame:
+            response_id = F.col("page_no") * len(collections) + first_id + place
+            columns = {"collection_path": F.lit(collection), "fetched_at": F.lit(utc_now())}
+            pages = self._paged(collection)[0].drop("tries").withColumns(columns)
+            return pages.withColumn("response_id", F.when(F.col("response_id").isNotNull(), response_id))
+
+        return union_by_name(identified(place, collection) for place, collection in enumerate(collections))
+
+    def _paged(self, collection: str) -> tuple[DataFrame, bool]:
         with self._one_at_a_time:
             if collection not in self._collections:
                 self._collections[collection] = self._ask_for_pages(collection)
             return self._collections[collection]
 
-    def _ask_for_pages(self, collection: str) -> DataFrame:
-        """Ask for pages from 1 in growing waves, until as many in a row as there are connections have no records.
-
-        One failed page therefore does not end the collection. The pages behind the last filled one are left out.
-        """
+    def _ask_for_pages(self, collection: str) -> tuple[DataFrame, bool]:
+        """Ask for pages from 1 in growing waves. Gives those up to the first empty one, and whether there was one."""
         waves, first, last_filled = [], 1, 0
-        while first - 1 - last_filled < self._connections:
+        while first - 1 - last_filled < self._patience:
             size = max(self._connections, first - 1) if last_filled == first - 1 else self._connections
-            numbers = self.spark.range(first, first + size).toDF("page")
-            wave = self.fetch(numbers.withColumn("request_path", F.concat(F.lit(collection + PAGE_QUERY), "page")))
-            filled = open_envelopes(wave).where("size(records) > 0").agg(F.max("page")).first()[0]
-            waves.append(wave)
+            numbers = self.spark.range(first, first + size).toDF("page_no")
+            requests = numbers.withColumn("request_path", F.concat(F.lit(collection + PAGE_QUERY), "page_no"))
+            waves.append(_with_status(self.fetch(requests)))
+            found = "max(IF(page_status = 'records', page_no, NULL))", "min(IF(page_status = 'empty', page_no, NULL))"
+            filled, end = waves[-1].selectExpr(*found).first()
+            if end:
+                return union_by_name(waves).where(F.col("page_no") <= end), True
             first, last_filled = first + size, filled or last_filled
-        pages = union_by_name(waves).where(F.col("page") <= max(last_filled, 1))
-        return pages.selectExpr("request_path", "page AS response_id", "response_body", "tries")
+        return union_by_name(waves), False
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Ask for every requested path."""
