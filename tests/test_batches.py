@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, stopping_at, table_of, utc, write_tables
+from tests.support import assert_matches_sql, assert_rows, rows_in_order, stopping_at, table_of, utc, write_tables
 from tidewater.plans.batches import jobs, runs, sql
 from tidewater.plans.batches.control import ControlRow, ControlTable
 from tidewater.plans.batches.log import RunLog
@@ -42,20 +42,35 @@ def step(row, flag, now):
     return row._replace(rejected_calls=row.rejected_calls + 1)
 
 
-def test_portions_of_calls_give_the_state_of_stepping_through_them(spark, root):
-    calls, expected = random_calls(), {}
+def stepped(calls):
+    rows = {}
     for call in calls:
         if call["task_name"] is None:
             name = call["batch_name"]
-            expected[name] = step(expected.get(name, ControlRow(name)), call["call_flag"], call["called_at"])
+            rows[name] = step(rows.get(name, ControlRow(name)), call["call_flag"], call["called_at"])
+    return rows.values()
+
+
+def test_portions_of_calls_give_the_state_of_stepping_through_them(spark, root):
+    calls = random_calls()
     portions = {"first": calls[:300], "second": calls[300:590], "third": calls[590:]}
-    with stopping_at(KeyedTable, "upsert"):
-        ControlTable(spark, root).apply(table_of(spark, "batch_calls", portions["first"]), "first")
+    with stopping_at(KeyedTable, "upsert", lambda table, *_, **__: table.keys == ["batch_name"]):
+        ControlTable(spark, root).apply(table_of(spark, "batch_calls", portions["first"]))
     for name in [*portions, "second"]:
-        ControlTable(spark, root).apply(table_of(spark, "batch_calls", portions[name]), name)
+        ControlTable(spark, root).apply(table_of(spark, "batch_calls", portions[name]))
     control = ControlTable(spark, root)
-    assert_rows(control.read(), expected.values())
-    assert control.rejected_calls().count() == sum(row.rejected_calls for row in expected.values())
+    assert_rows(control.read(), stepped(calls))
+    assert control.rejected_calls().count() == sum(row.rejected_calls for row in stepped(calls))
+
+
+def test_a_replay_over_a_grown_table_equals_a_fresh_one(spark, root):
+    calls = random_calls()
+    logged_in_time = [call for call in calls[:400] if call["batch_name"] != "other" or call["call_id"] % 3]
+    jobs.batch_control_replay(spark, write_tables(spark, f"{root}/early", batch_calls=logged_in_time), root)
+    grown = write_tables(spark, f"{root}/grown", batch_calls=calls)
+    assert_rows(jobs.batch_control_replay(spark, grown, root), stepped(calls))
+    fresh = rows_in_order(jobs.batch_rejected_calls(spark, grown))
+    assert_rows(jobs.batch_rejected_calls(spark, grown, root), fresh)
 
 
 def test_a_job_opens_retries_and_closes_its_own_row(spark, root):

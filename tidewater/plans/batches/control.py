@@ -12,13 +12,16 @@ from tidewater.operators.columns import union_by_name
 from tidewater.plans.batches.runs import FIRST_MARK, judge_calls
 from tidewater.sources.literal import typed_table
 from tidewater.storage.scratch import materialize
-from tidewater.storage.tables import KeyedTable, StoredTable
+from tidewater.storage.tables import KeyedTable
 
 IN_PROGRESS, COMPLETED = "IN PROGRESS", "COMPLETED"
 
 _SCHEMA = """
     batch_name string, batch_run_id int, last_extract_date timestamp, batch_status string,
     batch_start_date timestamp, batch_end_date timestamp, rejected_calls bigint"""
+# How far `apply` has come with a batch.
+_APPLIED_SCHEMA = "last_call struct<called_at: timestamp, call_id: bigint>, applied_calls bigint"
+_CALL_ORDER = "struct(called_at, call_id)"
 _REJECTED_SCHEMA = "call_id bigint, batch_name string, call_flag string, called_at timestamp, reason string"
 
 
@@ -42,6 +45,8 @@ def advance_control(control: DataFrame, judged: DataFrame) -> DataFrame:
         F.expr("max(called_at) FILTER (WHERE effect = 'start') AS last_start"),
         F.expr("max(previous_start) FILTER (WHERE effect = 'start') AS start_before_last"),
         F.expr("max(struct(called_at, call_id, effect)) FILTER (WHERE effect IN ('start', 'complete')) AS final"),
+        F.expr(f"max({_CALL_ORDER}) AS newest"),
+        F.expr("count(*) AS calls"),
     )
     seeded = effects.join(control, "batch_name", "left").withColumn(
         "mark", F.coalesce("last_extract_date", F.lit(FIRST_MARK))
@@ -56,6 +61,8 @@ def advance_control(control: DataFrame, judged: DataFrame) -> DataFrame:
         """CASE final.effect WHEN 'start' THEN NULL WHEN 'complete' THEN final.called_at
            ELSE batch_end_date END AS batch_end_date""",
         "coalesce(rejected_calls, 0) + rejections AS rejected_calls",
+        "newest AS last_call",
+        "coalesce(applied_calls, 0) + calls AS applied_calls",
     )
 
 
@@ -63,30 +70,40 @@ class ControlTable:
     """The stored control table. A job brackets its own run with `open` and `close`; `apply` takes calls in bulk."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._rows = KeyedTable(spark, f"{root}/batches", ["batch_name"], _SCHEMA)
-        self._rejected = StoredTable(spark, f"{root}/rejected_calls", _REJECTED_SCHEMA)
+        self._rows = KeyedTable(spark, f"{root}/batches", ["batch_name"], f"{_SCHEMA}, {_APPLIED_SCHEMA}")
+        self._rejected = KeyedTable(spark, f"{root}/rejected_calls", ["call_id"], _REJECTED_SCHEMA)
 
     def read(self) -> DataFrame:
         """Every batch's current row."""
-        return self._rows.read()
+        return self._rows.read().select(*ControlRow._fields)
 
     def rejected_calls(self) -> DataFrame:
         """Every call that `apply` has rejected, with the reason."""
         return self._rejected.read()
 
-    def apply(self, calls: DataFrame, portion: str) -> None:
-        """Continue from the stored rows with the next portion of calls. A portion's name is applied only once."""
-        if self._rows.has(portion):
-            return
-        stored = self.read()
+    def apply(self, calls: DataFrame) -> None:
+        """Continue from the stored rows with the calls that come after each batch's last applied one.
+
+        `calls` is the next portion, or the whole history again. If that has gained a call among those already applied,
+        one that was logged late, its batch starts over. So the table always equals one that is built afresh.
+        """
+        calls, stored, replayed = calls.where("task_name IS NULL"), self._rows.read(), None
+        if not self._rows.is_new():
+            known = calls.join(stored, "batch_name").where(f"{_CALL_ORDER} <= last_call")
+            overtaken = known.groupBy("batch_name", "applied_calls").count().where("count > applied_calls")
+            overtaken = materialize(overtaken.select("batch_name"))
+            replayed, stored = calls.join(overtaken, "batch_name"), stored.join(overtaken, "batch_name", "left_anti")
+            marked = calls.join(stored.select("batch_name", "last_call"), "batch_name", "left")
+            calls = materialize(marked.where(f"last_call IS NULL OR {_CALL_ORDER} > last_call").drop("last_call"))
+
         # A run that is still open counts as a PRE without a time, which sorts before all real calls.
         still_open = stored.where(f"batch_status = '{IN_PROGRESS}'").selectExpr("batch_name", "'PRE' AS call_flag")
-        all_calls = union_by_name([calls.where("task_name IS NULL"), still_open])
-        judged = materialize(judge_calls(all_calls).where("call_id IS NOT NULL"))
+        judged = materialize(judge_calls(union_by_name([calls, still_open])).where("call_id IS NOT NULL"))
         reason = "IF(call_flag = 'POST', 'no open run', 'unknown flag') AS reason"
         rejected = judged.where("effect = 'rejected'")
-        self._rejected.append(rejected.selectExpr("call_id", "batch_name", "call_flag", "called_at", reason), portion)
-        self._rows.upsert(advance_control(stored, judged), portion)
+        rejected = rejected.selectExpr("call_id", "batch_name", "call_flag", "called_at", reason)
+        self._rejected.upsert(rejected, clear=replayed)
+        self._rows.upsert(advance_control(stored, judged))
 
     def row(self, batch_name: str) -> ControlRow:
         """One batch's current row."""
@@ -109,5 +126,7 @@ class ControlTable:
         return self._store(row._replace(batch_status=COMPLETED, batch_end_date=now))
 
     def _store(self, row: ControlRow) -> ControlRow:
-        self._rows.upsert(typed_table(self._rows.spark, [row], _SCHEMA))
+        stored = self._rows.read().where(F.col("batch_name") == row.batch_name)
+        applied = stored.select("batch_name", "last_call", "applied_calls")
+        self._rows.upsert(typed_table(self._rows.spark, [row], _SCHEMA).join(applied, "batch_name", "left"))
         return row

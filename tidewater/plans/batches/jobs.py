@@ -12,27 +12,23 @@ from tidewater.sources.tables import read_table
 from tidewater.storage.scratch import work_folder
 
 
-def _replayed(spark: SparkSession, data_dir: str, root: str | None, portion: str) -> ControlTable:
+def _replayed(spark: SparkSession, data_dir: str, root: str | None) -> ControlTable:
     control = ControlTable(spark, f"{root or work_folder(spark, 'batches')}/control")
-    control.apply(read_table(spark, data_dir, "batch_calls"), portion)
+    control.apply(read_table(spark, data_dir, "batch_calls"))
     return control
 
 
-def batch_control_replay(
-    spark: SparkSession, data_dir: str, root: str | None = None, portion: str = "history"
-) -> DataFrame:
+def batch_control_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply the calls to the stored control table: seed new batches, advance marks and count illegal calls.
 
-    To continue the table under `root` with later calls, give each further `portion` a name of its own.
+    A table under `root` is continued with the calls that it has not seen.
     """
-    return _replayed(spark, data_dir, root, portion).read()
+    return _replayed(spark, data_dir, root).read()
 
 
-def batch_rejected_calls(
-    spark: SparkSession, data_dir: str, root: str | None = None, portion: str = "history"
-) -> DataFrame:
+def batch_rejected_calls(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """List each call that the control table refuses and why, so that a misbehaving schedule can be found."""
-    return _replayed(spark, data_dir, root, portion).rejected_calls()
+    return _replayed(spark, data_dir, root).rejected_calls()
 
 
 def batch_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
