@@ -88,7 +88,9 @@ def test_classifier_metrics_and_their_files(spark, root):
     write_classifier_metrics(spark, root, found)
     assert read_json(root, "metrics.json") == found
     assert read_metric_records(spark, root).first() == ("accuracy-score", 91 / 105, "PERCENTAGE")
-    write_confusion_matrix(metrics.confusion_matrix(table, "truth", "guess", [0, 1]), [0, 1], root)
+    vocabulary = metrics.label_vocabulary(table, "truth")
+    write_confusion_matrix(metrics.confusion_matrix(table, "truth", "guess", vocabulary), vocabulary, root)
+    assert read_json(root, "vocabulary.json") == [0, 1]
     assert read_csv_records(f"{root}/confusion_matrix") == [list(map(str, cell)) for cell in cells]
     assert metrics.binary_metrics(table.where("truth = 1"), "truth", "guess")["specificity"] is None
 
@@ -99,6 +101,12 @@ def test_the_confusion_matrix_has_zero_cells_and_no_foreign_labels(spark):
     assert rows_in_order(matrix) == [(1, 1, 1), (1, 2, 0), (2, 1, 0), (2, 2, 0)]
 
 
+def test_the_confusion_matrix_takes_any_number_of_labels(spark):
+    table = spark.range(1_100).selectExpr("id AS truth", "id DIV 2 AS guess")
+    matrix = metrics.confusion_matrix(table, "truth", "guess", metrics.label_vocabulary(table, "truth"))
+    assert matrix.selectExpr("count(*)", "sum(count)").first() == (1_100**2, 1_100)
+
+
 def test_r_squared_needs_a_target_that_varies(spark):
     table = typed_table(
         spark, [("a", 1, 4.0), ("a", 3, 2.0), ("b", 5, 4.5), ("b", 9, None)], "key string, y bigint, p double"

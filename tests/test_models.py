@@ -8,13 +8,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_rows, dirtiest_data, read_csv_records, read_json, run_sql, table_of
+from tests.support import assert_rows, dirtiest_data, read_csv_records, read_json, run_sql, table_of, write_tables
 from tidewater.ml import forest
 from tidewater.ml.line import fit_least_absolute
 from tidewater.ml.logistic import cross_val_predict, fit_logistic
 from tidewater.ml.network import BatchNorm, Dense, Network, train_network
 from tidewater.ml.ridge import FoldScore, LinearModel, best_alpha
-from tidewater.ml.tree import grow_tree
 from tidewater.plans.breaches import features, forecasts
 from tidewater.plans.breaches import jobs as breaches
 from tidewater.plans.breaches.sql import REPORTS
@@ -105,6 +104,30 @@ def test_a_stream_is_scored_from_the_saved_model_across_restarts(spark, root, re
     assert_rows(scored.select("row_id", "estimate"), expected, tolerance=1e-7)
 
 
+def test_ridge_and_flags_take_thousands_of_sectors(spark, root):
+    random, sectors = np.random.default_rng(0), 5_000
+    sector, month = np.arange(3 * sectors) % sectors, random.integers(1, 13, 3 * sectors)
+    counts = sector % 97 + 3 * month + random.integers(0, 9, len(sector))
+    names = "row_id", "sector", "breach_month_end_date", "count_victims"
+    rows = zip(range(len(sector)), map("{:04d}".format, sector), map("2023-{:02d}-28".format, month), counts.tolist())
+    folder = write_tables(spark, root, breach_counts=[dict(zip(names, row)) for row in rows])
+
+    # With a penalty of 1 and three rows each, a sector's weight is a quarter of what the other terms leave of its sum.
+    def shrunk(values):
+        return values - np.bincount(sector, values)[sector] / 4
+
+    design = np.array([np.ones(len(month)), month])
+    normal = design @ np.transpose([shrunk(term) for term in design]) + np.diag([0, 1])
+    weights = np.linalg.solve(normal, design @ shrunk(counts))
+    table = read_table(spark, folder, "breach_counts")
+    estimates = forecasts.fit_ridge(table).transform(features.dated(table)).select("row_id", "estimate")
+    assert_rows(estimates, enumerate((counts - shrunk(counts - weights @ design)).tolist()), tolerance=1e-7)
+    assert breaches.victim_forecast_ridge(spark, folder).where("estimate IS NOT NULL").count() == len(sector)
+    flags = breaches.breach_one_hot_aligned(spark, folder)
+    places = flags.selectExpr("row_id", "size(flags)", "array_position(flags, 1)")
+    assert_rows(places, [(row, sectors, row % sectors + 1) for row in range(len(sector))])
+
+
 def slow_tree(x, y, point, depth, min_split, min_leaf):
     """One point's value from a greedy tree that is grown row by row."""
     splits = []
@@ -123,15 +146,26 @@ def slow_tree(x, y, point, depth, min_split, min_leaf):
     return slow_tree(x[side], y[side], point, depth - 1, min_split, min_leaf)
 
 
-@pytest.mark.parametrize("setting", [(3, 2, 1), (10, 2, 1), (7, 6, 2), (10, 4, 4)])
-def test_a_deep_tree_on_summaries_cut_short_equals_a_tree_on_rows(setting):
+def test_the_search_equals_plain_refits_of_every_setting_on_every_fold(spark):
     random = np.random.default_rng(3)
     x = random.integers(0, 4, (90, 3)).astype(float)
-    y = x[:, 0] * x[:, 1] + random.normal(size=len(x))
-    cells, cell = np.unique(x, axis=0, return_inverse=True)
-    tree = grow_tree(cells, np.bincount(cell).astype(float), np.bincount(cell, y), 10, min_leaf_rows=setting[2])
-    expected = [slow_tree(x, y, point, *setting) for point in cells]
-    np.testing.assert_allclose(tree.estimate(tree.paths(cells), *setting[:2]), expected)
+    y, folds = np.round(1_000 * (x[:, 0] * x[:, 1] + random.normal(size=len(x)))), np.arange(len(x)) % 3
+    columns = range(len(x)), folds.tolist(), *x.T.tolist(), y.tolist()
+    table = typed_table(spark, zip(*columns), "id bigint, fold int, a double, b double, c double, label double")
+    grid = [forest.Setting(*limits) for limits in [(3, 2, 1), (10, 2, 1), (7, 6, 2), (10, 4, 4), (5, 12, 1)]]
+    search = forest.ForestSearch(table, "id", ["a", "b", "c"], "label", range(3), grid, trees=3, seed=1)
+    draws = forest.bootstrap(table, "id", 3, seed=1).toPandas().pivot(index="tree", columns="id", values="drawn")
+    assert 0.8 < draws.to_numpy().mean() < 1.2 and 0.25 < (draws == 0).to_numpy().mean() < 0.5
+
+    def refit(setting, learns, points):
+        samples = [np.repeat(np.arange(len(x)), counts * learns) for counts in draws.to_numpy()]
+        return np.array([np.mean([slow_tree(x[s], y[s], point, *setting) for s in samples]) for point in points])
+
+    for setting, error in search.cross_validate().items():
+        errors = [np.mean((refit(setting, folds != n, x[folds == n]) - y[folds == n]) ** 2) for n in range(3)]
+        assert error == pytest.approx(np.mean(errors))
+        estimates = search.forest(setting).transform(table).select("id", "estimate")
+        assert_rows(estimates, enumerate(refit(setting, 1, x).tolist()))
 
 
 def test_the_forest_beats_the_sector_means(spark, root, reports):
@@ -150,13 +184,26 @@ def test_the_forest_beats_the_sector_means(spark, root, reports):
     assert report["forecast_total"] == rows[rows.subset == "forecast"].predicted.sum()
     assert [row["row_id"] for row in report["first_test_rows"]] == test.row_id[:10].tolist()
 
-
-def test_a_forest_bins_features_that_have_too_many_values(spark, monkeypatch):
-    monkeypatch.setattr(forest, "MAX_COMBINATIONS", 400)
-    table = spark.range(3_000).selectExpr("id % 3 AS fold", "id / 300 AS x", "1D AS constant", "sin(id / 300) AS y")
-    fitted = forest.ForestSamples(table, ["x", "constant"], "y", trees=8).fit(forest.Setting(6, 2, 1))
-    assert all(np.count_nonzero(np.isfinite(tree.threshold)) < 20 for tree in fitted.trees)
-    assert fitted.transform(table).selectExpr("avg(pow(estimate - y, 2))").first()[0] < 0.02
+    rescored = breaches.saved_forest_scoring(spark, dirtiest_data(), root)
+    cautious = np.maximum(np.floor(rows.estimate) - 1, 0).astype(int).tolist()
+    expected = zip(rows.row_id.tolist(), rows.estimate.tolist(), cautious)
+    assert_rows(rescored.select("row_id", "estimate", "predicted"), expected, tolerance=0)
+    assert read_json(root, "scoring", "breach_counts", "report.json") == {"predicted_total": sum(cautious)}
+
+    sector, last_year = train.sector.dropna().iloc[0], train.year.max()
+    others = [(sector, f"{last_year}-03-31", "last"), (sector, "2040-03-31", "later"), (sector, "junk", "undated")]
+    table = typed_table(spark, others, "sector string, breach_month_end_date string, month string")
+    last, later = forecasts.score_with_forest(table, forecasts.SectorForest.load(spark, root), f"{root}/new").collect()
+    assert last.estimate == later.estimate
+    assert_rows(StoredTable(spark, f"{root}/new/scored").read(), [(*row, last.predicted) for row in others[:2]])
+    assert_rows(StoredTable(spark, f"{root}/new/set_aside").read(), [others[2]])
+
+
+def test_a_forest_tells_apart_neighbours_among_thousands_of_sectors(spark):
+    columns = "id", "0 AS fold", "id % 5000 AS sector", "id DIV 5000 AS month", "IF(id % 5000 = 3777, 90, 10) AS y"
+    table, setting = spark.range(300_000).selectExpr(*columns), forest.Setting(2, 2, 1)
+    fitted = forest.ForestSearch(table, "id", ["sector", "month"], "y", [], [setting], trees=2).forest(setting)
+    assert fitted.transform(table).where("estimate <> y").isEmpty()
 
 
 def test_the_network_explains_most_of_the_variance(spark, root, reports):

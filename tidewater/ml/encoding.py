@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import quoted
 from tidewater.operators.numbering import number_rows
-from tidewater.sources.literal import collect_at_most, typed_table
+from tidewater.session import run_concurrently
+from tidewater.sources.literal import typed_table
 from tidewater.storage.files import Folder
 from tidewater.storage.scratch import materialize
 from tidewater.storage.tables import StoredTable
 
 # Dictionaries up to this size are numbered in memory and broadcast; larger ones stay spread over the cluster.
 SMALL_DICTIONARY = 10_000
-MAX_FLAGS = 1_000
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,10 @@ class LabelDictionary:
         table = materialize(number_rows(materialize(values), ["value"]).selectExpr("int(row_index) AS code", "value"))
         return cls(table, table.count())
 
+    def values(self) -> list[str]:
+        """The values in the order of their codes, for a model that has a weight for each."""
+        return self.table.toArrow().sort_by("code")["value"].to_pylist()
+
     def encode(self, df: DataFrame, column: str, name: str) -> DataFrame:
         """Add the code of each row's value. A null or unseen value gets the next number, and shifts no other."""
         codes = self.table.selectExpr(f"value AS {quoted(column)}", f"code AS {quoted(name)}")
@@ -64,44 +68,53 @@ def _column_values(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFra
 
 @dataclass(frozen=True)
 class OneHot:
-    """One flag per training value of each categorical column. A null or unseen value sets no flag."""
+    """One flag per training value of each categorical column, however many. A null or unseen value sets no flag."""
 
-    categories: dict[str, list[str]]
+    dictionaries: dict[str, LabelDictionary]
 
     @classmethod
     def fit(cls, training: DataFrame, columns: Sequence[str]) -> OneHot:
         """Find each column's sorted distinct values; none is dropped."""
-        found = collect_at_most(_column_values(training, columns).distinct(), MAX_FLAGS, "categories to flag")
-        return cls({name: sorted(row.value for row in found if row.place == n) for n, name in enumerate(columns)})
+        fitted = run_concurrently(training.sparkSession, partial(LabelDictionary.fit, training), columns)
+        return cls(dict(zip(columns, fitted)))
 
     @property
     def flag_names(self) -> list[str]:
         """The flags in order, named COLUMN_VALUE."""
-        return [f"{column}_{value}" for column, values in self.categories.items() for value in values]
-
-    def position(self, column: str) -> Column:
-        """The place from 1 of the row's value among the column's categories, or 0 if it sets no flag."""
-        known = F.from_json(F.lit(json.dumps(self.categories[column])), "array<string>")
-        return F.coalesce(F.array_position(known, F.col(quoted(column))), F.lit(0)).cast("int")
+        return [f"{column}_{value}" for column, known in self.dictionaries.items() for value in known.values()]
+
+    def with_places(self, df: DataFrame) -> DataFrame:
+        """Add `_flag_N` for the Nth column: the place from 0, among all flags, of the one that it sets, else null."""
+        first = 0
+        for number, (column, known) in enumerate(self.dictionaries.items()):
+            name = f"_flag_{number}"
+            df = known.encode(df, column, name).withColumn(name, F.expr(f"nullif({name}, {known.size}) + {first}"))
+            first += known.size
+        return df
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add `flags`, with 1 or 0 for every flag in order, and `set_columns`, the names of those that are 1."""
-        flags, names = [], []
-        for column, values in self.categories.items():
-            place, zero = self.position(column), F.lit(0)
-            own = F.array_repeat(F.lit(1), F.least(place, F.lit(1)))
-            flags += [F.array_repeat(zero, place - 1), own, F.array_repeat(zero, len(values) - place)]
-            names.append(F.when(place > 0, F.concat(F.lit(f"{column}_"), quoted(column))))
-        return df.withColumns({"flags": F.concat(*flags), "set_columns": F.array_compact(F.array(*names))})
+        flags, names, first = [], [], 0
+        for number, (column, known) in enumerate(self.dictionaries.items()):
+            place, end = f"_flag_{number}", first + known.size
+            one_set = f"concat(array_repeat(0, {place} - {first}), array(1), array_repeat(0, {end - 1} - {place}))"
+            flags.append(F.expr(f"coalesce({one_set}, array_repeat(0, {known.size}))"))
+            names.append(F.when(F.col(place).isNotNull(), F.concat(F.lit(f"{column}_"), quoted(column))))
+            first = end
+        added = F.concat(*flags).alias("flags"), F.array_compact(F.array(*names)).alias("set_columns")
+        return self.with_places(df).select(*map(quoted, df.columns), *added)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the ordered training columns for later scoring."""
-        Folder(spark, folder).write_json("one_hot.json", self.categories)
+        for number, known in enumerate(self.dictionaries.values()):
+            known.save(f"{folder}/one_hot/{number}")
+        Folder(spark, folder).write_json("one_hot/columns.json", list(self.dictionaries))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> OneHot:
         """Read stored training columns."""
-        return cls(Folder(spark, folder).read_json("one_hot.json"))
+        columns = Folder(spark, folder).read_json("one_hot/columns.json")
+        return cls({name: LabelDictionary.load(spark, f"{folder}/one_hot/{n}") for n, name in enumerate(columns)})
 
 
 def factorize(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:

@@ -1,37 +1,40 @@
-"""A random forest for regression on a few features, with its grid search, in one pass over the training rows.
+"""A random forest for regression with its grid search, grown level by level from Spark aggregations.
 
 A tree needs only, for each combination of feature values, how many sampled rows have it and the sum of their labels.
-Spark reduces the rows to that for every tree and fold, drawing each tree's bootstrap sample on the way, and then
-grows the trees in parallel on those summaries, whose size does not follow the number of rows. A greedy tree that
-stops early is the top of one that does not, so one deep tree serves every depth and split limit in the grid.
+At each level Spark adds those up per node, feature and value, finds every node's best split with running sums, and
+moves the combinations on to the children. All trees of all folds grow in the same passes, and no feature is binned.
 
-MLlib's forest has no limit on the rows needed to split a node, and would read the table at every level of every
-forest in the search.
+A greedy tree that stops early is the top of one that does not, so one deep tree serves every depth and split limit in
+the grid. The leaf limits share a node too, until they choose different splits for it. MLlib's forest has no split
+limit, bins its features, and would read the table at every level of every forest in the search.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.ml.features import feature_matrix, score_rows
-from tidewater.ml.tree import Tree, grow_tree
+from tidewater.ml.features import score_rows
+from tidewater.operators.columns import union_by_name
+from tidewater.storage.files import Folder
 from tidewater.storage.scratch import materialize
-
-# With more combinations than this, the features are cut into quantile bins first. It bounds what one tree sees.
-MAX_COMBINATIONS = 250_000
+from tidewater.storage.tables import StoredTable
 
 # This bounds the size of a fitted tree, and so of the forest that is collected and sent to the scoring tasks.
 MAX_DEPTH = 14
 
-_TREE_SCHEMA = "number int, feature array<bigint>, threshold array<double>, rows array<double>, total array<double>"
+# The value of `held_out` for the trees that learn from all folds.
+_NO_FOLD = -1
+# `limits` has a bit for each leaf limit that a node serves. The root has position 1, and n the children 2n and 2n + 1.
+_NODE = ["tree", "held_out", "limits", "position"]
+_POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
 
 
 class Setting(NamedTuple):
@@ -49,159 +52,205 @@ class Setting(NamedTuple):
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest, with the bins that its features were put into, if any."""
+    """A fitted forest.
+
+    Each of its `nodes` has a `tree`, a `position` and a `mean`, and the `feature` and `threshold` by which its parent
+    splits.
+    """
 
     features: list[str]
     setting: Setting
-    trees: list[Tree]
-    bins: Bucketizer | None = None
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        """The mean of the trees' values for each row of a matrix of features, or of their bins."""
-        limits = self.setting.max_depth, self.setting.min_split_rows
-        votes = [tree.estimate(tree.paths(x), *limits) for tree in self.trees]
-        return sum(votes) / len(votes) if votes else np.full(len(x), np.nan)
+    nodes: DataFrame
 
     def transform(self, df: DataFrame, name: str = "estimate") -> DataFrame:
-        """Add the forest's value to every row."""
-        if self.bins is None:
-            return score_rows(df, self.features, self.predict, name)
-        binned = self.bins.getOutputCols()
-        return Forest(binned, self.setting, self.trees).transform(self.bins.transform(df), name).drop(*binned)
-
-
-class ForestSamples:
-    """The bootstrap samples of all trees, from training rows that have a `fold` and no gaps in features or label."""
-
-    def __init__(self, training: DataFrame, features: Sequence[str], label: str, trees: int = 100, seed: int = 42):
-        cores, cell = training.sparkSession.sparkContext.defaultParallelism, ["fold", *features]
-        self._features, self._teams, self._bins = list(features), min(trees, cores), None
-
-        rows = training.selectExpr(*(f"double({name}) AS {name}" for name in cell), f"double({label}) AS label")
-        self._tallies = materialize(rows.groupBy(*cell, "label").count())
-        if self._tallies.select(*features).distinct().count() > MAX_COMBINATIONS:
-            self._bins = _quantile_bins(rows, self._features)
-            in_bins = map("{} AS {}".format, self._bins.getOutputCols(), features)
-            binned = self._bins.transform(rows).selectExpr("fold", *in_bins, "label")
-            self._tallies = materialize(binned.groupBy(*cell, "label").count())
-
-        seeded = self._tallies.withColumn("seed", F.xxhash64(F.lit(seed), *cell, "label"))
-        side_by_side = seeded.repartitionByRange(cores, *cell, "label").sortWithinPartitions(*cell)
-        draws = side_by_side.mapInArrow(
-            lambda batches: (_draw_samples(batch, cell, trees) for batch in batches),
-            f"{_doubles(cell)}, tree int, drawn double, total double",
-        )
-        sums = F.expr("sum(drawn) AS drawn"), F.expr("sum(total) AS total")
-        self._samples = materialize(draws.groupBy("tree", *cell).agg(*sums))
-
-    def cross_validate(self, grid: Sequence[Setting]) -> dict[Setting, float | None]:
-        """Each setting's mean, over the folds, of the mean squared error of the forest grown on the other folds."""
+        """Add the mean of the trees' values to every row."""
+        nodes = self.nodes.toArrow().to_pandas()
+        numbers, tree = np.unique(nodes["tree"], return_inverse=True)
+        shape = len(numbers), 2 << self.setting.max_depth
+        means, features, thresholds = np.zeros(shape), np.zeros(shape, int), np.full(shape, np.nan)
+        means[tree, nodes["position"]] = nodes["mean"]
+        features[tree, nodes["position"] // 2] = nodes["feature"].fillna(0)
+        thresholds[tree, nodes["position"] // 2] = nodes["threshold"]
+        depth = self.setting.max_depth
+
+        def predict(x: np.ndarray) -> np.ndarray:
+            rows, votes = np.arange(len(x)), np.zeros(len(x))
+            for mean, feature, threshold in zip(means, features, thresholds):
+                node = np.ones(len(x), int)
+                for _ in range(depth):
+                    child = 2 * node + (x[rows, feature[node]] > threshold[node])
+                    node = np.where(np.isnan(threshold[node]), node, child)
+                votes += mean[node]
+            return votes / len(means) if len(means) else np.full(len(x), np.nan)
+
+        return score_rows(df, self.features, predict, name)
+
+    def save(self, folder: str) -> None:
+        """Store the nodes with the features and the setting."""
+        spark = self.nodes.sparkSession
+        StoredTable(spark, f"{folder}/nodes").replace(self.nodes)
+        Folder(spark, folder).write_json("forest.json", {"features": self.features, "setting": self.setting._asdict()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Forest:
+        """Read a stored forest."""
+        stored = Folder(spark, folder).read_json("forest.json")
+        return cls(stored["features"], Setting(**stored["setting"]), StoredTable(spark, f"{folder}/nodes").read())
+
+
+def bootstrap(rows: DataFrame, key: str, trees: int, seed: int) -> DataFrame:
+    """Every row once per `tree`, with how often it is `drawn`: a Poisson count of mean 1, from a hash of its key."""
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, "tree"), 11) / 2**53
+    copies = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).withColumn("drawn", uniform)
+    return copies.withColumn("drawn", F.expr(" + ".join(f"int(drawn >= {step!r}D)" for step in _POISSON_STEPS)))
+
+
+class ForestSearch:
+    """The trees for every setting of a grid: without each of the `folds` in turn, and with all of them.
+
+    The training rows have a unique `key`, a `fold`, and no gaps in features or label.
+    """
+
+    def __init__(
+        self,
+        training: DataFrame,
+        key: str,
+        features: Sequence[str],
+        label: str,
+        folds: Sequence[int],
+        grid: Sequence[Setting],
+        trees: int = 100,
+        seed: int = 42,
+    ):
         for setting in grid:
             setting.check()
-        features, cell = self._features, ["fold", *self._features]
-        votes = [f"votes_{place}" for place in range(len(grid))]
-        columns = [*cell, "voters", *votes]
-        ballots = self._in_teams(
-            lambda samples: pa.table(list(_held_out_votes(samples, features, grid).T), columns), _doubles(columns)
-        )
-        means = ", ".join(f"try_divide(sum({name}), sum(voters))" for name in votes)
-        estimates = ballots.groupBy(*cell).agg(F.expr(f"array({means}) AS estimates"))
-        truth = self._tallies.groupBy(*cell).agg(
-            F.expr("sum(count) AS n"), F.expr("sum(count * label) AS y"), F.expr("sum(count * label * label) AS yy")
+        self._features, self._grid = list(features), list(grid)
+        self._x = [f"x{number}" for number in range(len(features))]
+        self._leaf_limits = sorted({setting.min_leaf_rows for setting in grid})
+        measures = (F.col(name).cast("double").alias(x) for name, x in zip([*features, label], [*self._x, "y"]))
+        rows = training.select(F.col(key).alias("key"), "fold", *measures)
+        # Rows with equal features lie side by side, so a task's draws shrink to a few sums before they are shuffled.
+        tasks = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._rows = materialize(rows.repartitionByRange(tasks, *self._x, "key"))
+
+        self._cells = [materialize(self._samples(folds, trees, seed))]
+        self._splits: list[DataFrame] = []
+        for _ in range(max(setting.max_depth for setting in grid)):
+            self._splits.append(materialize(self._best_splits(self._cells[-1])))
+            self._cells.append(materialize(self._moved(self._cells[-1], self._splits[-1])))
+
+    def cross_validate(self) -> dict[Setting, float | None]:
+        """Each setting's mean, over the folds, of the mean squared error of the forest grown on the other folds.
+
+        A tree's value is its root's mean plus the steps from mean to mean on the way down, as far as a setting goes.
+        """
+        levels = (cells.withColumn("depth", F.lit(depth)) for depth, cells in enumerate(self._cells) if depth)
+        largest = max(setting.min_split_rows for setting in self._grid)
+        cell = ["fold", *self._x]
+        steps = (
+            union_by_name(levels)
+            .where("judged")
+            .withColumns({"fold": F.col("held_out"), "node_rows": F.least("node_rows", F.lit(largest))})
+            .groupBy(*cell, "depth", "node_rows", "limits")
+            .agg(F.sum("step").alias("step"))
         )
+        taken = (F.sum(F.when(self._allows(setting), F.col("step"))) for setting in self._grid)
+        descents = steps.groupBy(cell).agg(F.array(*taken).alias("steps"))
+        roots = self._roots().groupBy(F.col("held_out").alias("fold"))
+        roots = roots.agg(F.sum("mean").alias("means"), F.count("*").alias("trees"))
+        truth = self._rows.groupBy(cell).agg(*map(F.expr, ["count(*) AS n", "avg(y) AS y", "var_pop(y) AS variance"]))
         errors = (
-            truth.join(estimates, cell)
-            .selectExpr("fold", "n", "y", "yy", "posexplode(estimates) AS (setting, estimate)")
+            truth.join(roots, "fold")
+            .join(descents, cell, "left")
+            .selectExpr("*", f"explode(sequence(0, {len(self._grid) - 1})) AS setting")
+            .selectExpr("*", "(means + coalesce(steps[setting], 0)) / trees AS estimate")
             .groupBy("setting", "fold")
-            .agg(F.expr("sum(yy - 2 * y * estimate + n * estimate * estimate) / sum(n) AS mse"))
+            .agg(F.expr("sum(n * (variance + pow(y - estimate, 2))) / sum(n) AS mse"))
         )
         found = dict(errors.groupBy("setting").avg("mse").collect())
-        return {setting: found.get(place) for place, setting in enumerate(grid)}
-
-    def fit(self, setting: Setting) -> Forest:
-        """Grow the forest on all folds together."""
-        setting.check()
-        features = self._features
-
-        def grow(samples: pa.Table) -> pa.Table:
-            team = _Team(samples, features)
-            grown = (
-                {
-                    "number": number,
-                    **grow_tree(team.x, rows, totals, setting.max_depth, setting.min_leaf_rows)._asdict(),
-                }
-                for number, rows, totals in team.samples()
+        return {setting: found.get(place) for place, setting in enumerate(self._grid)}
+
+    def forest(self, setting: Setting) -> Forest:
+        """The forest of one of the grid's settings, grown on all folds together."""
+        levels = (splits.withColumn("depth", F.lit(depth)) for depth, splits in enumerate(self._splits, 1))
+        splits = union_by_name(levels).where(self._allows(setting))
+        children = "stack(2, 2 * position, left_mean, 2 * position + 1, right_mean) AS (position, mean)"
+        roots = self._roots().withColumn("position", F.lit(1))
+        nodes = union_by_name([roots, splits.selectExpr("tree", "held_out", "feature", "threshold", children)])
+        return Forest(self._features, setting, nodes.where(F.col("held_out") == _NO_FOLD).drop("held_out"))
+
+    def _allows(self, setting: Setting) -> Column:
+        bit = 1 << self._leaf_limits.index(setting.min_leaf_rows)
+        return F.expr(f"depth <= {setting.max_depth} AND node_rows >= {setting.min_split_rows} AND limits & {bit} > 0")
+
+    def _roots(self) -> DataFrame:
+        drawn = self._cells[0].where("drawn > 0")
+        return drawn.groupBy("tree", "held_out").agg(F.expr("sum(total) / sum(drawn) AS mean"))
+
+    def _samples(self, folds: Sequence[int], trees: int, seed: int) -> DataFrame:
+        """The combinations in each root: those that its sample has `drawn`, and those on which it is `judged`."""
+        sums, stacked = [], []
+        for place, fold in enumerate([*folds, _NO_FOLD]):
+            drawn = f"IF(fold = {fold}, 0, drawn)"
+            sums += [f"sum({drawn}) AS n{place}", f"sum({drawn} * y) AS y{place}", f"any(fold = {fold}) AS in{place}"]
+            stacked.append(f"{fold}, n{place}, y{place}, in{place}")
+        per_fold = f"stack({len(stacked)}, {', '.join(stacked)}) AS (held_out, drawn, total, judged)"
+        root = f"{(1 << len(self._leaf_limits)) - 1} AS limits", "1 AS position"
+        cells = bootstrap(self._rows, "key", trees, seed).groupBy("tree", *self._x).agg(*map(F.expr, sums))
+        return cells.selectExpr("tree", *root, *self._x, per_fold).where("drawn > 0 OR judged")
+
+    def _best_splits(self, cells: DataFrame) -> DataFrame:
+        """For each node, the split of least squared error under each of its leaf limits, with the limits that agree.
+
+        Of equally good splits, that of the first feature and the lowest threshold wins.
+        """
+        along = f"PARTITION BY {', '.join(_NODE)}, feature ORDER BY value"
+        so_far, whole = "ROWS UNBOUNDED PRECEDING", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        candidates = (
+            cells.where("drawn > 0")
+            .selectExpr(*_NODE, "drawn", "total", f"posexplode(array({', '.join(self._x)})) AS (feature, value)")
+            .groupBy(*_NODE, "feature", "value")
+            .agg(F.sum("drawn").alias("drawn"), F.sum("total").alias("total"))
+            .repartition(*_NODE)
+            .selectExpr(
+                *_NODE,
+                "feature",
+                f"(value + lead(value) OVER ({along})) / 2 AS threshold",
+                f"sum(drawn) OVER ({along} {so_far}) AS left_rows",
+                f"sum(total) OVER ({along} {so_far}) AS left_total",
+                f"sum(drawn) OVER ({along} {whole}) AS node_rows",
+                f"sum(total) OVER ({along} {whole}) AS node_total",
             )
-            return pa.Table.from_pylist(list(grown))
-
-        trees = [Tree(*map(np.array, arrays)) for _, *arrays in sorted(self._in_teams(grow, _TREE_SCHEMA).collect())]
-        return Forest(features, setting, trees, self._bins)
+            .where("threshold IS NOT NULL")
+        )
+        split = """struct(
+            -pow(left_total * node_rows - left_rows * node_total, 2) / left_rows / (node_rows - left_rows) AS loss,
+            feature, threshold, node_rows, node_total / node_rows AS mean,
+            left_total / left_rows AS left_mean, (node_total - left_total) / (node_rows - left_rows) AS right_mean)"""
+        roomy = "limits & {} > 0 AND least(left_rows, node_rows - left_rows) >= {}"
+        bits = {1 << place: limit for place, limit in enumerate(self._leaf_limits)}
+        best = (f"min(IF({roomy.format(bit, limit)}, split, NULL)) AS best{bit}" for bit, limit in bits.items())
+        agreeing = {bit: " + ".join(f"IF(best{other} = best{bit}, {other}, 0)" for other in bits) for bit in bits}
+        choices = ", ".join(f"{bit}, {agreeing[bit]}, best{bit}" for bit in bits)
+        return (
+            candidates.withColumn("split", F.expr(split))
+            .groupBy(_NODE)
+            .agg(*map(F.expr, best))
+            .selectExpr(*_NODE, f"stack({len(bits)}, {choices}) AS (bit, agreeing, split)")
+            .where("agreeing & -agreeing = bit")
+            .selectExpr("tree", "held_out", "position", "limits AS node_limits", "agreeing AS limits", "split.*")
+        )
 
-    def _in_teams(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Give each task a team of trees. Growing them is costly for their size, so the task count is fixed."""
-        teams = self._samples.withColumn("team", F.expr(f"tree % {self._teams}"))
-        return teams.repartitionById(self._teams, "team").groupBy("team").applyInArrow(work, schema)
+    def _moved(self, cells: DataFrame, splits: DataFrame) -> DataFrame:
+        """The combinations of the nodes that split, in their children, with the `step` from mean to mean."""
+        cells = cells.select(*_NODE, *self._x, "drawn", "total", "judged").withColumnRenamed("limits", "node_limits")
+        joined = cells.join(splits.hint("shuffle_hash"), ["tree", "held_out", "node_limits", "position"])
+        right = f"array({', '.join(self._x)})[feature] > threshold"
+        child = f"2 * position + int({right}) AS position", f"IF({right}, right_mean, left_mean) - mean AS step"
+        kept = "tree", "held_out", "limits", *self._x, "drawn", "total", "judged", "node_rows"
+        return joined.selectExpr(*kept, *child)
 
 
 def best_setting(errors: dict[Setting, float | None]) -> Setting:
     """The setting with the least error; of those that differ only by floating-point noise, the first."""
     return min(errors, key=lambda setting: np.inf if errors[setting] is None else np.float32(errors[setting]))
-
-
-def _doubles(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} double" for name in names)
-
-
-def _quantile_bins(rows: DataFrame, features: list[str]) -> Bucketizer:
-    """So few bins per feature that at most MAX_COMBINATIONS remain."""
-    bins = int(MAX_COMBINATIONS ** (1 / len(features)))
-    if bins < 2:
-        raise ValueError(f"{len(features)} features are too many for this forest; use MLlib's RandomForestRegressor")
-    names = [f"_{name}_bin" for name in features]
-    return QuantileDiscretizer(numBuckets=bins, inputCols=features, outputCols=names).fit(rows)
-
-
-def _draw_samples(tallies: pa.RecordBatch, cell: Sequence[str], trees: int) -> pa.RecordBatch:
-    """Each tree draws Poisson(n) of n equal rows. The seeds come with the rows, so a retried task draws the same."""
-    cells, cell_of = np.unique(feature_matrix(tallies, cell), axis=0, return_inverse=True)
-    labels, counts, seeds = (tallies[name].to_numpy() for name in ("label", "count", "seed"))
-    draws = np.array([np.random.default_rng(seed).poisson(n, trees) for seed, n in zip(seeds.view(np.uint64), counts)])
-    drawn, totals = np.zeros((2, len(cells), trees))
-    np.add.at(drawn, cell_of, draws.astype(float))
-    np.add.at(totals, cell_of, draws * labels[:, None])
-    tree = np.tile(np.arange(trees, dtype=np.int32), len(cells))
-    columns = [*np.repeat(cells, trees, axis=0).T, tree, drawn.ravel(), totals.ravel()]
-    return pa.record_batch(columns, names=[*cell, "tree", "drawn", "total"])
-
-
-class _Team:
-    """Inside a task: the samples of some trees, as arrays over the distinct feature combinations `x`."""
-
-    def __init__(self, samples: pa.Table, features: Sequence[str]):
-        self.x, cell = np.unique(feature_matrix(samples, features), axis=0, return_inverse=True)
-        self._folds, fold = np.unique(samples["fold"].to_numpy(), return_inverse=True)
-        self._numbers, tree = np.unique(samples["tree"].to_numpy(), return_inverse=True)
-        self._sums = np.zeros((len(self._numbers), len(self._folds), 2, len(self.x)))
-        self._sums[tree, fold, :, cell] = feature_matrix(samples, ["drawn", "total"])
-        self.points_by_fold = {value: self.x[np.unique(cell[fold == n])] for n, value in enumerate(self._folds)}
-
-    def samples(self, without_fold: float | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each tree that drew any row: its number, and its rows and label sums per combination."""
-        for number, (rows, totals) in zip(self._numbers, self._sums[:, self._folds != without_fold].sum(axis=1)):
-            if rows.any():
-                yield number, rows, totals
-
-
-def _held_out_votes(samples: pa.Table, features: Sequence[str], grid: Sequence[Setting]) -> np.ndarray:
-    """One row per fold and combination in it: both, the number of trees, and their summed values per setting."""
-    team, blocks = _Team(samples, features), []
-    deepest, leaf_limits = max(setting.max_depth for setting in grid), {setting.min_leaf_rows for setting in grid}
-    for fold, points in team.points_by_fold.items():
-        votes, voters = np.zeros((len(grid), len(points))), np.zeros(len(points))
-        for _, rows, totals in team.samples(without_fold=fold):
-            trees = {leaf: grow_tree(team.x, rows, totals, deepest, leaf) for leaf in leaf_limits}
-            paths = {leaf: tree.paths(points) for leaf, tree in trees.items()}
-            votes += [trees[leaf].estimate(paths[leaf], depth, split) for depth, split, leaf in grid]
-            voters += 1
-        blocks.append(np.column_stack([np.full(len(points), fold), points, voters, votes.T]))
-    return np.concatenate(blocks)

@@ -1,24 +1,22 @@
 """Fitting a straight line under absolute error, which outliers cannot drag along.
 
-For a given slope the best intercept is the median residual, and the error that is left is convex in the slope. Each
-step therefore measures a row of slopes at once and narrows in on the best. Convexity also bounds how much better any
-slope in between could be, so the search stops on a proof and not after a fixed number of steps.
+The error is convex in intercept and slope. So a line's error and subgradient, which are plain sums over the rows, rule
+out a whole half-plane of lines. Each step measures a few lines in one aggregation and cuts the polygon of the lines
+that could still be noticeably better. The search stops on a proof: when nothing is left of the polygon.
 """
 
 from __future__ import annotations
 
-import json
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# The search and the sketched medians together leave the error less than 0.03% above the least possible.
-_RELATIVE_GAP, _MEDIAN_ACCURACY = 2e-4, 50_000
-_SLOPES_EACH_SIDE, _MAX_STEPS = 6, 100
+# The result's error is at most this share above the least possible.
+_RELATIVE_GAP = 2e-4
+_CORNERS_PER_STEP, _MAX_STEPS = 8, 100
 
-# An error this small, relative to the spread of y, means that the points lie on the line.
+# An error this small, relative to the size of y, means that the points lie on the line.
 _FLOAT_NOISE = 1e-14
 
 
@@ -34,39 +32,49 @@ class Line(NamedTuple):
         return x * self.slope + self.intercept
 
 
-def _doubles(values) -> str:
-    return f"from_json('{json.dumps(list(values))}', 'array<double>')"
+def _measured(points: DataFrame, lines: np.ndarray) -> np.ndarray:
+    """For each row of intercept and slope, the line's error and that error's subgradient."""
+    residuals = (f"({intercept!r}D + {slope!r}D * x - y)" for intercept, slope in lines.tolist())
+    means = (f"avg({term})" for r in residuals for term in (f"abs{r}", f"signum{r}", f"signum{r} * x"))
+    return np.reshape(points.selectExpr(*means).first(), (-1, 3))
 
 
-def _best_lines(points: DataFrame, slopes: np.ndarray) -> list[Line]:
-    """For each slope, the best line with that slope."""
-    residuals = points.selectExpr("x", "y", f"posexplode({_doubles(slopes)}) AS (trial, slope)").groupBy("trial")
-    medians = residuals.agg(F.expr(f"approx_percentile(y - slope * x, 0.5, {_MEDIAN_ACCURACY})"))
-    intercepts = [median for _, median in sorted(medians.collect())]
-    errors = residuals.agg(F.expr(f"avg(abs(y - slope * x - {_doubles(intercepts)}[trial]))"))
-    return [Line(float(slopes[trial]), intercepts[trial], mae) for trial, mae in sorted(errors.collect())]
+def _clipped(polygon: np.ndarray, heights: np.ndarray) -> np.ndarray:
+    """The part of a convex polygon where a linear function, with these heights at its corners, is negative."""
+    corners = []
+    for one, other, here, there in zip(polygon, np.roll(polygon, -1, axis=0), heights, np.roll(heights, -1)):
+        if here < 0:
+            corners.append(one)
+        if (here < 0) != (there < 0):
+            corners.append(one + (other - one) * here / (here - there))
+    return np.reshape(corners, (-1, 2))
 
 
 def fit_least_absolute(df: DataFrame, x: str, y: str) -> Line | None:
     """The line with the least mean absolute error over finite points, or None with fewer than two distinct x."""
     points = df.selectExpr(f"double({x}) AS x", f"double({y}) AS y")
-    varies, centre, x_spread, y_spread = points.selectExpr(
-        "min(x) < max(x)", "regr_slope(y, x)", "stddev_pop(x)", "stddev_pop(y)"
+    lowest, highest, centre, variance, size, *least_squares = points.selectExpr(
+        "min(x)", "max(x)", "avg(x)", "var_pop(x)", "avg(abs(y))", "avg(y)", "regr_slope(y, x)"
     ).first()
-    if not varies:
+    if lowest == highest:
         return None
-    offsets = np.arange(-_SLOPES_EACH_SIDE, _SLOPES_EACH_SIDE + 1)
-    step = y_spread / x_spread / _SLOPES_EACH_SIDE**2
+    points = points.selectExpr(f"x - ({centre!r}D) AS x", "y")
+    lines = np.array([least_squares])
+    measures = _measured(points, lines)
+
+    # A better line lies within twice this one's error of it, on average over the points. That bounds its intercept,
+    # and its slope too, since the mean distance of x from its centre is at least its variance over its range.
+    reach = 2 * measures[0, 0] * np.array([1, 2 * (highest - lowest) / variance])
+    polygon = lines[0] + reach * np.array([[-1, -1], [1, -1], [1, 1], [-1, 1]])
     for _ in range(_MAX_STEPS):
-        lines = _best_lines(points, centre + step * offsets)
-        place = min(range(len(lines)), key=lambda trial: (lines[trial].mae, abs(offsets[trial])))
-        best, centre = lines[place], lines[place].slope
-        if best.mae <= _FLOAT_NOISE * y_spread:
-            return best
-        if place in (0, len(lines) - 1):
-            step *= _SLOPES_EACH_SIDE
-        elif max(lines[place - 1].mae, lines[place + 1].mae) <= best.mae * (1 + _RELATIVE_GAP):
-            return best
-        else:
-            step /= _SLOPES_EACH_SIDE
+        best = measures[:, 0].argmin()
+        goal = measures[best, 0] / (1 + _RELATIVE_GAP) - _FLOAT_NOISE * size
+        for line, (error, *subgradient) in zip(lines, measures):
+            polygon = _clipped(polygon, error + (polygon - line) @ subgradient - goal)
+        if goal <= 0 or not len(polygon):
+            intercept, slope = lines[best].tolist()
+            return Line(slope, intercept - slope * centre, measures[best, 0].item())
+        middle = polygon.mean(axis=0)
+        trials = np.vstack([middle, middle + (polygon[:_CORNERS_PER_STEP] - middle) / 3])
+        lines, measures = np.vstack([lines, trials]), np.vstack([measures, _measured(points, trials)])
     raise ArithmeticError(f"no best line of {y} on {x} was found in {_MAX_STEPS} steps")

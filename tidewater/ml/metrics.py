@@ -7,10 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.summaries import distinct_values
-from tidewater.sources.literal import typed_table
-
-MAX_LABELS = 1_000
+from tidewater.storage.scratch import materialize
 
 
 def _pairs(df: DataFrame, target: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
@@ -46,16 +43,15 @@ def accuracy_by_slice(df: DataFrame, by: Sequence[str], target: str, predicted:
     return slices.selectExpr("*", "correct_count / row_count AS accuracy")
 
 
-def label_vocabulary(df: DataFrame, target: str) -> list:
-    """The sorted distinct true labels."""
-    return distinct_values(df, target, MAX_LABELS)
+def label_vocabulary(df: DataFrame, target: str) -> DataFrame:
+    """The distinct true labels, as a table with the column `label`."""
+    return materialize(df.select(F.col(target).alias("label")).dropna().distinct())
 
 
-def confusion_matrix(df: DataFrame, target: str, predicted: str, vocabulary: Sequence) -> DataFrame:
-    """`target`, `predicted` and `count` for every pair of vocabulary labels, in order, zero cells included."""
-    label_type = df.schema[target].dataType.simpleString()
-    labels = typed_table(df.sparkSession, [[list(vocabulary)]], f"labels array<{label_type}>")
-    targets = labels.selectExpr("explode(labels) AS target", "labels")
-    cells = targets.selectExpr("target", "explode(labels) AS predicted")
+def confusion_matrix(df: DataFrame, target: str, predicted: str, vocabulary: DataFrame) -> DataFrame:
+    """`target`, `predicted` and `count` for every pair of the vocabulary's labels, in order, zero cells included."""
+    every_label = vocabulary.agg(F.collect_list("label")).scalar()
+    cells = vocabulary.select(F.col("label").alias("target"), every_label.alias("labels"))
+    cells = cells.select("target", F.explode("labels").alias("predicted"))
     counts = _pairs(df, target, predicted).groupBy("target", "predicted").count()
     return cells.join(counts, ["target", "predicted"], "left").fillna({"count": 0}).orderBy("target", "predicted")

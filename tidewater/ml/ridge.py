@@ -7,9 +7,8 @@ fold exactly, where MLlib's `CrossValidator` would read the table twice for each
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
 from statistics import fmean
@@ -19,9 +18,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import quoted
 from tidewater.ml.encoding import OneHot
+from tidewater.sources.literal import typed_table
 from tidewater.storage.files import Folder
 
+_TOLERANCE = 1e-13
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -41,12 +44,12 @@ class LinearModel:
     def transform(self, df: DataFrame, name: str = "estimate") -> DataFrame:
         """Add the model's value to a table or stream. A null or unseen category adds nothing to it."""
         terms = [f"{self.intercept!r}D", *(f"{weight!r}D * {x}" for x, weight in self.numeric_weights.items())]
-        estimate = F.expr(" + ".join(terms))
-        flags = OneHot({column: list(weights) for column, weights in self.category_weights.items()})
-        for column, weights in self.category_weights.items():
-            by_position = F.from_json(F.lit(json.dumps([0.0, *weights.values()])), "array<double>")
-            estimate += F.get(by_position, flags.position(column))
-        return df.withColumn(name, estimate)
+        scored = df
+        for number, (column, weights) in enumerate(self.category_weights.items()):
+            table = typed_table(df.sparkSession, weights.items(), f"{quoted(column)} string, _weight_{number} double")
+            scored = scored.join(table, column, "left")
+            terms.append(f"coalesce(_weight_{number}, 0)")
+        return scored.select(*map(quoted, df.columns), F.expr(" + ".join(terms)).alias(name))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model with its feature columns, in place of an earlier one."""
@@ -75,17 +78,15 @@ def _product_sums(df: DataFrame, measures: Sequence[str], flags: OneHot) -> Data
     are first summed per combination of categories; within one, each set flag is just another constant 1.
     """
     # Each term that a row can have, as its number in SQL and the measure that gives its value.
-    terms, positions, taken = [(str(n), n) for n in range(len(measures))], [], len(measures)
-    for n, (column, categories) in enumerate(flags.categories.items()):
-        positions.append(flags.position(column).alias(f"flag_{n}"))
-        terms.append((f"nullif(flag_{n}, 0) + {taken - 1}", 0))
-        taken += len(categories)
+    places = [f"_flag_{number}" for number in range(len(flags.dictionaries))]
+    terms = [(str(n), n) for n in range(len(measures))] + [(f"{place} + {len(measures)}", 0) for place in places]
 
     products = combinations_with_replacement(range(len(measures)), 2)
     sums = (F.expr(f"sum({measures[a]} * {measures[b]}) AS sum_{a}_{b}") for a, b in products)
     entries = [f"{i}, {j}, sum_{min(a, b)}_{max(a, b)}" for (i, a), (j, b) in combinations_with_replacement(terms, 2)]
     return (
-        df.groupBy("part", *positions)
+        flags.with_places(df)
+        .groupBy("part", *places)
         .agg(*sums)
         .selectExpr("part", f"stack({len(entries)}, {', '.join(entries)}) AS (i, j, total)")
         .where("i IS NOT NULL AND j IS NOT NULL")
@@ -94,12 +95,46 @@ def _product_sums(df: DataFrame, measures: Sequence[str], flags: OneHot) -> Data
     )
 
 
+class _Sums(NamedTuple):
+    """A sparse symmetric matrix, as entries on both sides of its diagonal. Entries at the same place add up."""
+
+    size: int
+    rows: np.ndarray
+    columns: np.ndarray
+    totals: np.ndarray
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.totals * vector[self.columns], self.size)
+
+    def first_row(self) -> np.ndarray:
+        return np.bincount(self.columns, self.totals * (self.rows == 0), self.size)
+
+    def diagonal(self) -> np.ndarray:
+        return np.bincount(self.rows, self.totals * (self.rows == self.columns), self.size)
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system by conjugate gradients, which need only products with its matrix."""
+    scale = 1 / np.where(diagonal > 0, diagonal, 1)
+    solution, residual, direction = np.zeros(len(target)), target, scale * target
+    first_size = size = residual @ direction
+    for _ in range(10 * len(target) + 100):
+        if size <= _TOLERANCE**2 * first_size:
+            return solution
+        image = times(direction)
+        step = size / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        size, last_size = residual @ (scale * residual), size
+        direction = scale * residual + size / last_size * direction
+    raise ArithmeticError("the ridge weights did not converge; raise the penalty")
+
+
 class RidgeProblem:
     """A table's matrix of product sums for each of its `parts`, as told by the integer column `part`.
 
-    The terms are the constant 1, the label, the numeric columns and the category flags, whose number `OneHot`
-    bounds. Label and numeric columns, which must have no gaps, are taken relative to a whole number near their
-    mean, so that no precision is lost.
+    The terms are the constant 1, the label, the numeric columns and the category flags. Only pairs of terms that
+    occur together have an entry, so the size follows the categories and not their square. Label and numeric columns,
+    which must have no gaps, are taken relative to a whole number near their mean, so that no precision is lost.
     """
 
     _LABEL, _FIRST_FEATURE = 1, 2
@@ -119,21 +154,28 @@ class RidgeProblem:
         measures = ["1D", *(f"({name} - ({anchor!r}D))" for name, anchor in zip(measured, self._anchors.tolist()))]
 
         rows = df.withColumn("part", F.expr(part or "0")).where(F.col("part").isin(list(parts)))
-        part_of, i, j, total = (column.to_numpy() for column in _product_sums(rows, measures, flags).toArrow().columns)
-        size = len(measures) + len(flags.flag_names)
-        self._sums = {number: np.zeros((size, size)) for number in parts}
-        for number, matrix in self._sums.items():
-            own = part_of == number
-            matrix[i[own], j[own]] = matrix[j[own], i[own]] = total[own]
+        self._entries = [column.to_numpy() for column in _product_sums(rows, measures, flags).toArrow().columns]
+        self._size = len(measures) + sum(known.size for known in flags.dictionaries.values())
+
+    def _sums(self, parts: Iterable[int]) -> _Sums:
+        own = np.isin(self._entries[0], list(parts))
+        i, j, totals = (column[own] for column in self._entries[1:])
+        return _Sums(self._size, np.append(i, j[i != j]), np.append(j, i[i != j]), np.append(totals, totals[i != j]))
 
     def _residual_weights(self, alpha: float, parts: Iterable[int]) -> np.ndarray:
         """The weights of all terms whose sum is a row's residual under the model fitted on `parts`."""
-        sums = sum(self._sums[number] for number in parts)
-        means = sums[0] / max(sums[0, 0], 1)
-        scatter = (sums - np.outer(sums[0], means))[self._FIRST_FEATURE :]
-        normal = scatter[:, self._FIRST_FEATURE :] + alpha * np.eye(len(scatter))
-        weights = np.linalg.lstsq(normal, scatter[:, self._LABEL])[0]
-        return np.concatenate([[means[self._FIRST_FEATURE :] @ weights - means[self._LABEL], 1], -weights])
+        sums, features = self._sums(parts), slice(self._FIRST_FEATURE, None)
+        totals = sums.first_row()
+        means = totals / max(totals[0], 1)
+
+        def scatter_times(label_weight: float, weights: np.ndarray) -> np.ndarray:
+            terms = np.append([0, label_weight], weights)
+            return (sums.times(terms) - totals * (means @ terms))[features]
+
+        diagonal = (sums.diagonal() - totals * means)[features] + alpha
+        with_label = scatter_times(1, np.zeros(len(diagonal)))
+        weights = _solve(lambda weights: scatter_times(0, weights) + alpha * weights, diagonal, with_label)
+        return np.concatenate([[means[features] @ weights - means[self._LABEL], 1], -weights])
 
     def fit(self, alpha: float, parts: Iterable[int] = (0,)) -> LinearModel:
         """Minimise the summed squared error plus `alpha` times the summed squared weights; the intercept is free."""
@@ -141,18 +183,18 @@ class RidgeProblem:
         intercept = residual[1 : 1 + len(self._anchors)] @ self._anchors - residual[0]
         weights = iter((-residual[self._FIRST_FEATURE :]).tolist())
         numeric = dict(zip(self._numeric, weights))
-        flagged = {column: dict(zip(categories, weights)) for column, categories in self._flags.categories.items()}
+        flagged = {column: dict(zip(known.values(), weights)) for column, known in self._flags.dictionaries.items()}
         return LinearModel(float(intercept), numeric, flagged)
 
     def score(self, alpha: float, training: Iterable[int], held_out: int) -> FoldScore:
         """Fit on some parts and measure on another. `r2` is None if the label does not vary there."""
-        sums, residual = self._sums[held_out], self._residual_weights(alpha, training)
-        rows = int(sums[0, 0])
+        sums, residual = self._sums([held_out]), self._residual_weights(alpha, training)
+        rows = int(sums.first_row()[0])
         if not rows:
             return FoldScore(alpha, held_out, 0, None, None)
-        mse = max(float(residual @ sums @ residual) / rows, 0.0)
-        mean_square = sums[self._LABEL, self._LABEL] / rows
-        variance = float(mean_square - (sums[0, self._LABEL] / rows) ** 2)
+        mse = max(float(residual @ sums.times(residual)) / rows, 0.0)
+        mean_square = sums.diagonal()[self._LABEL] / rows
+        variance = float(mean_square - (sums.first_row()[self._LABEL] / rows) ** 2)
         return FoldScore(alpha, held_out, rows, mse, 1 - mse / variance if variance > 1e-12 * mean_square else None)
 
     def cross_validate(self, alphas: Sequence[float], folds: Sequence[int]) -> list[FoldScore]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tidewater.functions.times import parse_date
 from tidewater.ml.encoding import LabelDictionary
 from tidewater.ml.features import date_features
 from tidewater.ml.scaling import Scaler
@@ -31,7 +33,7 @@ def dated(reports: DataFrame) -> DataFrame:
 
 def undated(reports: DataFrame) -> DataFrame:
     """The reports that `dated` leaves out."""
-    return date_features(reports, DATE).where("month IS NULL").drop(*CALENDAR)
+    return reports.where(parse_date(F.col(DATE)).isNull())
 
 
 def coded(reports: DataFrame, sectors: LabelDictionary) -> DataFrame:

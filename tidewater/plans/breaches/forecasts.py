@@ -6,16 +6,19 @@ ones, fits dictionaries, scales and weights on the training rows alone, and writ
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.numbers import adjust_count, round_even
+from tidewater.functions.text import quoted
 from tidewater.ml.encoding import LabelDictionary, OneHot
-from tidewater.ml.forest import ForestSamples, Setting, best_setting
+from tidewater.ml.forest import Forest, ForestSearch, Setting, best_setting
 from tidewater.ml.metrics import regression_errors
 from tidewater.ml.network import Dense, Network, train_network
 from tidewater.ml.ridge import FoldScore, LinearModel, RidgeProblem, best_alpha
@@ -25,6 +28,7 @@ from tidewater.operators.summaries import head_rows
 from tidewater.plans.breaches import features
 from tidewater.plans.breaches.features import CALENDAR, CATEGORIES, CODED_FEATURES, DATE, KEY, LABEL
 from tidewater.session import run_together
+from tidewater.sources.literal import typed_table
 from tidewater.storage.files import Folder
 from tidewater.storage.scratch import materialize
 from tidewater.storage.tables import StoredTable
@@ -61,19 +65,65 @@ def _test_report(scored: DataFrame, judged: str) -> dict:
     }
 
 
+class SectorForest(NamedTuple):
+    """A forest with the dictionary that turns sectors into its feature."""
+
+    forest: Forest
+    sectors: LabelDictionary
+
+    def transform(self, dated: DataFrame) -> DataFrame:
+        """Add the `estimate` to dated reports."""
+        return self.forest.transform(features.coded(dated, self.sectors))
+
+    def save(self, root: str) -> None:
+        """Store both in a new folder, which takes the place of an earlier model only once it is complete."""
+        spark, folder = self.sectors.table.sparkSession, f"forests/{uuid.uuid4().hex}"
+        self.forest.save(f"{root}/{folder}")
+        self.sectors.save(f"{root}/{folder}/sectors")
+        StoredTable(spark, f"{root}/current_forest").replace(typed_table(spark, [[folder]], "folder string"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, root: str) -> SectorForest:
+        """Read the model that was saved last."""
+        folder = f"{root}/" + StoredTable(spark, f"{root}/current_forest").read().first().folder
+        return cls(Forest.load(spark, folder), LabelDictionary.load(spark, f"{folder}/sectors"))
+
+
+def _tune_forest(training: DataFrame) -> tuple[SectorForest, dict[Setting, float | None]]:
+    """The forest of the best setting, and every setting's cross-validated error."""
+    sectors, folded = run_together(
+        training.sparkSession,
+        lambda: LabelDictionary.fit(training, "sector"),
+        lambda: assign_folds(training, [KEY], len(FOLDS)),
+    )
+    coded = features.coded(folded, sectors)
+    search = ForestSearch(coded, KEY, CODED_FEATURES, LABEL, FOLDS, FOREST_GRID, FOREST_TREES, SEED)
+    errors = search.cross_validate()
+    return SectorForest(search.forest(best_setting(errors)), sectors), errors
+
+
+def score_with_forest(table: DataFrame, model: SectorForest, root: str) -> DataFrame:
+    """Add `estimate` and `predicted` to the rows of any table with a sector and a readable date. Nothing is fitted.
+
+    Under `root` go the rows with `predicted` as their count, those that were set aside, and a report of the total.
+    """
+    spark, kept = table.sparkSession, [quoted(name) for name in table.columns if name != LABEL]
+    inputs = features.dated(table.select("sector", DATE, F.struct(*kept).alias("row")))
+    scored = model.transform(inputs).select("row", "estimate", adjust_count(F.col("estimate"), True).alias("predicted"))
+    scored = materialize(scored)
+    StoredTable(spark, f"{root}/scored").replace(scored.select("row.*", F.col("predicted").alias(LABEL)))
+    StoredTable(spark, f"{root}/set_aside").replace(features.undated(table))
+    Folder(spark, root).write_json("report.json", {"predicted_total": scored.agg(F.sum("predicted")).first()[0] or 0})
+    return scored.select("row.*", "estimate", "predicted")
+
+
 def forest_forecast(reports: DataFrame, root: str) -> DataFrame:
-    """Choose a forest's limits by cross-validation, refit it, and give every dated report a cautious whole count."""
+    """Tune, refit and save a forest, and give every dated report a cautious whole count."""
     rows = _subsets(reports, FOREST_TEST_SHARE, root)
-    sectors, training = run_together(
-        reports.sparkSession,
-        lambda: LabelDictionary.fit(rows.where(_TRAIN), "sector"),
-        lambda: assign_folds(rows.where(_TRAIN), [KEY], len(FOLDS)),
-    )
-    samples = ForestSamples(features.coded(training, sectors), CODED_FEATURES, LABEL, FOREST_TREES, SEED)
-    errors = samples.cross_validate(FOREST_GRID)
-    best = best_setting(errors)
+    model, errors = _tune_forest(rows.where(_TRAIN))
+    model.save(root)
 
-    estimated = samples.fit(best).transform(features.coded(rows, sectors))
+    estimated, best = model.transform(rows), model.forest.setting
     predicted = adjust_count(F.col("estimate"), clip=F.expr("subset = 'forecast'"))
     scored = materialize(estimated.select(KEY, LABEL, "subset", "estimate", predicted.alias("predicted")))
     report = {

@@ -13,7 +13,7 @@ from tidewater.operators.numbering import number_rows
 from tidewater.plans.breaches import baselines, features, forecasts
 from tidewater.plans.breaches.features import CATEGORIES, CODED_FEATURES, DATE, KEY, LABEL
 from tidewater.sources.literal import typed_table
-from tidewater.sources.tables import read_table, stream_table
+from tidewater.sources.tables import read_as_stored, read_table, stream_table
 from tidewater.storage.files import Folder
 from tidewater.storage.scratch import work_folder
 from tidewater.streaming.sinks import finish
@@ -24,10 +24,25 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def victim_forecast_forest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Tune, train and test a random forest, and forecast victims for the reports without a count."""
+    """Tune, train, test and save a random forest, and forecast victims for the reports without a count."""
     return forecasts.forest_forecast(_reports(spark, data_dir), root or work_folder(spark, "forest"))
 
 
+def saved_forest_scoring(
+    spark: SparkSession, data_dir: str, root: str | None = None, table: str = "breach_counts"
+) -> DataFrame:
+    """Score a table with the forest that `victim_forecast_forest` saved under `root`, without training again.
+
+    Without a root, a forest is first tuned and saved in a new one.
+    """
+    if root is None:
+        root = work_folder(spark, "forest")
+        victim_forecast_forest(spark, data_dir, root)
+    model, rows = forecasts.SectorForest.load(spark, root), read_as_stored(spark, data_dir, table)
+    scored = forecasts.score_with_forest(rows, model, f"{root}/scoring/{table}")
+    return scored.select(*(name for name in (KEY, "sector", DATE) if name in rows.columns), "estimate", "predicted")
+
+
 def victim_forecast_ridge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Tune, train, test and save a ridge regression, and forecast victims for the reports without a count."""
     return forecasts.ridge_forecast(_reports(spark, data_dir), root or work_folder(spark, "ridge"))

@@ -19,6 +19,7 @@ from tidewater.sinks.files import write_csv
 from tidewater.sinks.metrics import write_classifier_metrics, write_confusion_matrix
 from tidewater.sources.archives import scan_zip_csv
 from tidewater.sources.files import scan_csv
+from tidewater.sources.literal import typed_table
 from tidewater.sources.tables import SCHEMAS
 from tidewater.storage.scratch import materialize
 from tidewater.storage.tables import StoredTable
@@ -92,7 +93,7 @@ def train(prepared: DataFrame, root: str) -> DataFrame:
 def evaluate(predictions: DataFrame, forms: DataFrame, root: str) -> None:
     """Store the metrics, the confusion matrix and the accuracy by region of some predictions."""
     spark, judged = predictions.sparkSession, ("target", "predicted")
-    vocabulary = [0, 1]
+    vocabulary = typed_table(spark, [[0], [1]], "label int")
     by_region = metrics.accuracy_by_slice(predictions.join(forms.select(KEY, "region"), KEY), ["region"], *judged)
     run_together(
         spark,

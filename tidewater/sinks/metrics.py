@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,10 +30,10 @@ def read_metric_records(spark: SparkSession, folder: str) -> DataFrame:
     return records.withColumnRenamed("numberValue", "number_value")
 
 
-def write_confusion_matrix(matrix: DataFrame, vocabulary: Sequence, folder: str) -> None:
+def write_confusion_matrix(matrix: DataFrame, vocabulary: DataFrame, folder: str) -> None:
     """Write the ordered cells as CSV without a header, and the labels beside them."""
     write_csv(matrix, f"{folder}/confusion_matrix", header=False)
-    Folder(matrix.sparkSession, folder).write_json("vocabulary.json", list(vocabulary))
+    Folder(matrix.sparkSession, folder).write_json("vocabulary.json", sorted(row.label for row in vocabulary.collect()))
 
 
 def write_error_line(spark: SparkSession, folder: str, mae: float | None, mse: float | None) -> None:
