@@ -1,13 +1,14 @@
 """Running aggregates, numbering and blocks, against plain Python on tables with one dominant key."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import accumulate, groupby
 
 import pytest
 
 from tests.support import assert_rows, physical_plan, rows_in_order, utc
 from tidewater.operators.cuts import RANGE
+from tidewater.operators.documents import gather_sorted
 from tidewater.operators.numbering import cut_into_blocks, number_rows, total_before
 from tidewater.operators.ranges import GroupRanges, Running
 from tidewater.session import changed_settings
@@ -99,3 +100,12 @@ def test_an_empty_table_stays_empty(spark):
     assert number_rows(empty, ["place"]).isEmpty()
     assert number_rows(empty, ["place"], by=["key"]).isEmpty()
     assert cut_into_blocks(empty, ["place"], lambda rows: [0, 0], "block").isEmpty()
+
+
+def test_a_large_key_is_gathered_in_order_from_its_ranges(spark):
+    rows = spark.range(6_000).selectExpr("least(id % 10, 2) AS key", "nullif(id * 7919 % 2003, 5) AS value", "1 AS n")
+    expected = defaultdict(list)
+    for key, value, _ in rows.collect():
+        expected[key].append(value)
+    gathered = gather_sorted(rows, ["key"], "value", "values", {"n": "sum"})
+    assert_rows(gathered, [(key, sorted(set(values) - {None}), len(values)) for key, values in expected.items()])

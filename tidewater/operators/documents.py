@@ -1,16 +1,18 @@
-"""Folding the rows of each key into one JSON document."""
+"""Folding the rows of each key into one list or JSON document."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.json_values import json_literal
 from tidewater.functions.text import quoted
+from tidewater.operators.cuts import RANGE
 from tidewater.operators.numbering import number_rows
+from tidewater.operators.ranges import GroupRanges
 
 _ROWS_PER_PIECE = 10_000
 
@@ -19,6 +21,22 @@ def _joined_in_order(place: str, text: str) -> Column:
     return F.expr(f"array_join(sort_array(collect_list(struct({place}, {text} AS text))).text, ',') AS {text}")
 
 
+def gather_sorted(
+    df: DataFrame, by: Sequence[str], column: str, name: str, totals: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Per key, the sorted list `name` of a column's distinct non-null values.
+
+    `totals` names further columns, each with the aggregate to take of it: 'sum', 'min' or 'max'. A large key is sorted
+    in ranges, in parallel; its one task only puts the finished ranges end to end.
+    """
+    merged = [F.expr(f"{aggregate}({quoted(total)})").alias(total) for total, aggregate in (totals or {}).items()]
+    distinct = df.groupBy(*by, column).agg(F.count("*"), *merged)
+    ranged = GroupRanges(df, by, [column]).assign(distinct)
+    pieces = ranged.groupBy(*by, RANGE).agg(F.sort_array(F.collect_list(column)).alias(name), *merged)
+    in_order = F.sort_array(F.collect_list(F.struct(RANGE, name)))[name]
+    return pieces.groupBy(*by).agg(F.flatten(in_order).alias(name), *merged)
+
+
 def result_to_json(df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, its `row_count` and the `answer` {column: {row number: value}}, with rows numbered from 0 in `order`.
 

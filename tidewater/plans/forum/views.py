@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.times import utc_date, utc_hour, utc_month
+from tidewater.operators.documents import gather_sorted
 from tidewater.operators.keyed import latest_per_key
 
 MESSAGE_ID, MESSAGE_TEXT = "forumpostormessageid", "forumpostormessagecontent"
@@ -118,16 +119,13 @@ def contact_documents(sightings: DataFrame) -> DataFrame:
     values = sightings.where("threat_actor_id IS NOT NULL").selectExpr(
         "threat_actor_id AS id", "seen_at", "stack(2, true, handle, false, contact_value) AS (is_handle, value)"
     )
-    return (
-        values.groupBy("id", "is_handle", "value")
-        .agg(F.count_if("is_handle").alias("sightings"), F.max("seen_at").alias("seen_at"))
-        .groupBy("id")
-        .agg(
-            F.expr("sort_array(collect_list(value) FILTER (WHERE is_handle)) AS handles"),
-            F.expr("sort_array(collect_list(value) FILTER (WHERE NOT is_handle)) AS contacts"),
-            F.expr("sum(sightings) AS sighting_count"),
-            F.expr("max(seen_at) AS last_seen_at"),
-        )
+    counted = values.withColumn("sightings", F.col("is_handle").cast("int"))
+    lists = gather_sorted(counted, ["id", "is_handle"], "value", "values", {"sightings": "sum", "seen_at": "max"})
+    return lists.groupBy("id").agg(
+        F.expr("flatten(collect_list(values) FILTER (WHERE is_handle)) AS handles"),
+        F.expr("flatten(collect_list(values) FILTER (WHERE NOT is_handle)) AS contacts"),
+        F.expr("sum(sightings) AS sighting_count"),
+        F.expr("max(seen_at) AS last_seen_at"),
     )
 
 

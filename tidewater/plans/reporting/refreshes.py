@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import strip_quotes
 from tidewater.functions.times import epoch_millis, format_timestamp, parse_timestamp, utc_date
+from tidewater.operators.documents import gather_sorted
 from tidewater.operators.keyed import latest_per_key
 from tidewater.operators.periods import between_days
 from tidewater.sinks.files import write_csv
@@ -77,17 +78,13 @@ def request_bodies(refreshes: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
 
     Names are made distinct across the cluster first, so each workspace gathers only what its request holds.
     """
-    names = refreshes.select("group_id", strip_quotes(F.col("report_name")).alias("report")).distinct()
+    names = refreshes.select("group_id", strip_quotes(F.col("report_name")).alias("report"))
     parameters = f"""concat(
         array(named_struct('name', 'day', 'value', '{days:d}')),
         transform(reports, report -> named_struct('name', 'report', 'value', report)))"""
     configuration = f"named_struct('parameterValues', {parameters})"
-    return (
-        names.groupBy("group_id")
-        .agg(F.expr("sort_array(collect_list(report)) AS reports"))
-        .selectExpr(
-            "group_id",
-            "bigint(size(reports)) AS report_count",
-            f"to_json(named_struct('format', 'CSV', 'paginatedReportConfiguration', {configuration})) AS request_body",
-        )
+    return gather_sorted(names, ["group_id"], "report", "reports").selectExpr(
+        "group_id",
+        "bigint(size(reports)) AS report_count",
+        f"to_json(named_struct('format', 'CSV', 'paginatedReportConfiguration', {configuration})) AS request_body",
     )
