@@ -68,6 +68,7 @@ def test_segmenting_equals_the_library(texts):
 def test_made_up_unigram_and_bpe_models_equal_the_library(tmp_path, model_kind, seed):
     path, draw = write_model(tmp_path / "made-up.model", model_kind, seed), random.Random(seed)
     texts = ["".join(draw.choices("ab é", [9, 9, 4, 1], k=draw.randint(1, 60))) for _ in range(500)]
+    texts += ["".join(draw.choices("ab ", k=300)) for _ in range(10)]
     assert segmented(Segmenter(PieceModel.load(path)), texts) == SentencePieceProcessor(model_file=path).encode(texts)
 
 
@@ -86,7 +87,7 @@ def test_the_job_equals_the_library_and_encodes_once(spark):
 
 def test_odd_rows(spark):
     texts = ["", " ", "  two  spaces ", f"a{SPACE_MARK} b", "x", "x"]
-    texts += [" ".join(made_up_words(100_000, seed=0)), "ab" * 3000]
+    texts += [" ".join(made_up_words(100_000, seed=0)), "ab" * 200_000, "." * 50_001]
     docs = documents(spark, [(None, text) for text in [*texts, None]])
     docs = with_clashing_columns(docs).selectExpr("*", "1 AS ids")
     result = decode_pieces(encode_pieces(docs, MODEL), MODEL)

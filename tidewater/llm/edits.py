@@ -1,7 +1,9 @@
-"""Telling quickly whether two lines lie within an edit distance, however long they are."""
+"""Telling whether two lines lie within an edit distance, by cheap bounds wherever those decide it."""
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 # Words to skip on either side after a mismatch, the nearest first.
 _SKIPS = [(left, total - left) for total in range(1, 9) for left in range(total + 1)]
 
@@ -10,7 +12,14 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether the Levenshtein distance of two texts is at most `limit`."""
     if abs(len(one) - len(other)) > limit:
         return False
-    return _word_alignment_cost(one.split(" "), other.split(" ")) <= limit or edit_distance(one, other) <= limit
+    if _word_alignment_cost(one.split(" "), other.split(" ")) <= limit:
+        return True
+    for _ in ("start", "end"):
+        same = len(commonprefix([one, other]))
+        one, other = one[same:][::-1], other[same:][::-1]
+    # Distances never fall along a diagonal of the table, so its first ninth rules out most unrelated texts.
+    cuts = 2 * min(len(one), len(other)) // 3, 0
+    return all(edit_distance(one[: len(one) - cut], other[: len(other) - cut]) <= limit for cut in cuts)
 
 
 def _word_alignment_cost(one: list[str], other: list[str]) -> int:

@@ -18,6 +18,8 @@ from tidewater.llm.arrays import as_binary, bounded_slices, offsets_of, ranges,
 from tidewater.llm.piece_model import BYTE, NORMAL, PieceModel
 
 _CHARACTERS_AT_ONCE = 200_000
+# Words are relaxed in step up to this position. So few go on that their edges are better taken one by one.
+_STEPS_TOGETHER = 48
 # How far the score of a character without a piece lies below that of the worst piece.
 _UNKNOWN_PENALTY = 10
 
@@ -113,8 +115,8 @@ class Segmenter:
         ends = starts + self._lengths[pieces]
         lattice = np.full((len(depths), self._depth + 2), self._unknown, np.int32)
         lattice[starts, ends - starts] = pieces
-        steps = depths.astype(np.min_scalar_type(depths.max()))[ends]
-        order = np.argsort(steps, kind="stable")
+        steps = np.minimum(depths, _STEPS_TOGETHER + 1).astype(np.uint8)[ends]
+        order, far = np.split(np.argsort(steps, kind="stable"), [np.count_nonzero(steps <= _STEPS_TOGETHER)])
 
         totals, last_pieces = np.where(depths == 0, 0, -np.inf), np.full(len(depths), self._unknown)
         for edges in np.split(order, run_offsets(steps[order])[1:-1]):
@@ -127,6 +129,15 @@ class Segmenter:
                 wins = ranked[run_offsets(end[ranked])[:-1]]
                 totals[end[wins]] = offers[wins]
             last_pieces[end[wins]] = piece[wins]
+
+        admitted: dict[tuple[int, int], bool] = {}
+        far = far[np.lexsort((starts[far], ends[far]))]
+        for start, end, piece in zip(starts[far], ends[far], pieces[far]):
+            pair, offer = (last_pieces[start], piece), totals[start] + self._scores[piece]
+            if self._merges and pair not in admitted:
+                (admitted[pair],) = self._merges.stay_apart(*np.reshape([*pair, start], (3, 1)), lattice)
+            if admitted[pair] if self._merges else offer > totals[end]:
+                last_pieces[end], totals[end] = piece, offer
         return last_pieces
 
 
