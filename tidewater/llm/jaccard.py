@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.arrays import as_binary, as_lists, mix, offsets_of, owners_of, ranges, run_offsets
 from tidewater.llm.collisions import HOT_KEY_NODES, shared_keys
 from tidewater.llm.linking import TILE_ITEMS, similar_groups
-from tidewater.llm.tables import broadcast_if_small, store
+from tidewater.llm.tables import lookup_table, store
 from tidewater.llm.texts import hash_strings, readable, split_words, text_batches
 
 # Blocks beyond those that the pigeonhole needs, so that a set hardly ever has to join on an empty block.
@@ -63,15 +63,15 @@ def jaccard_groups(
     nodes = members.where("doc_id = node AND n_shingles > 0")
 
     def contents_of(wanted: DataFrame) -> DataFrame:
-        keys = store(nodes.join(wanted, "node").select("doc_id", "digest"), "wanted-documents")
-        return _one_row_each(texts, keys).mapInArrow(sketcher.contents, "node long, content binary")
+        found = _one_row_each(texts, nodes.join(wanted, "node"))
+        return found.mapInArrow(sketcher.contents, "node long, content binary")
 
     shingles = nodes.agg(F.sum("n_shingles")).first()[0] or 0
     shared = shared_keys(_node_texts(texts, profiles, nodes), sketcher.block_keys, shingles, hot_key_nodes)
     comparison = partial(_SetComparison, sketcher.threshold)
     components = similar_groups(_rarest_blocks(shared, nodes), contents_of, comparison, tile_items)
 
-    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
+    smallest = lookup_table(components.groupBy("component").agg(F.min("node").alias("smallest")), "smallest-ids")
     labelled = members.join(components.join(smallest, "component"), "node", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("smallest", "node").alias("component_id"))
 
@@ -79,7 +79,7 @@ def jaccard_groups(
 def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
     """Keep the rows of the smallest id in each of the `jaccard_groups`, and rows without an id, with all columns."""
     copies = jaccard_groups(docs, **options).where("doc_id != component_id").select("doc_id")
-    copies = broadcast_if_small(store(copies, "near-copies"))
+    copies = lookup_table(copies, "near-copies")
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
@@ -87,22 +87,24 @@ def _exact_copies(profiles: DataFrame) -> DataFrame:
     """One profile per id, with its number of `rows` and, as `node`, the smallest id that has the same text."""
     chosen = F.min(F.struct("digest", "n_shingles", "spare_blocks")).alias("chosen")
     documents = profiles.groupBy("doc_id").agg(chosen, F.count("*").alias("rows")).select("doc_id", "rows", "chosen.*")
-    firsts = documents.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
+    texts = documents.where("n_shingles > 0").groupBy("digest")
+    copied = texts.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")).where("copies > 1")
+    firsts = lookup_table(copied.drop("copies"), "first-copies")
     return documents.join(firsts, "digest", "left").withColumn("node", F.coalesce("node", "doc_id"))
 
 
-def _one_row_each(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    found = texts.join(broadcast_if_small(keys), ["doc_id", "digest"], "left_semi")
+def _one_row_each(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    key = ["doc_id", "digest"]
+    found = texts.join(lookup_table(nodes.select(key), "wanted-documents"), key, "left_semi")
     return found.select("doc_id", "text").dropDuplicates(["doc_id"])
 
 
 def _node_texts(texts: DataFrame, profiles: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node's text once. The join is with the exceptions, which are usually far fewer than the nodes."""
-    key = ["doc_id", "digest"]
     exceptions = profiles.join(nodes.where("rows = 1"), "doc_id", "left_anti").select("doc_id").distinct()
-    plain = texts.join(broadcast_if_small(store(exceptions, "copies")), "doc_id", "left_anti").select("doc_id", "text")
-    repeated = nodes.where("rows > 1").select(key)
-    return plain if repeated.isEmpty() else plain.union(_one_row_each(texts, store(repeated, "repeated-ids")))
+    plain = texts.join(lookup_table(exceptions, "copies"), "doc_id", "left_anti").select("doc_id", "text")
+    repeated = nodes.where("rows > 1")
+    return plain if repeated.isEmpty() else plain.union(_one_row_each(texts, repeated))
 
 
 def _rarest_blocks(shared: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -171,7 +173,8 @@ class _Sketcher:
         present = (sizes > 0) & (band <= np.searchsorted(tops, sizes * whole // shared))
 
         def most_differences(size):
-            return np.minimum(size * (whole - shared) // shared, (size + tops[band]) * (whole - shared) // (whole + shared))
+            from_largest_in_band = (size + tops[band]) * (whole - shared) // (whole + shared)
+            return np.minimum(size * (whole - shared) // shared, from_largest_in_band)
 
         blocks = (BLOCK_SURPLUS * most_differences(tops[band])).astype(np.int64) + EXTRA_BLOCKS
         return blocks * present, (most_differences(sizes) + 1) * present

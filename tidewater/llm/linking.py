@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import offsets_of
 from tidewater.llm.components import add_links, connected_components
-from tidewater.llm.tables import store
+from tidewater.llm.tables import lookup_table, store
 
 TILE_ITEMS = 512
 # An item counts once more towards a tile for every so many bytes of its content.
@@ -51,21 +51,23 @@ def similar_groups(
     contents = store(contents.withColumn("weight", 1 + F.floor(F.length("content") / ITEM_BYTES)), "candidates")
     weighted = members.join(contents.select("node", "weight"), "node")
     sizes = weighted.groupBy("leader").agg(F.ceil(F.sum("weight") / tile_items).alias("tiles"))
-    members = store(weighted.join(sizes, "leader"), "neighbourhoods")
+    large = lookup_table(sizes.where("tiles > 1"), "large-neighbourhoods")
 
-    components = connected_components(_verified(_random_tiles(members), contents, comparison))
-    crowded = members.where("tiles > 1").drop("tiles")
-    if crowded.isEmpty():
+    tiled = members.join(large, "leader", "left").fillna({"tiles": 1})
+    components = connected_components(_verified(_random_tiles(tiled), contents, comparison))
+    if large.isEmpty():
         return components
-    crowded = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    remaining = _tile_pairs(store(crowded, "crowds"), tile_items)
+    crowded = weighted.join(large, "leader", "left_semi").join(components, "node", "left")
+    crowded = store(crowded.withColumn("component", F.coalesce("component", "node")), "crowded-members")
+    remaining = _tile_pairs(crowded, tile_items)
     return add_links(components, _verified(remaining, contents, comparison))
 
 
 def _neighbourhoods(buckets: DataFrame) -> DataFrame:
     postings = buckets.select("node", F.explode("buckets").alias("bucket"))
     leaders = postings.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    return postings.join(leaders.where("leader < last"), "bucket").select("leader", "node").distinct()
+    leaders = lookup_table(leaders.where("leader < last").drop("last"), "bucket-leaders")
+    return postings.join(leaders, "bucket").select("leader", "node").distinct()
 
 
 def _tile(*salt: str) -> Column:
@@ -85,13 +87,13 @@ def _tile_pairs(members: DataFrame, tile_items: int) -> DataFrame:
     members are mixed; their tiles meet all tiles, themselves included.
     """
     weights = members.groupBy("leader", "component").agg(F.sum("weight").alias("total"))
-    mixed = weights.groupBy("leader").count().where("count > 1").select("leader")
     large = F.col("total") * 2 >= tile_items
     crowd = F.struct(large.alias("connected"), F.when(large, F.col("component")).otherwise(0).alias("name"))
-    weights = weights.join(mixed, "leader").withColumn("crowd", crowd)
+    weights = lookup_table(weights.withColumn("crowd", crowd), "component-weights")
     crowds = weights.groupBy("leader", "crowd").agg(F.ceil(F.sum("total") / tile_items).alias("tiles"))
+    crowds = lookup_table(crowds, "crowds")
 
-    seated = members.join(weights.join(crowds, ["leader", "crowd"]), ["leader", "component"])
+    seated = members.join(weights, ["leader", "component"]).join(crowds, ["leader", "crowd"])
     seated = seated.select("leader", "node", "component", F.struct("crowd", _tile().alias("tile")).alias("own"))
     opposite = seated.join(crowds, "leader").where("own.crowd != crowd OR NOT crowd.connected")
     opposite = opposite.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
