@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrays import as_binary, as_lists, from_binary, mix, run_offsets
+from tidewater.llm.arrays import as_binary, from_binary, mix, run_offsets
 
 # Turns batches of rows into pairs of equally long arrays: signed 64-bit nodes and their unsigned 64-bit keys.
 KeysOf = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -28,10 +28,10 @@ _HOT_COMMONNESS = 63
 
 
 def shared_keys(rows: DataFrame, keys_of: KeysOf, expected_keys: int, hot_key_nodes: int = HOT_KEY_NODES) -> DataFrame:
-    """Rows of `node, buckets`: one bucket for every key of the node that another node has too.
+    """One row of `node, bucket` for every key of a node that another node has too.
 
-    A node may have several rows. Equal keys give equal buckets, and very rarely so do different keys. Buckets of rare
-    keys are smaller numbers than those of common keys, and a bucket ends in the same 32 bits as its key.
+    Equal keys give equal buckets, and very rarely so do different keys. Buckets of rare keys are smaller numbers than
+    those of common keys, and a bucket ends in the same 32 bits as its key.
 
     A key with about `hot_key_nodes` nodes or more, as a sample shows, is not gathered: its nodes are spread over all
     shards and it counts as shared. The sample thus decides where work is done, and loses no key.
@@ -49,7 +49,7 @@ def shared_keys(rows: DataFrame, keys_of: KeysOf, expected_keys: int, hot_key_no
             yield _packed(nodes, keys, keys, shards, hot=False)
 
     dealt = rows.mapInArrow(deal, "shard int, hot boolean, nodes binary, keys binary")
-    return dealt.repartitionById(shards, "shard").mapInArrow(_shared_in_shard, "node long, buckets array<long>")
+    return dealt.repartitionById(shards, "shard").mapInArrow(_shared_in_shard, "node long, bucket long")
 
 
 def _hot_keys(rows: DataFrame, keys_of: KeysOf, hot_key_nodes: int) -> np.ndarray:
@@ -84,7 +84,9 @@ def _shared_in_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         shard = batch["shard"][0].as_py()
         (nodes, offsets), (keys, _) = from_binary(batch["nodes"], np.int64), from_binary(batch["keys"], np.uint32)
         hot = np.repeat(batch["hot"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        yield _by_node(nodes[hot], keys[hot].astype(np.int64) | _HOT_COMMONNESS << _COMMONNESS_SHIFT)
+        if hot.any():
+            buckets = keys[hot].astype(np.int64) | _HOT_COMMONNESS << _COMMONNESS_SHIFT
+            yield pa.record_batch({"node": nodes[hot], "bucket": buckets})
         node_parts.append(nodes[~hot])
         key_parts.append(keys[~hot])
 
@@ -95,10 +97,4 @@ def _shared_in_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     counts = counts[counts > 1]
     commonness = np.repeat(2 * np.log2(counts), counts).astype(np.int64)
     buckets = commonness << _COMMONNESS_SHIFT | shard << _SHARD_SHIFT | keys[shared]
-    yield _by_node(np.concatenate(node_parts)[shared], buckets)
-
-
-def _by_node(nodes: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(nodes)
-    offsets = run_offsets(nodes[order])
-    return pa.record_batch({"node": nodes[order[offsets[:-1]]], "buckets": as_lists(buckets[order], offsets)})
+    yield pa.record_batch({"node": np.concatenate(node_parts)[shared], "bucket": buckets})

@@ -114,8 +114,9 @@ def _rarest_blocks(shared: DataFrame, nodes: DataFrame) -> DataFrame:
         own = F.filter("buckets", lambda bucket: bucket.bitwiseAND(1) == parity)
         return F.slice(own, 1, F.greatest(F.size(own) - F.col("spare_blocks")[parity], F.lit(0)))
 
-    gathered = shared.groupBy("node").agg(F.sort_array(F.flatten(F.collect_list("buckets"))).alias("buckets"))
-    return gathered.join(nodes, "node").select("node", F.concat(needed(0), needed(1)).alias("buckets"))
+    # A node's keys come from all shards, so gathering them before the shuffle would save nothing.
+    gathered = shared.repartition("node").groupBy("node").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+    return gathered.join(nodes, "node").select("node", F.explode(F.concat(needed(0), needed(1))).alias("bucket"))
 
 
 @dataclass(frozen=True)

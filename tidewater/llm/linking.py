@@ -43,7 +43,7 @@ def similar_groups(
 ) -> DataFrame:
     """Rows of `node, component` for every node that is similar to another one with which it shares a bucket.
 
-    `buckets` has the columns `node, buckets`. `contents_of` turns a table of distinct nodes into one row of
+    `buckets` has the columns `node, bucket`. `contents_of` turns a table of distinct nodes into one row of
     `node, content` for each; it is asked only for nodes that have a candidate.
     """
     members = store(_neighbourhoods(store(buckets, "buckets")), "neighbourhoods")
@@ -64,10 +64,9 @@ def similar_groups(
 
 
 def _neighbourhoods(buckets: DataFrame) -> DataFrame:
-    postings = buckets.select("node", F.explode("buckets").alias("bucket"))
-    leaders = postings.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+    leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     leaders = lookup_table(leaders.where("leader < last").drop("last"), "bucket-leaders")
-    return postings.join(leaders, "bucket").select("leader", "node").distinct()
+    return buckets.join(leaders, "bucket").select("leader", "node").distinct()
 
 
 def _tile(*salt: str) -> Column:
