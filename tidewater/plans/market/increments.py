@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from tidewater.functions.numbers import floor_to
 from tidewater.functions.times import HOUR_MILLIS
 from tidewater.operators.columns import union_by_name
-from tidewater.operators.keyed import MAX_BROADCAST_ROWS
+from tidewater.operators.keyed import MAX_BROADCAST_ROWS, join_on_keys
 from tidewater.operators.ranges import GroupRanges
 from tidewater.operators.timeseries import fill_forward, is_placed, latest_stamped
 from tidewater.plans.market.events import INSTRUMENT, TIEBREAK, TIME, VALUES, stack
+from tidewater.storage.scratch import materialize
 from tidewater.storage.tables import PartitionedTable
 
 # The instruments with a delivery's oldest events are named in the scan, so that they do not widen it for all others.
 NAMED_LATE_INSTRUMENTS = 200
 
 _DAY_MILLIS = 24 * HOUR_MILLIS
+_END_OF_TIME = 2**63 - 1
 _KEY = ["event_kind", "seq"]
 _EVENT = [*_KEY, *INSTRUMENT, TIME]
 _ROW_VALUES = f"struct({', '.join(VALUES)})"
@@ -41,7 +43,7 @@ _LOG_SCHEMA = f"""
     delivery_no int, part string, day bigint"""
 
 
-class Reach(NamedTuple):
+class _Reach(NamedTuple):
     """How far back a delivery goes: its number of `instruments`, and `first_day, id` of those that go back furthest."""
 
     delivery: object
@@ -52,11 +54,10 @@ class Reach(NamedTuple):
         """A filter for the log's scan. It keeps at least the events that the delivery can affect."""
         if not self.earliest:
             return F.lit(False)
-        day, (oldest, _), (usual, _) = F.col("day"), self.earliest[0], self.earliest[-1]
-        if self.instruments == len(self.earliest):
-            return (day >= oldest) & F.col("id").isin([instrument for _, instrument in self.earliest])
+        oldest = self.earliest[0][0]
+        usual = self.earliest[-1][0] if self.instruments > len(self.earliest) else _END_OF_TIME
         late = [instrument for first_day, instrument in self.earliest if first_day < usual]
-        return (day >= oldest) & ((F.col(TIME) >= usual) | F.col("id").isin(late))
+        return (F.col("day") >= oldest) & ((F.col(TIME) >= usual) | F.col("id").isin(late))
 
 
 class FilledEvents:
@@ -97,44 +98,54 @@ class FilledEvents:
         feeds = (feed.withColumn("delivery", F.lit(delivery)) for feed in (trades, prices))
         day = F.when(F.expr(is_placed(INSTRUMENT, TIME)), floor_to(F.col(TIME), _DAY_MILLIS))
         arrived, known = stack(*feeds, keep=["delivery"]).withColumn("day", day), self.deliveries()
-        reaches = [reach for reach in _reaches(arrived) if str(reach.delivery) not in known]
+        closings = materialize(_closings(arrived))
+        reaches = [reach for reach in _reaches(closings) if str(reach.delivery) not in known]
         if not reaches:
             return
         oldest = min((reach.earliest[0][0] for reach in reaches if reach.earliest), default=None)
         stored = self._log.read().where("part = 'event'").where(F.col("day") >= F.lit(oldest))
         ranges = GroupRanges(arrived.select("id", TIME).union(stored.select("id", TIME)), INSTRUMENT, [TIME])
         for number, reach in enumerate(reaches, len(known)):
-            entries = self.log_entries(arrived.where(F.col("delivery") == reach.delivery), reach, ranges)
+            is_due = F.col("delivery") == reach.delivery
+            entries = self._entries(arrived.where(is_due), closings.where(is_due).dropna(subset="day"), reach, ranges)
             entries = entries.withColumn("delivery_no", F.lit(number)).sortWithinPartitions("part", "day", "id")
             self._log.append(entries, str(reach.delivery))
 
-    def log_entries(self, arrived: DataFrame, reach: Reach, ranges: GroupRanges) -> DataFrame:
+    def _entries(self, arrived: DataFrame, closings: DataFrame, reach: _Reach, ranges: GroupRanges) -> DataFrame:
         """Fill the distinct new events along with the stored ones in reach; of those, keep the ones that differ."""
-        log, placed = self._log.read(), arrived.where("day IS NOT NULL")
-        first_days = placed.groupBy("id").agg(F.expr("min(day) AS first_day"))
+        log, first_days = self._log.read(), closings.where("day = first_day").select("id", "first_day")
         first_days = F.broadcast(first_days) if reach.instruments <= MAX_BROADCAST_ROWS else first_days
 
+        def with_first_day(stored: DataFrame) -> DataFrame:
+            """Spark copies no filters across a null-safe join, so all uses of `first_days` share one broadcast."""
+            return join_on_keys(stored, first_days, INSTRUMENT, "inner")
+
         new = arrived.distinct().selectExpr("*", "'event' AS part", *_per_value("{value} IS NOT NULL AS own_{value}"))
-        old = log.where("part = 'event'").where(reach.covers()).join(first_days, "id").where("day >= first_day")
+        old = log.where("part = 'event'").where(reach.covers())
+        old = with_first_day(old).where("day >= first_day")
         own_values = _per_value("IF(own_{value}, {value}, NULL) AS {value}")
         old = old.selectExpr(*_EVENT, "day", "'correction' AS part", *own_values, f"{_ROW_VALUES} AS first")
         # Per instrument, one event without a key stands for everything before its first day.
-        earlier = log.where("part = 'closing'").join(first_days, "id").where("day < first_day")
+        earlier = with_first_day(log.where("part = 'closing'")).where("day < first_day")
         latest = [f"max(day) AS {TIME}", *_per_value("max(closing.{value}).value AS {value}")]
         events = union_by_name([new, old, earlier.groupBy("id").agg(*map(F.expr, latest))])
         filled = fill_forward(events, INSTRUMENT, TIME, VALUES, TIEBREAK, ranges)
-
-        closing = F.struct(*(latest_stamped(value, TIME, TIEBREAK) for value in VALUES))
-        closings = placed.groupBy("id", "day").agg(closing.alias("closing"), F.lit("closing").alias("part"))
         changed = filled.where(f"part = 'event' OR first <> {_ROW_VALUES}").drop("first", "delivery")
-        return union_by_name([changed, closings])
+        return union_by_name([changed, closings.selectExpr("id", "day", "closing", "'closing' AS part")])
+
+
+def _closings(arrived: DataFrame) -> DataFrame:
+    """Per delivery, instrument and day: the latest values as `closing`, and the instrument's `first_day` there."""
+    closing = F.struct(*(latest_stamped(value, TIME, TIEBREAK) for value in VALUES))
+    days = arrived.groupBy("delivery", "id", "day").agg(closing.alias("closing"))
+    return days.selectExpr("*", "min(day) OVER (PARTITION BY delivery, id) AS first_day")
 
 
-def _reaches(arrived: DataFrame) -> list[Reach]:
+def _reaches(closings: DataFrame) -> list[_Reach]:
     """The reach of each delivery, oldest delivery first."""
-    first_days = arrived.groupBy("delivery", "id").agg(F.expr("min(day) AS first_day"))
+    first_days = closings.where("day <=> first_day")
     place = "row_number() OVER (PARTITION BY delivery ORDER BY first_day NULLS LAST, id) AS place"
     named = f"place <= {NAMED_LATE_INSTRUMENTS} AND first_day IS NOT NULL"
     earliest = F.expr(f"sort_array(collect_list(struct(first_day, id)) FILTER (WHERE {named}))")
     found = first_days.selectExpr("*", place).groupBy("delivery").agg(F.count("first_day"), earliest)
-    return sorted(Reach(*row) for row in found.collect())
+    return sorted(_Reach(*row) for row in found.collect())
