@@ -177,7 +177,8 @@ class ForestSearch:
         children = "stack(2, 2 * position, left_mean, 2 * position + 1, right_mean) AS (position, mean)"
         roots = self._roots().withColumn("position", F.lit(1))
         nodes = union_by_name([roots, splits.selectExpr("tree", "held_out", "feature", "threshold", children)])
-        return Forest(self._features, setting, nodes.where(F.col("held_out") == _NO_FOLD).drop("held_out"))
+        final = nodes.where(F.col("held_out") == _NO_FOLD).drop("held_out")
+        return Forest(self._features, setting, materialize(final.repartition("tree")))
 
     def _allows(self, setting: Setting) -> Column:
         bit = 1 << self._leaf_limits.index(setting.min_leaf_rows)
@@ -191,12 +192,14 @@ class ForestSearch:
         """The combinations in each root: those that its sample has `drawn`, and those on which it is `judged`."""
         sums, stacked = [], []
         for place, fold in enumerate([*folds, _NO_FOLD]):
-            drawn = f"IF(fold = {fold}, 0, drawn)"
-            sums += [f"sum({drawn}) AS n{place}", f"sum({drawn} * y) AS y{place}", f"any(fold = {fold}) AS in{place}"]
-            stacked.append(f"{fold}, n{place}, y{place}, in{place}")
+            sums += [f"sum(IF(fold = {fold}, 0, {name})) AS {name}{place}" for name in ("drawn", "total")]
+            sums.append(f"any(fold = {fold}) AS judged{place}")
+            stacked.append(f"{fold}, drawn{place}, total{place}, judged{place}")
         per_fold = f"stack({len(stacked)}, {', '.join(stacked)}) AS (held_out, drawn, total, judged)"
         root = f"{(1 << len(self._leaf_limits)) - 1} AS limits", "1 AS position"
-        cells = bootstrap(self._rows, "key", trees, seed).groupBy("tree", *self._x).agg(*map(F.expr, sums))
+        cells = bootstrap(self._rows, "key", trees, seed).groupBy("tree", *self._x, "fold")
+        cells = cells.agg(F.expr("sum(drawn) AS drawn"), F.expr("sum(drawn * y) AS total"))
+        cells = cells.groupBy("tree", *self._x).agg(*map(F.expr, sums))
         return cells.selectExpr("tree", *root, *self._x, per_fold).where("drawn > 0 OR judged")
 
     def _best_splits(self, cells: DataFrame) -> DataFrame:
