@@ -8,7 +8,15 @@ from urllib.error import HTTPError
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, read_csv_records, stopping_at, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    dirtiest_data,
+    read_csv_records,
+    run_sql,
+    stopping_at,
+    write_tables,
+)
 from tidewater.operators.envelopes import open_envelopes
 from tidewater.plans.audit import api, bridges, jobs, sql
 from tidewater.plans.audit.ingest import TrackedTarget, ingest, target_table
@@ -243,6 +251,46 @@ def test_undeclared_columns_are_added_and_widened_across_a_stop(spark, root):
     assert RunLog(spark, f"{root}/run_log").read().where("log_status = 'STARTED'").count() == 3
 
 
+def plain_records(text):
+    try:
+        records = next(iter(json.loads(text)["result"].values()))
+    except (TypeError, ValueError, KeyError, AttributeError, StopIteration):
+        return []
+    return records if isinstance(records, list) else []
+
+
+def plain_cells(record, prefix=""):
+    for name, value in record.items():
+        if isinstance(value, dict):
+            yield from plain_cells(value, f"{prefix}{name}.")
+        elif value not in (None, ""):
+            yield prefix + name, value
+
+
+def test_the_undeclared_ingestion_equals_plain_python(spark):
+    last_tries = """
+        FROM api_responses QUALIFY response_id = max(response_id) OVER (PARTITION BY extract_no, request_path)
+        ORDER BY extract_no, response_id"""
+    responses, expected = run_sql(last_tries, dirtiest_data()).to_pylist(), []
+    for target in ("audits", "findings", "audittypes", "findingtypes"):
+        path, id_field, *_ = api.COLLECTIONS[target]
+        stored = {
+            record[id_field]: (page["extract_no"], dict(plain_cells(record)))
+            for page in responses
+            if page["request_path"].startswith(f"{path}?page=")
+            for record in plain_records(page["response_body"])
+            if type(record.get(id_field)) is int
+        }
+        fractional = {name for _, cells in stored.values() for name, value in cells.items() if type(value) is float}
+        for record_id, (extract_no, cells) in stored.items():
+            for name, value in cells.items():
+                kind = {int: "integer", bool: "boolean"}.get(type(value), "text")
+                text = value if type(value) is str else json.dumps(value, ensure_ascii=False, separators=",:")
+                cell = ("number", None, float(value)) if name in fractional else (kind, text, None)
+                expected.append((target, record_id, name, *cell, extract_no))
+    assert_rows(jobs.api_ingest_without_schema(spark, dirtiest_data()), expected)
+
+
 def test_recorded_pages_land_once_with_their_status(spark, root):
     pages = {"2": body(a=[{}, {}]), "3": ERROR, "4": None, "7": body(a=[]), "08": body(a=[]), "0": body(a=[])}
     folder = write_extracts(spark, f"{root}/in", [(AUDITS + "2", "junk"), *((AUDITS + n, t) for n, t in pages.items())])
