@@ -94,6 +94,7 @@ def test_odd_rows(spark):
     assert result.columns == docs.columns and "Exchange" not in physical_plan(result)
     expected = [(text.replace(SPACE_MARK, " "), LIBRARY.encode(text)) for text in texts]
     assert_rows(result.select("text", "ids"), [*expected, (None, None)])
+    assert_rows(encode_pieces(docs, MODEL, round_trip="same").where("NOT same").select("text"), [(texts[3],)])
     assert decode_pieces(encode_pieces(documents(spark, []), MODEL), MODEL).collect() == []
 
 

@@ -69,11 +69,6 @@ def as_lists(values, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The flat values and the offsets of an Arrow list column; a null list is empty."""
-    return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-
-
 def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Flat values and offsets as one binary value per list, which Spark moves without looking at the elements."""
     byte_offsets = pa.array(offsets * values.itemsize, pa.int32())

@@ -11,7 +11,7 @@ from tidewater.llm.lines import dedup_lines
 from tidewater.llm.mtree import exact_neighbours
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.piece_model import PieceModel
-from tidewater.llm.pieces import decode_pieces, encode_pieces
+from tidewater.llm.pieces import encode_pieces
 from tidewater.llm.projected_search import approximate_neighbours
 from tidewater.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from tidewater.llm.tables import read_corpus
@@ -106,7 +106,5 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document into SentencePiece ids, and tell whether decoding them gives its text again."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = encode_pieces(read_corpus(spark, data_dir).select("doc_id", "text"), model)
-    same = F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")
-    count = F.array_size("ids").cast("long").alias("n_pieces")
-    return decode_pieces(encoded, model, text="decoded").select("doc_id", count, "ids", same)
+    encoded = encode_pieces(read_corpus(spark, data_dir).select("doc_id", "text"), model, round_trip="round_trip")
+    return encoded.select("doc_id", F.array_size("ids").cast("long").alias("n_pieces"), "ids", "round_trip")

@@ -19,27 +19,38 @@ from tidewater.llm.texts import WordMemo, split_between, text_slices
 _IDS_AT_ONCE = 1 << 20
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "ids", round_trip: str | None = None
+) -> DataFrame:
     """Add the column `ids`, or replace it, with the piece ids of each whole text.
 
     A null text gives null, and an empty one no ids. Characters without a piece become the pieces of their bytes. The
     format spells spaces as U+2581, so that character counts as a space. All rows and other columns stay as they are.
+
+    With `round_trip`, the same task decodes the ids again, and a column of that name tells whether that gave the text.
     """
-    segmenter, prefix = Segmenter(model), " " * model.adds_space
+    segmenter = Segmenter(model)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, same: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = WordMemo(segmenter.encode)
-        for texts in batches:
-            filled = texts.fill_null("")
-            encoded = (memo.ids_of(split_between(filled[part], segmenter.cuts)) for part in text_slices(filled))
-            lists = pa.concat_arrays([as_lists(values.view(np.int32), offsets) for values, offsets in encoded])
-            yield pa.ListArray.from_arrays(lists.offsets, lists.values, mask=texts.is_null())
+        memo, speller = WordMemo(segmenter.encode), _Speller(model)
+        for texts in (batch[part] for batch in batches for part in text_slices(batch.fill_null(""))):
+            values, offsets = memo.ids_of(split_between(_prepared(texts, model), segmenter.cuts))
+            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), values.view(np.int32), mask=texts.is_null())
+            decoded = speller.spell(lists) if round_trip else pa.nulls(len(texts), pa.binary())
+            same = pc.equal(decoded, texts.cast(pa.binary())).fill_null(True)
+            yield pa.StructArray.from_arrays([lists, same], ["ids", "same"])
+
+    # Marked so that Spark encodes once, however often later steps use the result.
+    encoded = encode.asNondeterministic()(F.make_valid_utf8(quoted(text)))
+    row = F.col("row").withField(quoted(ids), F.col("encoded.ids"))
+    row = row.withField(quoted(round_trip), F.col("encoded.same")) if round_trip else row
+    return docs.select(F.struct("*").alias("row"), encoded.alias("encoded")).select(row.alias("row")).select("row.*")
+
 
-    spaced = F.replace(F.make_valid_utf8(quoted(text)), F.lit(SPACE_MARK), F.lit(" "))
-    prepared = F.when(F.col(quoted(text)) == "", "").otherwise(F.concat(F.lit(prefix), spaced))
-    # Marked so that Spark encodes once, however often later steps use the ids.
-    return docs.withColumn(ids, encode.asNondeterministic()(prepared))
+def _prepared(texts: pa.Array, model: PieceModel) -> pa.Array:
+    spaced = pc.replace_substring(texts.cast(pa.string()).fill_null(""), SPACE_MARK, " ")
+    return pc.binary_join_element_wise(pc.if_else(pc.equal(spaced, ""), "", " " * model.adds_space), spaced, "")
 
 
 def decode_pieces(docs: DataFrame, model: PieceModel, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -53,7 +64,8 @@ def decode_pieces(docs: DataFrame, model: PieceModel, ids: str = "ids", text: st
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         speller = _Speller(model)
         for lists in batches:
-            yield pa.concat_arrays(list(speller.spell(lists)))
+            for part in bounded_slices(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE):
+                yield speller.spell(lists[part])
 
     return docs.withColumn(text, F.make_valid_utf8(decode(quoted(ids)).cast("string")))
 
@@ -67,13 +79,12 @@ class _Speller:
         leading = [surface.removeprefix(b" ") if trim else surface for surface, trim in zip(surfaces, trimmed)]
         self._surfaces, self._kinds = pa.array(surfaces + leading), model.kinds
 
-    def spell(self, lists: pa.ListArray) -> Iterator[pa.Array]:
-        lengths, size = lists.value_lengths().fill_null(0).to_numpy(), len(self._kinds)
-        for part in bounded_slices(lengths, _IDS_AT_ONCE):
-            ids, offsets = lists[part].flatten().fill_null(-1).to_numpy(), offsets_of(lengths[part])
-            ids = np.where((ids >= 0) & (ids < size), ids, np.argmax(self._kinds == UNKNOWN))
-            silent = np.flatnonzero((self._kinds == CONTROL)[ids])
-            ids, offsets = np.delete(ids, silent), offsets - np.searchsorted(silent, offsets)
-            ids[offsets[:-1][np.diff(offsets) > 0]] += size
-            spelled = pc.binary_join(as_lists(self._surfaces.take(ids), offsets), b"")
-            yield pc.if_else(lists[part].is_valid(), spelled, None)
+    def spell(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        ids, size = lists.flatten().fill_null(-1).to_numpy(), len(self._kinds)
+        ids = np.where((ids >= 0) & (ids < size), ids, np.argmax(self._kinds == UNKNOWN))
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        silent = np.flatnonzero((self._kinds == CONTROL)[ids])
+        ids, offsets = np.delete(ids, silent), offsets - np.searchsorted(silent, offsets)
+        ids[offsets[:-1][np.diff(offsets) > 0]] += size
+        return pc.if_else(lists.is_valid(), pc.binary_join(as_lists(self._surfaces.take(ids), offsets), b""), None)
