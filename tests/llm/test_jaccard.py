@@ -10,17 +10,21 @@ from tests.llm.support import documents, made_up_words, smallest_connected, sql_
 from tests.support import assert_rows, dirtiest_data
 from tidewater.llm import jaccard, jobs, sql
 from tidewater.llm.components import connected_components
-from tidewater.llm.jaccard import jaccard_groups, keep_one_per_group
+from tidewater.llm.jaccard import jaccard_groups, jaccard_pairs, keep_one_per_group
 from tidewater.llm.linking import similar_groups
 
 
-def brute_force(rows, threshold=Fraction(3, 4), width=5):
+def sets_and_links(rows, threshold=Fraction(3, 4), width=5):
     sets = {}
     for doc_id, text in rows:
         words = words_of(text)
         sets[doc_id] = {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
-    filled = [doc_id for doc_id in sets if sets[doc_id]]
-    links = [(a, b) for a, b in combinations(filled, 2) if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    pairs = combinations(sorted(doc_id for doc_id in sets if sets[doc_id]), 2)
+    return sets, [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+
+
+def brute_force(rows, *settings):
+    sets, links = sets_and_links(rows, *settings)
     return [(doc_id, len(sets[doc_id]), first) for doc_id, first in smallest_connected(sets, links).items()]
 
 
@@ -55,6 +59,14 @@ def test_crowds_are_exact_in_small_tiles_and_with_hot_keys(spark):
     assert_rows(jaccard_groups(documents(spark, rows), tile_items=16, hot_key_nodes=40), brute_force(rows))
 
 
+def test_the_pairs_are_all_links_between_different_texts(spark):
+    rows = families([7, 60, 64, 130], copies=40, seed=4)
+    first_with = {text: doc_id for doc_id, text in reversed(rows)}
+    pairs, members = jaccard_pairs(documents(spark, rows), tile_items=16)
+    assert_rows(members, [(doc_id, first_with[text]) for doc_id, text in rows])
+    assert_rows(pairs, sets_and_links((doc_id, text) for text, doc_id in first_with.items())[1])
+
+
 def test_sets_with_too_few_filled_blocks_join_on_empty_ones(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_SURPLUS", 1.0)
     monkeypatch.setattr(jaccard, "EXTRA_BLOCKS", 1)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import as_binary, as_lists, mix, offsets_of, owners_of, ranges, run_offsets
 from tidewater.llm.collisions import HOT_KEY_NODES, shared_keys
-from tidewater.llm.linking import TILE_ITEMS, similar_groups
+from tidewater.llm.linking import TILE_ITEMS, similar_groups, similar_pairs
 from tidewater.llm.tables import lookup_table, store
 from tidewater.llm.texts import hash_strings, readable, split_words, text_batches
 
@@ -52,6 +52,34 @@ def jaccard_groups(
     Rows without an id take no part. Of different texts under one id, that with the smallest SHA-256 counts. Other
     columns are ignored. The last two parameters only shape the work.
     """
+    members, candidates = _prepare_join(docs, threshold, shingle_words, hot_key_nodes)
+    components = similar_groups(*candidates, tile_items)
+    smallest = lookup_table(components.groupBy("component").agg(F.min("node").alias("smallest")), "smallest-ids")
+    labelled = members.join(components.join(smallest, "component"), "node", "left")
+    return labelled.select("doc_id", "n_shingles", F.coalesce("smallest", "node").alias("component_id"))
+
+
+def jaccard_pairs(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, tile_items: int = TILE_ITEMS
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind `jaccard_groups`, under the same rules: the pairs `one < other`, and who they stand for.
+
+    Exact copies are not paired with each other. The second table gives every `doc_id` its `representative`, the
+    smallest id with the same text, and the pairs are those of representatives.
+    """
+    members, candidates = _prepare_join(docs, threshold, shingle_words, HOT_KEY_NODES)
+    return similar_pairs(*candidates, tile_items), members.select("doc_id", F.col("node").alias("representative"))
+
+
+def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
+    """Keep the rows of the smallest id in each of the `jaccard_groups`, and rows without an id, with all columns."""
+    copies = jaccard_groups(docs, **options).where("doc_id != component_id").select("doc_id")
+    copies = lookup_table(copies, "near-copies")
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+
+
+def _prepare_join(docs: DataFrame, threshold: float, shingle_words: int, hot_key_nodes: int) -> tuple[DataFrame, tuple]:
+    """Every document's node, and the nodes' buckets, contents and comparison."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie above 0 and at most at 1, and a shingle needs a word")
     sketcher = _Sketcher(Fraction(threshold).limit_denominator(1_000_000), shingle_words)
@@ -68,19 +96,7 @@ def jaccard_groups(
 
     shingles = nodes.agg(F.sum("n_shingles")).first()[0] or 0
     shared = shared_keys(_node_texts(texts, profiles, nodes), sketcher.block_keys, shingles, hot_key_nodes)
-    comparison = partial(_SetComparison, sketcher.threshold)
-    components = similar_groups(_rarest_blocks(shared, nodes), contents_of, comparison, tile_items)
-
-    smallest = lookup_table(components.groupBy("component").agg(F.min("node").alias("smallest")), "smallest-ids")
-    labelled = members.join(components.join(smallest, "component"), "node", "left")
-    return labelled.select("doc_id", "n_shingles", F.coalesce("smallest", "node").alias("component_id"))
-
-
-def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
-    """Keep the rows of the smallest id in each of the `jaccard_groups`, and rows without an id, with all columns."""
-    copies = jaccard_groups(docs, **options).where("doc_id != component_id").select("doc_id")
-    copies = lookup_table(copies, "near-copies")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return members, (_rarest_blocks(shared, nodes), contents_of, partial(_SetComparison, sketcher.threshold))
 
 
 def _exact_copies(profiles: DataFrame) -> DataFrame:

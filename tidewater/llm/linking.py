@@ -46,21 +46,38 @@ def similar_groups(
     `buckets` has the columns `node, bucket`. `contents_of` turns a table of distinct nodes into one row of
     `node, content` for each; it is asked only for nodes that have a candidate.
     """
-    members = store(_neighbourhoods(store(buckets, "buckets")), "neighbourhoods")
-    contents = contents_of(members.select("node").distinct())
-    contents = store(contents.withColumn("weight", 1 + F.floor(F.length("content") / ITEM_BYTES)), "candidates")
+    members, contents = _candidates(buckets, contents_of)
     weighted = members.join(contents.select("node", "weight"), "node")
     sizes = weighted.groupBy("leader").agg(F.ceil(F.sum("weight") / tile_items).alias("tiles"))
     large = lookup_table(sizes.where("tiles > 1"), "large-neighbourhoods")
 
     tiled = members.join(large, "leader", "left").fillna({"tiles": 1})
-    components = connected_components(_verified(_random_tiles(tiled), contents, comparison))
+    components = connected_components(_verified(_random_tiles(tiled), contents, comparison, _spanning_links))
     if large.isEmpty():
         return components
     crowded = weighted.join(large, "leader", "left_semi").join(components, "node", "left")
     crowded = store(crowded.withColumn("component", F.coalesce("component", "node")), "crowded-members")
     remaining = _tile_pairs(crowded, tile_items)
-    return add_links(components, _verified(remaining, contents, comparison))
+    return add_links(components, _verified(remaining, contents, comparison, _spanning_links))
+
+
+def similar_pairs(
+    buckets: DataFrame,
+    contents_of: Callable[[DataFrame], DataFrame],
+    comparison: Callable[[list[bytes]], Comparison],
+    tile_items: int = TILE_ITEMS,
+) -> DataFrame:
+    """Every link `one < other` behind `similar_groups`. A crowd has as many as the square of its size."""
+    members, contents = _candidates(buckets, contents_of)
+    apart = members.join(contents.select("node", "weight"), "node").withColumn("component", F.col("node"))
+    return _verified(_tile_pairs(store(apart, "members"), tile_items), contents, comparison, _all_links).distinct()
+
+
+def _candidates(buckets: DataFrame, contents_of: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The members `leader, node` of the neighbourhoods, and each such node's `content` and `weight`."""
+    members = store(_neighbourhoods(store(buckets, "buckets")), "neighbourhoods")
+    contents = contents_of(members.select("node").distinct())
+    return members, store(contents.withColumn("weight", 1 + F.floor(F.length("content") / ITEM_BYTES)), "candidates")
 
 
 def _neighbourhoods(buckets: DataFrame) -> DataFrame:
@@ -102,7 +119,9 @@ def _tile_pairs(members: DataFrame, tile_items: int) -> DataFrame:
     return opposite.select(meeting.alias("meeting"), side.alias("side"), "node", "component")
 
 
-def _verified(seats: DataFrame, contents: DataFrame, comparison: Callable[[list[bytes]], Comparison]) -> DataFrame:
+def _verified(
+    seats: DataFrame, contents: DataFrame, comparison: Callable[[list[bytes]], Comparison], find_links: Callable
+) -> DataFrame:
     """Links between the components in each meeting. Side -1 is compared with side 1, and side 0 with itself."""
 
     def verify(batches):
@@ -111,7 +130,7 @@ def _verified(seats: DataFrame, contents: DataFrame, comparison: Callable[[list[
             sides, components, items = batch["items"].flatten().flatten()
             sides, components, links = sides.to_numpy(), components.to_numpy(), []
             for part in map(slice, offsets[:-1], offsets[1:]):
-                links += _spanning_links(comparison(items[part].to_pylist()), components[part], sides[part])
+                links += find_links(comparison(items[part].to_pylist()), components[part], sides[part])
             one, other = np.array(links, np.int64).reshape(-1, 2).T
             yield pa.record_batch({"one": one, "other": other})
 
@@ -128,3 +147,9 @@ def _spanning_links(comparison: Comparison, components: np.ndarray, sides: np.nd
             if labels[other] != labels[item] and comparison.is_link(item, other):
                 yield labels[item], labels[other]
                 labels[labels == labels[item]] = labels[other]
+
+
+def _all_links(comparison: Comparison, nodes: np.ndarray, sides: np.ndarray) -> Iterator[tuple[int, int]]:
+    for item, node in enumerate(nodes):
+        candidates = comparison.candidates(item, np.flatnonzero((nodes > node) & (sides == -sides[item])))
+        yield from ((node, nodes[other]) for other in candidates if comparison.is_link(item, other))
