@@ -1,5 +1,7 @@
 """Both vector searches, against brute force."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -83,16 +85,22 @@ def test_a_deep_m_tree_is_exact_with_many_ties(scale):
     assert found == brute_force(ids, matrix, 40, 5)
 
 
-def test_both_indexes_score_few_vectors_of_a_clustered_table():
-    matrix, ids = clustered(20_000, 32, 0.1), np.arange(20_000)
-    steps = np.floor(256 * matrix).astype(int)
-    projected = ProjectedIndex(10, chi_square_quantile(0.95, 10), 0, ids, matrix)
-    for index, queries in ((MTree(ids, steps, page_entries=64), steps), (projected, matrix)):
-        scored = 0
+def test_an_m_tree_scores_few_vectors_of_a_clustered_table():
+    steps = np.floor(256 * clustered(20_000, 32, 0.1)).astype(int)
+    tree = MTree(np.arange(len(steps)), steps, page_entries=64)
+    with mock.patch.object(Best, "offer", autospec=True, side_effect=Best.offer) as offer:
+        for query_id in range(20):
+            tree.search(steps[query_id], Best(5, query_id, steps.dtype))
+    assert sum(len(call.args[1]) for call in offer.call_args_list) / 20 < 0.2 * len(steps)
+
+
+def test_the_chi_square_test_stops_early_in_a_clustered_table():
+    matrix = clustered(20_000, 32, 0.1)
+    index = ProjectedIndex(10, chi_square_quantile(0.95, 10), 0, np.arange(len(matrix)), matrix)
+    with mock.patch.object(index, "_within", wraps=index._within) as verify:
         for query_id in range(20):
-            index.search(queries[query_id], best := Best(5, query_id, queries.dtype))
-            scored += best.offered
-        assert scored / 20 < 0.2 * len(ids)
+            index.search(matrix[query_id], Best(5, query_id, matrix.dtype))
+    assert sum(len(call.args[0]) for call in verify.call_args_list) / 20 < 0.2 * len(matrix)
 
 
 def test_the_kd_tree_yields_every_point_once_from_the_inside_out():
@@ -125,3 +133,9 @@ def test_odd_rows(spark):
 def test_no_rows_without_queries_or_candidates(spark, search):
     one, none = vectors_of(spark, [(0, [1.0])]), vectors_of(spark, [])
     assert all(search(*tables).collect() == [] for tables in [(none, one), (one, none), (one, one)])
+
+
+def test_rows_are_shuffled_once_into_their_cells(spark):
+    vectors = vectors_of(spark, [(n, [1.0, n]) for n in range(100)])
+    plan = physical_plan(exact_neighbours(vectors, vectors, shard_rows=30, block_queries=50))
+    assert plan.count("Exchange") == 3 and "WindowGroupLimit" in plan

@@ -21,7 +21,7 @@ from tidewater.llm.vectors import Best, Sphere, is_finite, search_in_blocks
 LEAF_POINTS = 64
 # Each step opens some leaves and a share of those opened so far, so a long search takes few steps.
 _FIRST_LEAVES, _STEP_GROWTH = 8, 0.5
-_VECTORS_AT_ONCE = 512
+_VECTORS_AT_ONCE = 1024
 _ROUNDING = 1e-9
 
 
@@ -115,24 +115,23 @@ class ProjectedIndex:
         self._directions = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, projections))
         self._tree = KdTree(self._sphere.points @ self._directions)
         self._ids, self._vectors = ids[self._tree.rows], vectors[self._tree.rows]
+        self._rough_points = self._sphere.points[self._tree.rows, :-1].astype(np.float32)
 
     def search(self, query: np.ndarray, best: Best) -> None:
         length = np.linalg.norm(query)
-
-        def reach() -> float:
-            """The squared projected distance beyond which the chi-square test holds."""
-            return self._quantile * self._sphere.distances(best.bar, length) ** 2 + _ROUNDING
-
-        for places, squares, frontier in self._tree.outwards(query / length @ self._directions[:-1]):
-            places = places[squares <= reach()]
-            best.offer(self._ids[places], self._scores(places, query))
-            if frontier > reach():
+        direction, kth_square = query / length, np.inf
+        for places, squares, frontier in self._tree.outwards(direction @ self._directions[:-1]):
+            places = self._within(places[squares <= self._quantile * kth_square], direction, kth_square)
+            # Unlike a matrix product, this rounds alike for equal vectors, which keeps their ties.
+            best.offer(self._ids[places], np.einsum("ij,j->i", self._vectors[places], query))
+            kth_square = self._sphere.distances(best.bar, length) ** 2 + _ROUNDING
+            if frontier > self._quantile * kth_square:
                 return
 
-    def _scores(self, places: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """Inner products, a cache's worth at a time. Unlike a matrix product, this rounds alike for equal vectors."""
-        scores = np.empty(len(places))
+    def _within(self, places: np.ndarray, direction: np.ndarray, square: float) -> np.ndarray:
+        """The points that may truly lie within a squared distance, as far as single precision can tell."""
+        direction, cosines = direction.astype(np.float32), np.empty(len(places), np.float32)
         for start in range(0, len(places), _VECTORS_AT_ONCE):
             part = slice(start, start + _VECTORS_AT_ONCE)
-            scores[part] = np.einsum("ij,j->i", self._vectors.take(places[part], axis=0), query)
-        return scores
+            cosines[part] = self._rough_points.take(places[part], axis=0) @ direction
+        return places[cosines >= 1 - square / 2 - (len(direction) + 4) * np.finfo(np.float32).eps]

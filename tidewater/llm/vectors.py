@@ -8,7 +8,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import store
@@ -32,7 +32,6 @@ class Best:
     def __init__(self, k: int, own_id: int, score_type: np.dtype):
         self.k, self._own_id = k, own_id
         self.ids, self.scores = np.empty(0, np.int64), np.empty(0, score_type)
-        self.offered = 0
 
     @property
     def bar(self) -> float:
@@ -41,7 +40,6 @@ class Best:
 
     def offer(self, ids: np.ndarray, scores: np.ndarray) -> bool:
         """Take in the vectors that reach the bar, and tell whether any did."""
-        self.offered += len(ids)
         (good,) = (scores >= self.bar).nonzero()
         if not len(good):
             return False
@@ -105,8 +103,8 @@ def search_in_blocks(
             found.append((np.full(len(best.ids), query_id), best.ids, best.scores))
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
-    asked = _dealt(queries, ("block", blocks), ("shard", shards), shards * blocks)
-    held = _dealt(vectors, ("shard", shards), ("block", blocks), shards * blocks)
+    asked = _in_cells(queries, _every(shards), _by_id(blocks), shards, blocks)
+    held = _in_cells(vectors, _by_id(shards), _every(blocks), shards, blocks)
     score_type = vectors.schema["embedding"].dataType.elementType.simpleString()
     found = asked.cogroup(held).applyInArrow(search_cell, f"query_id long, vec_id long, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -118,12 +116,19 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return named.agg(F.min("embedding").alias("embedding"))
 
 
-def _dealt(rows: DataFrame, split: tuple[str, int], copied: tuple[str, int], tasks: int):
-    """Group rows into the cells of a grid: to one place along the `split` axis, and to all along the `copied` one."""
-    rows = rows.withColumn(split[0], F.pmod(F.hash("vec_id"), F.lit(split[1])))
-    rows = rows.withColumn(copied[0], F.explode(F.sequence(F.lit(0), F.lit(copied[1] - 1))))
-    cell = ["shard", "block", "dimensions"]
-    return rows.withColumn("dimensions", F.array_size("embedding")).repartition(2 * tasks, *cell).groupBy(cell)
+def _by_id(count: int) -> Column:
+    return F.pmod(F.hash("vec_id"), F.lit(count))
+
+
+def _every(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _in_cells(rows: DataFrame, shard: Column, block: Column, shards: int, blocks: int) -> GroupedData:
+    """Give each shard and block a task of its own, in which vectors of different dimensions stay apart."""
+    rows = rows.select("*", shard.alias("shard"), block.alias("block"), F.array_size("embedding").alias("dimensions"))
+    rows = rows.withColumn("cell", F.col("shard") * blocks + F.col("block"))
+    return rows.repartitionById(shards * blocks, "cell").groupBy("cell", "dimensions")
 
 
 def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
