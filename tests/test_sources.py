@@ -4,6 +4,7 @@ import json
 import os
 import zipfile
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql.functions import spark_partition_id
@@ -170,3 +171,12 @@ def test_a_reused_file_name_is_consumed_exactly_once_across_a_stop(spark, tmp_pa
     records = StagingArea(spark, str(tmp_path), "notes").drain("id bigint")
     assert_rows(records, [(number, "notes/in_progress/may", "notes/completed/processedmay") for number in (1, 2, 3)])
     assert [file.parent.name for file in (tmp_path / "notes").rglob("*.json")] == ["processedmay"] * 3
+
+
+def test_a_complete_drop_moves_as_a_whole_and_an_unfinished_file_stays(spark, tmp_path):
+    area = StagingArea(spark, str(tmp_path), "notes")
+    spark.range(20).repartition(5).write.json(f"{area.path}/export")
+    unfinished = stage(tmp_path, "may/_temporary/0.json", 99)
+    with mock.patch.object(Folder, "move", autospec=True, side_effect=Folder.move) as move:
+        assert_rows(area.drain("id bigint").select("id"), zip(range(20)))
+    assert move.call_count == 2 and unfinished.exists()

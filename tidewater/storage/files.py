@@ -9,6 +9,11 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith((".", "_")) or name.endswith("._COPYING_")
+
+
 class Folder:
     """A folder on any Hadoop file system, such as HDFS, an object store or a local disk.
 
@@ -37,6 +42,10 @@ class Folder:
         """Whether a file or folder is there."""
         return self._fs.exists(self._child(relative))
 
+    def is_folder(self, relative: str) -> bool:
+        """Whether a folder is there."""
+        return self.exists(relative) and self._fs.getFileStatus(self._child(relative)).isDirectory()
+
     def names(self, relative: str = "") -> list[str]:
         """The sorted names directly inside a folder; none if it does not exist."""
         if not self.exists(relative):
@@ -53,7 +62,7 @@ class Folder:
             return
         for status in self._fs.listStatus(self._child(relative)):
             name = status.getPath().getName()
-            if name.startswith((".", "_")) or name.endswith("._COPYING_"):
+            if is_hidden(name):
                 continue
             if status.isDirectory():
                 yield from self.data_files(f"{relative}/{name}")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tidewater.functions.text import parent_folder, rewrite_path
 from tidewater.session import run_concurrently
-from tidewater.storage.files import Folder
+from tidewater.storage.files import Folder, is_hidden
 from tidewater.streaming.sinks import finish, stream_to_parquet
 
 # A staged path becomes its archived path by replacing the first of these with the second.
@@ -31,7 +33,7 @@ class StagingArea:
 
     def drops(self) -> list[str]:
         """The sorted names of what is staged now. Hidden entries, such as superseded exports, do not count."""
-        return [name for name in self._root.names(self._staged) if not name.startswith((".", "_"))]
+        return [name for name in self._root.names(self._staged) if not is_hidden(name)]
 
     def archive(self, drop: str) -> None:
         """Move one whole drop to the archive. If a rerun stages the same name again, both copies are kept."""
@@ -48,24 +50,42 @@ class StagingArea:
         home, intake = f"{self._root.path}/{self._subject}", f"{self._subject}/{_INTAKE}"
         self._root.make_folder(intake)
         own = self._root.new_folder(f"{intake}/{uuid.uuid4().hex}")
-
-        def take_in(file: str) -> None:
-            self._root.move(file, own + file.removeprefix(self._staged))
-
-        def move_on(file: str) -> None:
-            self._move_to_archive(file, file.removeprefix(f"{intake}/").partition("/")[2])
-
-        run_concurrently(self._spark, take_in, list(self._root.data_files(self._staged)))
+        run_concurrently(self._spark, partial(self._take_in, own), self._waiting())
         # By default Spark silently skips files that are a week older than the newest it has seen.
         options = {"recursiveFileLookup": True, "mode": "FAILFAST", "maxFileAge": "36500d"}
         rows = self._with_folders(self._spark.readStream.options(**options).json(f"{home}/{_INTAKE}", schema))
         finish(stream_to_parquet(rows, f"{home}/records", f"{home}/progress"))
         # What a stopped run left may have the same names, so the intake folders are emptied one after the other.
         for name in self._root.names(intake):
-            run_concurrently(self._spark, move_on, list(self._root.data_files(f"{intake}/{name}")))
+            folder = f"{intake}/{name}"
+            run_concurrently(self._spark, partial(self._merge_into_archive, folder), self._root.names(folder))
         self._root.remove_if_own(own)
         return self._spark.read.schema(rows.schema).parquet(f"{home}/records")
 
+    def _waiting(self) -> Iterator[str]:
+        """Each drop that its writer has marked as complete, as a whole; of the others, the files that are finished."""
+        for name in self.drops():
+            drop = f"{self._staged}/{name}"
+            if self._root.is_folder(drop) and not self._root.exists(f"{drop}/_SUCCESS"):
+                yield from self._root.data_files(drop)
+            else:
+                yield drop
+
+    def _take_in(self, intake: str, path: str) -> None:
+        self._root.move(path, intake + path.removeprefix(self._staged))
+
+    def _merge_into_archive(self, intake: str, staged_as: str) -> None:
+        """A folder that the archive does not have yet moves in one step, however many files it holds."""
+        source = f"{intake}/{staged_as}"
+        if self._root.is_folder(source) and self._root.is_folder(self._archived(staged_as)):
+            for name in self._root.names(source):
+                self._merge_into_archive(intake, f"{staged_as}/{name}")
+        else:
+            self._move_to_archive(source, staged_as)
+
+    def _archived(self, staged_as: str) -> str:
+        return f"{self._staged}/{staged_as}".replace(STAGED, ARCHIVED, 1)
+
     def _with_folders(self, records: DataFrame) -> DataFrame:
         above_drops = self._root.depth + self._subject.count("/") + 3
         staged_as = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{above_drops}}}", "")
@@ -75,7 +95,7 @@ class StagingArea:
 
     def _move_to_archive(self, source: str, staged_as: str) -> None:
         """A name that the archive already has gets a number, before the extensions that tell its kind."""
-        target = f"{self._staged}/{staged_as}".replace(STAGED, ARCHIVED, 1)
+        target = self._archived(staged_as)
         folder, name = posixpath.split(target)
         stem, dot, extensions = name.partition(".")
         attempt = 1
