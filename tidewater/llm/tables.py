@@ -17,6 +17,8 @@ _WHILE_STORING = {
     # Once a table is written, nothing reads the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tasks work on small batches anyway, and larger ones are held by both the JVM and the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
