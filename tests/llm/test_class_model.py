@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import documents, made_up_words, sql_rows, with_clashing_columns, words_of
 from tests.support import assert_rows, dirtiest_data
-from tidewater.llm import jobs, sql
+from tidewater.llm import exchange, jobs, sql
 from tidewater.llm.class_model import DISCOUNT, END, fit_class_model, score_texts
 from tidewater.llm.exchange import move_to_best
 
@@ -67,7 +67,8 @@ def test_clustering_finds_the_roles_and_prefers_their_order(spark):
     assert forwards.perplexity < 20 < 1000 < backwards.perplexity
 
 
-def test_scores_equal_plain_counting_when_most_words_need_the_join(spark):
+def test_scores_equal_plain_counting_when_most_words_need_the_join(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "PAIRS_PER_LANE", 40_000)
     rare = made_up_words(300, seed=9)
     texts = made_up_sentences(80, seed=2) + [" ".join(rare), " ".join(rare[:50]).upper(), None, "", "É é\x0bx y"]
     training = [*enumerate(texts), (0, texts[0]), (None, "nameless"), (500, f"{ROLES[0][0]} " * 100_000)]

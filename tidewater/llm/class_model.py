@@ -121,7 +121,7 @@ def fit_class_model(
     clustered = 1 + min(clustered_words, int((frequencies[1:] >= min_count).sum()))
     lexicon = Lexicon(listed["word"].combine_chunks().cast(pa.string()), frequencies, clustered, endings)
 
-    contexts = count_contexts(texts, lexicon.units_alone().unit_pairs, clustered + endings)
+    contexts = count_contexts(texts, lexicon.units_alone().unit_pairs, clustered + endings, int(frequencies.sum()))
     class_of_unit, bigrams = exchange_classes(contexts, clustered + endings, classes, passes)
     class_words = _words_per_class(counts, lexicon.units_alone(), class_of_unit, classes)
     return ClassModel(counts, lexicon, class_of_unit, bigrams, class_words)

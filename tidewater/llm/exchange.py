@@ -2,13 +2,14 @@
 
 The things clustered are numbered units. In each sweep, every task takes its share of the units in turn, and moves each
 to the class that most raises the likelihood of the class bigram model. Between sweeps the class counts are made exact
-again. The driver holds only one class per unit and the counts of class pairs.
+again. Only one class per unit and the counts of class pairs are collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from tidewater.llm.tables import store
 # Unit 0 is the border between texts. It has class 0 to itself.
 BORDER = 0
 _PAIRS_AT_ONCE = 2_000_000
+PAIRS_PER_LANE, _LANES_MERGED = 250_000_000, 8
 _CELLS_PER_SHARD = 6_000_000
 # Tasks do not see each other's moves, so each sweep moves only every third unit. Else they would overshoot together.
 _SWEEPS_PER_PASS = 3
@@ -30,11 +32,12 @@ _CONTEXTS = "shard int, unit int, neighbours binary, counts binary"
 PairsOf = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-def count_contexts(rows: DataFrame, pairs_of: PairsOf, units: int) -> DataFrame:
+def count_contexts(rows: DataFrame, pairs_of: PairsOf, units: int, expected_pairs: int) -> DataFrame:
     """Count all bigrams. Each unit gets one row with its `neighbours` and their `counts` as packed arrays.
 
     Neighbour n means that unit n follows, and `units + n` that it comes before. Tasks count their own pairs first, and
     a shard adds up what arrives in a table of fixed size, so a frequent unit needs no more memory than a rare one.
+    The larger the corpus, the more lanes each shard has; they are added up in a tree.
     """
     shards = max(rows.sparkSession.sparkContext.defaultParallelism, 2 * units * units // _CELLS_PER_SHARD + 1)
 
@@ -46,7 +49,7 @@ def count_contexts(rows: DataFrame, pairs_of: PairsOf, units: int) -> DataFrame:
 
     def counted(codes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.unique(np.concatenate(codes), return_counts=True)
-        (firsts, seconds), counts = np.divmod(pairs, units), counts.astype(np.uint32)
+        firsts, seconds = np.divmod(pairs, units)
         yield packed(firsts, seconds, counts)
         order = np.argsort(seconds.astype(np.min_scalar_type(units)), kind="stable")
         yield packed(seconds[order], units + firsts[order], counts[order])
@@ -67,12 +70,18 @@ def count_contexts(rows: DataFrame, pairs_of: PairsOf, units: int) -> DataFrame:
             shard = batch["shard"][0].as_py()
             for unit, neighbours, counts in zip(batch["unit"].to_pylist(), batch["neighbours"], batch["counts"]):
                 places = np.frombuffer(neighbours.as_buffer(), np.int32)
-                totals[unit // shards, places] += np.frombuffer(counts.as_buffer(), np.uint32)
+                totals[unit // shards, places] += np.frombuffer(counts.as_buffer(), np.int64)
         places, neighbours = np.nonzero(totals)
         yield packed(places * shards + shard, neighbours, totals[places, neighbours])
 
-    partial_counts = rows.mapInArrow(count_in_task, _CONTEXTS).repartitionById(shards, "shard")
-    return store(partial_counts.mapInArrow(add_up_shard, _CONTEXTS), "bigram-contexts")
+    levels = [expected_pairs // PAIRS_PER_LANE + 1]
+    while levels[-1] > 1:
+        levels.append(ceil(levels[-1] / _LANES_MERGED))
+    contexts = rows.mapInArrow(count_in_task, _CONTEXTS)
+    for lanes in levels:
+        dealt = contexts.withColumn("task", F.col("shard") * lanes + F.spark_partition_id() % lanes)
+        contexts = dealt.repartitionById(shards * lanes, "task").mapInArrow(add_up_shard, _CONTEXTS)
+    return store(contexts, "bigram-contexts")
 
 
 def exchange_classes(contexts: DataFrame, units: int, classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
