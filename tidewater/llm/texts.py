@@ -16,7 +16,7 @@ from tidewater.llm.arrays import as_binary, bounded_slices, from_binary, mix, of
 
 # Text that a task works on at once. Its working memory is some tens of times this, or the longest text.
 BATCH_BYTES = 2 << 20
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_BYTES = 24 << 20
 
 _SHORT_STRING_BYTES = 16
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -37,6 +37,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Ite
     for batch in batches:
         for part in text_slices(batch[column]):
             yield batch[part]
+    # Workers outlive their tasks, and Arrow would keep what it has freed where the next task's arrays cannot use it.
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):
@@ -108,16 +110,20 @@ class WordMemo:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def ids_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's ids start."""
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._known.get, distinct))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._encode(distinct[new].tolist()), strict=True):
-            encoded[place] = self._known[distinct[place]] = ids
-        ids, starts = from_binary(pa.array(encoded, pa.large_binary()).take(words.codes), np.uint32)
+        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
+        places, rows = pc.index_in(self._words, words.distinct), np.full(len(words.distinct), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = words.distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(self._encode(new.to_pylist()), pa.large_binary())])
+        ids, starts = from_binary(self._ids.take(rows).take(words.codes), np.uint32)
         return ids, starts[words.offsets]
