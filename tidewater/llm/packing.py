@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tidewater.llm.texts import readable, text_batches
+from tidewater.llm.texts import readable, release_freed_memory, text_batches
 from tidewater.llm.tokens import TextEncoder
 
 _SEQUENCE_BITS = 32
@@ -55,6 +55,7 @@ def pack_documents(
 
     def pack(batches):
         encode, packer = TextEncoder(definition), HarmonicPacker(capacity, classes, max_slack)
+        release_freed_memory()
         next_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
         for batch in text_batches(batches):
             ids, offsets = encode(batch["text"])

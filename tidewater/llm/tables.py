@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.texts import BATCH_BYTES
 from tidewater.session import changed_settings
 from tidewater.sources.tables import read_as_stored
 from tidewater.storage.scratch import work_folder
@@ -17,8 +18,6 @@ _WHILE_STORING = {
     # Once a table is written, nothing reads the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Tasks work on small batches anyway, and larger ones are held by both the JVM and the Python worker.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -28,7 +27,12 @@ def stored_bytes(table: DataFrame) -> int:
 
 
 def sized_for_tasks(table: DataFrame) -> DataFrame:
-    """Merge a scan's tiny partitions, or spread a scan of few files over the cores. Large scans stay as they are."""
+    """Merge a scan's tiny partitions, or spread a scan of few files over the cores. Large scans stay as they are.
+
+    From then on the session sends Python workers batches no larger than they work on at once. Both the JVM and the
+    worker would only hold the rest.
+    """
+    table.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES * 9 // 10))
     worthwhile = max(1, stored_bytes(table) // MIN_TASK_BYTES)
     wanted = min(worthwhile, table.sparkSession.sparkContext.defaultParallelism)
     partitions = table.rdd.getNumPartitions()

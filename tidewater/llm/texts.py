@@ -37,8 +37,13 @@ def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Ite
     for batch in batches:
         for part in text_slices(batch[column]):
             yield batch[part]
-    # Workers outlive their tasks, and Arrow would keep what it has freed where the next task's arrays cannot use it.
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and each allocator would keep its own peak."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

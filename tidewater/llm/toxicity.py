@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.arrays import as_binary, from_binary
 from tidewater.llm.convolution import TextNetwork, train_network, word_buckets
 from tidewater.llm.tables import lookup_table, store
-from tidewater.llm.texts import readable, text_batches
+from tidewater.llm.texts import readable, release_freed_memory, text_batches
 
 MAX_EXAMPLES = 16_000
 MAX_EXAMPLE_WORDS = 8_000_000
@@ -84,7 +84,9 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, default: float = DEFAULT_
     Documents have the columns `doc_id, text, lang`; others are ignored. Every row is scored, repeated ones and those
     without an id too. Without labels all scores are 0.5, and nothing is rejected at the usual threshold.
     """
-    scores = store(score_toxicity(docs, fit_toxicity(docs, labels, **bounds)), "toxicity-scores")
+    network = fit_toxicity(docs, labels, **bounds)
+    release_freed_memory()
+    scores = store(score_toxicity(docs, network), "toxicity-scores")
     thresholds = lookup_table(calibrate_thresholds(scores, labels, default), "toxicity-thresholds")
     judged = scores.join(thresholds.withColumnRenamed("lang", "calibrated"), F.expr("lang <=> calibrated"), "left")
     threshold = F.coalesce("threshold", F.lit(default))
