@@ -1,18 +1,20 @@
 """Fuzzy line de-duplication, against brute force and hand-made cases."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import documents, made_up_words, smallest_connected, table_rows, with_clashing_columns
 from tests.support import assert_rows, dirtiest_data
-from tidewater.llm import jobs
+from tidewater.llm import edit_join, jobs
 from tidewater.llm.edits import edit_distance, within_edits
-from tidewater.llm.lines import MAX_DIFFERING_BITS, dedup_lines, simhashes
+from tidewater.llm.lines import dedup_lines, simhashes
 from tidewater.llm.texts import hash_strings, normalised_words
 
 
@@ -33,12 +35,9 @@ def fingerprints(lines):
 def brute_force(rows):
     """The result for texts whose lines are already normalised, comparing every two lines."""
     lines = {(doc_id, n): line for doc_id, text in rows for n, line in enumerate(text.split("\n"))}
-    prints = dict(zip(lines, fingerprints(list(lines.values())).view(np.uint32)))
 
     def similar(a, b):
-        differing = np.bitwise_count(prints[a] ^ prints[b])
-        near = differing.min() == 0 and differing.sum() <= MAX_DIFFERING_BITS
-        return near and 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+        return 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
 
     kept = set(smallest_connected(lines, [pair for pair in combinations(lines, 2) if similar(*pair)]).values())
     texts = {doc_id: [lines[place] for place in sorted(kept) if place[0] == doc_id] for doc_id, _ in rows}
@@ -71,13 +70,47 @@ def test_crowds_of_edited_lines_equal_brute_force(spark):
     assert_rows(dedup_lines(documents(spark, rows), tile_items=8), brute_force(rows))
 
 
-def test_most_typos_are_found_and_other_lines_stay(spark):
+def test_all_typos_are_found_and_other_lines_stay(spark):
     lines = [" ".join(made_up_words(60, seed=n)) for n in range(200)]
     typos = [(1000 + n, f"{line[:100]}x{line[100:]}") for n, line in enumerate(lines)]
     reordered = [(2000 + n, " ".join(sorted(line.split()))) for n, line in enumerate(lines)]
     result = dedup_lines(documents(spark, [*enumerate(lines), *typos, *reordered]))
     changed = [row.doc_id for row in result.where("lines_removed > 0").collect()]
-    assert len(changed) >= 170 and all(1000 <= doc_id < 2000 for doc_id in changed)
+    assert sorted(changed) == list(range(1000, 1200))
+
+
+def test_lines_without_a_common_word_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "TILE_TEXTS", 5)
+    # The words and their typos are made up for the test.
+    lines = [made_up_words(1 + n % 12, seed=n) for n in range(60)]
+    typos = [[word + "é" * (1 + n % 3) for word in words] for n, words in enumerate(lines)]
+    rows = list(enumerate(map(" ".join, lines + typos)))
+    expected = brute_force(rows)
+    assert 20 <= sum(removed for *_, removed in expected) < 60
+    assert_rows(dedup_lines(documents(spark, rows)), expected)
+
+
+@pytest.mark.parametrize("share", [Fraction(1, 20), Fraction(1, 5), Fraction(3, 5)])
+@pytest.mark.parametrize("length", [1, 5, 24, 100, 400])
+@pytest.mark.parametrize("kinds", ["s", "d", "i", "di", "id", "sdi"])
+def test_no_pair_at_the_edit_limit_is_ruled_out(share, length, kinds):
+    draw, edits = random.Random(length), int(length * share)
+
+    def edited(text):
+        spread = [n * length // edits for n in range(edits)]
+        at_ends = [*range(edits // 2), *range(length - edits + edits // 2, length)]
+        characters = list(text)
+        for n, place in enumerate(draw.choice([spread, at_ends, sorted(draw.sample(range(length), edits))])):
+            characters[place] = {"s": "é", "d": "", "i": text[place] + "é"}[kinds[n * len(kinds) // edits]]
+        return "".join(characters)
+
+    def pairs(texts, others):
+        return {(item, other) for item, found in edit_join.candidates(texts, others, share) for other in found.tolist()}
+
+    texts = ["".join(draw.choices("abcdefghijklmnop", k=length)) for _ in range(270)]
+    copies = list(map(edited, texts))
+    assert {(n, n) for n in range(270)} <= pairs(texts, copies) & pairs(copies, texts)
+    assert {(140 + n, n) for n in range(140)} <= pairs(texts[:140] + copies[:140], None)
 
 
 def test_odd_rows(spark):

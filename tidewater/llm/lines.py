@@ -1,8 +1,8 @@
 """Removing lines that repeat across a corpus, exactly or with small edits.
 
-Every distinct normalised line gets a SimHash of its words, cut into blocks. Fingerprints that differ in fewer bits
-than there are blocks must agree in a whole block, and most that differ in a few times as many do so too. Lines that
-meet in a block are verified by edit distance, and each connected group keeps its first occurrence.
+Every distinct normalised line gets a SimHash of its words, cut into blocks. Lines that meet in a block are verified
+by edit distance, which connects crowds of close copies in linear time. No distance between SimHashes follows from an
+edit distance, so an exact join then links all lines that are still apart. Each group keeps its first occurrence.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from tidewater.llm.arrays import (
     run_offsets,
 )
 from tidewater.llm.collisions import shared_keys
+from tidewater.llm.components import add_links
+from tidewater.llm.edit_join import edit_links
 from tidewater.llm.edits import within_edits
 from tidewater.llm.linking import TILE_ITEMS, similar_groups
 from tidewater.llm.tables import broadcast_if_small, lookup_table, store
@@ -52,10 +54,9 @@ def dedup_lines(
     """Remove from the documents `doc_id, text` every line but the first of each group of equal or similar lines.
 
     Lines end at line feeds and are compared in lower case, without punctuation and extra white space. Two are similar
-    if their SimHashes agree in a block of `block_bytes` and in three quarters of all bits, and their edit distance is
-    at most `1 - min_similarity` of the longer one. Wider blocks suit corpora of many billions of lines: fewer lines
-    meet by chance, and fewer with many edits are found. First means smallest id, then earliest line; a null id is
-    smallest, and different texts under one id are ordered by their hash.
+    if their edit distance is at most `1 - min_similarity` of the longer one. Every such pair is found, in time that
+    grows with the square of the distinct lines; `block_bytes` and `tile_items` change no result. First means smallest
+    id, then earliest line; a null id is smallest, and different texts under one id are ordered by their hash.
 
     Returns every row with all its columns, the new `text` and the number `lines_removed`, which replaces a column of
     that name. Lines without a letter or digit always stay, as do null and empty texts. Lines of any length count whole.
@@ -72,8 +73,11 @@ def dedup_lines(
 
     expected_keys = lines.count() * (SIMHASH_BYTES // block_bytes)
     buckets = shared_keys(lines.select("node", "simhash"), partial(_block_keys, block_bytes), expected_keys)
-    comparison = partial(_LineComparison, 1 - Fraction(min_similarity).limit_denominator(1_000_000), block_bytes)
+    edit_share = 1 - Fraction(min_similarity).limit_denominator(1_000_000)
+    comparison = partial(_LineComparison, edit_share)
     groups = similar_groups(buckets, partial(_line_contents, texts, lines), comparison, tile_items)
+    if edit_share:
+        groups = add_links(groups, edit_links(store(_grouped_texts(texts, lines, groups), "line-texts"), edit_share))
 
     return _without_lines(_join_documents(rows, _removals(occurrences, lines, groups), "left"))
 
@@ -90,22 +94,42 @@ def _join_documents(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
 
 
 def _line_contents(texts: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The SimHash and then the normalised text of each wanted line, read from its first occurrence."""
+    """The SimHash and then the normalised text of each wanted line."""
 
     def normalise(batches):
         for batch in text_batches(batches):
             words = normalised_words(batch["text"])
-            joined = pc.binary_join(as_lists(words.distinct.cast(pa.binary()).take(words.codes), words.offsets), b" ")
             simhash = _as_column(simhashes(words, hash_strings(words.distinct)))
-            content = pc.binary_join_element_wise(simhash, joined, b"")
+            content = pc.binary_join_element_wise(simhash, _joined(words), b"")
             yield pa.record_batch({"node": batch["node"], "content": content})
 
-    requests = lines.join(lookup_table(wanted, "wanted-lines"), "node").groupBy("doc_id", "row_key")
+    found = _line_texts(texts, lines.join(lookup_table(wanted, "wanted-lines"), "node"))
+    return found.mapInArrow(normalise, "node long, content binary").dropDuplicates(["node"])
+
+
+def _grouped_texts(texts: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """The normalised `text` of every line with its `component`, which is its own node if it is in no group."""
+
+    def normalise(batches):
+        for batch in text_batches(batches):
+            text = _joined(normalised_words(batch["text"])).cast(pa.string())
+            yield pa.record_batch({"component": batch["node"], "text": text})
+
+    grouped = lines.join(broadcast_if_small(groups), "node", "left").withColumn("node", F.coalesce("component", "node"))
+    return _line_texts(texts, grouped).mapInArrow(normalise, "component long, text string").distinct()
+
+
+def _joined(words: Words) -> pa.Array:
+    return pc.binary_join(as_lists(words.distinct.cast(pa.binary()).take(words.codes), words.offsets), b" ")
+
+
+def _line_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each line's `node, text`, read from its first occurrence. A repeated row of `texts` repeats its lines."""
+    requests = lines.groupBy("doc_id", "row_key")
     requests = requests.agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     found = _join_documents(texts, requests, "inner")
     found = found.select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-    found = found.selectExpr("inline(transform(wanted, w -> struct(w.node, lines[w.line_no] AS text)))")
-    return found.mapInArrow(normalise, "node long, content binary").dropDuplicates(["node"])
+    return found.selectExpr("inline(transform(wanted, w -> struct(w.node, lines[w.line_no] AS text)))")
 
 
 def _removals(occurrences: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
@@ -208,17 +232,15 @@ def _block_keys(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator
 class _LineComparison:
     """Compares the lines of one tile: first their SimHashes, then their texts."""
 
-    def __init__(self, edit_share: Fraction, block_bytes: int, contents: list[bytes]):
+    def __init__(self, edit_share: Fraction, contents: list[bytes]):
         self._edits, self._characters = edit_share.as_integer_ratio()
         self._texts = [content[SIMHASH_BYTES:].decode() for content in contents]
         heads = b"".join(content[:SIMHASH_BYTES] for content in contents)
         self._simhashes = np.frombuffer(heads, np.uint64).reshape(len(contents), -1)
-        self._blocks = _blocks(self._simhashes.view(np.uint8), block_bytes)
 
     def candidates(self, item: int, others: np.ndarray) -> np.ndarray:
-        meet = (self._blocks[others] == self._blocks[item]).any(axis=1)
         hamming = np.bitwise_count(self._simhashes[others] ^ self._simhashes[item]).sum(axis=1)
-        return others[meet & (hamming <= MAX_DIFFERING_BITS)]
+        return others[hamming <= MAX_DIFFERING_BITS]
 
     def is_link(self, item: int, other: int) -> bool:
         one, another = self._texts[item], self._texts[other]
