@@ -67,6 +67,15 @@ def test_clustering_finds_the_roles_and_prefers_their_order(spark):
     assert forwards.perplexity < 20 < 1000 < backwards.perplexity
 
 
+def test_every_common_word_of_a_large_vocabulary_is_classed_by_its_own_neighbours(spark):
+    nouns, verbs = ([f"{role}{n}ing" for n in range(4500)] for role in "nv")
+    texts = [" ".join(f"the {noun} will {verb}" for noun, verb in zip(nouns, verbs))] * 10
+    model = fit_class_model(documents(spark, enumerate([*texts, "seldom"])))
+    units = model.lexicon.look_up(pa.array([*nouns, *verbs, "seldom"]))[0]
+    assert len(set(units[:-1])) == 9000 and units[:-1].max() < model.lexicon.clustered <= units[-1]
+    assert not set(classes_of(model, nouns)) & set(classes_of(model, verbs))
+
+
 def test_scores_equal_plain_counting_when_most_words_need_the_join(spark, monkeypatch):
     monkeypatch.setattr(exchange, "PAIRS_PER_LANE", 40_000)
     rare = made_up_words(300, seed=9)

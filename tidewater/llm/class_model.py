@@ -1,9 +1,9 @@
 """Scoring texts with a class-based bigram language model (Brown et al., 1992).
 
 A token's probability is that of its class after the previous token's class, times that of the token within its class.
-Frequent words are clustered one by one. The others are too rare to show where they belong, so those with the same
-ending are clustered together; that also gives a class to words never seen. Every word keeps its own exact count: the
-most frequent ones travel with the tasks, and all others are looked up by a join.
+Every word seen often enough is clustered by itself. The others are too rare to show where they belong, so those with
+the same ending are clustered together; that also gives a class to words never seen. Every word keeps its own exact
+count: the most frequent ones travel with the tasks, and all others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -97,16 +97,17 @@ def fit_class_model(
     docs: DataFrame,
     classes: int = 64,
     passes: int = 3,
-    clustered_words: int = 8192,
+    clustered_words: int | None = None,
     min_count: int = 10,
     endings: int = 2048,
     listed_words: int = 200_000,
 ) -> ClassModel:
     """Count every token and bigram of the column `text`, and cluster them into `classes`, one of them END's.
 
-    Up to `clustered_words` words, seen `min_count` times or more, are clustered by themselves; all others as one of
-    `endings` hashed endings. The counts of `listed_words` words are sent to the tasks, which changes no score. A null
-    text is empty, a repeated row counts each time, and an empty table gives a model to which every token is unknown.
+    Every word seen `min_count` times or more is clustered by itself, unless the caller asks for `clustered_words` at
+    most; all others as one of `endings` hashed endings. The tasks are sent the clustered words, and the counts of at
+    least `listed_words` words, a number that changes no score. A null text is empty, a repeated row counts each time,
+    and an empty table gives a model to which every token is unknown.
     """
     if classes < 2 or endings < 1:
         raise ValueError("there must be at least two classes and one ending")
@@ -114,11 +115,12 @@ def fit_class_model(
     counts = texts.mapInArrow(_word_counts, "word string, count long").groupBy("word")
     counts = store(counts.agg(F.sum("count").alias("count")), "word-counts")
 
+    common = counts.where((F.col("word") != END) & (F.col("count") >= min_count)).count()
+    clustered = 1 + (common if clustered_words is None else min(clustered_words, common))
     frequent = counts.orderBy(F.col("word") != END, F.desc("count"), "word")
-    listed = frequent.limit(1 + max(listed_words, clustered_words)).toArrow()
+    listed = frequent.limit(max(1 + listed_words, clustered)).toArrow()
     listed = listed if listed.num_rows else pa.table({"word": [END], "count": [0]})
     frequencies = listed["count"].to_numpy()
-    clustered = 1 + min(clustered_words, int((frequencies[1:] >= min_count).sum()))
     lexicon = Lexicon(listed["word"].combine_chunks().cast(pa.string()), frequencies, clustered, endings)
 
     contexts = count_contexts(texts, lexicon.units_alone().unit_pairs, clustered + endings, int(frequencies.sum()))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.arrays import as_binary, from_binary, owners_of, run_offsets
+from tidewater.llm.arrays import as_binary, from_binary, list_sums, owners_of, run_offsets
 from tidewater.llm.tables import store
 
 # Unit 0 is the border between texts. It has class 0 to itself.
@@ -36,10 +36,11 @@ def count_contexts(rows: DataFrame, pairs_of: PairsOf, units: int, expected_pair
     """Count all bigrams. Each unit gets one row with its `neighbours` and their `counts` as packed arrays.
 
     Neighbour n means that unit n follows, and `units + n` that it comes before. Tasks count their own pairs first, and
-    a shard adds up what arrives in a table of fixed size, so a frequent unit needs no more memory than a rare one.
-    The larger the corpus, the more lanes each shard has; they are added up in a tree.
+    a shard adds up what arrives as it goes, holding only the pairs that occur. The larger the corpus, the more lanes
+    share the counts of a unit; they are added up in a tree.
     """
-    shards = max(rows.sparkSession.sparkContext.defaultParallelism, 2 * units * units // _CELLS_PER_SHARD + 1)
+    cells = 2 * min(units * units, expected_pairs)
+    shards = max(rows.sparkSession.sparkContext.defaultParallelism, cells // _CELLS_PER_SHARD + 1)
 
     def packed(owners: np.ndarray, neighbours: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         offsets = run_offsets(owners)
@@ -65,25 +66,36 @@ def count_contexts(rows: DataFrame, pairs_of: PairsOf, units: int, expected_pair
             yield from counted(codes)
 
     def add_up_shard(batches):
-        shard, totals = 0, np.zeros((units // shards + 1, 2 * units), np.int64)
+        parts = []
         for batch in batches:
-            shard = batch["shard"][0].as_py()
-            for unit, neighbours, counts in zip(batch["unit"].to_pylist(), batch["neighbours"], batch["counts"]):
-                places = np.frombuffer(neighbours.as_buffer(), np.int32)
-                totals[unit // shards, places] += np.frombuffer(counts.as_buffer(), np.int64)
-        places, neighbours = np.nonzero(totals)
-        yield packed(places * shards + shard, neighbours, totals[places, neighbours])
+            neighbours, offsets = from_binary(batch["neighbours"], np.int32)
+            owners = np.repeat(batch["unit"].to_numpy().astype(np.int64), np.diff(offsets))
+            parts.append((owners * 2 * units + neighbours, from_binary(batch["counts"], np.int64)[0]))
+            if sum(len(codes) for codes, _ in parts[1:]) >= _PAIRS_AT_ONCE // 2:
+                parts = [_added_up(parts)]
+        if parts:
+            codes, counts = _added_up(parts)
+            yield packed(*np.divmod(codes, 2 * units), counts)
 
     levels = [expected_pairs // PAIRS_PER_LANE + 1]
     while levels[-1] > 1:
         levels.append(ceil(levels[-1] / _LANES_MERGED))
     contexts = rows.mapInArrow(count_in_task, _CONTEXTS)
     for lanes in levels:
-        dealt = contexts.withColumn("task", F.col("shard") * lanes + F.spark_partition_id() % lanes)
-        contexts = dealt.repartitionById(shards * lanes, "task").mapInArrow(add_up_shard, _CONTEXTS)
+        tasks = max(shards, lanes)
+        dealt = contexts.withColumn("task", (F.col("shard") + F.spark_partition_id() % lanes) % tasks)
+        contexts = dealt.repartitionById(tasks, "task").mapInArrow(add_up_shard, _CONTEXTS)
     return store(contexts, "bigram-contexts")
 
 
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes of several pairs of codes and counts, in order, and the total of each."""
+    codes, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(codes, kind="stable")
+    offsets = run_offsets(codes[order])
+    return codes[order[offsets[:-1]]], list_sums(counts[order], offsets)
+
+
 def exchange_classes(contexts: DataFrame, units: int, classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's class, and how often each class follows each other, after visiting every unit `passes` times.
 
@@ -157,7 +169,9 @@ def move_to_best(bigrams: np.ndarray, old: int, following: np.ndarray, preceding
     class_sizes[old] -= size
     add(old, -1)
     own = bigrams.diagonal()
-    gains = growth(bigrams, following).sum(axis=1) + growth(bigrams, preceding[:, None]).sum(axis=0)
+    after, before = np.flatnonzero(following), np.flatnonzero(preceding)
+    gains = growth(bigrams[:, after], following[after]).sum(axis=1)
+    gains += growth(bigrams[before], preceding[before, None]).sum(axis=0)
     gains += growth(own, following + preceding + repeats) - growth(own, following) - growth(own, preceding)
     gains -= 2 * growth(class_sizes, size)
     gains[BORDER] = -np.inf
