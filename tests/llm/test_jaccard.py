@@ -113,6 +113,21 @@ def test_contraction_connects_long_paths_and_large_stars(spark):
     assert smallest_connected(nodes, found) == smallest_connected(nodes, links)
 
 
+def test_few_links_are_not_gathered_in_one_task(spark, monkeypatch):
+    links = spark.range(0, 400, 1, 4).selectExpr("id AS one", "id + 2 AS other")
+    partitions, map_in_arrow = [], type(links).mapInArrow
+
+    def recorded(table, *arguments):
+        partitions.append(table.rdd.getNumPartitions())
+        return map_in_arrow(table, *arguments)
+
+    monkeypatch.setattr(type(links), "mapInArrow", recorded)
+    found = connected_components(links).collect()
+    assert partitions[0] == 4
+    assert len(found) == 402 and len({component for _, component in found}) == 2
+    assert smallest_connected(range(402), found) == {node: node % 2 for node in range(402)}
+
+
 def test_a_single_link_between_two_crowds_is_found(spark):
     class SameHundred:
         def __init__(self, contents):

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import store
@@ -18,17 +19,18 @@ def connected_components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN
     """Rows of `node, component` for every end of the links `one, other`. A component is named after one of its nodes.
 
     Each step merges every node into its neighbour of least hash, which shrinks the graph by a constant share. It
-    takes only aggregations and joins, so a node may have any number of links. When at most `max_links_in_task`
-    links are left, one task finishes them.
+    takes only aggregations and joins, so a node may have any number of links. Before each step, every task turns its
+    own links into stars, `max_links_in_task` at a time. The steps go on until no link is left.
     """
-    links, steps = store(links, "links"), []
-    while links.count() > max_links_in_task:
+    steps = []
+    while not steps or not links.isEmpty():
+        links = store(_stars(links, len(steps), max_links_in_task), "stars")
         steps.append(store(_least_neighbours(links, seed=len(steps)), "merged-nodes"))
         links = store(_contracted(links, steps[-1]), "links")
-    components = links.repartition(1).mapInArrow(_components_in_task, "node long, component long")
+    components = steps.pop()
     for merged in reversed(steps):
-        components = _renamed(merged, store(components, "components"))
-    return store(components, "components")
+        components = store(_renamed(merged, components), "components")
+    return components
 
 
 def add_links(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -37,13 +39,20 @@ def add_links(components: DataFrame, links: DataFrame) -> DataFrame:
     return store(_renamed(components, merged).union(merged).distinct(), "components")
 
 
-def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def rank(column):
-        return F.xxhash64(column, F.lit(seed))
+def _rank(column: str, seed: int) -> Column:
+    return F.xxhash64(column, F.lit(seed))
+
+
+def _stars(links: DataFrame, seed: int, max_links: int) -> DataFrame:
+    """Links that connect the same nodes: each node to the one of least rank that it reaches within its task."""
+    ranked = links.select("one", "other", _rank("one", seed), _rank("other", seed))
+    return ranked.mapInArrow(partial(_stars_in_task, max_links), "one long, other long")
+
 
-    least = F.when(rank("one") < rank("other"), F.col("one")).otherwise(F.col("other"))
+def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    least = F.when(_rank("one", seed) < _rank("other", seed), F.col("one")).otherwise(F.col("other"))
     ends = links.select(F.explode(F.array("one", "other")).alias("node"), least.alias("least"))
-    return ends.groupBy("node").agg(F.min_by("least", rank("least")).alias("component"))
+    return ends.groupBy("node").agg(F.min_by("least", _rank("least", seed)).alias("component"))
 
 
 def _contracted(links: DataFrame, merged: DataFrame) -> DataFrame:
@@ -58,11 +67,21 @@ def _renamed(components: DataFrame, coarser: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("coarser", "component").alias("component"))
 
 
-def _components_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["one"].to_numpy(), batch["other"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, (one, other) = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+def _stars_in_task(max_links: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = np.empty((4, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, [column.to_numpy() for column in batch.columns]])
+        while held.shape[1] >= max_links:
+            yield _united(*np.split(held[:, :max_links], 2))
+            held = held[:, max_links:]
+    if held.size:
+        yield _united(*np.split(held, 2))
+
+
+def _united(ends: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
+    nodes, firsts, places = np.unique(ends, return_index=True, return_inverse=True)
+    by_rank = np.argsort(ranks.ravel()[firsts])
+    nodes, (one, other) = nodes[by_rank], np.argsort(by_rank)[places]
     root = np.arange(len(nodes))
     while len(one):
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
@@ -70,4 +89,4 @@ def _components_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
             root = higher
         apart = root[one] != root[other]
         one, other = root[one[apart]], root[other[apart]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return pa.record_batch({"one": nodes, "other": nodes[root]})
