@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 from tests.llm.support import documents, made_up_words, smallest_connected, table_rows, with_clashing_columns
 from tests.support import assert_rows, dirtiest_data
 from tidewater.llm import edit_join, jobs
-from tidewater.llm.edits import edit_distance, within_edits
+from tidewater.llm.edits import edit_distance, may_be_within_edits, within_edits
 from tidewater.llm.lines import dedup_lines, simhashes
 from tidewater.llm.texts import hash_strings, normalised_words
+from tidewater.session import changed_settings
 
 
 def table_distance(one, other):
@@ -113,6 +114,49 @@ def test_no_pair_at_the_edit_limit_is_ruled_out(share, length, kinds):
     assert {(140 + n, n) for n in range(140)} <= pairs(texts[:140] + copies[:140], None)
 
 
+@pytest.mark.parametrize("length", [3, 64, 150, 600])
+def test_pairs_screened_together_are_kept_at_their_distance(length):
+    draw = random.Random(length)
+    # The texts and their edits are made up for the test.
+    texts = ["".join(draw.choices("ab é😀z", k=length)) for _ in range(150)]
+    texts += ["".join(draw.choices([c, "", "x", c + "a"], [25, 2, 1, 1])[0] for c in text) for text in texts]
+    pairs = np.arange(300).reshape(2, -1).T
+    distances = np.array([edit_distance(texts[one], texts[other]) for one, other in pairs])
+    assert may_be_within_edits(texts, pairs, distances).all()
+
+    unrelated, limit = np.column_stack([pairs[:, 0], pairs[::-1, 1]]), length // 10
+    close = [edit_distance(texts[one], texts[other]) <= limit for one, other in unrelated]
+    assert may_be_within_edits(texts, unrelated, np.full(150, limit)).tolist() == close
+
+
+def test_lines_of_few_words_are_told_apart_without_taking_each_pair_singly(monkeypatch):
+    draw, verified = random.Random(0), []
+    # The lines and their typos are made up for the test. With so few words, all lines have most pieces in common.
+    lines = [" ".join(draw.choices(["thean", "onere", "is", "hat", "ndst"], k=90))[:400] for _ in range(120)]
+    lines += [line[:200] + "é" * 80 + line[280:] for line in lines[:10]]
+    monkeypatch.setattr(edit_join, "within_edits", lambda *pair: verified.append(pair) or within_edits(*pair))
+    links = edit_join._spanning_links(lines, np.arange(130), 130, Fraction(1, 5))
+    assert sorted(links) == [(120 + n, n) for n in range(10)]
+    assert len(verified) < 130 * 129 / 2 / 5
+
+
+def test_lines_amid_a_crowd_are_no_candidates_for_it():
+    # The lines are made up for the test.
+    others = [" ".join(made_up_words(40, seed=n))[:120] for n in range(401)]
+    lines = [line for n in range(400) for line in (f"{others[400][:116]} {n:03}", others[n])]
+    pairs = {(item, other) for item, found in edit_join.candidates(lines, None, Fraction(1, 5)) for other in found}
+    assert pairs == set(combinations(range(798, -1, -2), 2))
+
+
+def test_many_shuffle_partitions_do_not_multiply_the_tasks_of_the_join(spark):
+    rows = [(length, "a" * length) for length in range(1, 60)]
+    many = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with changed_settings(spark, many):
+        links = edit_join.edit_links(documents(spark, rows, "component long, text string"), Fraction(1, 5))
+        assert links.rdd.getNumPartitions() == 1
+        assert {end for link in links.collect() for end in link} == set(range(4, 60))
+
+
 def test_odd_rows(spark):
     long_line = " ".join(made_up_words(100_000, seed=1))
     cases = [
