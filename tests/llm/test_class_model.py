@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import documents, made_up_words, sql_rows, with_clashing_columns, words_of
-from tests.support import assert_rows, dirtiest_data
-from tidewater.llm import exchange, jobs, sql
-from tidewater.llm.class_model import DISCOUNT, END, fit_class_model, score_texts
+from tests.support import assert_rows, dirtiest_data, physical_plan
+from tidewater.llm import class_model, exchange, jobs, sql
+from tidewater.llm.class_model import DISCOUNT, END, Lexicon, fit_class_model, score_texts
 from tidewater.llm.exchange import move_to_best
 
 ROLES = [made_up_words(12, seed=role) for role in range(4)]
@@ -108,6 +108,27 @@ def test_scores_equal_plain_counting_when_most_words_need_the_join(spark, monkey
     assert model.transitions().sum(axis=1) == pytest.approx(1)
 
 
+def test_class_pairs_stay_exact_from_the_contexts_of_one_turn_at_a_time(spark):
+    ring = np.random.default_rng(0).integers(40, size=3000) ** 2 // 40
+    rows = documents(spark, zip(ring.tolist(), np.roll(ring, -1).tolist()), "first long, second long")
+
+    def pairs_of(batches):
+        return ((batch["first"].to_numpy(), batch["second"].to_numpy()) for batch in batches)
+
+    contexts = exchange.count_contexts(rows, pairs_of, 40, len(ring))
+    assert "EqualTo(turn,1)" in physical_plan(contexts.where("turn = 1"))
+    class_of, bigrams = exchange.exchange_classes(contexts, 40, classes=5, passes=1)
+    assert (class_of[1:] != 1 + np.arange(39) % 4).any()
+    assert (bigrams.ravel() == np.bincount(class_of[ring] * 5 + class_of[np.roll(ring, -1)], minlength=25)).all()
+
+
+def test_words_with_equal_hashes_keep_their_own_counts(monkeypatch):
+    monkeypatch.setattr(class_model, "hash_strings", lambda words: np.array([len(w) for w in words.to_pylist()]))
+    lexicon = Lexicon(pa.array([END, "one", "two", "three"]), np.array([9, 1, 2, 3]), clustered=4, endings=8)
+    words = pa.array(["two", "six", "three", "one", "eleven", "", "two", END])
+    assert lexicon.look_up(words)[1].tolist() == [2, 0, 3, 1, 0, 0, 2, 9]
+
+
 def test_empty_tables(spark):
     model = fit_class_model(documents(spark, []), passes=1)
     assert model.train_tokens == 0 and score_texts(documents(spark, []), model).collect() == []
