@@ -15,6 +15,7 @@ from tests.support import assert_rows, dirtiest_data
 from tidewater.llm import edit_join, jobs
 from tidewater.llm.edits import edit_distance, may_be_within_edits, within_edits
 from tidewater.llm.lines import dedup_lines, simhashes
+from tidewater.llm.tables import store
 from tidewater.llm.texts import hash_strings, normalised_words
 from tidewater.session import changed_settings
 
@@ -157,6 +158,17 @@ def test_many_shuffle_partitions_do_not_multiply_the_tasks_of_the_join(spark):
         assert {end for link in links.collect() for end in link} == set(range(4, 60))
 
 
+def test_each_line_is_stored_once_and_its_length_is_known_beforehand(spark, monkeypatch):
+    stored = {}
+    for module in ("lines", "edit_join"):
+        monkeypatch.setattr(f"tidewater.llm.{module}.store", lambda df, name: stored.setdefault(name, store(df, name)))
+    rows = [(1, "Été,  😀 X 123\n---\nanother line")] * 3
+    assert_rows(dedup_lines(documents(spark, rows)), [(*row, 0) for row in rows])
+    assert not any("text" in table.columns for table in stored.values())
+    assert_rows(stored["text-tiles"].selectExpr("explode(items.text)"), [("été x 123",), ("another line",)])
+    assert_rows(stored["distinct-lines"].select("length"), [(9,), (12,)])
+
+
 def test_odd_rows(spark):
     long_line = " ".join(made_up_words(100_000, seed=1))
     cases = [
