@@ -122,6 +122,44 @@ def test_class_pairs_stay_exact_from_the_contexts_of_one_turn_at_a_time(spark):
     assert (bigrams.ravel() == np.bincount(class_of[ring] * 5 + class_of[np.roll(ring, -1)], minlength=25)).all()
 
 
+def contexts_of_ring(spark, ring, units):
+    def pairs_of(batches):
+        return ((ring[places], ring[(places + 1) % len(ring)]) for places in (b["id"].to_numpy() for b in batches))
+
+    return exchange.count_contexts(spark.range(len(ring), numPartitions=2), pairs_of, units, len(ring))
+
+
+@pytest.mark.parametrize("classes, most_singly", [(4, 0.25), (9, 0.5), (64, 1)])
+def test_rare_units_move_together_to_the_classes_that_they_would_take_singly(spark, monkeypatch, classes, most_singly):
+    draw, units = np.random.default_rng(classes), 3000
+    ring = np.where(draw.random(600_000) < 0.03, draw.integers(units, size=600_000), draw.integers(40, size=600_000))
+    ring = np.repeat(ring, draw.choice([1, 2], len(ring), p=[0.8, 0.2]))
+    class_of, after = np.append(0, 1 + np.arange(units - 1) % (classes - 1)), np.roll(ring, -1)
+    bigrams = np.bincount(class_of[ring] * classes + class_of[after], minlength=classes**2).reshape(classes, -1) * 1.0
+    contexts = contexts_of_ring(spark, ring, units).where("unit > 0").toArrow().sort_by("unit")
+
+    singly = []
+    monkeypatch.setattr(exchange, "move_to_best", lambda *unit: singly.append(1) or move_to_best(*unit))
+    moves = pa.Table.from_batches(exchange._moves(class_of, bigrams, contexts.to_batches(1000)))
+
+    expected = class_of.copy()
+    for unit in contexts["unit"].to_pylist():
+        places = np.flatnonzero(ring == unit)
+        sides = (np.bincount(expected[side], minlength=classes) * 1.0 for side in (after[places], ring[places - 1]))
+        expected[unit] = move_to_best(bigrams, class_of[unit], *sides, (after[places] == unit).sum())
+    moved = np.flatnonzero(expected != class_of)
+    assert moves.to_pydict() == {"unit": moved.tolist(), "class": expected[moved].tolist()}
+    assert len(moved) > units / 2 and len(singly) <= most_singly * units
+
+
+def test_contexts_take_six_bytes_a_neighbour_and_keep_large_counts_exact(spark):
+    ring = np.repeat([0, 1, 2, 3, 4], [1, 65_536, 65_537, 2 * 65_535 + 1, 400_000])
+    contexts = contexts_of_ring(spark, ring, 5)
+    assert contexts.where("length(neighbours) != 2 * length(counts)").isEmpty()
+    bigrams = exchange.exchange_classes(contexts, 5, classes=5, passes=0)[1]
+    assert (bigrams.ravel() == np.bincount(ring * 5 + np.roll(ring, -1), minlength=25)).all()
+
+
 def test_words_with_equal_hashes_keep_their_own_counts(monkeypatch):
     monkeypatch.setattr(class_model, "hash_strings", lambda words: np.array([len(w) for w in words.to_pylist()]))
     lexicon = Lexicon(pa.array([END, "one", "two", "three"]), np.array([9, 1, 2, 3]), clustered=4, endings=8)
