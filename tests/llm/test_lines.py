@@ -11,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import documents, made_up_words, smallest_connected, table_rows, with_clashing_columns
-from tests.support import assert_rows, dirtiest_data
-from tidewater.llm import edit_join, jobs
+from tests.support import assert_rows, dirtiest_data, physical_plan
+from tidewater.llm import components, edit_join, jobs
 from tidewater.llm.edits import edit_distance, may_be_within_edits, within_edits
 from tidewater.llm.lines import dedup_lines, simhashes
 from tidewater.llm.tables import store
@@ -169,6 +169,15 @@ def test_each_line_is_stored_once_and_its_length_is_known_beforehand(spark, monk
     assert_rows(stored["distinct-lines"].select("length"), [(9,), (12,)])
 
 
+def test_no_task_both_finds_links_and_unites_them(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(components, "store", lambda df, name: plans.append(physical_plan(df)) or store(df, name))
+    # The typo is made up for the test.
+    result = dedup_lines(documents(spark, [(1, "harbourmaster"), (2, "harbormaster")]))
+    assert_rows(result, [(1, "harbourmaster", 0), (2, "", 1)])
+    assert max(plan.count("MapInArrow") for plan in plans) == 1
+
+
 def test_odd_rows(spark):
     long_line = " ".join(made_up_words(100_000, seed=1))
     cases = [
