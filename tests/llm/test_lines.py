@@ -115,6 +115,17 @@ def test_no_pair_at_the_edit_limit_is_ruled_out(share, length, kinds):
     assert {(140 + n, n) for n in range(140)} <= pairs(texts[:140] + copies[:140], None)
 
 
+@pytest.mark.parametrize(("rows", "reach"), [(1, 1), (64, 64), (8185, 6), (8186, 6)])
+def test_repeated_pieces_are_found_with_narrow_and_wide_keys(rows, reach):
+    slots = np.random.default_rng(rows).choice(np.array([1, 2, 2**18 - 1, 2**18], np.uint32), (rows, 3))
+    expected, last = set(), {}
+    for (row, column), slot in np.ndenumerate(slots):
+        if row - last.get((column, slot), -reach) < reach:
+            expected.add((column, last[column, slot], row))
+        last[column, slot] = row
+    assert sorted(zip(*edit_join._repeats(slots, reach))) == sorted(expected)
+
+
 @pytest.mark.parametrize("length", [3, 64, 150, 600])
 def test_pairs_screened_together_are_kept_at_their_distance(length):
     draw = random.Random(length)
