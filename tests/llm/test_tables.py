@@ -1,5 +1,9 @@
 """Stored lookup tables and the sizing of scans."""
 
+import random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import data_dir, physical_plan
@@ -28,3 +32,18 @@ def test_a_scan_gets_tasks_in_proportion_to_its_size(spark, root):
     assert tables.read_corpus(spark, root).rdd.getNumPartitions() == 1
     one_file = tables.read_corpus(spark, data_dir("sf0.1"))
     assert one_file.rdd.getNumPartitions() >= min(8, spark.sparkContext.defaultParallelism)
+
+
+def test_a_scan_leaves_no_copy_of_its_texts_outside_the_heap(spark, tmp_path):
+    def outside_heap():
+        pool = getattr(spark._jvm.org.apache.spark.metrics, "DirectPoolMemory$")
+        return getattr(pool, "MODULE$").getMetricValue(None)
+
+    draw = random.Random(0)
+    # The texts are random digits, made up for the test so that they do not compress.
+    texts = pa.table({"text": [draw.randbytes(250).hex() for _ in range(120_000)]})
+    pq.write_table(texts, tmp_path / "documents.parquet")
+    before = outside_heap()
+    docs = tables.read_corpus(spark.newSession(), str(tmp_path))
+    assert docs.selectExpr("sum(length(text))").first()[0] == 60_000_000
+    assert outside_heap() - before < 30_000_000
