@@ -30,6 +30,11 @@ def made_up_words(count, seed):
     return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(5, 9))) for _ in range(count)]
 
 
+def made_up_line(letters, length, seed):
+    """Random characters, so that lines of different letters stand for different languages."""
+    return "".join(random.Random(seed).choices(letters, k=length))
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
 
