@@ -17,6 +17,7 @@ from tidewater.llm.edits import edit_distance, may_be_within_edits, within_edits
 from tidewater.llm.lines import dedup_lines, simhashes
 from tidewater.llm.tables import store
 from tidewater.llm.texts import hash_strings, normalised_words
+from tidewater.llm.trigrams import share_enough_trigrams
 from tidewater.session import changed_settings
 
 
@@ -152,6 +153,26 @@ def test_lines_of_few_words_are_told_apart_without_taking_each_pair_singly(monke
     assert len(verified) < 130 * 129 / 2 / 5
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.text("ab é😀", max_size=40), st.text("ab é😀", max_size=40), st.sampled_from([1, 230, 254, 65_534]))
+def test_texts_share_enough_trigrams_for_their_distance(one, other, same):
+    texts, distance = ["a" * same + one, "a" * same + other], np.array([table_distance(one, other)])
+    assert share_enough_trigrams(texts, np.array([[0, 1]]), np.array([max(map(len, texts))]), distance).all()
+
+
+def test_a_line_that_repeats_a_word_is_not_aligned_with_all_that_have_the_word(monkeypatch):
+    def screen(texts, pairs, limits):
+        aligned.extend(pairs.tolist())
+        return may_be_within_edits(texts, pairs, limits)
+
+    # The lines and the typos are made up for the test.
+    lines, aligned = [" again ".join(made_up_words(60, seed=n))[:600] for n in range(100)], []
+    lines += ["again " * 100, "again " * 40 + "é" * 120 + "again " * 40]
+    monkeypatch.setattr(edit_join, "may_be_within_edits", screen)
+    assert list(edit_join._spanning_links(lines, np.arange(102), 102, Fraction(1, 5))) == [(101, 100)]
+    assert [pair for pair in aligned if 100 in pair] == [[101, 100]]
+
+
 def test_lines_amid_a_crowd_are_no_candidates_for_it():
     # The lines are made up for the test.
     others = [" ".join(made_up_words(40, seed=n))[:120] for n in range(401)]
